@@ -1,0 +1,32 @@
+"""Views that put the normalised tables together again, to see what a load has left in them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmart.functions.money import or_zero, total
+from tillmart.schema import CLIENTE, PRODUTO
+from tillmart.sources.warehouse import Operational
+
+
+def detailed_lines(tables: Operational) -> DataFrame:
+    """Every line with the stored values of its order, that order's customer and its product, if all three exist."""
+    orders = tables.orders.join(tables.customers, "id_cliente")
+    return (
+        tables.lines.join(tables.products, "id_produto")
+        .join(orders, "id_pedido")
+        .select(
+            *("order_id", "order_date", "ship_date", "ship_mode"),
+            *("customer_id", *CLIENTE.attributes),
+            *("product_id", *PRODUTO.attributes),
+            *("quantidade", "valor_total"),
+        )
+    )
+
+
+def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each order's ``line_count`` and ``total_sales``, both 0 if it has no lines."""
+    totals = lines.groupBy("id_pedido").agg(F.count("*").alias("line_count"), total("valor_total").alias("total_sales"))
+    joined = orders.join(totals, "id_pedido", "left")
+    return joined.withColumns({measure: or_zero(measure) for measure in ("line_count", "total_sales")})
