@@ -1,0 +1,35 @@
+"""Audits of CSV exports before they are loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmart.functions.fields import read_date
+from tillmart.sources.csv_exports import DATE_COLUMNS, Exports
+
+
+def date_order(exports: Exports) -> DataFrame:
+    """Per export with both date columns, whether its dates are written month first or day first.
+
+    Loads read the month first, so a day-first file would have some dates swapped and the others lost, without any
+    error. The ``verdict`` goes by the dates that are real one way only.
+    """
+    dates = (
+        exports.fields()
+        .where("has_dates")
+        .select("path", "file_name", F.explode_outer(F.when(F.col("is_record"), F.array(*DATE_COLUMNS))).alias("text"))
+    )
+    text = F.col("text")
+    readings = dates.withColumns(
+        {"month_first": read_date(text).isNotNull(), "day_first": read_date(text, day_first=True).isNotNull()}
+    )
+    counts = readings.groupBy("path", "file_name").agg(
+        F.expr("count_if(month_first AND NOT day_first) AS month_first_only"),
+        F.expr("count_if(day_first AND NOT month_first) AS day_first_only"),
+        F.expr("count_if(month_first AND day_first) AS either_way"),
+        F.expr("count_if(text IS NOT NULL AND NOT month_first AND NOT day_first) AS unreadable"),
+    )
+    lead = F.col("month_first_only") - F.col("day_first_only")
+    verdict = F.when(lead > 0, "month_first").when(lead < 0, "day_first").otherwise("unclear")
+    return counts.drop("path").withColumn("verdict", verdict)
