@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.models import cross_selling, customers, forecasts, recommendations, shipping
 from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO
-from tillmart.sources.store import open_tables
+from tillmart.sources.warehouse import open_tables
 
 
 def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

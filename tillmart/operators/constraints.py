@@ -1,14 +1,20 @@
-"""Checks of declared constraints, which a database would enforce and Parquet files don't."""
+"""Checks of declared constraints, which a database would enforce and Parquet files don't.
+
+All checks of all tables share one aggregation, so a table is scanned once however many keys it has. Ids are counted
+in blocks of 64, one bit each. That shrinks the shuffle of an id column up to 64 times, and a foreign key is looked
+up by testing its bit in the parent's block. Equal values are merged before the shuffle, so a parent with a third of
+all children costs no more than any other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, reduce
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.money import or_zero
 from tillmart.schema import Table
 
 Reader = Callable[[Table], DataFrame]
@@ -18,15 +24,43 @@ class ConstraintViolation(Exception):
     """Rows break a declared constraint."""
 
 
+class _Check(NamedTuple):
+    table: Table
+    name: str
+    column: str
+
+
 def audit(read: Reader, tables: Iterable[Table]) -> DataFrame:
     """One row per constraint of ``tables``: ``table_name``, ``check_name``, ``column_name`` and ``violations``.
 
     The checks are ``unique`` (values beyond the first of their kind), ``not_null``, ``foreign_key`` (rows whose
     parent is missing) and ``computed``. Nulls only count against ``not_null`` and ``computed``. ``read`` supplies
-    the rows of the tables and of their parents.
+    the rows of the tables and of their parents, whose keys must be whole numbers.
     """
-    read = cache(read)
-    return reduce(DataFrame.union, (check for table in tables for check in _checks(read, table)))
+    wanted = [check for table in tables for check in _declared_checks(table)]
+    checks = list(dict.fromkeys([*wanted, *map(_key_check, wanted)]))
+    scanned = dict.fromkeys(check.table for check in checks)
+    entries = reduce(DataFrame.union, (rows for table in scanned for rows in _entries(read(table), table, checks)))
+
+    merged = entries.groupBy("number", "key_check", "value", "text").agg(
+        F.count("*").alias("copies"), F.bit_or("bit").alias("bits")
+    )
+    parents = "bit_or(IF(number = key_check, bits, 0)) OVER (PARTITION BY key_check, value >> 6)"
+    found = merged.where("text IS NULL OR copies > 1").selectExpr(
+        "number", f"IF(number = key_check, copies - bit_count(bits), IF(bits & ({parents}) = 0, copies, 0)) AS found"
+    )
+    all_well = entries.sparkSession.range(0, len(wanted), numPartitions=1).selectExpr("int(id)", "0L")
+    labels = (
+        f"struct('{table.name}' AS table_name, '{name}' AS check_name, '{column}' AS column_name)"
+        for table, name, column in wanted
+    )
+    return (
+        found.where(F.col("number") < len(wanted))
+        .union(all_well)
+        .groupBy("number")
+        .agg(F.expr(f"array({', '.join(labels)})[number] AS label"), F.sum("found").alias("violations"))
+        .select("label.*", "violations")
+    )
 
 
 def require_valid(read: Reader, tables: Iterable[Table]) -> None:
@@ -38,38 +72,48 @@ def require_valid(read: Reader, tables: Iterable[Table]) -> None:
         )
 
 
-def _checks(read: Reader, table: Table) -> Iterator[DataFrame]:
-    def finding(check: str, column: str, violations: Column) -> list[Column]:
-        return [
-            F.lit(table.name).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"),
-            or_zero(violations).alias("violations"),
-        ]
-
-    rows = read(table)
-    row_rules = [("not_null", column, f"{column} IS NULL") for column in table.not_null]
-    row_rules += [("computed", column, f"{column} IS DISTINCT FROM {rule}") for column, rule in table.computed.items()]
-    if row_rules:
-        found = [F.struct(*finding(check, column, F.count_if(F.expr(broken)))) for check, column, broken in row_rules]
-        yield rows.agg(F.array(*found).alias("found")).select(F.inline("found"))
-
-    for column in table.unique:
-        repeats = _repeats(rows, column, whole_number=table.types[column] in ("int", "bigint"))
-        yield repeats.agg(*finding("unique", column, F.sum("repeats")))
-
-    for column, parent in table.parents.items():
-        # Counting first leaves one row per value, so a parent with a third of all children costs one lookup.
-        values = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(parent.key)).count()
-        orphans = values.join(read(parent), parent.key, "left_anti")
-        yield orphans.agg(*finding("foreign_key", column, F.sum("count")))
-
-
-def _repeats(rows: DataFrame, column: str, whole_number: bool) -> DataFrame:
-    """Rows whose ``repeats`` add up to the non-null values of ``column`` minus the distinct ones."""
-    filled = rows.where(F.col(column).isNotNull())
-    if not whole_number:
-        return filled.groupBy(column).agg((F.count("*") - 1).alias("repeats"))
-    # 64 neighbouring ids share one word of bits, so an id column shuffles up to 64 times fewer rows.
-    distinct = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({column} & 63))")))
-    return filled.groupBy(F.shiftright(column, 6)).agg((F.count("*") - distinct).alias("repeats"))
+def _declared_checks(table: Table) -> list[_Check]:
+    columns = {
+        "unique": table.unique,
+        "not_null": table.not_null,
+        "foreign_key": table.parents,
+        "computed": table.computed,
+    }
+    return [_Check(table, name, column) for name in columns for column in columns[name]]
+
+
+def _key_check(check: _Check) -> _Check:
+    """For a foreign key, the check that lists the parent's ids; for any other, itself."""
+    if check.name != "foreign_key":
+        return check
+    parent = check.table.parents[check.column]
+    return _Check(parent, "unique", parent.key)
+
+
+def _entries(rows: DataFrame, table: Table, checks: list[_Check]) -> Iterator[DataFrame]:
+    """What the table's rows contribute to its checks: an entry per key they hold, and per rule they break."""
+    keys, rules = [], []
+    for number, check in enumerate(checks):
+        if check.table is table:
+            applies, entry = _entry(check)
+            values = f"{applies}, {number}, {checks.index(_key_check(check))}, {entry}"
+            (keys if check.name in ("unique", "foreign_key") else rules).append((applies, values))
+
+    # Rules get a scan of their own, in which Parquet's null counts let Spark skip every row group that is in order.
+    for kind in filter(None, (keys, rules)):
+        conditions, values = zip(*kind)
+        stacked = f"stack({len(kind)}, {', '.join(values)}) AS (applies, number, key_check, value, text, bit)"
+        yield rows.where(" OR ".join(conditions)).selectExpr(stacked).where("applies")
+
+
+def _entry(check: _Check) -> tuple[str, str]:
+    """SQL for whether a row has an entry for this check, and for the entry's ``value``, ``text`` and ``bit``."""
+    table, name, column = check
+    if name == "not_null":
+        return f"{column} IS NULL", "0L, string(NULL), 0L"
+    if name == "computed":
+        return f"{column} IS DISTINCT FROM {table.computed[column]}", "0L, string(NULL), 0L"
+    if table.types[column] not in ("int", "bigint"):
+        return f"{column} IS NOT NULL", f"xxhash64({column}), string({column}), 1L"
+    value = column if name == "foreign_key" else f"{column} & -64"
+    return f"{column} IS NOT NULL", f"bigint({value}), string(NULL), shiftleft(1L, int({column} & 63))"

@@ -42,8 +42,8 @@ from tillmart.schema import (
     Table,
 )
 from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
-from tillmart.sources.store import Store, open_tables
-from tillmart.sources.warehouse import Operational, Warehouse
+from tillmart.sources.store import Store
+from tillmart.sources.warehouse import Operational, Warehouse, open_tables
 
 
 def create_and_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:

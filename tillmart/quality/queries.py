@@ -9,8 +9,8 @@ from tillmart.plans.mart import reload_mart, write_dimensions, write_facts
 from tillmart.quality import exports, staged, stored
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PRODUTO, SALES_RAW, STAR
 from tillmart.sources.csv_exports import EXPORT_LINES, Exports
-from tillmart.sources.store import Store, open_tables
-from tillmart.sources.warehouse import Operational
+from tillmart.sources.store import Store
+from tillmart.sources.warehouse import Operational, open_tables
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

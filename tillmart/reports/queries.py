@@ -11,8 +11,8 @@ from tillmart.plans.mart import reload_mart
 from tillmart.reports import customers, estimates, extracts, logistics, products, standard, trends
 from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM
-from tillmart.sources.store import Store, open_tables
-from tillmart.sources.warehouse import Operational
+from tillmart.sources.store import Store
+from tillmart.sources.warehouse import Operational, open_tables
 
 
 def analytic_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.sources.store import checked_name
-from tillmart.sources.warehouse import Warehouse
-
-NAMESPACES = ("staging", "oltp", "dw")
+from tillmart.sources.warehouse import LAYERS, Warehouse
 
 
 def unused_prefix() -> str:
@@ -30,10 +28,10 @@ def declare_tables(warehouse: Warehouse, prefix: str = "") -> None:
     to keep several warehouses apart in one catalog.
     """
     spark = warehouse.spark
-    for layer, (store, tables) in warehouse.layers().items():
+    for layer, store in warehouse.layers.items():
         namespace, published = checked_name(prefix + layer), store.current()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{store.root}/_catalog')}")
-        for table in tables:
+        for table in LAYERS[layer]:
             name = f"{namespace}.{table.name}"
             # With a location the table is external, so dropping it leaves the files alone.
             nowhere = _quoted(f"{store.root}/_catalog/{table.name}")
@@ -50,7 +48,7 @@ def list_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
             F.lit(found.tableName).alias("table_name"),
             F.count("*").alias("row_count"),
         )
-        for layer in NAMESPACES
+        for layer in LAYERS
         for found in spark.sql(f"SHOW TABLES IN {checked_name(prefix + layer)}").collect()
         if not found.isTemporary
     ]

@@ -18,13 +18,12 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmart.schema import Table
 from tillmart.sources.files import Location, OwnFolder
@@ -32,7 +31,7 @@ from tillmart.sources.scratch import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_VERSIONS = "_versions"
+VERSIONS = "_versions"
 
 
 def checked_name(name: str) -> str:
@@ -70,10 +69,11 @@ class Snapshot:
         rows = self.spark.read.schema(table.ddl).parquet(*folders)
         return rows.select(*table.columns) if table.partitioned_by else rows
 
-    def row_counts(self, tables: Iterable[Table]) -> dict[str, int]:
+    def row_counts(self, tables: Sequence[Table]) -> dict[str, int]:
         """Count and log the rows of each table, in one job that reads only Parquet footers."""
-        counted = [self.read(table).agg(F.lit(table.name), F.count("*")) for table in tables]
-        counts = dict(reduce(DataFrame.union, counted).collect())
+        tagged = (self.read(table).selectExpr(f"{number} AS number") for number, table in enumerate(tables))
+        found = dict(reduce(DataFrame.union, tagged).groupBy("number").count().collect())
+        counts = {table.name: found.get(number, 0) for number, table in enumerate(tables)}
         for name, count in counts.items():
             log.info("%s has %d rows", name, count)
         return counts
@@ -156,7 +156,7 @@ class Store:
         return store
 
     def versions(self) -> list[int]:
-        names = Location(self.spark, f"{self.root}/{_VERSIONS}").names()
+        names = Location(self.spark, f"{self.root}/{VERSIONS}").names()
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def at(self, version: int) -> Snapshot:
@@ -216,19 +216,9 @@ class Store:
         return sorted(set(written) - used)
 
     def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/{_VERSIONS}/{version:010d}.json")
+        return Location(self.spark, f"{self.root}/{VERSIONS}/{version:010d}.json")
 
     def _publish(self, draft: Draft) -> None:
         # The store's own folders are recorded relative to it, so that it can be copied or moved.
         tables = {name: [path.removeprefix(f"{self.root}/") for path in paths] for name, paths in draft.folders.items()}
         self._manifest(draft.version).create_whole(json.dumps({"tables": tables, "marks": draft.marks}, indent=1))
-
-
-def open_tables(spark: SparkSession, location: str) -> Snapshot:
-    """The tables at ``location``: a store's current version, or the ``<table>.parquet`` entries of a plain folder."""
-    folder = Location(spark, location)
-    root, names = str(folder), folder.names()
-    if _VERSIONS in names:
-        return Store(spark, root).current()
-    folders = {name.removesuffix(".parquet"): [f"{root}/{name}"] for name in names if name.endswith(".parquet")}
-    return Snapshot(spark, 0, folders, {})

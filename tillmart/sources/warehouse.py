@@ -1,4 +1,4 @@
-"""The three layers of the warehouse under one root."""
+"""The three layers of the warehouse under one root, and opening tables wherever they are kept."""
 
 from __future__ import annotations
 
@@ -6,9 +6,44 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.schema import OPERATIONAL, SOURCE_LINE, STAR, Table
+from tillmart.schema import OPERATIONAL, SOURCE_LINE, STAR
+from tillmart.sources.files import Location
 from tillmart.sources.scratch import new_folder
-from tillmart.sources.store import Snapshot, Store, open_tables
+from tillmart.sources.store import VERSIONS, Snapshot, Store
+
+# The tables of each layer. Its name is that of its folder and of its namespace in the catalog.
+LAYERS = {"staging": (SOURCE_LINE,), "oltp": OPERATIONAL, "dw": STAR}
+
+
+class Warehouse:
+    """Staging, the operational tables, the mart and saved reports. Each is a store, so their jobs can overlap."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.layers = {layer: Store(spark, f"{root}/{layer}") for layer in LAYERS}
+        self.staging, self.operational, self.mart = self.layers.values()
+        self.reports = Store(spark, f"{root}/reports")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse that lasts until the application ends."""
+        return cls(spark, new_folder(spark, "warehouse"))
+
+
+def open_tables(spark: SparkSession, location: str) -> Snapshot:
+    """The current tables at ``location``: a store, a warehouse, or a plain folder of ``<table>.parquet`` entries."""
+    folder = Location(spark, location)
+    root, names = str(folder), folder.names()
+    if VERSIONS in names:
+        return Store(spark, root).current()
+    folders = {name.removesuffix(".parquet"): [f"{root}/{name}"] for name in names if name.endswith(".parquet")}
+    tables = Snapshot(spark, 0, folders, {})
+    for layer in LAYERS:
+        if layer in names:
+            published = Store(spark, f"{root}/{layer}").current()
+            tables.folders |= published.folders
+            tables.marks |= published.marks
+    return tables
 
 
 class Operational(NamedTuple):
@@ -26,26 +61,3 @@ class Operational(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Operational:
         return cls.of(open_tables(spark, location))
-
-
-class Warehouse:
-    """Staging, the operational tables and the mart. Each is a store of its own, so their jobs can overlap."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.staging = Store(spark, f"{root}/staging")
-        self.operational = Store(spark, f"{root}/oltp")
-        self.mart = Store(spark, f"{root}/dw")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts until the application ends."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
-    def layers(self) -> dict[str, tuple[Store, tuple[Table, ...]]]:
-        """The store and the tables of each namespace."""
-        return {
-            "staging": (self.staging, (SOURCE_LINE,)),
-            "oltp": (self.operational, OPERATIONAL),
-            "dw": (self.mart, STAR),
-        }

@@ -3,10 +3,13 @@ caught up, and returns the table it keeps."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO, SALES_RAW, Table
-from tillmart.sources.store import Store, open_tables
+from tillmart.sources.store import Store
+from tillmart.sources.warehouse import open_tables
 from tillmart.streaming import entities, facts, intake, totals
 from tillmart.streaming.sinks import read_stream
 
@@ -55,4 +58,5 @@ def stream_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_stream(spark, table, f"{data_dir}/{table.name}.parquet")
+    folders = open_tables(spark, data_dir).folders[table.name]
+    return reduce(DataFrame.union, (read_stream(spark, table, folder) for folder in folders))
