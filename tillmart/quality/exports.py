@@ -15,8 +15,9 @@ def date_order(exports: Exports) -> DataFrame:
     Loads read the month first, so a day-first file would have some dates swapped and the others lost, without any
     error. The ``verdict`` goes by the dates that are real one way only.
     """
+    last_position = exports.splits.where("has_dates").agg(F.max(F.array_max("positions"))).first()[0]
     dates = (
-        exports.fields()
+        exports.fields(parse=(last_position or 0) + 1)
         .where("has_dates")
         .select("path", "file_name", F.explode_outer(F.when(F.col("is_record"), F.array(*DATE_COLUMNS))).alias("text"))
     )

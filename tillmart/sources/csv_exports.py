@@ -1,9 +1,9 @@
 """Order-line CSV exports.
 
 Every file names its columns in its own header, in any order, and is accepted or rejected whole. Spark's CSV source
-applies one column order to all files and cannot tell an empty surplus field from an absent one. So the files are
-scanned as text, which splits large ones over many tasks, and each line is parsed with ``from_csv`` and matched to
-its file's header by a join.
+applies one column order to all files, cannot tell an empty surplus field from an absent one, and reads a file in one
+task if its fields may hold line breaks. So the files are scanned as text, which splits large ones over many tasks,
+and each record is parsed with ``from_csv`` and matched to its file's header by a join.
 
 An export too large for one file may come as a folder ``file_name=<name>/`` of parts that each begin with a header.
 The folder counts as one export.
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillmart.functions.fields import read_amount, read_date, read_integer, unless_missing
 from tillmart.functions.money import or_zero
+from tillmart.operators.running import running_totals
 from tillmart.schema import SOURCE_LINE, Table
 from tillmart.sources.scratch import materialize
 
@@ -43,24 +44,24 @@ HEADER_NAMES = {
 }
 DATE_COLUMNS = ("order_date", "ship_date")
 
-# Exports that were archived in a table, one row per line.
+# Exports that were archived in a table, one row per record.
 EXPORT_LINES = Table("export_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"})
 
 ACCEPTED = "accepted"
 
+# A quote that stays open for more lines than this is taken for a fault, and its file is rejected.
+MAX_RECORD_LINES = 10_000
+
 _READERS = {"row_id": read_integer, "order_date": read_date, "ship_date": read_date, "sales": read_amount}
-_FIELDS = [f"field_{position}" for position in range(len(HEADER_NAMES))]
-_FIELD_AND_COMMA = r'(?:"(?:[^"]++|"")*+")?+[^,]*+,'
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = f'((?:{_QUOTED_TEXT}")?+[^,]*+),'
+_ENDS_IN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """The lines of the files at ``location`` (a file, folder or pattern), as a batch or as a stream."""
     lines = reader.options(recursiveFileLookup="true", lineSep="\n").text(location)
-    return lines.selectExpr(
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start AS split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
+    return lines.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value")
 
 
 class Exports:
@@ -82,50 +83,64 @@ class Exports:
     @classmethod
     def from_scan(cls, scanned: DataFrame) -> Exports:
         """The exports in a :func:`scan_text`. They are read once, so what is loaded is what was judged."""
-        lines = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
+        raw = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
         earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
         folder = F.nullif(F.regexp_extract("part", "/file_name=([^/]+)/", 1), F.lit(""))
-        splits = _splits(lines).withColumns(
+        splits = _splits(_without_line_ends(raw)).withColumns(
             {
                 "shift": or_zero(F.sum("line_count").over(earlier)) + 1 - F.col("first_place"),
                 "path": F.regexp_replace("part", "(/file_name=[^/]+)/.*", "$1"),
                 "file_name": _unescape(F.coalesce(_unescape(folder), F.substring_index("part", "/", -1))),
             }
         )
-        return cls(lines, materialize(_with_layout(splits)))
+        splits = materialize(_with_layout(splits))
+        if not splits.where("has_open_quote").isEmpty():
+            raw = materialize(_join_quoted_breaks(raw, splits))
+        return cls(_without_line_ends(raw), splits)
 
     @classmethod
     def from_archive(cls, export_lines: DataFrame) -> Exports:
         """The exports in a table shaped like :data:`EXPORT_LINES`."""
         lines = export_lines.selectExpr("file_name AS part", "0L AS split", "line_text", "line_no AS place")
         splits = _splits(lines).selectExpr("*", "0L AS shift", "part AS path", "part AS file_name")
-        return cls(lines, _with_layout(splits))
+        return cls(lines, materialize(_with_layout(splits)))
+
+    def fields(self, parse: int = len(HEADER_NAMES)) -> DataFrame:
+        """Every line with the text of the 18 columns, null where missing. ``is_record`` marks those that count.
 
-    def fields(self) -> DataFrame:
-        """Every line with the text of the 18 columns, null where missing. ``is_record`` marks those that count."""
-        lines = self.lines.join(self.splits, ["part", "split"]).selectExpr(
-            "*", "place + shift AS line_no", "line_text != '' AND place + shift > header_line AS is_record"
+        The first ``parse`` fields of a line are looked at. No acceptable file has more than the default.
+        """
+        schema = ", ".join(f"field_{position} string" for position in range(parse))
+        parsed = self.lines.join(self.splits, ["part", "split"]).withColumns(
+            {
+                "line_no": F.expr("place + shift"),
+                "is_record": F.expr("line_text != '' AND place + shift > header_line"),
+                "record": F.from_csv("line_text", schema, {"escape": '"'}),
+            }
         )
         texts = [
             unless_missing(f"get(fields, positions[{index}])").alias(column)
             for index, column in enumerate(HEADER_NAMES)
         ]
         # Most lines have too few commas to have a surplus field, which is much cheaper to see.
-        commas = F.expr("octet_length(line_text) - octet_length(replace(line_text, ','))")
-        has_surplus = (commas >= F.col("width")) & (_field_count("line_text") > F.col("width"))
-        return _split_fields(lines, "line_text").select(
-            "path", "file_name", "line_no", "is_record", "header_ok", "has_dates", has_surplus.alias("surplus"), *texts
+        has_surplus = (_occurrences(",") >= F.col("width")) & (F.size(_raw_fields("line_text")) > F.col("width"))
+        return parsed.selectExpr("*", "array(record.*) AS fields").select(
+            *("path", "file_name", "line_no", "is_record", "header_ok", "has_dates"),
+            has_surplus.alias("has_surplus"),
+            _ends_in_quote().alias("ends_in_quote"),
+            *texts,
         )
 
     def verdicts(self) -> DataFrame:
         """One row per export, with the ``status`` that says whether it can be loaded or why not.
 
         The status is the first that applies of ``bad_header`` (no header, an unknown or repeated name, or a date
-        column lacking), ``surplus_fields``, ``bad_row_id``, ``bad_sales`` and ``accepted``. Unreadable dates are no
-        fault: they load as null. ``bad_records`` and ``first_bad_line`` help to find the faults.
+        column lacking), ``open_quote``, ``surplus_fields``, ``bad_row_id``, ``bad_sales`` and ``accepted``.
+        Unreadable dates are no fault: they load as null. ``bad_records`` and ``first_bad_line`` locate the faults.
         """
         faults = {
-            "surplus_fields": F.col("surplus"),
+            "open_quote": F.col("ends_in_quote"),
+            "surplus_fields": F.col("has_surplus"),
             "bad_row_id": F.col("row_id").isNotNull() & read_integer(F.col("row_id")).isNull(),
             "bad_sales": F.col("sales").isNotNull() & read_amount(F.col("sales")).isNull(),
         }
@@ -157,44 +172,73 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.min("place").alias("first_place"),
         F.min(filled_place).alias("filled_place"),
         F.min_by("line_text", filled_place).alias("filled_text"),
+        F.bool_or(_ends_in_quote()).alias("has_open_quote"),
     )
 
 
 def _with_layout(splits: DataFrame) -> DataFrame:
     """Find each file's header, and say where each column stands in it: from 0, or -1 if absent."""
-    of_file, filled_line = Window.partitionBy("part"), F.expr("filled_place + shift")
-    headed = splits.select(
+    known = "array(" + ", ".join(f"'{name}'" for name in HEADER_NAMES.values()) + ")"
+    has_dates = " AND ".join(f"size(filter(names, name -> name = '{HEADER_NAMES[date]}')) = 1" for date in DATE_COLUMNS)
+    headed = splits.selectExpr(
         "*",
-        F.min(filled_line).over(of_file).alias("header_line"),
-        F.coalesce(F.min_by("filled_text", filled_line).over(of_file), F.lit("")).alias("header"),
+        "min(filled_place + shift) OVER (PARTITION BY part) AS header_line",
+        "coalesce(min_by(filled_text, filled_place + shift) OVER (PARTITION BY part), '') AS header",
+    )
+    names = F.transform(_raw_fields("header"), lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
+    return headed.withColumn("names", names).selectExpr(
+        *("part", "split", "shift", "path", "file_name", "has_open_quote", "header_line"),
+        "size(names) AS width",
+        f"transform({known}, name -> int(array_position(names, name)) - 1) AS positions",
+        f"{has_dates} AS has_dates",
+        f"{has_dates} AND size(array_intersect(names, {known})) = size(names) AS header_ok",
     )
-    names, width = F.lit(list(HEADER_NAMES.values())), _field_count("header")
-    has_dates = F.expr(
-        " AND ".join(f"size(filter(fields, name -> name = '{HEADER_NAMES[column]}')) = 1" for column in DATE_COLUMNS)
+
+
+def _join_quoted_breaks(raw: DataFrame, splits: DataFrame) -> DataFrame:
+    """Put together the records that a line break inside quotes has spread over several lines.
+
+    In a well-formed file, the lines with an odd number of quotes open and close such records in turn. Where they
+    don't, the lines are left as they are, and the quote left open gets the file rejected.
+    """
+    shifts = splits.select("part", "split", "shift")
+    lines = _without_line_ends(raw).join(shifts, ["part", "split"]).withColumn("line_no", F.expr("place + shift"))
+    odd = lines.join(splits.where("has_open_quote"), "part", "left_semi").where(_occurrences('"') % 2 == 1)
+    turns = running_totals(
+        odd.select("part", "line_no", _ends_in_quote().alias("opens")),
+        group_by=["part"],
+        order_by=["line_no"],
+        sums={"turn": F.lit(1)},
+    )
+    covered = (
+        turns.groupBy("part", F.expr("(turn - 1) DIV 2"))
+        .agg(F.expr("min(line_no) AS start"), F.expr("max(line_no) AS stop"), F.expr("min_by(opens, line_no) AS opens"))
+        .where(f"opens AND stop - start < {MAX_RECORD_LINES}")
+        .selectExpr("part", "start", "explode(sequence(start, stop)) AS line_no")
     )
-    return _split_fields(headed, "header").select(
-        "part",
-        "split",
-        "shift",
-        "path",
-        "file_name",
-        "header_line",
-        width.alias("width"),
-        F.transform(names, lambda name: (F.array_position("fields", name) - 1).cast("int")).alias("positions"),
-        has_dates.alias("has_dates"),
-        (has_dates & (F.size(F.array_intersect("fields", names)) == width)).alias("header_ok"),
+    records = lines.join(covered, ["part", "line_no"]).groupBy("part", "start")
+    joined = records.agg(
+        F.expr("min_by(split, line_no) AS split"),
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"),
+        F.expr("min_by(place, line_no) AS place"),
     )
+    return lines.join(covered, ["part", "line_no"], "left_anti").select(raw.columns).union(joined.select(raw.columns))
+
+
+def _without_line_ends(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr("*", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+
+
+def _raw_fields(text: str) -> Column:
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 
-def _split_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``fields``, the first 18 fields of ``text``. Quotes are escaped by doubling; a backslash is plain text."""
-    schema = ", ".join(f"{field} string" for field in _FIELDS)
-    parsed = rows.withColumn("record", F.from_csv(text, schema, {"escape": '"'}))
-    return parsed.withColumn("fields", F.expr("array(record.*)"))
+def _occurrences(character: str) -> Column:
+    return F.expr(f"octet_length(line_text) - octet_length(replace(line_text, '{character}'))")
 
 
-def _field_count(text: str) -> Column:
-    return F.regexp_count(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+def _ends_in_quote() -> Column:
+    return (_occurrences('"') % 2 == 1) & F.col("line_text").rlike(_ENDS_IN_QUOTE)
 
 
 def _unescape(text: Column) -> Column:
