@@ -1,4 +1,4 @@
-"""Reading typed values from the text of CSV fields.
+"""Cutting CSV records into fields, and reading typed values from their text.
 
 Each reader gives null for text it cannot read and never fails, so the caller decides whether that is a fault. They
 are stricter than a cast, which would also take tabs, other scripts' digits or a fraction for an integer.
@@ -37,12 +37,29 @@ MISSING_MARKERS = (
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _SLASHED_DATE = r"\A *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z"
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = f'((?:{_QUOTED_TEXT}")?+[^,]*+),'
+_ENDS_IN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
-def unless_missing(field: str) -> Column:
-    """The text of the SQL expression ``field``, or null if it is empty or a missing marker."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"CASE WHEN {field} NOT IN ({markers}) THEN {field} END")
+def split_record(record: Column) -> Column:
+    """All fields of a record, however many, without their quotes. Inside quotes, a doubled quote stands for one."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
+
+
+def has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def ends_in_quote(line: Column) -> Column:
+    """Whether a quoted field is still open at the end of the line."""
+    return has_odd_quotes(line) & line.rlike(_ENDS_IN_QUOTE)
+
+
+def unless_missing(text: Column) -> Column:
+    """The text, or null if it is empty or a missing marker."""
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def read_integer(text: Column) -> Column:
@@ -64,3 +81,8 @@ def read_date(text: Column, day_first: bool = False) -> Column:
     """A real date written month/day/year or, with ``day_first``, day/month/year."""
     iso = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
     return F.when(text.rlike(_SLASHED_DATE), iso.try_cast("date"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -1,15 +1,13 @@
 """Checks of declared constraints, which a database would enforce and Parquet files don't.
 
-All checks of all tables share one aggregation, so a table is scanned once however many keys it has. Ids are counted
-in blocks of 64, one bit each. That shrinks the shuffle of an id column up to 64 times, and a foreign key is looked
-up by testing its bit in the parent's block. Equal values are merged before the shuffle, so a parent with a third of
-all children costs no more than any other.
+The checks of one kind share one aggregation over all tables, and each reads only its own column. Equal values are
+merged before the shuffle, so a parent with a third of all children costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,95 +23,112 @@ class ConstraintViolation(Exception):
 
 
 class _Check(NamedTuple):
+    """One constraint. ``broken_if`` is a SQL condition, for those that a single row can be seen to break."""
+
     table: Table
     name: str
     column: str
+    broken_if: str | None = None
+
 
+# Checks go by a number, so that the shuffled rows don't have to carry their names.
+_Checks = Mapping[int, _Check]
 
-def audit(read: Reader, tables: Iterable[Table]) -> DataFrame:
+
+def audit(read: Reader, tables: Iterable[Table], numbered: Mapping[Table, int] | None = None) -> DataFrame:
     """One row per constraint of ``tables``: ``table_name``, ``check_name``, ``column_name`` and ``violations``.
 
     The checks are ``unique`` (values beyond the first of their kind), ``not_null``, ``foreign_key`` (rows whose
     parent is missing) and ``computed``. Nulls only count against ``not_null`` and ``computed``. ``read`` supplies
     the rows of the tables and of their parents, whose keys must be whole numbers.
-    """
-    wanted = [check for table in tables for check in _declared_checks(table)]
-    checks = list(dict.fromkeys([*wanted, *map(_key_check, wanted)]))
-    scanned = dict.fromkeys(check.table for check in checks)
-    entries = reduce(DataFrame.union, (rows for table in scanned for rows in _entries(read(table), table, checks)))
 
-    merged = entries.groupBy("number", "key_check", "value", "text").agg(
-        F.count("*").alias("copies"), F.bit_or("bit").alias("bits")
-    )
-    parents = "bit_or(IF(number = key_check, bits, 0)) OVER (PARTITION BY key_check, value >> 6)"
-    found = merged.where("text IS NULL OR copies > 1").selectExpr(
-        "number", f"IF(number = key_check, copies - bit_count(bits), IF(bits & ({parents}) = 0, copies, 0)) AS found"
-    )
-    all_well = entries.sparkSession.range(0, len(wanted), numPartitions=1).selectExpr("int(id)", "0L")
-    labels = (
-        f"struct('{table.name}' AS table_name, '{name}' AS check_name, '{column}' AS column_name)"
-        for table, name, column in wanted
-    )
-    return (
-        found.where(F.col("number") < len(wanted))
-        .union(all_well)
-        .groupBy("number")
-        .agg(F.expr(f"array({', '.join(labels)})[number] AS label"), F.sum("found").alias("violations"))
-        .select("label.*", "violations")
+    ``numbered`` gives the row count n of the tables whose keys must be 1 to n, and adds that check. If n unique
+    keys lie in that range they fill it, so references to them are checked against the range, without a shuffle.
+    """
+    checks = dict(enumerate(check for table in tables for check in _declared_checks(table, numbered or {})))
+    by_method: dict[Callable[[Reader, _Checks], DataFrame], dict[int, _Check]] = {}
+    for number, check in checks.items():
+        by_method.setdefault(_method(check), {})[number] = check
+    read = cache(read)
+    found = _union(method(read, own_checks) for method, own_checks in by_method.items())
+
+    all_well = found.sparkSession.range(0, len(checks), numPartitions=1).selectExpr("int(id)", "0L")
+    labels = ", ".join(
+        f"struct('{check.table.name}' AS table_name, '{check.name}' AS check_name, '{check.column}' AS column_name)"
+        for check in checks.values()
     )
+    totals = found.where("found > 0").union(all_well).groupBy("number").agg(F.sum("found").alias("violations"))
+    return totals.withColumn("label", F.expr(f"array({labels})[number]")).select("label.*", "violations")
 
 
-def require_valid(read: Reader, tables: Iterable[Table]) -> None:
-    """Raise :class:`ConstraintViolation`, naming every broken constraint, unless all hold."""
-    broken = audit(read, tables).where("violations > 0").collect()
+def require_valid(read: Reader, tables: Iterable[Table], numbered: Mapping[Table, int] | None = None) -> None:
+    """Raise :class:`ConstraintViolation`, naming every constraint that :func:`audit` finds broken."""
+    broken = audit(read, tables, numbered).where("violations > 0").collect()
     if broken:
         raise ConstraintViolation(
             "; ".join(f"{row.table_name}.{row.column_name}: {row.violations} fail {row.check_name}" for row in broken)
         )
 
 
-def _declared_checks(table: Table) -> list[_Check]:
-    columns = {
-        "unique": table.unique,
-        "not_null": table.not_null,
-        "foreign_key": table.parents,
-        "computed": table.computed,
-    }
-    return [_Check(table, name, column) for name in columns for column in columns[name]]
-
-
-def _key_check(check: _Check) -> _Check:
-    """For a foreign key, the check that lists the parent's ids; for any other, itself."""
-    if check.name != "foreign_key":
-        return check
-    parent = check.table.parents[check.column]
-    return _Check(parent, "unique", parent.key)
-
-
-def _entries(rows: DataFrame, table: Table, checks: list[_Check]) -> Iterator[DataFrame]:
-    """What the table's rows contribute to its checks: an entry per key they hold, and per rule they break."""
-    keys, rules = [], []
-    for number, check in enumerate(checks):
-        if check.table is table:
-            applies, entry = _entry(check)
-            values = f"{applies}, {number}, {checks.index(_key_check(check))}, {entry}"
-            (keys if check.name in ("unique", "foreign_key") else rules).append((applies, values))
-
-    # Rules get a scan of their own, in which Parquet's null counts let Spark skip every row group that is in order.
-    for kind in filter(None, (keys, rules)):
-        conditions, values = zip(*kind)
-        stacked = f"stack({len(kind)}, {', '.join(values)}) AS (applies, number, key_check, value, text, bit)"
-        yield rows.where(" OR ".join(conditions)).selectExpr(stacked).where("applies")
-
-
-def _entry(check: _Check) -> tuple[str, str]:
-    """SQL for whether a row has an entry for this check, and for the entry's ``value``, ``text`` and ``bit``."""
-    table, name, column = check
-    if name == "not_null":
-        return f"{column} IS NULL", "0L, string(NULL), 0L"
-    if name == "computed":
-        return f"{column} IS DISTINCT FROM {table.computed[column]}", "0L, string(NULL), 0L"
-    if table.types[column] not in ("int", "bigint"):
-        return f"{column} IS NOT NULL", f"xxhash64({column}), string({column}), 1L"
-    value = column if name == "foreign_key" else f"{column} & -64"
-    return f"{column} IS NOT NULL", f"bigint({value}), string(NULL), shiftleft(1L, int({column} & 63))"
+def _declared_checks(table: Table, numbered: Mapping[Table, int]) -> list[_Check]:
+    def outside(column: str, of: Table) -> str | None:
+        return f"({column} < 1 OR {column} > {numbered[of]})" if of in numbered else None
+
+    checks = [_Check(table, "unique", column) for column in table.unique]
+    checks += [_Check(table, "not_null", column, f"{column} IS NULL") for column in table.not_null]
+    for column, parent in table.parents.items():
+        checks.append(_Check(table, "foreign_key", column, outside(column, parent)))
+    for column, rule in table.computed.items():
+        checks.append(_Check(table, "computed", column, f"{column} IS DISTINCT FROM {rule}"))
+    if table in numbered:
+        checks.append(_Check(table, "numbered", table.key, outside(table.key, table)))
+    return checks
+
+
+def _method(check: _Check) -> Callable[[Reader, _Checks], DataFrame]:
+    """The function that runs checks of this kind. Each returns rows of a check's ``number`` and a count ``found``."""
+    if check.broken_if:
+        return _broken_rows
+    if check.name == "foreign_key":
+        return _orphans
+    return _repeated_ids if check.table.types[check.column] in ("int", "bigint") else _repeated_values
+
+
+def _broken_rows(read: Reader, checks: _Checks) -> DataFrame:
+    """The conditions reach the scan, where Parquet's statistics let Spark skip the row groups that are in order."""
+
+    def of_table(table: Table) -> DataFrame:
+        rules = {number: check.broken_if for number, check in checks.items() if check.table is table}
+        outcomes = ", ".join(f"{number}, IF({rule}, 1L, 0L)" for number, rule in rules.items())
+        suspects = read(table).where(" OR ".join(rules.values()))
+        return suspects.selectExpr(f"stack({len(rules)}, {outcomes}) AS (number, found)")
+
+    return _union(map(of_table, dict.fromkeys(check.table for check in checks.values())))
+
+
+def _repeated_ids(read: Reader, checks: _Checks) -> DataFrame:
+    """Ids are counted in blocks of 64, one bit each, which shrinks the shuffle up to 64 times."""
+    ids = _union(_values(read(check.table), check.column, number) for number, check in checks.items())
+    repeats = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(value & 63)))) AS found")
+    return ids.groupBy("number", F.shiftright("value", 6)).agg(repeats).select("number", "found")
+
+
+def _repeated_values(read: Reader, checks: _Checks) -> DataFrame:
+    values = _union(_values(read(check.table), check.column, number, "string") for number, check in checks.items())
+    return values.groupBy("number", "value").agg(F.expr("count(*) - 1 AS found")).drop("value")
+
+
+def _orphans(read: Reader, checks: _Checks) -> DataFrame:
+    parents = {number: check.table.parents[check.column] for number, check in checks.items()}
+    ids = _union(_values(read(parent), parent.key, number) for number, parent in parents.items())
+    references = _union(_values(read(check.table), check.column, number) for number, check in checks.items())
+    counted = references.groupBy("number", "value").agg(F.count("*").alias("found"))
+    return counted.join(ids, ["number", "value"], "left_anti").drop("value")
+
+
+def _values(rows: DataFrame, column: str, number: int, sql_type: str = "bigint") -> DataFrame:
+    return rows.where(f"{column} IS NOT NULL").selectExpr(f"{number} AS number", f"{sql_type}({column}) AS value")
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)

@@ -12,12 +12,11 @@ from tillmart.sources.csv_exports import DATE_COLUMNS, Exports
 def date_order(exports: Exports) -> DataFrame:
     """Per export with both date columns, whether its dates are written month first or day first.
 
-    Loads read the month first, so a day-first file would have some dates swapped and the others lost, without any
+    A load that reads the month first swaps some dates of a day-first file and loses the others, without any
     error. The ``verdict`` goes by the dates that are real one way only.
     """
-    last_position = exports.splits.where("has_dates").agg(F.max(F.array_max("positions"))).first()[0]
     dates = (
-        exports.fields(parse=(last_position or 0) + 1)
+        exports.fields()
         .where("has_dates")
         .select("path", "file_name", F.explode_outer(F.when(F.col("is_record"), F.array(*DATE_COLUMNS))).alias("text"))
     )

@@ -3,7 +3,7 @@
 Every file names its columns in its own header, in any order, and is accepted or rejected whole. Spark's CSV source
 applies one column order to all files, cannot tell an empty surplus field from an absent one, and reads a file in one
 task if its fields may hold line breaks. So the files are scanned as text, which splits large ones over many tasks,
-and each record is parsed with ``from_csv`` and matched to its file's header by a join.
+and each record is cut into fields and matched to its file's header by a join.
 
 An export too large for one file may come as a folder ``file_name=<name>/`` of parts that each begin with a header.
 The folder counts as one export.
@@ -15,8 +15,17 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillmart.functions.fields import read_amount, read_date, read_integer, unless_missing
+from tillmart.functions.fields import (
+    ends_in_quote,
+    has_odd_quotes,
+    read_amount,
+    read_date,
+    read_integer,
+    split_record,
+    unless_missing,
+)
 from tillmart.functions.money import or_zero
+from tillmart.operators.lookup import lookup
 from tillmart.operators.running import running_totals
 from tillmart.schema import SOURCE_LINE, Table
 from tillmart.sources.scratch import materialize
@@ -52,11 +61,6 @@ ACCEPTED = "accepted"
 # A quote that stays open for more lines than this is taken for a fault, and its file is rejected.
 MAX_RECORD_LINES = 10_000
 
-_READERS = {"row_id": read_integer, "order_date": read_date, "ship_date": read_date, "sales": read_amount}
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_FIELD_AND_COMMA = f'((?:{_QUOTED_TEXT}")?+[^,]*+),'
-_ENDS_IN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-
 
 def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """The lines of the files at ``location`` (a file, folder or pattern), as a batch or as a stream."""
@@ -105,30 +109,19 @@ class Exports:
         splits = _splits(lines).selectExpr("*", "0L AS shift", "part AS path", "part AS file_name")
         return cls(lines, materialize(_with_layout(splits)))
 
-    def fields(self, parse: int = len(HEADER_NAMES)) -> DataFrame:
-        """Every line with the text of the 18 columns, null where missing. ``is_record`` marks those that count.
-
-        The first ``parse`` fields of a line are looked at. No acceptable file has more than the default.
-        """
-        schema = ", ".join(f"field_{position} string" for position in range(parse))
-        parsed = self.lines.join(self.splits, ["part", "split"]).withColumns(
-            {
-                "line_no": F.expr("place + shift"),
-                "is_record": F.expr("line_text != '' AND place + shift > header_line"),
-                "record": F.from_csv("line_text", schema, {"escape": '"'}),
-            }
+    def fields(self) -> DataFrame:
+        """Every line with the text of the 18 columns, null where missing. ``is_record`` marks those that count."""
+        line = F.col("line_text")
+        cut = lookup(self.lines, self.splits, ["part", "split"]).withColumn(
+            "fields", F.transform(split_record(line), unless_missing)
         )
-        texts = [
-            unless_missing(f"get(fields, positions[{index}])").alias(column)
-            for index, column in enumerate(HEADER_NAMES)
-        ]
-        # Most lines have too few commas to have a surplus field, which is much cheaper to see.
-        has_surplus = (_occurrences(",") >= F.col("width")) & (F.size(_raw_fields("line_text")) > F.col("width"))
-        return parsed.selectExpr("*", "array(record.*) AS fields").select(
-            *("path", "file_name", "line_no", "is_record", "header_ok", "has_dates"),
-            has_surplus.alias("has_surplus"),
-            _ends_in_quote().alias("ends_in_quote"),
-            *texts,
+        return cut.select(
+            *("path", "file_name", "header_ok", "has_dates"),
+            F.expr("place + shift AS line_no"),
+            F.expr("line_text != '' AND place + shift > header_line AS is_record"),
+            F.expr("size(fields) > width AS has_surplus"),
+            ends_in_quote(line).alias("ends_in_quote"),
+            *(F.expr(f"get(fields, positions[{index}]) AS {column}") for index, column in enumerate(HEADER_NAMES)),
         )
 
     def verdicts(self) -> DataFrame:
@@ -156,12 +149,13 @@ class Exports:
             F.when(header_ok, F.min(F.when(is_bad, F.col("line_no")))).alias("first_bad_line"),
         )
 
-    def accepted_records(self, verdicts: DataFrame) -> DataFrame:
+    def accepted_records(self, verdicts: DataFrame, day_first: bool = False) -> DataFrame:
         """``file_name`` and the 18 typed columns of every record in the exports that ``verdicts`` accepts."""
         accepted = verdicts.where(F.col("status") == ACCEPTED).select("path")
         fields = Exports(self.lines, self.splits.join(accepted, "path", "left_semi")).fields()
-        typed = fields.where("is_record").withColumns({name: read(F.col(name)) for name, read in _READERS.items()})
-        return typed.select("file_name", *SOURCE_LINE.columns)
+        typed = {column: read_date(F.col(column), day_first) for column in DATE_COLUMNS}
+        typed |= {"row_id": read_integer(F.col("row_id")), "sales": read_amount(F.col("sales"))}
+        return fields.where("is_record").withColumns(typed).select("file_name", *SOURCE_LINE.columns)
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -172,7 +166,7 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.min("place").alias("first_place"),
         F.min(filled_place).alias("filled_place"),
         F.min_by("line_text", filled_place).alias("filled_text"),
-        F.bool_or(_ends_in_quote()).alias("has_open_quote"),
+        F.bool_or(ends_in_quote(F.col("line_text"))).alias("has_open_quote"),
     )
 
 
@@ -185,8 +179,7 @@ def _with_layout(splits: DataFrame) -> DataFrame:
         "min(filled_place + shift) OVER (PARTITION BY part) AS header_line",
         "coalesce(min_by(filled_text, filled_place + shift) OVER (PARTITION BY part), '') AS header",
     )
-    names = F.transform(_raw_fields("header"), lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
-    return headed.withColumn("names", names).selectExpr(
+    return headed.withColumn("names", split_record(F.col("header"))).selectExpr(
         *("part", "split", "shift", "path", "file_name", "has_open_quote", "header_line"),
         "size(names) AS width",
         f"transform({known}, name -> int(array_position(names, name)) - 1) AS positions",
@@ -203,7 +196,7 @@ def _join_quoted_breaks(raw: DataFrame, splits: DataFrame) -> DataFrame:
     """
     shifts = splits.select("part", "split", "shift")
     lines = _without_line_ends(raw).join(shifts, ["part", "split"]).withColumn("line_no", F.expr("place + shift"))
-    odd = lines.join(splits.where("has_open_quote"), "part", "left_semi").where(_occurrences('"') % 2 == 1)
+    odd = lines.join(splits.where("has_open_quote"), "part", "left_semi").where(has_odd_quotes(F.col("line_text")))
     turns = running_totals(
         odd.select("part", "line_no", _ends_in_quote().alias("opens")),
         group_by=["part"],
@@ -229,18 +222,6 @@ def _without_line_ends(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("*", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
 
 
-def _raw_fields(text: str) -> Column:
-    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-
-
-def _occurrences(character: str) -> Column:
-    return F.expr(f"octet_length(line_text) - octet_length(replace(line_text, '{character}'))")
-
-
-def _ends_in_quote() -> Column:
-    return (_occurrences('"') % 2 == 1) & F.col("line_text").rlike(_ENDS_IN_QUOTE)
-
-
 def _unescape(text: Column) -> Column:
     """Undo percent-escapes. In a path, unlike in a form, a plus sign stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
