@@ -43,9 +43,15 @@ _ENDS_IN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def split_record(record: Column) -> Column:
-    """All fields of a record, however many, without their quotes. Inside quotes, a doubled quote stands for one."""
+    """All fields of a record, however many, as they are written."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """A field without the quotes around it, if it has any. Inside them, a doubled quote stands for one."""
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def has_odd_quotes(line: Column) -> Column:
@@ -77,12 +83,7 @@ def read_amount(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), F.when(vanishes, F.lit("0")).otherwise(text).try_cast(AMOUNT))
 
 
-def read_date(text: Column, day_first: bool = False) -> Column:
-    """A real date written month/day/year or, with ``day_first``, day/month/year."""
-    iso = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
+def read_date(text: Column, day_first: Column | bool = False) -> Column:
+    """A real date written month/day/year or, where ``day_first``, day/month/year."""
+    iso = F.regexp_replace(text, _SLASHED_DATE, F.when(F.lit(day_first), "$3-$2-$1").otherwise("$3-$1-$2"))
     return F.when(text.rlike(_SLASHED_DATE), iso.try_cast("date"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.baskets import Baskets
 from tillmart.operators.centrality import page_rank
+from tillmart.operators.lookup import lookup
 from tillmart.sources.scratch import materialize
 
 
@@ -45,8 +46,9 @@ def frequent_sets(
 
     However many lines an order has, its basket is no longer than the list of sub-categories.
     """
-    classed = lines.join(products.where("sub_category IS NOT NULL"), "id_produto")
-    baskets = materialize(classed.groupBy("id_pedido").agg(F.collect_set("sub_category").alias("items")).select("items"))
+    classed = lookup(lines, products.select("id_produto", "sub_category").dropna(), "id_produto")
+    baskets = classed.groupBy("id_pedido").agg(F.collect_set("sub_category").alias("items"))
+    baskets = materialize(baskets.select("items"))
     basket_count = baskets.count()
     needed = max(min_orders, ceil(min_share * basket_count))
     if basket_count < needed:
@@ -63,7 +65,7 @@ def frequent_sets(
 
 
 def _product_baskets(lines: DataFrame, products: DataFrame) -> Baskets:
-    return Baskets(lines.join(products, "id_produto", "left_semi"), "id_pedido", "id_produto")
+    return Baskets(lookup(lines, products.select("id_produto"), "id_produto", "left_semi"), "id_pedido", "id_produto")
 
 
 def _names(products: DataFrame) -> DataFrame:

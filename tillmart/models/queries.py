@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.models import cross_selling, customers, forecasts, recommendations, shipping
-from tillmart.reports.sales import OperationalSales
+from tillmart.reports.sales import OperationalSales, open_sales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO
 from tillmart.sources.warehouse import open_tables
 
@@ -35,7 +35,7 @@ def product_demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales for the next twelve months, with a test on the last twelve."""
-    return forecasts.category_forecast(OperationalSales.at(spark, data_dir))
+    return forecasts.category_forecast(open_sales(spark, data_dir))
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.lookup import lookup
+from tillmart.session import shuffle_tasks
 from tillmart.sources.scratch import materialize
 
 _MAX_GIANTS = 63
@@ -92,14 +94,14 @@ class Baskets:
         lower = tiled.selectExpr("basket", "item AS a", "tile AS low", f"explode(sequence(tile, {tiles} - 1)) AS high")
         upper = tiled.selectExpr("basket", "item AS b", "explode(sequence(0L, tile)) AS low", "tile AS high")
         # A fixed number of tasks, because Spark would size them by the rows going in, not the pairs coming out.
-        cell, tasks = ["basket", "low", "high"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cell, tasks = ["basket", "low", "high"], shuffle_tasks(members.sparkSession)
         met = lower.repartition(tasks, *cell).join(upper, cell).where("low < high OR a < b")
         return met.selectExpr("basket", "least(a, b) AS item_a", "greatest(a, b) AS item_b")
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return members.join(sizes, "basket")
+    members = materialize(members)
+    return lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
 
 
 def _with_shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.baskets import Baskets
+from tillmart.operators.lookup import lookup
 from tillmart.sources.scratch import materialize
 
 _MAX_STEPS = 200
@@ -49,8 +50,8 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-9)
 
 def _with_product(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
     """Add ``kr``: the item's own ``r`` less the damped sum of ``r / weight`` over its links."""
-    sent = members.join(state.selectExpr("item", "r / weight AS sent"), "item")
+    sent = lookup(members, state.selectExpr("item", "r / weight AS sent"), "item")
     pooled = sent.groupBy("basket").agg(F.expr("sum(sent) AS pooled"))
-    received = members.join(pooled, "basket").groupBy("item").agg(F.expr("sum(pooled) AS received"))
+    received = lookup(members, pooled, "basket").groupBy("item").agg(F.expr("sum(pooled) AS received"))
     from_others = "received - baskets * r / weight"
     return state.join(received, "item").selectExpr(*state.columns, f"r - {damping!r}D * ({from_others}) AS kr")

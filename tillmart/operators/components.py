@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.lookup import lookup
 from tillmart.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def linked_groups(holders: DataFrame, member: str, trait: str) -> DataFrame:
     per holder and never all their pairs.
     """
     shared = holders.groupBy(trait).agg(F.min(member).alias("low"), F.count("*").alias("holders")).where("holders > 1")
-    links = holders.join(shared, trait).select(F.col(member).alias("high"), "low").where("high > low")
+    links = lookup(holders, shared, trait).select(F.col(member).alias("high"), "low").where("high > low")
     links = materialize(links.distinct())
     steps = cycle((_large_star, _small_star))
     while not _are_stars(links):
@@ -36,12 +37,13 @@ def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that node's own least neighbour."""
-    return links.join(_least_neighbours(links, "low"), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    joined = lookup(links, _least_neighbours(links, "low"), "low", "left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lower neighbours, to the least of those."""
-    joined = links.join(_least_neighbours(links, "high"), "high")
+    joined = lookup(links, _least_neighbours(links, "high"), "high")
     return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 

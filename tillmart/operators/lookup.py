@@ -1,8 +1,9 @@
 """Joining rows to their parent when one parent may have a large share of them.
 
 A shuffle join sends all rows of a key to one task. Adaptive execution can split such a task, but not when the
-parents come straight from an aggregate, or when the next step wants the join's partitioning. So hot keys are found in
-a sample and salted: their rows are dealt out over all tasks, and every task gets a copy of their parent.
+parents come straight from an aggregate, when the next step wants the join's partitioning, or when the rows are copies
+that compress to almost nothing. So hot keys are found in a sample and salted: their rows are dealt out over all
+tasks, and every task gets a copy of their parent.
 
 Neither the sample nor the size estimates affect results, only how the work is spread.
 """
@@ -10,7 +11,7 @@ Neither the sample nor the size estimates affect results, only how the work is s
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,55 +26,45 @@ _MIN_SIGHTINGS = 10
 # No key outside the commonest 1000 can have more than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
-
-class HotKeys:
-    """The keys of ``rows`` that would each fill half a task or more. They are looked for once, when first needed."""
-
-    def __init__(self, rows: DataFrame, *keys: str):
-        self._rows = rows
-        self._keys = keys
-
-    def holds(self, *keys: str) -> Column:
-        """Whether a row's values in ``keys`` are hot."""
-        return _fingerprint(keys).isin(self._fingerprints)
-
-    def __bool__(self) -> bool:
-        return bool(self._fingerprints)
-
-    @cached_property
-    def _fingerprints(self) -> list[int]:
-        if fits_broadcast(self._rows):
-            return []
-        sample = self._rows.select(*self._keys).sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.select(_fingerprint(self._keys).alias("key")).rollup("key").count()
-        commonest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-        half_a_task = commonest.pop(None, 0) / shuffle_tasks(sample.sparkSession) / 2
-        return [key for key, count in commonest.items() if count >= max(half_a_task, _MIN_SIGHTINGS)]
+# A DataFrame that is joined again and again, as in an iteration, is sampled once.
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
     """``rows.join(parents, on, how)`` for an inner or left join, with no task getting much more than its share.
 
-    Parents that are small enough are broadcast, so select only the columns that are needed of them. Otherwise
-    ``rows`` are sampled. If they are costly to compute, pass the ``hot`` keys of the table they come from.
+    Parents within the session's broadcast threshold are left to Spark to broadcast, so select only the columns that
+    are needed of them. Otherwise ``rows`` are sampled or, if they are costly to compute, the table they are ``like``.
+    Filter ``rows`` beforehand: Spark doesn't move a filter past the salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a parent")
-    keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        hot = HotKeys(rows, *keys)
-    if fits_broadcast(parents) or not hot:
-        return rows.join(parents, keys, how)
+    keys = (on,) if isinstance(on, str) else tuple(on)
+    hot = [] if fits_broadcast(parents) else _hot_keys(rows if like is None else like, keys)
+    if not hot:
+        return rows.join(parents, list(keys), how)
 
     # A task that is run again has the same number, so unlike a random salt this sends its rows the same way.
-    tasks, is_hot = shuffle_tasks(rows.sparkSession), hot.holds(*keys)
+    tasks, is_hot = shuffle_tasks(rows.sparkSession), _fingerprint(keys).isin(hot)
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
+    """The fingerprints of the keys that would each fill half a task or more. A small table has none that matter."""
+    known = _sampled.setdefault(rows, {})
+    if keys not in known and not fits_broadcast(rows):
+        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.select(_fingerprint(keys).alias("key")).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+        half_a_task = commonest.pop(None, 0) / shuffle_tasks(rows.sparkSession) / 2
+        known[keys] = [key for key, count in commonest.items() if count >= max(half_a_task, _MIN_SIGHTINGS)]
+    return known.get(keys, [])
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     """Hashed as text, so that an int and a bigint of one value are both hot or both not."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -32,11 +32,10 @@ def resolve_keys(incoming: DataFrame, stored: DataFrame, table: Table, after: in
 
 
 def absent(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The incoming rows whose key isn't stored."""
+    """The incoming rows whose key isn't stored. Keys must be unique, or nearly so, on both sides."""
     return incoming.join(stored.select(key), key, "left_anti")
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """All incoming rows, nulls and all, and the stored rows of the keys they don't name."""
-    kept = absent(stored, incoming.select(key).distinct(), key)
-    return kept.unionByName(incoming.select(*stored.columns))
+    return absent(stored, incoming, key).unionByName(incoming.select(*stored.columns))

@@ -1,22 +1,28 @@
-"""Changes that take stored lines away: deleting orders, and replacing the lines of orders that were sent again."""
+"""Corrections to the operational tables: deleting orders, replacing re-sent lines, and standing in for lost parents."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.text import cleansed
-from tillmart.operators.merge import absent, upsert
-from tillmart.plans.normalize import merged_records, new_lines, with_new_ids
-from tillmart.schema import PEDIDO, PEDIDO_ITEM, PRODUTO, SOURCE_LINE, Table
+from tillmart.operators.lookup import lookup
+from tillmart.operators.merge import absent
+from tillmart.plans.normalize import merged_records, new_lines, note_last_ids, with_new_ids
+from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO, SOURCE_LINE, Table
 from tillmart.session import side_by_side
 from tillmart.sources.scratch import materialize
-from tillmart.sources.store import Snapshot, Store
+from tillmart.sources.store import Draft, Snapshot, Store
 
 ORDER_DELETIONS = Table("order_deletions", {"order_id": "string", "requested_at": "timestamp_ntz"})
 
-# The mark that holds the last version to take rows away. A mart loaded before it cannot catch up by adding facts.
-LAST_REMOVAL = "last_removal"
+# The mark that holds the version of the last correction. A mart loaded before it cannot catch up by adding facts.
+LAST_CORRECTION = "last_correction"
+
+# Begins the business key of a placeholder. Cleansed keys have no spaces, so no load can ever claim one.
+PLACEHOLDER = "unknown "
 
 
 def delete_orders(operational: Store, requests: DataFrame) -> Snapshot:
@@ -28,34 +34,60 @@ def delete_orders(operational: Store, requests: DataFrame) -> Snapshot:
         named = requests.select(F.trim("order_id").alias("order_id")).distinct()
         doomed = materialize(draft.read(PEDIDO).join(named, "order_id", "left_semi").select("id_pedido"))
         if not doomed.isEmpty():
-            side_by_side(
-                draft.spark,
-                lambda: draft.replace(PEDIDO, absent(draft.read(PEDIDO), doomed, "id_pedido")),
-                lambda: draft.replace(PEDIDO_ITEM, absent(draft.read(PEDIDO_ITEM), doomed, "id_pedido")),
-            )
-            draft.marks[LAST_REMOVAL] = draft.version
+            side_by_side(draft.spark, *(partial(_take_away, draft, table, doomed) for table in (PEDIDO, PEDIDO_ITEM)))
+            draft.marks[LAST_CORRECTION] = draft.version
     return operational.current()
 
 
-def replace_resent_lines(operational: Store, staged: DataFrame) -> Snapshot:
+def replace_resent_lines(operational: Store, staged: DataFrame) -> DataFrame:
     """Replace all lines of each stored order that the batch sends again, so that its sales aren't multiplied.
 
     Staged rows that are equal in every source column count once. Products not yet stored are added; stored
-    products, order headers and the lines of other orders stay as they are.
+    products, order headers and the lines of other orders stay as they are. Returns the new lines.
     """
     with operational.transaction() as draft:
-        orders = draft.read(PEDIDO).selectExpr("id_pedido", "order_id AS stored_order_id")
-        resent = materialize(
-            staged.where("product_id IS NOT NULL")
-            .join(orders, F.trim("order_id") == F.col("stored_order_id"))
-            .select("id_pedido", *SOURCE_LINE.columns)
-            .distinct()
-            .select("id_pedido", "sales", *cleansed("product_id", *PRODUTO.attributes))
-        )
-        if not resent.isEmpty():
+        sent = staged.where("product_id IS NOT NULL").selectExpr(*SOURCE_LINE.columns, "trim(order_id) AS order_key")
+        # Few staged orders are stored already. Finding them by their keys first spares shuffling whole rows.
+        stored = draft.read(PEDIDO).selectExpr("id_pedido", "order_id AS order_key")
+        orders = materialize(stored.join(sent.select("order_key").distinct(), "order_key", "left_semi"))
+        if orders.isEmpty():
+            return PEDIDO_ITEM.empty(draft.spark)
+        resent = lookup(sent, orders, "order_key").distinct()
+        resent = materialize(resent.select("id_pedido", "sales", *cleansed("product_id", *PRODUTO.attributes)))
+
+        def add_products() -> None:
             unknown = absent(merged_records(resent, PRODUTO), draft.read(PRODUTO), "product_id")
             draft.append(PRODUTO, with_new_ids(draft, PRODUTO, unknown))
-            lines = new_lines(draft, resent.join(draft.read(PRODUTO).select(*PRODUTO.unique), "product_id"))
-            draft.replace(PEDIDO_ITEM, upsert(draft.read(PEDIDO_ITEM), lines, "id_pedido"))
-            draft.marks[LAST_REMOVAL] = draft.version
-    return operational.current()
+
+        # Before the old lines go, so that the ids they use aren't handed out again.
+        note_last_ids(draft, PRODUTO, PEDIDO_ITEM)
+        side_by_side(draft.spark, add_products, lambda: _take_away(draft, PEDIDO_ITEM, orders.select("id_pedido")))
+        draft.marks[LAST_CORRECTION] = draft.version
+        linked = lookup(resent, draft.read(PRODUTO).select(*PRODUTO.unique), "product_id")
+        return draft.append(PEDIDO_ITEM, new_lines(draft, linked))
+
+
+def add_placeholders(operational: Store) -> dict[Table, DataFrame]:
+    """Add a customer or product without attributes for every id that orders or lines refer to in vain.
+
+    The mart leaves such lines out. With a placeholder their sales count, under a null region or category, until
+    someone fills it in. Returns the rows added to each table.
+    """
+
+    def add(table: Table, children: Table) -> DataFrame:
+        missing = materialize(absent(draft.read(children).select(table.key).distinct(), draft.read(table), table.key))
+        if missing.isEmpty():
+            return table.empty(draft.spark)
+        draft.marks[LAST_CORRECTION] = draft.version
+        named = missing.withColumn(table.business_key, F.concat(F.lit(PLACEHOLDER), table.key))
+        return draft.append(table, named.withColumns(dict.fromkeys(table.attributes, F.lit(None))))
+
+    referrers = {CLIENTE: PEDIDO, PRODUTO: PEDIDO_ITEM}
+    with operational.transaction() as draft:
+        return dict(zip(referrers, side_by_side(draft.spark, *(partial(add, *pair) for pair in referrers.items()))))
+
+
+def _take_away(draft: Draft, table: Table, orders: DataFrame) -> None:
+    """Remove the rows of ``orders`` from a table. Only the loads that brought any of them are written again."""
+    touched = draft.folders_holding(table, lambda rows: lookup(rows, orders, "id_pedido", "left_semi"))
+    draft.rewrite(table, touched, lambda rows: lookup(rows, orders, "id_pedido", "left_anti"))

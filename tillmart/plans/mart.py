@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total_or_zero
 from tillmart.operators.constraints import Reader, require_valid
 from tillmart.operators.keys import assign_keys
+from tillmart.operators.lookup import lookup
 from tillmart.operators.merge import resolve_keys, upsert
 from tillmart.plans.star import calendar, dimension_members, fact_rows
 from tillmart.schema import DIM_DATE, FACT_SALES, STAR, TOTAL, Table
@@ -40,11 +43,11 @@ def refresh_mart(source: Operational, mart: Store) -> Snapshot:
     return mart.current()
 
 
-def write_star(draft: Draft, source: Operational) -> None:
-    """Write all five tables anew, with surrogate keys from 1, and check them as written."""
+def write_star(draft: Draft, source: Operational) -> dict[str, int]:
+    """Write all five tables anew, with surrogate keys from 1, check them as written, and return their row counts."""
     write_dimensions(draft, source)
     side_by_side(draft.spark, lambda: write_facts(draft, source), lambda: _record_progress(draft, source))
-    require_valid(draft.read, STAR)
+    return _checked(draft, STAR, draft.read)
 
 
 def write_dimensions(draft: Draft, source: Operational) -> None:
@@ -63,8 +66,8 @@ def write_numbered(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.replace(table, rows)
 
 
-def extend_star(draft: Draft, source: Operational) -> None:
-    """Add the orders stored and the lines appended since the mart was loaded.
+def extend_star(draft: Draft, source: Operational) -> dict[str, int]:
+    """Add the orders stored and the lines appended since the mart was loaded, and return its row counts.
 
     Orders are found by when they were stored, not when they were placed, so late ones reach their own month.
     Existing facts are neither read nor rewritten, and existing dimension rows keep their keys. Rows that the source
@@ -75,28 +78,22 @@ def extend_star(draft: Draft, source: Operational) -> None:
     if last_created_at is not None:
         is_new_order &= F.col("created_at") > F.lit(last_created_at).cast("timestamp_ntz")
     is_new_line = F.lit(True) if last_line is None else F.col("id_item") > last_line
-    new_orders = source._replace(orders=source.orders.where(is_new_order))
-    new_lines = source._replace(orders=source.orders.where(~is_new_order), lines=source.lines.where(is_new_line))
+    gained = _gained(source, is_new_order, is_new_line)
 
     known_days = draft.read(DIM_DATE).selectExpr("full_date AS order_date", "full_date AS ship_date")
-    all_days = calendar(new_orders.orders.select(*known_days.columns).union(known_days))
-    members = {**dimension_members(new_orders), DIM_DATE: all_days}
+    all_days = calendar(gained.orders.select(*known_days.columns).union(known_days))
+    members = {**dimension_members(gained), DIM_DATE: all_days}
     changed = side_by_side(draft.spark, *(partial(_merge_members, draft, *member) for member in members.items()))
 
-    # Narrowing the lines to the new orders first keeps the old lines out of the join with the products.
-    of_new_orders = new_orders._replace(lines=source.lines.join(new_orders.orders, "id_pedido", "left_semi"))
-    facts = fact_rows(of_new_orders, draft)
-    if not new_lines.lines.isEmpty():
-        facts = facts.union(fact_rows(new_lines, draft))
     before = draft.marks[_key_mark(FACT_SALES)]
-    facts, last_fact = assign_keys(facts, FACT_SALES.key, before)
+    facts, last_fact = assign_keys(fact_rows(gained, draft), FACT_SALES.key, before)
     log.info("%d facts to add", last_fact - before)
     if last_fact > before:
         facts, draft.marks[_key_mark(FACT_SALES)] = draft.append(FACT_SALES, facts), last_fact
 
-    touched = [table for table, was_changed in zip(members, changed) if was_changed]
-    require_valid(lambda table: facts if table is FACT_SALES else draft.read(table), [*touched, FACT_SALES])
     _record_progress(draft, source)
+    touched = [*compress(members, changed), FACT_SALES]
+    return _checked(draft, touched, lambda table: facts if table is FACT_SALES else draft.read(table))
 
 
 def mart_totals(read: Reader) -> DataFrame:
@@ -112,6 +109,32 @@ def mart_totals(read: Reader) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def _gained(source: Operational, is_new_order: Column, is_new_line: Column) -> Operational:
+    """The source cut down to its new orders with all their lines, and its new lines with their orders.
+
+    Old rows are only scanned, and take no part in the joins that follow.
+    """
+    new_orders, new_lines = source.orders.where(is_new_order), source.lines.where(is_new_line)
+
+    def with_related(new: DataFrame, old: DataFrame, related: DataFrame) -> DataFrame:
+        ids = materialize(related.select("id_pedido").distinct())
+        return materialize(new.unionByName(lookup(old, ids, "id_pedido", "left_semi")))
+
+    orders, lines = side_by_side(
+        source.orders.sparkSession,
+        lambda: with_related(new_orders, source.orders.where(~is_new_order), new_lines),
+        lambda: with_related(new_lines, source.lines.where(~is_new_line), new_orders),
+    )
+    return source._replace(orders=orders, lines=lines)
+
+
+def _checked(draft: Draft, tables: Sequence[Table], read: Reader) -> dict[str, int]:
+    """Raise unless ``tables`` keep their constraints and each is numbered from 1 to its number of rows."""
+    counts = draft.row_counts(STAR)
+    require_valid(read, tables, numbered={table: counts[table.name] for table in STAR if table is not DIM_DATE})
+    return counts
+
+
 def _merge_members(draft: Draft, table: Table, members: DataFrame) -> bool:
     """Upsert the new and changed members of a dimension, and say whether there were any."""
     stored = draft.read(table)

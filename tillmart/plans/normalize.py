@@ -11,6 +11,7 @@ stored orders are scanned for two columns only.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from tillmart.functions.money import or_zero
 from tillmart.functions.text import cleansed
 from tillmart.operators.keys import assign_keys
-from tillmart.operators.merge import absent, greatest_per_key, latest_per_key, resolve_keys, upsert
+from tillmart.operators.lookup import lookup
+from tillmart.operators.merge import absent, greatest_per_key, latest_per_key, resolve_keys
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO, Table
 from tillmart.session import side_by_side
+from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Draft, Store
 
 # The loads that have been applied. It is published with their rows, so it cannot disagree with them.
@@ -30,6 +33,13 @@ HEADER = ("customer_id", "order_date", "ship_date", "ship_mode")
 HAS_HEADER = "customer_id IS NOT NULL AND order_date IS NOT NULL"
 
 
+class Upserted(NamedTuple):
+    """The two parts of a table after an upsert: the rows that the batch didn't name, and those it did."""
+
+    kept: DataFrame
+    named: DataFrame
+
+
 def normalize(operational: Store, staged: DataFrame) -> dict[str, int]:
     """Apply staged rows as one batch, all or nothing, and return each table's row count."""
     with operational.transaction() as draft:
@@ -44,10 +54,12 @@ def normalize_loads(operational: Store, staged: DataFrame) -> dict[str, int]:
     """
     with operational.transaction() as draft:
         draft.create(*OPERATIONAL, FINISHED_LOADS)
-        waiting = absent(staged, draft.read(FINISHED_LOADS), "load_date")
-        if not waiting.isEmpty():
-            apply_staged(draft, waiting, load="load_date")
-            draft.append(FINISHED_LOADS, waiting.groupBy("load_date").agg(F.count("*").alias("staged_rows")))
+        loads = staged.groupBy("load_date").agg(F.count("*").alias("staged_rows"))
+        loads = materialize(absent(loads, draft.read(FINISHED_LOADS), "load_date"))
+        # At most one a day. As constants, they let every later scan skip the files of finished loads.
+        if days := [load.load_date for load in loads.collect()]:
+            apply_staged(draft, staged.where(F.col("load_date").isin(days)), load="load_date")
+            draft.append(FINISHED_LOADS, loads)
     return draft.row_counts(OPERATIONAL)
 
 
@@ -57,30 +69,35 @@ def apply_staged(draft: Draft, staged: DataFrame, load: str | None = None) -> Da
     ``load`` names a column that divides the rows into successive batches; without it they are one batch.
     """
     draft.create(*OPERATIONAL)
-    customers, products, _ = side_by_side(
+    note_last_ids(draft, *OPERATIONAL)
+    customers, products, orders = side_by_side(
         draft.spark,
-        lambda: upsert_records(draft, CLIENTE, staged, load),
-        lambda: upsert_records(draft, PRODUTO, staged, load),
-        lambda: [last_id(draft, table) for table in (PEDIDO, PEDIDO_ITEM)],
+        lambda: upsert_records(draft, CLIENTE, staged, load).named,
+        lambda: upsert_records(draft, PRODUTO, staged, load).named,
+        lambda: known_orders(draft, staged, load),
     )
-    orders = insert_orders(draft, staged, customers, load)
-    rows = staged.select(*cleansed("order_id", "product_id", "sales"), _batch(load))
-    in_time = rows.join(orders, "order_id").where("stored_by IS NULL OR stored_by <= batch")
-    lines = in_time.join(products.select(*PRODUTO.unique), "product_id")
-    return draft.append(PEDIDO_ITEM, new_lines(draft, lines))
+    insert_orders(draft, orders, customers)
+    return append_lines(draft, staged, orders, products, load)
 
 
-def last_id(draft: Draft, table: Table) -> int:
-    """The greatest id of ``table`` that was ever handed out or pointed to; new ids must lie above it.
+def note_last_ids(draft: Draft, *tables: Table) -> None:
+    """Find the greatest id of each table that was ever handed out or pointed to; new ids must lie above it.
 
     Foreign keys count because a new row must not adopt the orphans of a missing one. The tables are scanned the
     first time only; from then on the store remembers.
     """
-    if _id_mark(table) not in draft.marks:
-        uses = [(table, table.key)]
-        uses += [(child, key) for child in OPERATIONAL for key, parent in child.parents.items() if parent is table]
-        ids = reduce(DataFrame.union, (draft.read(holder).select(key) for holder, key in uses if holder in draft))
-        draft.marks[_id_mark(table)] = max(ids.agg(F.max(table.key)).first()[0] or 0, 0)
+    unknown = {table.key: _id_mark(table) for table in tables if _id_mark(table) not in draft.marks}
+    if unknown:
+        # A foreign key has the name of the key it refers to.
+        holders = (table for table in OPERATIONAL if table in draft and unknown.keys() & table.types)
+        ids = (draft.read(table).selectExpr(*(key if key in table.types else "0L" for key in unknown)) for table in holders)
+        greatest = reduce(DataFrame.union, ids).toDF(*unknown).agg(*map(F.max, unknown)).first()
+        draft.marks.update({mark: max(found or 0, 0) for mark, found in zip(unknown.values(), greatest)})
+
+
+def last_id(draft: Draft, table: Table) -> int:
+    """The id of ``table`` above which the next ones lie."""
+    note_last_ids(draft, table)
     return draft.marks[_id_mark(table)]
 
 
@@ -104,12 +121,12 @@ def merged_records(staged: DataFrame, table: Table, load: str | None = None) ->
     return greatest_per_key(staged_values(staged, table), [table.business_key], table.attributes)
 
 
-def upsert_records(draft: Draft, table: Table, staged: DataFrame, load: str | None = None) -> DataFrame:
-    """Upsert the staged customers or products. Stored ids stay. Returns the batch's records with their ids."""
+def upsert_records(draft: Draft, table: Table, staged: DataFrame, load: str | None = None) -> Upserted:
+    """Upsert the staged customers or products, and return the table as written. Stored ids stay."""
     stored, incoming = draft.read(table), merged_records(staged, table, load)
     records, draft.marks[_id_mark(table)] = resolve_keys(incoming, stored, table, last_id(draft, table))
-    draft.replace(table, upsert(stored, records, table.key))
-    return records
+    draft.rewrite(table, draft.folders[table.name], lambda rows: absent(rows, records, table.key))
+    return Upserted(kept=draft.read(table), named=draft.append(table, records))
 
 
 def header_choice(batch: str) -> Column:
@@ -123,12 +140,8 @@ def header_choice(batch: str) -> Column:
     )
 
 
-def insert_orders(draft: Draft, staged: DataFrame, customers: DataFrame, load: str | None = None) -> DataFrame:
-    """Insert the staged orders that aren't stored, linked to ``customers`` and stamped with ``created_at``.
-
-    Returns ``order_id`` and ``id_pedido`` of every staged order that is now stored, and the batch it was
-    ``stored_by``, null if it was there before.
-    """
+def known_orders(draft: Draft, staged: DataFrame, load: str | None = None) -> DataFrame:
+    """``order_id`` and ``id_pedido`` of each staged order that is stored or can be. Only new ones have a ``header``."""
     headers = (
         staged.where("order_id IS NOT NULL")
         .select(*cleansed("order_id", *HEADER), _batch(load))
@@ -137,12 +150,24 @@ def insert_orders(draft: Draft, staged: DataFrame, customers: DataFrame, load: s
     )
     matched = headers.join(draft.read(PEDIDO).select(*PEDIDO.unique), "order_id", "left")
     known = matched.where("id_pedido IS NOT NULL OR header IS NOT NULL")
-    orders = with_new_ids(draft, PEDIDO, known.withColumn("header", F.expr("IF(id_pedido IS NULL, header, NULL)")))
+    return with_new_ids(draft, PEDIDO, known.withColumn("header", F.expr("IF(id_pedido IS NULL, header, NULL)")))
 
+
+def insert_orders(draft: Draft, orders: DataFrame, customers: DataFrame) -> None:
+    """Append the new ones of :func:`known_orders`, linked to ``customers`` and stamped with ``created_at``."""
     new = orders.where("header IS NOT NULL").select(*PEDIDO.unique, "header.*")
-    linked = new.join(customers.select(*CLIENTE.unique), "customer_id")
+    linked = lookup(new, customers.select(*CLIENTE.unique), "customer_id")
     draft.append(PEDIDO, linked.withColumn("created_at", F.localtimestamp()))
-    return orders.select(*PEDIDO.unique, F.col("header.batch").alias("stored_by"))
+
+
+def append_lines(
+    draft: Draft, staged: DataFrame, orders: DataFrame, products: DataFrame, load: str | None = None
+) -> DataFrame:
+    """Append a line for each staged row that has a product, and an order by the end of its own batch."""
+    rows = staged.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    rows = rows.select(*cleansed("order_id", "product_id", "sales"), _batch(load))
+    linked = lookup(lookup(rows, products.select(*PRODUTO.unique), "product_id"), orders, "order_id", like=rows)
+    return draft.append(PEDIDO_ITEM, new_lines(draft, linked.where("header.batch IS NULL OR header.batch <= batch")))
 
 
 def new_lines(draft: Draft, linked: DataFrame) -> DataFrame:

@@ -10,22 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total, total_or_zero
+from tillmart.operators.lookup import lookup
 from tillmart.plans.corrections import ORDER_DELETIONS, delete_orders, replace_resent_lines
 from tillmart.plans.flows import load_mart
 from tillmart.plans.history import change_log, customer_versions
-from tillmart.plans.listings import detailed_lines, with_line_totals
 from tillmart.plans.mart import mart_totals, refresh_mart, reload_mart, write_dimensions, write_facts, write_numbered
 from tillmart.plans.normalize import (
     apply_staged,
     insert_orders,
+    known_orders,
     last_id,
     normalize,
     normalize_loads,
-    staged_values,
+    note_last_ids,
     upsert_records,
 )
 from tillmart.plans.staging import compacted
 from tillmart.plans.star import calendar, ship_modes
+from tillmart.reports.listings import detailed_lines, orders_and_lines, with_customer, with_line_totals
 from tillmart.reports.sales import MartSales
 from tillmart.schema import (
     CLIENTE,
@@ -41,6 +43,7 @@ from tillmart.schema import (
     SALES_RAW,
     Table,
 )
+from tillmart.session import side_by_side
 from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
 from tillmart.sources.store import Store
 from tillmart.sources.warehouse import Operational, Warehouse, open_tables
@@ -76,10 +79,14 @@ def order_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after inserting the staged orders it lacked, which have ``is_new``."""
     store, staged = _store_and_batch(spark, data_dir)
     with store.transaction() as draft:
+        note_last_ids(draft, CLIENTE, PEDIDO)
         is_new = F.col("id_pedido") > last_id(draft, PEDIDO)
-        insert_orders(draft, staged, upsert_records(draft, CLIENTE, staged))
+        orders, customers = side_by_side(
+            spark, lambda: known_orders(draft, staged), lambda: upsert_records(draft, CLIENTE, staged).named
+        )
+        insert_orders(draft, orders, customers)
     published = store.current()
-    orders = published.read(PEDIDO).join(published.read(CLIENTE), "id_cliente", "left")
+    orders = with_customer(published.read(PEDIDO), published.read(CLIENTE), "customer_id")
     return orders.select(*PEDIDO.unique, "customer_id", "order_date", "ship_date", "ship_mode", is_new.alias("is_new"))
 
 
@@ -88,8 +95,8 @@ def order_line_append(spark: SparkSession, data_dir: str) -> DataFrame:
     store, staged = _store_and_batch(spark, data_dir)
     with store.transaction() as draft:
         appended = apply_staged(draft, staged)
-    published = store.current()
-    linked = appended.join(published.read(PRODUTO), "id_produto").join(published.read(PEDIDO), "id_pedido")
+    products, orders = (store.current().read(table).select(*table.unique) for table in (PRODUTO, PEDIDO))
+    linked = lookup(lookup(appended, products, "id_produto"), orders, "id_pedido", like=appended)
     return linked.select("id_item", "order_id", "product_id", "quantidade", "preco_unitario", "valor_total")
 
 
@@ -108,28 +115,24 @@ def normalize_loads_with_restart(spark: SparkSession, data_dir: str) -> DataFram
     normalize_loads(Store(spark, store.root), staged)
 
     tables = Operational.of(store.current())
-    orders = with_line_totals(tables.orders, tables.lines).join(tables.customers, "id_cliente", "left")
-    header = ("order_id", "order_date", "ship_date", "ship_mode")
-    return orders.select(*header, "customer_id", "segment", "city", "line_count", "total_sales")
+    header, of_customer = ("order_id", "order_date", "ship_date", "ship_mode"), ("customer_id", "segment", "city")
+    orders = with_line_totals(with_customer(tables.orders, tables.customers, *of_customer), tables.lines)
+    return orders.select(*header, *of_customer, "line_count", "total_sales")
 
 
 def order_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and lines that remain after the requested orders are deleted."""
     given = open_tables(spark, data_dir)
     remaining = delete_orders(Store.branch(given, PEDIDO, PEDIDO_ITEM), given.read(ORDER_DELETIONS))
-    orders, lines = remaining.read(PEDIDO).select(*PEDIDO.unique), remaining.read(PEDIDO_ITEM)
-    # Two joins instead of a full outer one, whose partitions Spark cannot split if an order has very many lines.
-    without_lines = orders.join(lines.select("id_pedido").distinct(), "id_pedido", "left_anti")
-    listed = lines.join(orders, "id_pedido", "left").select("id_pedido", "id_item", "order_id", "valor_total")
-    return listed.unionByName(without_lines, allowMissingColumns=True)
+    return orders_and_lines(remaining.read(PEDIDO), remaining.read(PEDIDO_ITEM))
 
 
 def order_lines_replace_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's totals after the lines of re-sent orders are replaced."""
     store, staged = _store_and_batch(spark, data_dir)
-    tables = Operational.of(replace_resent_lines(store, staged))
-    resent = staged.where("product_id IS NOT NULL").selectExpr("trim(order_id) AS order_id", "true AS resent")
-    orders = with_line_totals(tables.orders, tables.lines).join(resent.distinct(), "order_id", "left")
+    resent = replace_resent_lines(store, staged).selectExpr("id_pedido", "true AS resent").distinct()
+    published = store.current()
+    orders = with_line_totals(published.read(PEDIDO), published.read(PEDIDO_ITEM)).join(resent, "id_pedido", "left")
     return orders.selectExpr("order_id", "resent IS NOT NULL AS was_replaced", "line_count", "total_sales")
 
 
@@ -208,13 +211,10 @@ def _upserted(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     store, staged = _store_and_batch(spark, data_dir)
     with store.transaction() as draft:
         is_new = F.col(table.key) > last_id(draft, table)
-        upsert_records(draft, table, staged)
-    published = store.current()
-    published.row_counts([table])
-
-    named = staged_values(staged, table).select(table.business_key, F.lit("updated").alias("action")).distinct()
-    action = F.when(is_new, "inserted").otherwise(F.coalesce("action", F.lit("kept")))
-    return published.read(table).join(named, table.business_key, "left").select(*table.columns, action.alias("action"))
+        kept, named = upsert_records(draft, table, staged)
+    store.current().row_counts([table])
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return named.withColumn("action", action).union(kept.withColumn("action", F.lit("kept")))
 
 
 def _loaded(table: Table, members: DataFrame) -> DataFrame:

@@ -38,18 +38,27 @@ def staging_table(name: str) -> Table:
     return replace(SALES_RAW, name=checked_name(name))
 
 
-def stage_csv(staging: Store, csv_location: str, table_name: str = SALES_RAW.name, load_date: date | None = None) -> int:
+def stage_csv(
+    staging: Store,
+    csv_location: str,
+    table_name: str = SALES_RAW.name,
+    load_date: date | None = None,
+    dates: str = "month_first",
+) -> int:
     """Append the acceptable exports at ``csv_location`` to a staging table, creating it if absent.
 
-    Rows are stamped with ``load_date``, today by default. Returns the table's number of rows.
+    Rows are stamped with ``load_date``, today by default. ``dates`` is ``month_first``, ``day_first`` or ``detect``.
+    Returns the table's number of rows.
     """
     table = staging_table(table_name)
     with staging.transaction() as draft:
-        append_exports(draft, Exports.at(staging.spark, csv_location), table, load_date)
+        append_exports(draft, Exports.at(staging.spark, csv_location), table, load_date, dates)
     return draft.row_counts([table])[table.name]
 
 
-def append_exports(draft: Draft, exports: Exports, table: Table, load_date: date | None = None) -> None:
+def append_exports(
+    draft: Draft, exports: Exports, table: Table, load_date: date | None = None, dates: str = "month_first"
+) -> None:
     """Append the accepted exports' records. Every export is entered in :data:`FILE_LOG`; rejections are logged."""
     loaded = F.lit(load_date or date.today())
     verdicts = exports.verdicts().withColumns({"staging_table": F.lit(table.name), "load_date": loaded})
@@ -57,7 +66,7 @@ def append_exports(draft: Draft, exports: Exports, table: Table, load_date: date
     for export in verdicts.where(F.col("status") != ACCEPTED).toLocalIterator():
         where = f", first at line {export.first_bad_line}" if export.first_bad_line else ""
         log.warning("rejected %s: %s%s", export.file_name, export.status, where)
-    draft.append(table, exports.accepted_records(verdicts).withColumn("load_date", loaded))
+    draft.append(table, exports.accepted_records(verdicts, dates).withColumn("load_date", loaded))
 
 
 def file_totals(staged: DataFrame) -> DataFrame:

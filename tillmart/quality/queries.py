@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.constraints import audit
 from tillmart.plans.mart import reload_mart, write_dimensions, write_facts
-from tillmart.quality import exports, staged, stored
+from tillmart.quality import staged, stored
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PRODUTO, SALES_RAW, STAR
 from tillmart.sources.csv_exports import EXPORT_LINES, Exports
 from tillmart.sources.store import Store
@@ -20,7 +20,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archived CSV export writes the month or the day first."""
-    return exports.date_order(Exports.from_archive(open_tables(spark, data_dir).read(EXPORT_LINES)))
+    return Exports.from_archive(open_tables(spark, data_dir).read(EXPORT_LINES)).date_orders().drop("path")
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

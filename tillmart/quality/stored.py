@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.money import or_zero, total, total_or_zero
 from tillmart.functions.text import ascii_lower, clean_key
 from tillmart.operators.components import linked_groups
+from tillmart.operators.lookup import lookup
 from tillmart.reports.sales import MartSales
 from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Snapshot
@@ -23,7 +24,7 @@ def split_hierarchies(customers: DataFrame, products: DataFrame) -> DataFrame:
     children = counted.groupBy("hierarchy", "child_value").agg(
         F.count("*").alias("parents"), F.max("member_count").alias("most")
     )
-    conflicts = counted.join(children.where("parents > 1"), ["hierarchy", "child_value"])
+    conflicts = lookup(counted, children.where("parents > 1"), ["hierarchy", "child_value"], like=links)
     return conflicts.select(*counted.columns, F.expr("member_count = most AS is_commonest"))
 
 
@@ -48,7 +49,7 @@ def duplicate_accounts(customers: DataFrame) -> DataFrame:
     linked = linked_groups(holders, "customer_id", "trait")
 
     # Most accounts have no twin, so only the linked ones are counted and joined back.
-    groups = materialize(linked.join(linked.groupBy("group").count(), "group"))
+    groups = materialize(lookup(linked, linked.groupBy("group").count(), "group"))
     return customers.join(groups, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group, customer_id) AS group_id", "coalesce(count, 1) AS group_size"
     )
@@ -62,8 +63,9 @@ def reconcile(source: Operational, mart: Snapshot) -> DataFrame:
     """
     has_customer = source.customers.selectExpr("id_cliente", "true AS has_customer")
     has_product = source.products.selectExpr("id_produto", "true AS has_product")
-    orders = source.orders.join(has_customer, "id_cliente", "left")
-    lines = source.lines.join(has_product, "id_produto", "left").join(orders, "id_pedido", "left")
+    orders = lookup(source.orders, has_customer, "id_cliente", "left")
+    lines = lookup(source.lines, has_product, "id_produto", "left")
+    lines = lookup(lines, orders, "id_pedido", "left", like=source.lines)
     losses = {
         "no_order": "order_date IS NULL",
         "no_customer": "order_date IS NOT NULL AND has_customer IS NULL",

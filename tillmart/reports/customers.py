@@ -9,8 +9,8 @@ from tillmart.functions.money import ratio, total
 from tillmart.operators.quantiles import quantile_bounds
 from tillmart.operators.running import running_totals
 from tillmart.operators.series import span
-from tillmart.plans.listings import with_line_totals
-from tillmart.reports.sales import OperationalSales
+from tillmart.reports.listings import with_line_totals
+from tillmart.reports.sales import OperationalSales, customer_orders
 from tillmart.schema import TOTAL
 from tillmart.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def order_sequence(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
 
     A customer with a large share of all orders is spread over many tasks.
     """
-    valued = with_line_totals(orders, lines).join(customers, "id_cliente")
+    valued = with_line_totals(customer_orders(orders, customers, "customer_id"), lines)
     sequenced = running_totals(
         valued.select("id_cliente", "order_date", "id_pedido", "order_id", "customer_id", "total_sales"),
         group_by=["id_cliente"],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.money import or_zero, ratio, total
 from tillmart.functions.text import clean_text
 from tillmart.operators.series import fill_gaps
-from tillmart.plans.listings import with_line_totals
+from tillmart.reports.listings import with_line_totals
 from tillmart.schema import TOTAL
 
 

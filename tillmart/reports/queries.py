@@ -1,4 +1,7 @@
-"""Each report as a function of ``(spark, data_dir)``, over the operational tables in that folder or store."""
+"""Each report as a function of ``(spark, data_dir)``, over the tables in that folder, store or warehouse.
+
+Reports that only sum sales read the published mart if there is one. All others read the operational tables.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmart.plans.mart import reload_mart
 from tillmart.reports import customers, estimates, extracts, logistics, products, standard, trends
-from tillmart.reports.sales import OperationalSales
+from tillmart.reports.sales import OperationalSales, open_sales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM
 from tillmart.sources.store import Store
 from tillmart.sources.warehouse import Operational, open_tables
@@ -32,67 +35,67 @@ def analytic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rollup_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per month, per year and overall."""
-    return standard.rollup_by_month(OperationalSales.at(spark, data_dir))
+    return standard.rollup_by_month(open_sales(spark, data_dir))
 
 
 def sales_rollup_year_quarter_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per month, quarter, year and overall."""
-    return standard.rollup_by_quarter_and_month(OperationalSales.at(spark, data_dir))
+    return standard.rollup_by_quarter_and_month(open_sales(spark, data_dir))
 
 
 def sales_cube_region_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales for every combination of region and segment, with subtotals."""
-    return standard.region_segment_cube(OperationalSales.at(spark, data_dir))
+    return standard.region_segment_cube(open_sales(spark, data_dir))
 
 
 def sales_cube_with_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and segment cube, with subtotals told apart from customers who lack a region or segment."""
-    return standard.region_segment_levels(OperationalSales.at(spark, data_dir))
+    return standard.region_segment_levels(open_sales(spark, data_dir))
 
 
 def sales_rollup_region_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions, states and cities that bring the most revenue."""
-    return standard.place_ranking(OperationalSales.at(spark, data_dir))
+    return standard.place_ranking(open_sales(spark, data_dir))
 
 
 def sales_rollup_category_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and sub-categories that bring the most revenue."""
-    return standard.category_shares(OperationalSales.at(spark, data_dir))
+    return standard.category_shares(open_sales(spark, data_dir))
 
 
 def segment_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer segment contributes to all sales and to each category."""
-    return standard.segment_shares(OperationalSales.at(spark, data_dir))
+    return standard.segment_shares(open_sales(spark, data_dir))
 
 
 def category_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by sales within each year."""
-    return standard.categories_ranked_by_year(OperationalSales.at(spark, data_dir))
+    return standard.categories_ranked_by_year(open_sales(spark, data_dir))
 
 
 def category_leader_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-selling category of each year."""
-    return standard.leading_categories(OperationalSales.at(spark, data_dir))
+    return standard.leading_categories(open_sales(spark, data_dir))
 
 
 def category_dense_rank_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by sales within each segment, without gaps after ties."""
-    return standard.categories_ranked_by_segment(OperationalSales.at(spark, data_dir))
+    return standard.categories_ranked_by_segment(open_sales(spark, data_dir))
 
 
 def top_categories_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three categories of each segment."""
-    return standard.categories_ranked_by_segment(OperationalSales.at(spark, data_dir), best=3)
+    return standard.categories_ranked_by_segment(open_sales(spark, data_dir), best=3)
 
 
 def monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales compared with the month before."""
-    return standard.monthly_change(OperationalSales.at(spark, data_dir))
+    return standard.monthly_change(open_sales(spark, data_dir))
 
 
 def largest_monthly_rise_and_fall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which sales rose and fell the most."""
-    return standard.extreme_months(OperationalSales.at(spark, data_dir))
+    return standard.extreme_months(open_sales(spark, data_dir))
 
 
 def flat_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,22 +110,22 @@ def summary_cube_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly and year-to-date sales against a year earlier."""
-    return trends.year_over_year(OperationalSales.at(spark, data_dir))
+    return trends.year_over_year(open_sales(spark, data_dir))
 
 
 def daily_sales_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily sales with 7-day and 28-day moving averages."""
-    return trends.moving_averages(OperationalSales.at(spark, data_dir))
+    return trends.moving_averages(open_sales(spark, data_dir))
 
 
 def calendar_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's daily sales vary with the month, the weekday and the weekend."""
-    return trends.seasonality(OperationalSales.at(spark, data_dir))
+    return trends.seasonality(open_sales(spark, data_dir))
 
 
 def sales_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales trend of every state and category."""
-    return trends.linear_trends(OperationalSales.at(spark, data_dir))
+    return trends.linear_trends(open_sales(spark, data_dir))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

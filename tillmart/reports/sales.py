@@ -1,11 +1,11 @@
 """Where reports get their facts.
 
 A *fact* is an order line whose order, product and customer all exist. Its ``sales`` is the line's value, and it is
-dated by its order. Reports ask for columns by name, and only the tables that hold them are joined. Text is compared
+dated by its order. Reports ask for columns by name, and only those columns are read and joined. Text is compared
 exactly as stored, and null is a group of its own.
 
-No join here is hinted: Spark broadcasts a side after checking its size, and otherwise shuffles. Keys that may hold
-a large share of the rows are either aggregated before their join, or joined where adaptive execution can split them.
+One customer, product or order may have a large share of the rows. So rows are either summed per key before they
+meet their parent, or meet it through :func:`~tillmart.operators.lookup.lookup`.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmart.functions.dates import CALENDAR_PARTS, month_number
 from tillmart.functions.money import total
 from tillmart.functions.text import clean_text
+from tillmart.operators.lookup import lookup
 from tillmart.schema import CLIENTE, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SHIP_MODE, FACT_SALES, PRODUTO, Table
 from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Snapshot
-from tillmart.sources.warehouse import Operational
+from tillmart.sources.warehouse import Operational, open_tables
 
 _DATE_COLUMNS = {**CALENDAR_PARTS, "month_number": month_number}
 
@@ -34,11 +34,18 @@ class Sales(Protocol):
         """``total_sales`` for each combination of ``columns`` that has facts."""
 
 
+def open_sales(spark: SparkSession, location: str) -> Sales:
+    """The sales of the published mart at ``location`` or, if it has none, of its operational tables."""
+    tables = open_tables(spark, location)
+    return MartSales(tables) if FACT_SALES in tables else OperationalSales(Operational.of(tables))
+
+
 class OperationalSales:
     """Facts computed from the operational tables as they are now."""
 
     def __init__(self, tables: Operational):
         self.tables = tables
+        self._lines = tables.lines.withColumnRenamed("valor_total", "sales")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> OperationalSales:
@@ -46,14 +53,21 @@ class OperationalSales:
 
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact."""
-        return self.product_lines(*columns).join(self.customer_orders(*columns), "id_pedido").select(*columns)
+        return self._with_order(self.product_lines(*columns), columns).select(*columns)
 
     def orders(self, *columns: str) -> DataFrame:
         """One row per order with facts; its ``sales`` is their sum."""
         return self._order_sales().join(self.customer_orders(*columns), "id_pedido").select(*columns)
 
     def totals(self, *columns: str) -> DataFrame:
-        return _summed(self.lines(*columns, "sales"), columns, "sales")
+        of_product = _held_by(PRODUTO, columns)
+        if not of_product:
+            rows = self.orders(*columns, "sales")
+        elif len(of_product) == len(columns):
+            rows = self.per_product([], total("sales").alias("sales"))
+        else:
+            rows = self.lines(*columns, "sales")
+        return _summed(rows, columns, "sales")
 
     def per_customer(self, columns: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate the orders with facts per customer and ``columns``, then add the customer's own columns."""
@@ -62,19 +76,22 @@ class OperationalSales:
 
     def per_product(self, columns: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate the facts per product and ``columns``, then add the product's own columns."""
-        lines = self.tables.lines.withColumnRenamed("valor_total", "sales")
-        facts = lines.join(self.customer_orders(*columns), "id_pedido")
+        facts = self._with_order(self._lines, columns)
         return facts.groupBy("id_produto", *columns).agg(*measures).join(self.tables.products, "id_produto")
 
     def product_lines(self, *columns: str) -> DataFrame:
         """The lines whose product exists."""
-        lines = self.tables.lines.withColumnRenamed("valor_total", "sales")
-        return _with_parent(lines, self.tables.products, PRODUTO, columns)
+        return _with_parent(self._lines, self.tables.products, PRODUTO, columns)
 
     def customer_orders(self, *columns: str) -> DataFrame:
         """The orders whose customer exists, with or without lines."""
         return customer_orders(self.tables.orders, self.tables.customers, *columns)
 
+    def _with_order(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        orders = self.customer_orders(*columns)
+        needed = (column for column in orders.columns if column in ("id_pedido", *columns))
+        return lookup(lines, orders.select(*needed), "id_pedido", like=self._lines)
+
     def _order_sales(self) -> DataFrame:
         return self.product_lines().groupBy("id_pedido").agg(total("sales").alias("sales"))
 
@@ -84,23 +101,29 @@ class MartSales:
 
     def __init__(self, mart: Snapshot):
         self.mart = mart
+        self._facts = mart.read(FACT_SALES)
 
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact."""
-        facts = self.mart.read(FACT_SALES)
-        if {"order_date", *_DATE_COLUMNS}.intersection(columns):
+        facts = self._facts
+        if of_day := [column for column in columns if column in ("order_date", *_DATE_COLUMNS)]:
             days = self.mart.read(DIM_DATE).withColumnsRenamed({"date_sk": "order_date_sk", "full_date": "order_date"})
-            facts = facts.join(days.withColumn("month_number", month_number("order_date")), "order_date_sk")
-        if "ship_date" in columns:
-            days = self.mart.read(DIM_DATE).selectExpr("date_sk AS ship_date_sk", "full_date AS ship_date")
-            facts = facts.join(days, "ship_date_sk", "left")
+            days = days.withColumn("month_number", month_number("order_date")).select("order_date_sk", *of_day)
+            facts = lookup(facts, days, "order_date_sk")
         for dimension, how in ((DIM_SHIP_MODE, "left"), (DIM_PRODUCT, "inner"), (DIM_CUSTOMER, "inner")):
-            if _describes(dimension, columns):
-                facts = facts.join(self.mart.read(dimension), dimension.key, how)
+            if held := _held_by(dimension, columns):
+                members = self.mart.read(dimension).select(dimension.key, *held)
+                facts = lookup(facts, members, dimension.key, how, like=self._facts)
         return facts.select(*columns)
 
     def totals(self, *columns: str) -> DataFrame:
-        return _summed(self.lines(*columns, "sales"), columns, "sales")
+        large = [dimension for dimension in (DIM_PRODUCT, DIM_CUSTOMER) if _held_by(dimension, columns)]
+        if len(large) != 1:
+            return _summed(self.lines(*columns, "sales"), columns, "sales")
+        # With one large dimension the facts needn't be shuffled at all, only their sums per member.
+        grain = [large[0].key, *(column for column in columns if column not in large[0].types)]
+        per_member = _summed(self.lines(*grain, "sales"), grain, "sales")
+        return _summed(per_member.join(self.mart.read(large[0]), large[0].key), columns, "total_sales")
 
 
 class SummedSales:
@@ -127,11 +150,12 @@ def _described(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_parent(children: DataFrame, parents: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    return children.join(parents, table.key, "inner" if _describes(table, columns) else "left_semi")
+    held = _held_by(table, columns)
+    return lookup(children, parents.select(table.key, *held), table.key, "inner" if held else "left_semi")
 
 
-def _describes(table: Table, columns: Sequence[str]) -> bool:
-    return any(column in table.types and column != table.key for column in columns)
+def _held_by(table: Table, columns: Sequence[str]) -> list[str]:
+    return [column for column in columns if column in table.types and column != table.key]
 
 
 def _summed(rows: DataFrame, columns: Sequence[str], amount: str) -> DataFrame:

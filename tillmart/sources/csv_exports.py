@@ -23,6 +23,7 @@ from tillmart.functions.fields import (
     read_integer,
     split_record,
     unless_missing,
+    unquoted,
 )
 from tillmart.functions.money import or_zero
 from tillmart.operators.lookup import lookup
@@ -58,6 +59,9 @@ EXPORT_LINES = Table("export_lines", {"file_name": "string", "line_no": "bigint"
 
 ACCEPTED = "accepted"
 
+# How to read dates such as 3/4/2025. ``detect`` decides for each export on its own, and takes the month first in doubt.
+DATE_ORDERS = ("month_first", "day_first", "detect")
+
 # A quote that stays open for more lines than this is taken for a fault, and its file is rejected.
 MAX_RECORD_LINES = 10_000
 
@@ -109,35 +113,23 @@ class Exports:
         splits = _splits(lines).selectExpr("*", "0L AS shift", "part AS path", "part AS file_name")
         return cls(lines, materialize(_with_layout(splits)))
 
-    def fields(self) -> DataFrame:
-        """Every line with the text of the 18 columns, null where missing. ``is_record`` marks those that count."""
-        line = F.col("line_text")
-        cut = lookup(self.lines, self.splits, ["part", "split"]).withColumn(
-            "fields", F.transform(split_record(line), unless_missing)
-        )
-        return cut.select(
-            *("path", "file_name", "header_ok", "has_dates"),
-            F.expr("place + shift AS line_no"),
-            F.expr("line_text != '' AND place + shift > header_line AS is_record"),
-            F.expr("size(fields) > width AS has_surplus"),
-            ends_in_quote(line).alias("ends_in_quote"),
-            *(F.expr(f"get(fields, positions[{index}]) AS {column}") for index, column in enumerate(HEADER_NAMES)),
-        )
-
     def verdicts(self) -> DataFrame:
         """One row per export, with the ``status`` that says whether it can be loaded or why not.
 
         The status is the first that applies of ``bad_header`` (no header, an unknown or repeated name, or a date
-        column lacking), ``open_quote``, ``surplus_fields``, ``bad_row_id``, ``bad_sales`` and ``accepted``.
-        Unreadable dates are no fault: they load as null. ``bad_records`` and ``first_bad_line`` locate the faults.
+        column lacking), ``bad_encoding`` (not UTF-8), ``open_quote``, ``surplus_fields``, ``bad_row_id``,
+        ``bad_sales`` and ``accepted``. ``bad_records`` and ``first_bad_line`` locate the faults. Unreadable dates
+        are no fault: they load as null.
         """
         faults = {
-            "open_quote": F.col("ends_in_quote"),
+            "bad_encoding": ~F.is_valid_utf8("line_text"),
+            "open_quote": ends_in_quote(F.col("line_text")),
             "surplus_fields": F.col("has_surplus"),
             "bad_row_id": F.col("row_id").isNotNull() & read_integer(F.col("row_id")).isNull(),
             "bad_sales": F.col("sales").isNotNull() & read_amount(F.col("sales")).isNull(),
         }
-        flagged = self.fields().withColumns({name: F.col("is_record") & fault for name, fault in faults.items()})
+        fields = _fields(self.lines, self.splits, "row_id", "sales")
+        flagged = fields.withColumns({name: F.col("is_record") & fault for name, fault in faults.items()})
         is_bad, header_ok = F.greatest(*faults), F.bool_and("header_ok")
         status = F.coalesce(
             F.when(~header_ok, "bad_header"), *(F.when(F.bool_or(name), name) for name in faults), F.lit(ACCEPTED)
@@ -149,13 +141,59 @@ class Exports:
             F.when(header_ok, F.min(F.when(is_bad, F.col("line_no")))).alias("first_bad_line"),
         )
 
-    def accepted_records(self, verdicts: DataFrame, day_first: bool = False) -> DataFrame:
-        """``file_name`` and the 18 typed columns of every record in the exports that ``verdicts`` accepts."""
-        accepted = verdicts.where(F.col("status") == ACCEPTED).select("path")
-        fields = Exports(self.lines, self.splits.join(accepted, "path", "left_semi")).fields()
+    def date_orders(self) -> DataFrame:
+        """Per export with both date columns, whether its dates are written month first or day first.
+
+        A load that reads the month first swaps some dates of a day-first file and loses the others, without any
+        error. The ``verdict`` goes by the dates that are real one way only.
+        """
+        fields = _fields(self.lines, self.splits.where("has_dates"), *DATE_COLUMNS)
+        dates = fields.withColumn("text", F.explode_outer(F.when(F.col("is_record"), F.array(*DATE_COLUMNS))))
+        text = F.col("text")
+        readings = dates.withColumns(
+            {"month_first": read_date(text).isNotNull(), "day_first": read_date(text, day_first=True).isNotNull()}
+        )
+        counts = readings.groupBy("path", "file_name").agg(
+            F.expr("count_if(month_first AND NOT day_first) AS month_first_only"),
+            F.expr("count_if(day_first AND NOT month_first) AS day_first_only"),
+            F.expr("count_if(month_first AND day_first) AS either_way"),
+            F.expr("count_if(text IS NOT NULL AND NOT month_first AND NOT day_first) AS unreadable"),
+        )
+        lead = F.col("month_first_only") - F.col("day_first_only")
+        verdict = F.when(lead > 0, "month_first").when(lead < 0, "day_first").otherwise("unclear")
+        return counts.withColumn("verdict", verdict)
+
+    def accepted_records(self, verdicts: DataFrame, dates: str = "month_first") -> DataFrame:
+        """``file_name`` and the 18 typed columns of every record in the exports that ``verdicts`` accepts.
+
+        ``dates`` is one of :data:`DATE_ORDERS`.
+        """
+        if dates not in DATE_ORDERS:
+            raise ValueError(f"dates must be one of {DATE_ORDERS}, not {dates!r}")
+        splits = self.splits.join(verdicts.where(F.col("status") == ACCEPTED), "path", "left_semi")
+        day_first = F.lit(dates == "day_first")
+        if dates == "detect":
+            splits = materialize(splits.join(self.date_orders().select("path", "verdict"), "path"))
+            day_first = F.col("verdict") == "day_first"
         typed = {column: read_date(F.col(column), day_first) for column in DATE_COLUMNS}
         typed |= {"row_id": read_integer(F.col("row_id")), "sales": read_amount(F.col("sales"))}
-        return fields.where("is_record").withColumns(typed).select("file_name", *SOURCE_LINE.columns)
+        records = _fields(self.lines, splits, *HEADER_NAMES).where("is_record")
+        return records.withColumns(typed).select("file_name", *SOURCE_LINE.columns)
+
+
+def _fields(lines: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
+    """The lines of ``splits`` with the text of ``columns``, null where missing. ``is_record`` marks those that count."""
+    cut = lookup(lines, splits, ["part", "split"]).withColumn("fields", split_record(F.col("line_text")))
+    chosen = ", ".join(f"get(fields, positions[{list(HEADER_NAMES).index(column)}])" for column in columns)
+    texts = F.transform(F.transform(F.expr(f"array({chosen})"), unquoted), unless_missing)
+    return cut.withColumn("texts", texts).selectExpr(
+        *splits.columns,
+        "line_text",
+        "place + shift AS line_no",
+        "line_text != '' AND place + shift > header_line AS is_record",
+        "size(fields) > width AS has_surplus",
+        *(f"texts[{index}] AS {column}" for index, column in enumerate(columns)),
+    )
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -179,7 +217,7 @@ def _with_layout(splits: DataFrame) -> DataFrame:
         "min(filled_place + shift) OVER (PARTITION BY part) AS header_line",
         "coalesce(min_by(filled_text, filled_place + shift) OVER (PARTITION BY part), '') AS header",
     )
-    return headed.withColumn("names", split_record(F.col("header"))).selectExpr(
+    return headed.withColumn("names", F.transform(split_record(F.col("header")), unquoted)).selectExpr(
         *("part", "split", "shift", "path", "file_name", "has_open_quote", "header_line"),
         "size(names) AS width",
         f"transform({known}, name -> int(array_position(names, name)) - 1) AS positions",

@@ -68,5 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scope.get() or _application_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
+    # Building dictionaries costs more than it saves on rows that are read only once or twice.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

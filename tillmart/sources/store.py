@@ -24,6 +24,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.schema import Table
 from tillmart.sources.files import Location, OwnFolder
@@ -33,6 +34,10 @@ log = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
+_FOLDER_NAME = "part-[0-9a-f]{32}"
+
+Change = Callable[[DataFrame], DataFrame]
+
 
 def checked_name(name: str) -> str:
     """``name`` if it is safe in a path and in SQL, else ``ValueError``."""
@@ -69,6 +74,15 @@ class Snapshot:
         rows = self.spark.read.schema(table.ddl).parquet(*folders)
         return rows.select(*table.columns) if table.partitioned_by else rows
 
+    def folders_holding(self, table: Table, choose: Change) -> list[str]:
+        """The folders of a table that may hold the rows that ``choose`` picks from it."""
+        folders = self.folders[table.name]
+        if len(folders) < 2:
+            return folders
+        name = F.regexp_extract("_metadata.file_path", f"/({_FOLDER_NAME})/", 1)
+        found = {row[0] for row in choose(self.read(table).withColumn("_in", name)).select("_in").distinct().collect()}
+        return [folder for folder in folders if _own_name(folder) in found]
+
     def row_counts(self, tables: Sequence[Table]) -> dict[str, int]:
         """Count and log the rows of each table, in one job that reads only Parquet footers."""
         tagged = (self.read(table).selectExpr(f"{number} AS number") for number, table in enumerate(tables))
@@ -98,6 +112,7 @@ class Draft(Snapshot):
             self.folders[table.name] = source.folders[table.name]
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of a table, creating it if absent."""
         self.folders[table.name] = [self._write(table, rows)]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -108,11 +123,11 @@ class Draft(Snapshot):
         self.folders[table.name] = [*self.folders.get(table.name, []), folder]
         return self.read_folders(table, [folder])
 
-    def merge_latest(self, table: Table, appends: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the rows of a table's latest ``appends`` as one, passing them through ``combine``."""
-        folders = self.folders[table.name]
-        merged = self._write(table, combine(self.read_folders(table, folders[-appends:])))
-        self.folders[table.name] = [*folders[:-appends], merged]
+    def rewrite(self, table: Table, folders: list[str], change: Change) -> None:
+        """Replace some of a table's folders by one that holds their rows after ``change``."""
+        if folders:
+            written = self._write(table, change(self.read_folders(table, folders)))
+            self.folders[table.name] = [*(kept for kept in self.folders[table.name] if kept not in folders), written]
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote."""
@@ -127,6 +142,12 @@ class Draft(Snapshot):
         return str(folder)
 
 
+def _own_name(folder: str) -> str:
+    """The name of a folder that a store wrote; empty for one that was adopted."""
+    name = folder.rpartition("/")[2]
+    return name if re.fullmatch(_FOLDER_NAME, name) else ""
+
+
 def _declared(table: Table, column: str) -> str:
     """SQL for the column in its declared type, failing the write if it is required and null."""
     value = f"CAST(`{column}` AS {table.types[column]})"
@@ -207,13 +228,8 @@ class Store:
         kept = [self.at(version) for version in self.versions()[-keep_versions:]]
         used = {folder for snapshot in kept for folders in snapshot.folders.values() for folder in folders}
         tables = [f"{self.root}/{name}" for name in Location(self.spark, self.root).names() if name[0] not in "_."]
-        written = [
-            f"{table}/{name}"
-            for table in tables
-            for name in Location(self.spark, table).names()
-            if re.fullmatch(r"part-[0-9a-f]{32}", name)
-        ]
-        return sorted(set(written) - used)
+        present = {f"{table}/{name}" for table in tables for name in Location(self.spark, table).names()}
+        return sorted(filter(_own_name, present - used))
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/{VERSIONS}/{version:010d}.json")

@@ -16,14 +16,18 @@ DISTINCT_LINES = RunningTable(Table("distinct_lines", SOURCE_LINE.types))
 
 
 def stage_arriving_exports(
-    staging: Store, csv_folder: str, table_name: str = SALES_RAW.name, every: str | None = None
+    staging: Store,
+    csv_folder: str,
+    table_name: str = SALES_RAW.name,
+    every: str | None = None,
+    dates: str = "month_first",
 ) -> StreamingQuery:
     """Load each CSV export that is moved into ``csv_folder`` into staging once. Rejected files don't stop the query."""
     table = staging_table(table_name)
     staging.create(table)
 
     def stage(draft: Draft, lines: DataFrame) -> None:
-        append_exports(draft, Exports.from_scan(lines), table)
+        append_exports(draft, Exports.from_scan(lines), table, dates=dates)
 
     return start_writing(scan_text(staging.spark.readStream, csv_folder), staging, table.name, stage, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.schema import Table
-from tillmart.sources.store import Draft, Snapshot, Store
+from tillmart.sources.store import Change, Draft, Snapshot, Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,14 +83,14 @@ class RunningTable:
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combine: Change = lambda rows: rows
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
         draft.append(self.table, self.combine(rows))
         mark = f"appends.{self.table.name}"
         appends = draft.marks[mark] = draft.marks.get(mark, 0) + 1
         while appends % _FAN_IN == 0:
-            draft.merge_latest(self.table, _FAN_IN, self.combine)
+            draft.rewrite(self.table, draft.folders[self.table.name][-_FAN_IN:], self.combine)
             appends //= _FAN_IN
 
     def read(self, snapshot: Snapshot) -> DataFrame:
