@@ -7,14 +7,18 @@ import pytest
 
 from tests import odd_tables
 from tests.support import write_tables
+from tillmart.operators import lookup
+from tillmart.schema import OPERATIONAL
 from tillmart.session import build_session
 from tillmart.sources.store import Store
+from tillmart.sources.warehouse import Warehouse, open_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # The suite runs thousands of small jobs, and their history would fill the heap.
@@ -22,7 +26,8 @@ def spark(tmp_path_factory):
         "spark.ui.retainedJobs": "50",
         "spark.ui.retainedStages": "50",
     }
-    session = build_session("tests", "local[4]", settings)
+    # Four cores, and a second attempt for a failed task, as on a cluster.
+    session = build_session("tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,11 +48,13 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_tasks(settings):
-    """Spread even a few rows over many tasks and shuffle every join, as happens to large tables."""
+def many_tasks(settings, monkeypatch):
+    """Treat a few rows like a large table: spread them over tasks, shuffle every join and salt repeated keys."""
+    monkeypatch.setattr(lookup, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(lookup, "_MIN_SIGHTINGS", 2)
     settings(
         {
-            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
@@ -59,6 +66,11 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -75,6 +87,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
 
 
+@pytest.fixture
+def odd_store(spark, odd_dir) -> Store:
+    """The odd operational tables in a store that the test may change."""
+    return Store.branch(open_tables(spark, odd_dir), *OPERATIONAL)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

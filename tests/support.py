@@ -30,12 +30,21 @@ _TYPES = {
 }
 
 
+class Crash(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def crash(*_args, **_kwargs):
+    raise Crash
+
+
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Columns that a row leaves out are null."""
     columns = {}
     for column, sql_type in table.types.items():
         arrow_type, convert = _TYPES[sql_type]
-        columns[column] = pa.array([None if row.get(column) is None else convert(row[column]) for row in rows], arrow_type)
+        values = [row.get(column) for row in rows]
+        columns[column] = pa.array([None if value is None else convert(value) for value in values], arrow_type)
     return pa.table(columns)
 
 
@@ -51,6 +60,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, exports: dict[str, list[str]]) -> str:
+    """Write each list of lines as a CSV file of that name."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, texts in exports.items():
+        (folder / name).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+    return str(folder)
+
+
 def customer(number: int, **values) -> dict:
     return {"id_cliente": number, "customer_id": f"C{number}", **values}
 

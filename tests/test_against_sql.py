@@ -1,5 +1,6 @@
 """Every query that SQL can state is compared with that SQL, on sample, odd and empty tables."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -22,11 +23,26 @@ PARTLY_STATED = {
 STATED = {name: name for name in QUERIES if name in STATEMENTS} | PARTLY_STATED
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def check(spark, name: str, data_dir: str):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, expected_sql(STATED[name]))
+    return result
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(spark, sample_dir, capsys, name):
+    check(spark, name, sample_dir).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_tables_planned_like_large_ones(spark, odd_dir, many_tasks, name):
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_the_rows_of_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(STATED[name]))
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED.keys() - {"mart_constraint_audit"}))

@@ -12,13 +12,15 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans import flows
-from tillmart.plans.corrections import ORDER_DELETIONS, delete_orders
+from tillmart.plans.corrections import ORDER_DELETIONS, add_placeholders, delete_orders, replace_resent_lines
+from tillmart.plans.staging import stage_csv
 from tillmart.reports.standard import save_standard_reports
 from tillmart.schema import OPERATIONAL, SALES_RAW
 from tillmart.session import build_session
 from tillmart.sources.catalog import declare_tables, list_tables
-from tillmart.sources.csv_exports import Exports
+from tillmart.sources.csv_exports import DATE_ORDERS, Exports
 from tillmart.sources.database import Database
+from tillmart.sources.store import Store
 from tillmart.sources.warehouse import Warehouse
 from tillmart.streaming.intake import stage_arriving_exports
 
@@ -39,6 +41,7 @@ def named_queries() -> dict[str, Query]:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillmart").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
@@ -55,13 +58,19 @@ def _check_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """load CSV exports through staging into the operational tables"""
-    return flows.import_exports(Warehouse(spark, args.warehouse), args.csv, args.staging_table, args.load_date)
+    warehouse = Warehouse(spark, args.warehouse)
+    return flows.import_exports(warehouse, args.csv, args.staging_table, args.load_date, args.dates)
+
+
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """import CSV exports, reload the mart and report its monthly sales"""
+    return flows.exports_to_report(Warehouse(spark, args.warehouse), args.csv, args.dates)
 
 
 def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """stage each CSV export in a folder once, as it arrives"""
     staging = Warehouse(spark, args.warehouse).staging
-    stage_arriving_exports(staging, args.csv, args.staging_table, args.every).awaitTermination()
+    stage_arriving_exports(staging, args.csv, args.staging_table, args.every, args.dates).awaitTermination()
 
 
 def _apply_staging(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
@@ -75,6 +84,21 @@ def _delete_orders(spark: SparkSession, args: argparse.Namespace) -> dict[str, i
     return delete_orders(Warehouse(spark, args.warehouse).operational, requests).row_counts(OPERATIONAL)
 
 
+def _replace_orders(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+    """replace the lines of the stored orders that CSV exports send again"""
+    operational, resent = Warehouse(spark, args.warehouse).operational, Store.scratch(spark)
+    stage_csv(resent, args.csv, dates=args.dates)
+    replace_resent_lines(operational, resent.current().read(SALES_RAW))
+    return operational.current().row_counts(OPERATIONAL)
+
+
+def _add_placeholders(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+    """add a placeholder for every customer and product that is referred to but missing"""
+    operational = Warehouse(spark, args.warehouse).operational
+    add_placeholders(operational)
+    return operational.current().row_counts(OPERATIONAL)
+
+
 def _load_mart(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """publish the star from the operational tables"""
     warehouse = Warehouse(spark, args.warehouse)
@@ -100,6 +124,14 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return list_tables(spark)
 
 
+def _unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """print the folders that only old versions or failed runs use; nothing is removed"""
+    warehouse = Warehouse(spark, args.warehouse)
+    for store in (*warehouse.layers.values(), warehouse.reports):
+        for folder in store.unused_folders(args.keep_versions):
+            print(folder)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run a SQL query over staging.*, oltp.* and dw.*"""
     declare_tables(Warehouse(spark, args.warehouse))
@@ -118,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "name"},
         "--staging-table": {"default": SALES_RAW.name},
         "--load-date": {"type": date.fromisoformat, "help": "the day to stamp on the rows; today by default"},
+        "--dates": {"choices": DATE_ORDERS, "default": DATE_ORDERS[0], "help": "how to read a date like 3/4/2025"},
+        "--keep-versions": {"type": int, "default": 3, "help": "how many of the latest versions must stay readable"},
         "--every": {"help": "keep running and look this often, such as '5 minutes'"},
         "--source": {"help": "a folder of operational tables to use instead of the warehouse's"},
         "--incremental": {"action": "store_true", "help": "add only what is new, where that is enough"},
@@ -128,14 +162,18 @@ def _parser() -> argparse.ArgumentParser:
     result = ("--output", "--show")
     for run, *arguments in (
         (_check_csv, "csv", *result),
-        (_import_csv, "warehouse", "csv", "--staging-table", "--load-date"),
-        (_watch_csv, "warehouse", "csv", "--staging-table", "--every"),
+        (_import_csv, "warehouse", "csv", "--staging-table", "--load-date", "--dates"),
+        (_run_all, "warehouse", "csv", "--dates", *result),
+        (_watch_csv, "warehouse", "csv", "--staging-table", "--every", "--dates"),
         (_apply_staging, "warehouse", "--staging-table"),
         (_delete_orders, "warehouse", "requests"),
+        (_replace_orders, "warehouse", "csv", "--dates"),
+        (_add_placeholders, "warehouse"),
         (_load_mart, "warehouse", "--source", "--incremental"),
         (_load_database, "jdbc_url", "--text-type"),
         (_save_reports, "warehouse"),
         (_tables, "warehouse", *result),
+        (_unused_folders, "warehouse", "--keep-versions"),
         (_sql, "warehouse", "statement", *result),
         (_query, "name", "location", *result),
     ):

@@ -56,7 +56,8 @@ def repurchase_chances(orders: DataFrame, customers: DataFrame, days: int = 180)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((returned + 1) / (examples + 2))
-    return current.select("customer_id", "order_count", "recency_days", "ordered_again", probability.alias("probability"))
+    outcome = ("customer_id", "order_count", "recency_days", "ordered_again")
+    return current.select(*outcome, probability.alias("probability"))
 
 
 def _described(daily: DataFrame, horizon: int) -> DataFrame:

@@ -21,50 +21,42 @@ def running_totals(
     group_by: Sequence[str] = (),
     order_by: Sequence[str],
     sums: Mapping[str, Column],
-    previous: Mapping[str, str] | None = None,
+    previous: str | None = None,
 ) -> DataFrame:
-    """Add, per group and in ascending order of ``order_by``, running sums and values of the row before.
+    """Add, per group and in ascending order of ``order_by``, running sums and the place of the row before.
 
     ``sums`` maps each new column to the value to add up through the current row, which must not be null;
-    ``F.lit(1)`` numbers the rows. ``previous`` maps each new column to the column to take from the row before.
-    ``order_by`` must tell the rows of a group apart.
+    ``F.lit(1)`` numbers the rows. ``previous`` names a new column for the first ``order_by`` value of the row
+    before. ``order_by`` must tell the rows of a group apart.
     """
-    previous = previous or {}
+    lagged = {previous: order_by[0]} if previous else {}
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
 
     in_slice = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.select(
         "*",
-        (F.row_number().over(in_slice) == 1).alias("_opens_slice"),
         *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
-        *(F.lag(column).over(in_slice).alias(name) for name, column in previous.items()),
+        *(F.lag(column).over(in_slice).alias(name) for name, column in lagged.items()),
     )
 
     # Only one group can cross each boundary, so there is at most one carried row per slice: safe to broadcast.
-    carried = F.broadcast(_carried(sliced, group_by, order_by, sums, previous))
+    carried = F.broadcast(_carried(sliced, group_by, sums, lagged))
     same_piece = [F.col(column).eqNullSafe(F.col(f"_carried.{column}")) for column in ("_slice", *group_by)]
     return local.join(carried, same_piece, "left").select(
         *rows.columns,
         *((F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name) for name in sums),
-        *(
-            F.when(F.col("_opens_slice"), F.col(f"_carried.{name}")).otherwise(F.col(name)).alias(name)
-            for name in previous
-        ),
+        *(F.coalesce(name, f"_carried.{name}").alias(name) for name in lagged),
     )
 
 
 def _carried(
-    sliced: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[str],
-    sums: Mapping[str, Column],
-    previous: Mapping[str, str],
+    sliced: DataFrame, group_by: Sequence[str], sums: Mapping[str, Column], lagged: Mapping[str, str]
 ) -> DataFrame:
     """For each slice that continues a group, the sums and last values of that group's earlier slices."""
     pieces = sliced.groupBy("_slice", *group_by).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max_by(column, F.struct(*order_by)).alias(name) for name, column in previous.items()),
+        *(F.max(column).alias(name) for name, column in lagged.items()),
     )
     in_group = Window.partitionBy(*group_by).orderBy("_slice")
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +64,7 @@ def _carried(
         "_slice",
         *group_by,
         *(F.sum(name).over(earlier).alias(name) for name in sums),
-        *(F.lag(name).over(in_group).alias(name) for name in previous),
+        *(F.lag(name).over(in_group).alias(name) for name in lagged),
     )
     return (
         pieces.select(carried.alias("_carried"), F.row_number().over(in_group).alias("_piece"))

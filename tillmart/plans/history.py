@@ -1,4 +1,4 @@
-"""Keeping what upserts overwrite."""
+"""Keeping what upserts overwrite, and measuring what overwriting does to the reports."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.money import total, total_or_zero
 from tillmart.operators.merge import greatest_per_key
 from tillmart.plans.normalize import merged_records, staged_values
+from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, ENTITIES, Table
 from tillmart.sources.store import Snapshot
+from tillmart.sources.warehouse import Operational
 
 
 def change_log(staged: DataFrame, stored: Snapshot) -> DataFrame:
@@ -19,9 +22,26 @@ def change_log(staged: DataFrame, stored: Snapshot) -> DataFrame:
     ``change_kind`` is ``filled``, ``replaced`` or, the one to watch, ``erased``: a known value lost to a null.
     """
     changes = (_changes(entity, table, staged, stored.read(table)) for entity, table in ENTITIES.items())
-    return reduce(DataFrame.union, changes).selectExpr(
-        "*",
-        "CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'erased' ELSE 'replaced' END change_kind",
+    kind = F.when(F.isnull("old_value"), "filled").when(F.isnull("new_value"), "erased").otherwise("replaced")
+    return reduce(DataFrame.union, changes).withColumn("change_kind", kind)
+
+
+def restated_sales(
+    changes: DataFrame, stored: Operational, attributes: tuple[str, ...] = ("region", "segment", "category")
+) -> DataFrame:
+    """The past sales that the ``changes`` of a :func:`change_log` move from one value of an attribute to another.
+
+    The mart knows only the current attributes, so a customer who moves takes all their earlier sales along, and
+    reports that were already sent no longer match.
+    """
+    sales, sold = OperationalSales(stored), total("sales").alias("sales")
+    of_customers = sales.per_customer([], sold).selectExpr("'customer'", "customer_id", "sales")
+    of_products = sales.per_product([], sold).selectExpr("'product'", "product_id", "sales")
+    return (
+        changes.where(F.col("attribute").isin(*attributes))
+        .join(of_customers.union(of_products).toDF("entity", "business_key", "sales"), ["entity", "business_key"])
+        .groupBy("attribute", "old_value", "new_value")
+        .agg(F.count("*").alias("member_count"), total("sales").alias("moved_sales"))
     )
 
 
@@ -55,3 +75,34 @@ def customer_versions(staged: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("load_date").alias("valid_from"),
         valid_to.alias("valid_to"),
     ).withColumn("is_current", F.isnull("valid_to"))
+
+
+def sales_then_and_now(staged: DataFrame, versions: DataFrame, attribute: str = "region") -> DataFrame:
+    """Staged sales by the customer's ``attribute`` on the day of the order, and by its current value.
+
+    ``versions`` are those of :func:`customer_versions`. An order from before a customer's first version counts
+    under that version. Daily sums and versions are put on one timeline, so even the busiest customer has at most
+    two rows a day, and no row is compared with more than its neighbours.
+    """
+    daily = (
+        staged_values(staged.where("order_date IS NOT NULL"), CLIENTE, "order_date", "sales")
+        .groupBy("customer_id", F.col("order_date").alias("day"))
+        .agg(F.count("*").alias("lines"), total("sales").alias("sales"))
+    )
+    # In a struct, a version without a value still differs from no version.
+    openings = versions.select("customer_id", F.col("valid_from").alias("day"), F.struct(attribute).alias("version"))
+    in_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("day"), F.asc_nulls_first("lines"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earliest, latest = F.first("version", ignorenulls=True), F.last("version", ignorenulls=True)
+    values = {
+        f"{attribute}_then": F.coalesce(latest.over(so_far), earliest.over(ever))[attribute],
+        f"{attribute}_now": latest.over(ever)[attribute],
+    }
+    return (
+        daily.unionByName(openings, allowMissingColumns=True)
+        .withColumns(values)
+        .where("lines IS NOT NULL")
+        .groupBy(*values)
+        .agg(F.sum("lines").alias("line_count"), total_or_zero("sales").alias("total_sales"))
+    )

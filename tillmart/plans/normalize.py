@@ -89,8 +89,11 @@ def note_last_ids(draft: Draft, *tables: Table) -> None:
     unknown = {table.key: _id_mark(table) for table in tables if _id_mark(table) not in draft.marks}
     if unknown:
         # A foreign key has the name of the key it refers to.
-        holders = (table for table in OPERATIONAL if table in draft and unknown.keys() & table.types)
-        ids = (draft.read(table).selectExpr(*(key if key in table.types else "0L" for key in unknown)) for table in holders)
+        ids = (
+            draft.read(holder).selectExpr(*(key if key in holder.types else "0L" for key in unknown))
+            for holder in OPERATIONAL
+            if holder in draft and unknown.keys() & holder.types
+        )
         greatest = reduce(DataFrame.union, ids).toDF(*unknown).agg(*map(F.max, unknown)).first()
         draft.marks.update({mark: max(found or 0, 0) for mark, found in zip(unknown.values(), greatest)})
 

@@ -6,14 +6,16 @@ and return what it published. The tables in ``data_dir`` are never changed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total, total_or_zero
 from tillmart.operators.lookup import lookup
-from tillmart.plans.corrections import ORDER_DELETIONS, delete_orders, replace_resent_lines
+from tillmart.plans.corrections import ORDER_DELETIONS, add_placeholders, delete_orders, replace_resent_lines
 from tillmart.plans.flows import load_mart
-from tillmart.plans.history import change_log, customer_versions
+from tillmart.plans.history import change_log, customer_versions, restated_sales, sales_then_and_now
 from tillmart.plans.mart import mart_totals, refresh_mart, reload_mart, write_dimensions, write_facts, write_numbered
 from tillmart.plans.normalize import (
     apply_staged,
@@ -25,7 +27,7 @@ from tillmart.plans.normalize import (
     note_last_ids,
     upsert_records,
 )
-from tillmart.plans.staging import compacted
+from tillmart.plans.staging import append_exports, compacted, file_totals
 from tillmart.plans.star import calendar, ship_modes
 from tillmart.reports.listings import detailed_lines, orders_and_lines, with_customer, with_line_totals
 from tillmart.reports.sales import MartSales
@@ -35,6 +37,7 @@ from tillmart.schema import (
     DIM_DATE,
     DIM_PRODUCT,
     DIM_SHIP_MODE,
+    ENTITIES,
     FACT_SALES,
     OPERATIONAL,
     PEDIDO,
@@ -45,6 +48,7 @@ from tillmart.schema import (
 )
 from tillmart.session import side_by_side
 from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
+from tillmart.sources.csv_exports import EXPORT_LINES, Exports
 from tillmart.sources.store import Store
 from tillmart.sources.warehouse import Operational, Warehouse, open_tables
 
@@ -60,6 +64,15 @@ def create_and_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_tables(spark, prefix)
 
 
+def csv_to_staging_detecting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archived CSV export puts into staging when its dates are read in the order it writes them."""
+    staging = Store.scratch(spark)
+    with staging.transaction() as draft:
+        exports = Exports.from_archive(open_tables(spark, data_dir).read(EXPORT_LINES))
+        append_exports(draft, exports, SALES_RAW, dates="detect")
+    return file_totals(staging.current().read(SALES_RAW))
+
+
 def staging_cleanse_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table rewritten with cleansed text and one row for all copies of a line."""
     return Store.scratch(spark).save("sales_compacted", compacted(open_tables(spark, data_dir).read(SALES_RAW)))
@@ -136,18 +149,37 @@ def order_lines_replace_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.selectExpr("order_id", "resent IS NOT NULL AS was_replaced", "line_count", "total_sales")
 
 
+def missing_parent_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholder customers and products that are added so that orphaned lines reach the mart."""
+    added = add_placeholders(Store.branch(open_tables(spark, data_dir), *OPERATIONAL))
+    listed = (added[table].select(F.lit(entity), *table.unique) for entity, table in ENTITIES.items())
+    return reduce(DataFrame.union, listed).toDF("entity", "stored_id", "business_key")
+
+
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written log of stored customer and product values that the staged batch overwrites."""
     given = open_tables(spark, data_dir)
     return Store.scratch(spark).save("change_log", change_log(given.read(SALES_RAW), given))
 
 
+def upsert_restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past sales that the staged batch would move to another region, segment or category."""
+    given = open_tables(spark, data_dir)
+    return restated_sales(change_log(given.read(SALES_RAW), given), Operational.of(given))
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history of customer versions, each with its period of validity."""
     given = open_tables(spark, data_dir)
     return Store.scratch(spark).save("customer_history", customer_versions(given.read(SALES_RAW), given.read(CLIENTE)))
 
 
+def sales_by_region_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sales by the region each customer had on the day of the order, and the one they have now."""
+    given = open_tables(spark, data_dir)
+    return sales_then_and_now(given.read(SALES_RAW), customer_versions(given.read(SALES_RAW), given.read(CLIENTE)))
+
+
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with fresh surrogate keys."""
     return _loaded(DIM_CUSTOMER, open_tables(spark, data_dir).read(CLIENTE).drop(CLIENTE.key))

@@ -82,6 +82,11 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.duplicate_accounts(open_tables(spark, data_dir).read(CLIENTE))
 
 
+def month_close_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month was on its last day, and a week and a month later."""
+    return stored.month_completeness(open_tables(spark, data_dir).read(PEDIDO))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a mart and reconcile it with the operational lines, month by month."""
     source = Operational.at(spark, data_dir)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.money import or_zero, total, total_or_zero
+from tillmart.functions.money import or_zero, ratio, total, total_or_zero
 from tillmart.functions.text import ascii_lower, clean_key
 from tillmart.operators.components import linked_groups
 from tillmart.operators.lookup import lookup
@@ -55,6 +55,21 @@ def duplicate_accounts(customers: DataFrame) -> DataFrame:
     )
 
 
+def month_completeness(orders: DataFrame, grace_days: tuple[int, ...] = (0, 7, 30)) -> DataFrame:
+    """How long each month's orders took to be stored, which tells how long to wait before reporting on a month.
+
+    ``stored_within_n`` is the share stored at most n days after the month's last day, and ``days_to_complete`` is
+    when the last one was. Orders without ``created_at`` are counted as ``unstamped`` and left out of both.
+    """
+    lag = F.datediff(F.col("created_at").cast("date"), F.last_day("order_date"))
+    return orders.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(lag.isNull()).alias("unstamped"),
+        *(ratio(F.count_if(lag <= days), F.count(lag)).alias(f"stored_within_{days}") for days in grace_days),
+        F.max(lag).alias("days_to_complete"),
+    )
+
+
 def reconcile(source: Operational, mart: Snapshot) -> DataFrame:
     """Per month, the source's lines and sales beside the mart's, and why the other lines didn't reach it.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.money import ratio, total
+from tillmart.functions.dates import year_and_month
+from tillmart.functions.money import ratio, total, total_or_zero
 from tillmart.operators.quantiles import quantile_bounds
 from tillmart.operators.running import running_totals
-from tillmart.operators.series import span
+from tillmart.operators.series import fill_gaps, span
 from tillmart.reports.listings import with_line_totals
 from tillmart.reports.sales import OperationalSales, customer_orders
 from tillmart.schema import TOTAL
@@ -64,6 +65,30 @@ def cohort_retention(sales: OperationalSales) -> DataFrame:
     )
 
 
+def growth_accounting(sales: OperationalSales) -> DataFrame:
+    """Where each month's buyers and sales come from, and how many of the previous month's buyers have ``lapsed``.
+
+    A buyer is ``new`` in their first month, ``retained`` if they also bought the month before, and otherwise
+    ``returning``. So the number of buyers changes by the new and the returning, less the lapsed.
+    """
+    kinds = {"new": F.isnull("pause"), "retained": F.col("pause") == 1, "returning": F.col("pause") > 1}
+    month_before = F.lag("month_number").over(Window.partitionBy("id_cliente").orderBy("month_number"))
+    monthly = (
+        sales.per_customer(["month_number"], total("sales").alias("sales"))
+        .withColumn("pause", F.col("month_number") - month_before)
+        .groupBy("month_number")
+        .agg(
+            F.count("*").alias("buyers"),
+            *(F.count_if(is_kind).alias(f"{kind}_buyers") for kind, is_kind in kinds.items()),
+            *(total_or_zero(F.when(is_kind, F.col("sales"))).alias(f"{kind}_sales") for kind, is_kind in kinds.items()),
+        )
+    )
+    lapsed = F.lag("buyers", default=0).over(Window.orderBy("month_number")) - F.col("retained_buyers")
+    return fill_gaps(monthly, [], "month_number").select(
+        *year_and_month("month_number"), *monthly.columns[1:], lapsed.alias("lapsed_buyers")
+    )
+
+
 def order_sequence(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each customer's orders in sequence, with the days since the one before and the spend so far.
 
@@ -75,7 +100,7 @@ def order_sequence(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
         group_by=["id_cliente"],
         order_by=["order_date", "id_pedido"],
         sums={"order_no": F.lit(1), "running_value": F.col("total_sales")},
-        previous={"previous_date": "order_date"},
+        previous="previous_date",
     )
     return sequenced.select(
         *("order_id", "customer_id", "order_date", "order_no"),

@@ -1,12 +1,13 @@
-"""Which products carry the revenue."""
+"""Which products carry the revenue, what changes it, and how much of it is paid back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.money import or_zero, total
+from tillmart.functions.money import or_zero, ratio, total, total_or_zero
 from tillmart.operators.running import running_totals
+from tillmart.operators.series import span
 from tillmart.reports.sales import OperationalSales
 from tillmart.schema import TOTAL
 from tillmart.sources.scratch import materialize
@@ -49,3 +50,50 @@ def abc_classes(sales: OperationalSales, a_percent: int = 80, b_percent: int = 9
         .otherwise("C")
     )
     return ranked.select("product_id", "total_sales", "sales_position", cumulative, abc_class.alias("abc_class"))
+
+
+def sales_bridge(sales: OperationalSales) -> DataFrame:
+    """Explain each category's change in sales from one year to the next by range, volume and price.
+
+    ``added_sales`` come from products without facts the year before, and ``dropped_sales`` came from products
+    without facts this year. For the others, ``volume_effect`` is the change in units at the old average price, and
+    ``price_effect`` is the rest. So prior + added - dropped + volume + price = total.
+    """
+    yearly = sales.per_product(["year"], F.sum("quantidade").alias("units"), total("sales").alias("sales"))
+    both_years = "stack(2, year, units, sales, NULL, NULL, year + 1, NULL, NULL, units, sales)"
+    measures = ("units", "sales", "prior_units", "prior_sales")
+    compared = (
+        yearly.selectExpr("id_produto", "category", f"{both_years} AS (year, {', '.join(measures)})")
+        .groupBy("id_produto", "category", "year")
+        .agg(*(F.max(measure).alias(measure) for measure in measures))
+    )
+    now, before = F.col("sales"), F.col("prior_sales")
+    volume = or_zero(F.sum((F.col("units") - F.col("prior_units")) * ratio(before, F.col("prior_units"))))
+    bridge = materialize(
+        compared.groupBy("category", "year").agg(
+            total_or_zero(before).alias("prior_sales"),
+            total_or_zero(F.when(before.isNull(), now)).alias("added_sales"),
+            total_or_zero(F.when(now.isNull(), before)).alias("dropped_sales"),
+            volume.alias("volume_effect"),
+            (total_or_zero(now - before) - volume).alias("price_effect"),
+            total_or_zero(now).alias("total_sales"),
+        )
+    )
+    first_year, year_after_last = span(bridge, "year")
+    return bridge.where((F.col("year") > first_year) & (F.col("year") < year_after_last))
+
+
+def refund_rates(sales: OperationalSales) -> DataFrame:
+    """Per year and sub-category, what was sold, what was refunded (lines of negative value), and their ratio."""
+    is_refund = F.col("sales") < 0
+    sums = (
+        sales.lines("year", "sub_category", "sales")
+        .groupBy("year", "sub_category")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_refund).alias("refund_lines"),
+            total_or_zero(F.when(~is_refund, F.col("sales"))).alias("gross_sales"),
+            total_or_zero(F.when(is_refund, -F.col("sales"))).alias("refunds"),
+        )
+    )
+    return sums.withColumn("refund_rate", ratio(F.col("refunds"), F.col("gross_sales")))

@@ -149,6 +149,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(OperationalSales.at(spark, data_dir))
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsed buyers."""
+    return customers.growth_accounting(OperationalSales.at(spark, data_dir))
+
+
 def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders in sequence, with gaps and spend so far."""
     tables = open_tables(spark, data_dir)
@@ -165,6 +170,16 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(OperationalSales.at(spark, data_dir))
 
 
+def sales_bridge_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in sales, split into range, volume and price."""
+    return products.sales_bridge(OperationalSales.at(spark, data_dir))
+
+
+def refund_rates_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each sub-category's yearly sales that is refunded."""
+    return products.refund_rates(OperationalSales.at(spark, data_dir))
+
+
 def approx_distinct_buyers_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers for every combination of year, region and category."""
     return estimates.buyers_cube(OperationalSales.at(spark, data_dir))

@@ -49,7 +49,7 @@ def seasonality(sales: Sales) -> DataFrame:
 
     A ``seasonal_index`` of 1.2 says that a day in that slot sells a fifth more than the category's average day.
     """
-    grains = {grain: CALENDAR_PARTS[grain]("order_date").cast("int") for grain in ("month", "day_of_week", "is_weekend")}
+    grains = {name: CALENDAR_PARTS[name]("order_date").cast("int") for name in ("month", "day_of_week", "is_weekend")}
     slots = (
         sales_series(sales, "order_date", "category")
         .withColumns(grains)

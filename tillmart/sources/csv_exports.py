@@ -182,7 +182,7 @@ class Exports:
 
 
 def _fields(lines: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
-    """The lines of ``splits`` with the text of ``columns``, null where missing. ``is_record`` marks those that count."""
+    """The lines of ``splits`` with the text of ``columns``, null where missing. ``is_record`` marks the records."""
     cut = lookup(lines, splits, ["part", "split"]).withColumn("fields", split_record(F.col("line_text")))
     chosen = ", ".join(f"get(fields, positions[{list(HEADER_NAMES).index(column)}])" for column in columns)
     texts = F.transform(F.transform(F.expr(f"array({chosen})"), unquoted), unless_missing)
@@ -236,7 +236,7 @@ def _join_quoted_breaks(raw: DataFrame, splits: DataFrame) -> DataFrame:
     lines = _without_line_ends(raw).join(shifts, ["part", "split"]).withColumn("line_no", F.expr("place + shift"))
     odd = lines.join(splits.where("has_open_quote"), "part", "left_semi").where(has_odd_quotes(F.col("line_text")))
     turns = running_totals(
-        odd.select("part", "line_no", _ends_in_quote().alias("opens")),
+        odd.select("part", "line_no", ends_in_quote(F.col("line_text")).alias("opens")),
         group_by=["part"],
         order_by=["line_no"],
         sums={"turn": F.lit(1)},

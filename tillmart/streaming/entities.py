@@ -39,7 +39,10 @@ CURRENT_CUSTOMERS = RunningTable(
 )
 
 _ORDER_PARTS = RunningTable(
-    Table("order_totals", {**_staged_types("order_id", *HEADER, "load_date"), "line_count": "bigint", "total_sales": TOTAL}),
+    Table(
+        "order_totals",
+        {**_staged_types("order_id", *HEADER, "load_date"), "line_count": "bigint", "total_sales": TOTAL},
+    ),
     _combine_orders,
 )
 

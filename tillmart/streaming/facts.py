@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.dates import date_key
 from tillmart.functions.text import clean_text
-from tillmart.operators.merge import absent
+from tillmart.operators.lookup import lookup
 from tillmart.operators.series import span
-from tillmart.schema import AMOUNT, Table
+from tillmart.reports.listings import with_customer
+from tillmart.schema import AMOUNT, PRODUTO, Table
 from tillmart.session import side_by_side
 from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Draft, Store
@@ -40,7 +41,12 @@ _SEEN_ORDERS = RunningTable(
 
 
 def feed_facts(
-    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame, store: Store, every: str | None = None
+    orders: DataFrame,
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    store: Store,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each line to :data:`LIVE_FACTS` once its order has arrived, if its product and customer exist."""
 
@@ -54,10 +60,12 @@ def feed_facts(
         earlier_orders = _SEEN_ORDERS.read(draft).where(F.col("id_pedido").between(*span(new_lines, "id_pedido")))
         at_hand = earlier_orders.unionByName(new_orders)
         open_lines = draft.read(WAITING_LINES).unionByName(new_lines)
+        matched = lookup(open_lines, at_hand.where("customer_id IS NOT NULL"), "id_pedido")
+        unmatched = lookup(open_lines, at_hand.select("id_pedido"), "id_pedido", "left_anti")
         side_by_side(
             batch.sparkSession,
-            lambda: LIVE_FACTS.add(draft, open_lines.join(at_hand.where("customer_id IS NOT NULL"), "id_pedido")),
-            lambda: draft.replace(WAITING_LINES, absent(open_lines, at_hand, "id_pedido")),
+            lambda: LIVE_FACTS.add(draft, matched),
+            lambda: draft.replace(WAITING_LINES, unmatched),
             lambda: _SEEN_ORDERS.add(draft, new_orders),
         )
 
@@ -68,7 +76,7 @@ def feed_facts(
 
 def _described_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """An order without a customer is kept too, so that its lines don't wait for ever."""
-    return orders.join(customers, "id_cliente", "left").select(
+    return with_customer(orders, customers, "customer_id").select(
         "id_pedido",
         F.col("order_id").alias("dd_order_id"),
         "customer_id",
@@ -79,4 +87,5 @@ def _described_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _described_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return lines.join(products, "id_produto").selectExpr("id_item", "id_pedido", "product_id", "valor_total AS sales")
+    named = lookup(lines, products.select(*PRODUTO.unique), "id_produto")
+    return named.selectExpr("id_item", "id_pedido", "product_id", "valor_total AS sales")

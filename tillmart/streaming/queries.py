@@ -23,8 +23,8 @@ def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers, brought up to date by the staged rows."""
-    store = Store.scratch(spark)
-    entities.upsert_customers(_stream(spark, data_dir, SALES_RAW), open_tables(spark, data_dir), store).awaitTermination()
+    store, stored = Store.scratch(spark), open_tables(spark, data_dir)
+    entities.upsert_customers(_stream(spark, data_dir, SALES_RAW), stored, store).awaitTermination()
     return entities.CURRENT_CUSTOMERS.read(store.current())
 
 

@@ -49,7 +49,7 @@ def start_writing(
         with store.transaction() as draft:
             last = draft.marks.get(mark, -1)
             if number < last:
-                raise RuntimeError(f"{name} is at batch {number} but has published batch {last}: its checkpoint is lost")
+                raise RuntimeError(f"the checkpoint of {name} is lost: it is at batch {number}, the table at {last}")
             if number == last:
                 # The rows are published already, but Spark only saves the state of a batch that is read.
                 batch.write.format("noop").mode("append").save()
