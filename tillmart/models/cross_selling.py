@@ -22,9 +22,8 @@ def product_pairs(lines: DataFrame, products: DataFrame, min_orders: int = 3) ->
     basket_count = baskets.members.select("basket").distinct().count()
     support = baskets.members.groupBy("item").agg(F.count("*").alias("orders")).join(_names(products), "item")
     sides = materialize(support).selectExpr("item", "struct(product_id, orders)")
-    pairs = baskets.pair_counts(min_orders).join(sides.toDF("item_a", "one"), "item_a")
-    named = pairs.join(sides.toDF("item_b", "other"), "item_b")
-    return named.selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "baskets").selectExpr(
+    named = baskets.with_both_sides(baskets.pair_counts(min_orders), sides)
+    return named.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "baskets").selectExpr(
         *("a.product_id AS product_a", "b.product_id AS product_b"),
         *("baskets AS pair_orders", "a.orders AS orders_a", "b.orders AS orders_b"),
         *("baskets / a.orders AS confidence_a_to_b", "baskets / b.orders AS confidence_b_to_a"),

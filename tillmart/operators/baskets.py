@@ -45,7 +45,7 @@ class Baskets:
         proposing = in_giants.join(masks, "item").where(F.expr("bit_count(mask & (bit - 1))") >= at_least - 1)
         pairs = self._pairs(ordinary.unionByName(_with_sizes(proposing.select("basket", "item"))))
         counts = pairs.groupBy("item_a", "item_b").agg(F.count_if(~F.col("basket").isin(giants)).alias("ordinary"))
-        shared = _with_shared_giants(counts, masks).selectExpr("item_a", "item_b", "ordinary + giants AS baskets")
+        shared = self._with_shared_giants(counts, masks).selectExpr("item_a", "item_b", "ordinary + giants AS baskets")
         return shared.where(F.col("baskets") >= at_least)
 
     def partner_counts(self) -> DataFrame:
@@ -54,12 +54,22 @@ class Baskets:
         giants = self._giants()
         if giants:
             ordinary, in_giants, masks = self._split(giants)
-            pairs = _with_shared_giants(self._pairs(ordinary).drop("basket").distinct(), masks)
+            pairs = self._with_shared_giants(self._pairs(ordinary).drop("basket").distinct(), masks)
             partners = pairs.where("giants = 0").selectExpr(both_ends).union(self._giant_partners(in_giants, masks))
         else:
             partners = self._pairs(self.members).drop("basket").distinct().selectExpr(both_ends)
         return partners.groupBy("item").agg(F.sum("partners").alias("partners"))
 
+    def with_both_sides(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
+        """Add ``of_a`` and ``of_b``: what the two-column table ``values`` holds for each item of a pair, or null."""
+        for side in "ab":
+            item, of_item = f"item_{side}", f"of_{side}"
+            pairs = lookup(pairs, values.toDF(item, of_item), item, "left", like=self.members.select("item").toDF(item))
+        return pairs
+
+    def _with_shared_giants(self, pairs: DataFrame, masks: DataFrame) -> DataFrame:
+        return self.with_both_sides(pairs, masks).withColumn("giants", F.expr("coalesce(bit_count(of_a & of_b), 0)"))
+
     def _giant_partners(self, in_giants: DataFrame, masks: DataFrame) -> DataFrame:
         """Partners met in giants. Items in the same giants have the same ones, so each mask stands for all of them."""
         kinds = masks.groupBy("mask").count()
@@ -72,7 +82,7 @@ class Baskets:
         )
         reached = overlaps.join(kinds, "mask").select("own", "count").union(kinds)
         others = reached.groupBy(F.col("own").alias("mask")).agg((F.sum("count") - 1).alias("partners"))
-        return masks.join(others, "mask").select("item", "partners")
+        return lookup(masks, others, "mask").select("item", "partners")
 
     def _giants(self) -> list:
         """The giants' ids, largest first."""
@@ -102,10 +112,3 @@ class Baskets:
 def _with_sizes(members: DataFrame) -> DataFrame:
     members = materialize(members)
     return lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
-
-
-def _with_shared_giants(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    masked = pairs.join(masks.toDF("item_a", "mask_a"), "item_a", "left").join(
-        masks.toDF("item_b", "mask_b"), "item_b", "left"
-    )
-    return masked.withColumn("giants", F.expr("coalesce(bit_count(mask_a & mask_b), 0)"))

@@ -27,11 +27,13 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-9)
     members = baskets.members.where("size > 1")
     items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
     items = materialize(items)
-    item_count = items.count()
+    item_count, mean_weight = items.agg(F.count("*"), F.coalesce(F.avg("weight"), F.lit(1.0))).first()
 
     # x is the score per unit of link weight, scaled so that the right-hand side is 1. r is the residual, p the
-    # direction of search, and kr and kp are the system's matrix applied to r / weight and to p.
-    state = items.selectExpr("*", "0D AS x", "1D AS r", "0D AS p", "0D AS kp")
+    # direction of search, and kr and kp are the system's matrix applied to r / weight and to p. The search starts
+    # from scores in proportion to the weights, which takes out the error that would be slowest to fade.
+    start = (f"{1 / (1 - damping) / mean_weight!r}D AS x", f"1 - weight / {mean_weight!r}D AS r")
+    state = items.selectExpr("*", *start, "0D AS p", "0D AS kp")
     step = norm = None
     for _ in range(_MAX_STEPS):
         state = materialize(_with_product(state, members, damping))

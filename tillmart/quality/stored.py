@@ -78,9 +78,7 @@ def reconcile(source: Operational, mart: Snapshot) -> DataFrame:
     """
     has_customer = source.customers.selectExpr("id_cliente", "true AS has_customer")
     has_product = source.products.selectExpr("id_produto", "true AS has_product")
-    orders = lookup(source.orders, has_customer, "id_cliente", "left")
-    lines = lookup(source.lines, has_product, "id_produto", "left")
-    lines = lookup(lines, orders, "id_pedido", "left", like=source.lines)
+    lines = source._replace(customers=has_customer, products=has_product).joined("left")
     losses = {
         "no_order": "order_date IS NULL",
         "no_customer": "order_date IS NOT NULL AND has_customer IS NULL",

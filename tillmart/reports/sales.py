@@ -19,7 +19,18 @@ from tillmart.functions.dates import CALENDAR_PARTS, month_number
 from tillmart.functions.money import total
 from tillmart.functions.text import clean_text
 from tillmart.operators.lookup import lookup
-from tillmart.schema import CLIENTE, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SHIP_MODE, FACT_SALES, PRODUTO, Table
+from tillmart.schema import (
+    CLIENTE,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_SHIP_MODE,
+    FACT_SALES,
+    OPERATIONAL,
+    PRODUTO,
+    Table,
+)
+from tillmart.session import fits_broadcast
 from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Snapshot
 from tillmart.sources.warehouse import Operational, open_tables
@@ -53,20 +64,21 @@ class OperationalSales:
 
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact."""
-        return self._with_order(self.product_lines(*columns), columns).select(*columns)
+        return self._narrowed(columns).joined().select(*columns)
 
     def orders(self, *columns: str) -> DataFrame:
         """One row per order with facts; its ``sales`` is their sum."""
         return self._order_sales().join(self.customer_orders(*columns), "id_pedido").select(*columns)
 
     def totals(self, *columns: str) -> DataFrame:
-        of_product = _held_by(PRODUTO, columns)
-        if not of_product:
+        # Where a join has to shuffle and the columns allow it, the lines are summed up to its key first.
+        narrow, of_product = self._narrowed(columns), _held_by(PRODUTO, columns)
+        if not of_product and not fits_broadcast(narrow.orders):
             rows = self.orders(*columns, "sales")
-        elif len(of_product) == len(columns):
+        elif len(of_product) == len(columns) and not fits_broadcast(narrow.products):
             rows = self.per_product([], total("sales").alias("sales"))
         else:
-            rows = self.lines(*columns, "sales")
+            rows = narrow.joined()
         return _summed(rows, columns, "sales")
 
     def per_customer(self, columns: Sequence[str], *measures: Column) -> DataFrame:
@@ -76,7 +88,7 @@ class OperationalSales:
 
     def per_product(self, columns: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate the facts per product and ``columns``, then add the product's own columns."""
-        facts = self._with_order(self._lines, columns)
+        facts = lookup(self._lines, self.customer_orders(*columns).select("id_pedido", *columns), "id_pedido")
         return facts.groupBy("id_produto", *columns).agg(*measures).join(self.tables.products, "id_produto")
 
     def product_lines(self, *columns: str) -> DataFrame:
@@ -87,10 +99,12 @@ class OperationalSales:
         """The orders whose customer exists, with or without lines."""
         return customer_orders(self.tables.orders, self.tables.customers, *columns)
 
-    def _with_order(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-        orders = self.customer_orders(*columns)
-        needed = (column for column in orders.columns if column in ("id_pedido", *columns))
-        return lookup(lines, orders.select(*needed), "id_pedido", like=self._lines)
+    def _narrowed(self, columns: Sequence[str]) -> Operational:
+        """The tables with only their ids and ``columns``, so that their sizes are judged by what is read of them."""
+        needed = {*columns, *(table.key for table in OPERATIONAL)}
+        parents = (self.tables.customers, self.tables.products, _described(self.tables.orders, columns))
+        narrow = (rows.select(*(column for column in rows.columns if column in needed)) for rows in parents)
+        return Operational(*narrow, self._lines)
 
     def _order_sales(self) -> DataFrame:
         return self.product_lines().groupBy("id_pedido").agg(total("sales").alias("sales"))

@@ -54,6 +54,7 @@ class Snapshot:
         self.version = version
         self.folders = folders
         self.marks = marks
+        self._scans: dict[tuple, DataFrame] = {}
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.folders
@@ -68,11 +69,14 @@ class Snapshot:
         return self.read_folders(table, self.folders[name])
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows in some of a table's folders."""
+        """The rows in some of a table's folders. Folders never change, so their files are listed only once."""
         if not folders:
             return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).parquet(*folders)
-        return rows.select(*table.columns) if table.partitioned_by else rows
+        scan = (table, *folders)
+        if scan not in self._scans:
+            rows = self.spark.read.schema(table.ddl).parquet(*folders)
+            self._scans[scan] = rows.select(*table.columns) if table.partitioned_by else rows
+        return self._scans[scan]
 
     def folders_holding(self, table: Table, choose: Change) -> list[str]:
         """The folders of a table that may hold the rows that ``choose`` picks from it."""

@@ -6,7 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.operators.lookup import lookup
 from tillmart.schema import OPERATIONAL, SOURCE_LINE, STAR
+from tillmart.session import fits_broadcast
 from tillmart.sources.files import Location
 from tillmart.sources.scratch import new_folder
 from tillmart.sources.store import VERSIONS, Snapshot, Store
@@ -61,3 +63,15 @@ class Operational(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Operational:
         return cls.of(open_tables(spark, location))
+
+    def joined(self, how: str = "inner") -> DataFrame:
+        """Every line with the columns of its product, its order and that order's customer.
+
+        Small customer and product tables come last, so that their columns are never shuffled. A large customer
+        table meets the orders instead, which spares the lines, the largest table, a third shuffle.
+        """
+        if fits_broadcast(self.customers) and fits_broadcast(self.products):
+            of_orders = lookup(self.lines, self.orders, "id_pedido", how)
+            return of_orders.join(self.customers, "id_cliente", how).join(self.products, "id_produto", how)
+        orders = lookup(self.orders, self.customers, "id_cliente", how)
+        return lookup(lookup(self.lines, self.products, "id_produto", how), orders, "id_pedido", how, like=self.lines)

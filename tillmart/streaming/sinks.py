@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.schema import Table
+from tillmart.session import shuffle_tasks
 from tillmart.sources.store import Change, Draft, Snapshot, Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that outgrows memory: keep it on disk, save only its changes, and don't read before each write to count it.
+_STATE = "spark.sql.streaming.stateStore"
+_LARGE_STATE = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A backlog is worked off in batches of this many bytes per shuffle task, so that a stop costs one batch at most.
+_BYTES_PER_TASK = 128 * 2**20
 
 # This many folders of like age are merged into one.
 _FAN_IN = 8
 
 
-def read_stream(spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, table: Table, location: str) -> DataFrame:
     """The Parquet files at ``location``, present and future, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", shuffle_tasks(spark) * _BYTES_PER_TASK)
     # A stream can be given a folder or a pattern but not a single file; this pattern matches either.
     parent, _, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
@@ -41,7 +49,7 @@ def start_writing(
 
     The batch's number is published with its rows, so a batch that Spark repeats after a failure changes nothing.
     With ``every`` (such as ``"5 minutes"``) the query keeps running; without, it ends when it has caught up.
-    ``large_state`` keeps the query's state on disk rather than in memory, unless the session has chosen a provider.
+    ``large_state`` keeps the query's state on disk rather than in memory, unless the session says otherwise.
     """
     mark = f"last_batch.{name}"
 
@@ -63,14 +71,21 @@ def start_writing(
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    settings = stream.sparkSession.conf
-    if not large_state or settings.get(_STATE_PROVIDER, None):
+    with _unless_set(stream.sparkSession, _LARGE_STATE if large_state else {}):
         return writer.start()
-    settings.set(_STATE_PROVIDER, _ROCKSDB)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the block only. A query copies them when it starts."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        return writer.start()
+        for key in added:
+            spark.conf.set(key, settings[key])
+        yield
     finally:
-        settings.unset(_STATE_PROVIDER)
+        for key in added:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
