@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -18,6 +19,7 @@ from tillmart.sources.warehouse import Warehouse, open_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -71,6 +73,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database_url(spark) -> str:
+    """A new database. Derby, which comes with Spark, keeps it in the memory of the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -78,7 +87,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    """Enough rows for models and estimates to be judged on."""
+    """Enough rows for models and estimates to be tested on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

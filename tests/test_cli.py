@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import rows_of, write_exports
 from tillmart.cli import main
+from tillmart.schema import FACT_SALES
+from tillmart.sources.database import Database
 
 HEADER = "Order ID,Order Date,Ship Date,Customer ID,Region,Product ID,Category,Sales"
 
@@ -35,8 +37,11 @@ def test_from_first_import_to_corrected_report(spark, tmp_path, warehouse, run):
     ]
     assert ("dw", "fact_sales", 2) in result("listed", "tables", root)
 
-    second = exports("second", "O3,2/5/2025,,C1,North,P2,Tools,40")
-    assert "pedido_item: 3 rows" in run("import-csv", root, second)
+    second = exports("second", "O3,2/5/2025,,C1,East,P2,Tools,40", "O4,,,C1,East,P2,Tools,80")
+    assert "pedido_item: 3 rows" in run("import-csv", root, second, "--audit")
+    audited = warehouse.operational.current()
+    assert rows_of(audited.read("quarantine"), "order_id", "reason") == [("O4", "unknown_order")]
+    assert rows_of(audited.read("change_log")) == [("customer", "C1", "region", "North", "East", "replaced", 2)]
     assert "pedido_item: 3 rows" in run("apply-staging", root)
     assert "fact_sales: 3 rows" in run("load-mart", root, "--incremental")
     assert result("total", "sql", root, "SELECT sum(sales) AS sales FROM dw.fact_sales") == [(70,)]
@@ -50,9 +55,23 @@ def test_from_first_import_to_corrected_report(spark, tmp_path, warehouse, run):
     run("load-mart", root, "--incremental")
     run("save-reports", root)
     assert rows_of(warehouse.reports.current().read("rank")) == [(2025, "Light", 11, 2), (2025, "Tools", 40, 1)]
+    flat_folder, _ = run("save-extracts", root).splitlines()
+    assert rows_of(spark.read.parquet(f"{flat_folder}/order_year=2025"), "order_id") == [("O1",), ("O3",)]
     assert "/dw/fact_sales/part-" in run("unused-folders", root, "--keep-versions", 1)
 
 
+def test_from_a_watched_folder_to_a_database(spark, tmp_path, database_url, run):
+    root = tmp_path / "a warehouse"
+    inbox = write_exports(tmp_path / "inbox", {"web.csv": [HEADER, "O1,1/2/2025,,C1,North,P1,Light,10"]})
+    run("watch-csv", root, inbox, "--staging-table", "web", "--dates", "day_first")
+    with pytest.raises(LookupError, match="no staging table sales_raw"):
+        run("apply-staging", root)
+    assert run("apply-staging", root, "--staging-table", "web") == run("add-placeholders", root)
+    assert run("load-mart", root) == run("copy-mart", root, database_url, "--text-type", "VARCHAR(99)")
+    facts = Database(spark, database_url).read("dw", FACT_SALES)
+    assert rows_of(facts) == [(1, 1, 1, 20250201, None, None, "O1", 10)]
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query", "no_such_report", "anywhere")

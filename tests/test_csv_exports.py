@@ -24,8 +24,8 @@ def records(exports: Exports, *columns: str, dates: str = "month_first") -> list
 def test_files_read_like_their_archived_lines(spark, tmp_path, odd_dir):
     files = Exports.at(spark, write_exports(tmp_path, EXPORTS))
     archive = Exports.from_archive(open_tables(spark, odd_dir).read(EXPORT_LINES))
-    judged = ("file_name", "status", "record_count", "bad_records")
-    assert rows_of(files.verdicts(), *judged) == rows_of(archive.verdicts(), *judged)
+    compared = ("file_name", "status", "record_count", "bad_records")
+    assert rows_of(files.verdicts(), *compared) == rows_of(archive.verdicts(), *compared)
     assert records(files) == records(archive)
 
 

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.odd_tables import STAGED_ROWS
-from tests.support import STAGED, Crash, crash, frame, rows_of, staged
+from tests.support import STAGED, Crash, crash, frame, rows_of, staged, write_exports
 from tillmart.operators.constraints import require_valid
-from tillmart.plans import corrections, normalize
+from tillmart.plans import corrections, flows, normalize
 from tillmart.reports.listings import detailed_lines
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO
 from tillmart.sources.store import Store
@@ -74,6 +74,25 @@ def test_loads_survive_a_stop_and_equal_one_batch_per_day(spark, odd_store, monk
     assert content(odd_store) == content(one_by_one)
 
 
+def test_an_import_that_died_after_staging_is_finished_not_repeated(warehouse, tmp_path, monkeypatch):
+    def offer(*order_ids: str) -> str:
+        header = "Order ID,Order Date,Ship Date,Customer ID,Product ID"
+        return write_exports(tmp_path / "csv", {"day.csv": [header, *(f"{name},1/2/2025,,C,P" for name in order_ids)]})
+
+    def import_and_die(folder: str) -> None:
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(flows, "apply_staged", crash)
+            flows.import_exports(warehouse, folder)
+
+    folder = offer("O1")
+    import_and_die(folder)
+    assert flows.import_exports(warehouse, folder)["pedido_item"] == 1
+
+    # Offered again after it was applied, the file counts again. So does another that takes its name after a stop.
+    import_and_die(folder)
+    assert flows.import_exports(warehouse, offer("O2", "O3"))["pedido_item"] == 4
+
+
 def test_deleting_rewrites_only_the_loads_it_touches_and_never_frees_an_id(spark, odd_store):
     (given_lines,) = odd_store.current().folders[PEDIDO_ITEM.name]
     normalize.normalize(odd_store, frame(spark, STAGED, [staged(order_id="gone")]))

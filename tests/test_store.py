@@ -1,11 +1,12 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import Crash, rows_of
 from tillmart.schema import Table
-from tillmart.sources.scratch import materialize, scratch_scope
+from tillmart.sources.scratch import materialize, scratch_scope, shared_folder
 from tillmart.sources.store import Store
 
 LEFT, RIGHT = (Table(name, {"id": "bigint"}, key="id") for name in ("left_side", "right_side"))
@@ -96,6 +97,12 @@ def test_a_partitioned_table_has_a_folder_per_value_and_is_replaced_whole(spark,
     assert rows_of(saved) == [(2020, 0), (2021, 1)]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         written = local(materialize(spark.range(1)).inputFiles()[0])

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.plans import flows
 from tillmart.plans.corrections import ORDER_DELETIONS, add_placeholders, delete_orders, replace_resent_lines
 from tillmart.plans.staging import stage_csv
+from tillmart.reports import extracts
+from tillmart.reports.sales import OperationalSales
 from tillmart.reports.standard import save_standard_reports
 from tillmart.schema import OPERATIONAL, SALES_RAW
 from tillmart.session import build_session
@@ -39,6 +41,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
@@ -59,7 +62,7 @@ def _check_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """load CSV exports through staging into the operational tables"""
     warehouse = Warehouse(spark, args.warehouse)
-    return flows.import_exports(warehouse, args.csv, args.staging_table, args.load_date, args.dates)
+    return flows.import_exports(warehouse, args.csv, args.staging_table, args.load_date, args.dates, args.audit)
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,7 +78,7 @@ def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply_staging(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
     """merge the staged rows that aren't applied yet into the operational tables"""
-    return flows.apply_staging(Warehouse(spark, args.warehouse), args.staging_table)
+    return flows.apply_staging(Warehouse(spark, args.warehouse), args.staging_table, args.audit)
 
 
 def _delete_orders(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
@@ -106,10 +109,13 @@ def _load_mart(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
 
 
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
-    """replace the star in a database; reads DATABASE_USER and DATABASE_PASSWORD from the environment"""
-    login = {key: os.environ.get(f"DATABASE_{key.upper()}") for key in ("user", "password")}
-    properties = {key: value for key, value in login.items() if value}
-    return flows.load_mart_in_database(Database(spark, args.jdbc_url, properties, text_type=args.text_type))
+    """rebuild the star in a database from the operational tables there"""
+    return flows.load_mart_in_database(_database(spark, args))
+
+
+def _copy_mart(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+    """replace the star in a database by the published mart"""
+    return flows.copy_mart_to_database(Warehouse(spark, args.warehouse).mart.current(), _database(spark, args))
 
 
 def _save_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +124,16 @@ def _save_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     save_standard_reports(warehouse.mart.current(), warehouse.reports)
 
 
+def _save_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """save the flat sales table and the summary cube for reporting tools, and print their folders"""
+    warehouse = Warehouse(spark, args.warehouse)
+    sales = OperationalSales.at(spark, warehouse.operational.root)
+    extracts.save_flat_sales(sales, warehouse.reports)
+    extracts.save_summary_cube(sales, warehouse.reports)
+    for name in (extracts.FLAT_SALES, extracts.SUMMARY_CUBE):
+        print(*warehouse.reports.current().folders[name])
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """declare the tables in the catalog and list them with their row counts"""
     declare_tables(Warehouse(spark, args.warehouse))
@@ -143,11 +159,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.location)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    login = {key: os.environ.get(f"DATABASE_{key.upper()}") for key in ("user", "password")}
+    properties = {key: value for key, value in login.items() if value}
+    return Database(spark, args.jdbc_url, properties, text_type=args.text_type)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillmart", description="A retail sales data mart on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options = {
         "name": {"choices": sorted(named_queries()), "metavar": "name"},
+        "warehouse": {"help": "the folder that holds all layers; the first import creates it"},
+        "csv": {"help": "a CSV file, a folder of them, or a pattern"},
+        "jdbc_url": {"help": "user and password are read from DATABASE_USER and DATABASE_PASSWORD"},
+        "--audit": {"action": "store_true", "help": "keep dropped rows and overwritten values"},
         "--staging-table": {"default": SALES_RAW.name},
         "--load-date": {"type": date.fromisoformat, "help": "the day to stamp on the rows; today by default"},
         "--dates": {"choices": DATE_ORDERS, "default": DATE_ORDERS[0], "help": "how to read a date like 3/4/2025"},
@@ -162,16 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     result = ("--output", "--show")
     for run, *arguments in (
         (_check_csv, "csv", *result),
-        (_import_csv, "warehouse", "csv", "--staging-table", "--load-date", "--dates"),
+        (_import_csv, "warehouse", "csv", "--staging-table", "--load-date", "--dates", "--audit"),
         (_run_all, "warehouse", "csv", "--dates", *result),
         (_watch_csv, "warehouse", "csv", "--staging-table", "--every", "--dates"),
-        (_apply_staging, "warehouse", "--staging-table"),
+        (_apply_staging, "warehouse", "--staging-table", "--audit"),
         (_delete_orders, "warehouse", "requests"),
         (_replace_orders, "warehouse", "csv", "--dates"),
         (_add_placeholders, "warehouse"),
         (_load_mart, "warehouse", "--source", "--incremental"),
         (_load_database, "jdbc_url", "--text-type"),
+        (_copy_mart, "warehouse", "jdbc_url", "--text-type"),
         (_save_reports, "warehouse"),
+        (_save_extracts, "warehouse"),
         (_tables, "warehouse", *result),
         (_unused_folders, "warehouse", "--keep-versions"),
         (_sql, "warehouse", "statement", *result),

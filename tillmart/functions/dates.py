@@ -19,6 +19,7 @@ def day_of_week(day: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """True on Saturday and Sunday."""
     return day_of_week(day) >= 6
 
 

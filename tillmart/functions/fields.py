@@ -55,6 +55,7 @@ def unquoted(field: Column) -> Column:
 
 
 def has_odd_quotes(line: Column) -> Column:
+    """Whether the line may open or close a quoted field that spans lines."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 

@@ -14,6 +14,7 @@ def total(amount: Column | str) -> Column:
 
 
 def or_zero(number: Column | str) -> Column:
+    """The number, or 0 for null."""
     return F.coalesce(number, F.lit(0))
 
 

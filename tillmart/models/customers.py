@@ -37,7 +37,7 @@ def repurchase_chances(orders: DataFrame, customers: DataFrame, days: int = 180)
     """The ``probability``, as seen ``days`` before the latest order, that each customer orders again.
 
     A logistic regression learns how customers who were described another ``days`` earlier behaved up to that
-    cutoff. Orders after the cutoff are used for ``ordered_again`` alone, against which the model can be judged.
+    cutoff. Orders after the cutoff are used for ``ordered_again`` alone, against which the model can be tested.
     """
     daily = orders.groupBy("id_cliente", "order_date").agg(F.count("*").alias("orders"))
     daily = materialize(daily.join(customers.select("id_cliente", "customer_id"), "id_cliente"))

@@ -15,6 +15,8 @@ _POSITION_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Rows that all have their key, and the number after which the next keys may start."""
+
     rows: DataFrame
     last: int
 

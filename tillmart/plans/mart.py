@@ -51,11 +51,13 @@ def write_star(draft: Draft, source: Operational) -> dict[str, int]:
 
 
 def write_dimensions(draft: Draft, source: Operational) -> None:
+    """Replace the four dimensions, all at the same time."""
     members = dimension_members(source)
     side_by_side(draft.spark, *(partial(write_numbered, draft, table, rows) for table, rows in members.items()))
 
 
 def write_facts(draft: Draft, source: Operational) -> None:
+    """Replace the sales fact, looking its keys up in the dimensions that ``draft`` holds."""
     write_numbered(draft, FACT_SALES, fact_rows(source, draft))
 
 
@@ -70,8 +72,8 @@ def extend_star(draft: Draft, source: Operational) -> dict[str, int]:
     """Add the orders stored and the lines appended since the mart was loaded, and return its row counts.
 
     Orders are found by when they were stored, not when they were placed, so late ones reach their own month.
-    Existing facts are neither read nor rewritten, and existing dimension rows keep their keys. Rows that the source
-    has lost, and new orders without ``created_at`` and without new lines, take a full reload.
+    Existing facts are neither read nor rewritten, and existing dimension rows keep their keys. It takes a full
+    reload to follow rows that the source has lost, or old lines whose missing customer or product has turned up.
     """
     last_created_at, last_line = draft.marks[LAST_CREATED_AT], draft.marks[LAST_LINE]
     is_new_order = F.col("created_at").isNotNull()

@@ -11,6 +11,10 @@ from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, PRODUTO
 from tillmart.sources.store import Store
 
+# The names under which the extracts are saved.
+FLAT_SALES = "flat_sales"
+SUMMARY_CUBE = "summary_cube"
+
 
 def flat_sales(sales: OperationalSales) -> DataFrame:
     """One wide row per fact with its order, customer and product, and the calendar parts of both dates."""
@@ -32,8 +36,8 @@ def flat_sales(sales: OperationalSales) -> DataFrame:
 
 
 def save_flat_sales(sales: OperationalSales, output: Store) -> DataFrame:
-    """Replace the extract ``flat_sales``, in one folder per order year. Many tasks write to each year at once."""
-    return output.save("flat_sales", flat_sales(sales), partitioned_by=("order_year",))
+    """Replace the saved :func:`flat_sales`, in one folder per order year. Many tasks write to each year at once."""
+    return output.save(FLAT_SALES, flat_sales(sales), partitioned_by=("order_year",))
 
 
 def summary_cube(sales: OperationalSales) -> DataFrame:
@@ -75,3 +79,8 @@ def summary_cube(sales: OperationalSales) -> DataFrame:
             *("line_count", "order_count", "total_sales"),
         )
     )
+
+
+def save_summary_cube(sales: OperationalSales, output: Store) -> DataFrame:
+    """Replace the saved :func:`summary_cube`."""
+    return output.save(SUMMARY_CUBE, summary_cube(sales))

@@ -105,7 +105,7 @@ def flat_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_cube_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written summary of sales, lines and orders for every combination of five dimensions."""
-    return Store.scratch(spark).save("summary_cube", extracts.summary_cube(OperationalSales.at(spark, data_dir)))
+    return extracts.save_summary_cube(OperationalSales.at(spark, data_dir), Store.scratch(spark))
 
 
 def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:

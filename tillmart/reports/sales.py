@@ -60,6 +60,7 @@ class OperationalSales:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> OperationalSales:
+        """The sales of the operational tables in a folder, store or warehouse."""
         return cls(Operational.at(spark, location))
 
     def lines(self, *columns: str) -> DataFrame:
@@ -100,7 +101,7 @@ class OperationalSales:
         return customer_orders(self.tables.orders, self.tables.customers, *columns)
 
     def _narrowed(self, columns: Sequence[str]) -> Operational:
-        """The tables with only their ids and ``columns``, so that their sizes are judged by what is read of them."""
+        """The tables with only their ids and ``columns``, so that size estimates count only what is read of them."""
         needed = {*columns, *(table.key for table in OPERATIONAL)}
         parents = (self.tables.customers, self.tables.products, _described(self.tables.orders, columns))
         narrow = (rows.select(*(column for column in rows.columns if column in needed)) for rows in parents)

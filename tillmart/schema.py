@@ -45,10 +45,12 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns and their types, as Spark takes a schema."""
         return ", ".join(f"`{column}` {sql_type}" for column, sql_type in self.types.items())
 
     @property
     def unique(self) -> list[str]:
+        """The key and the business key, as far as the table has them."""
         return [column for column in (self.key, self.business_key) if column]
 
     @property

@@ -72,8 +72,14 @@ def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> Data
     return lines.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value")
 
 
+def listing_fingerprint(spark: SparkSession, location: str) -> int | None:
+    """A number that changes when a file at ``location`` is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 class Exports:
-    """A set of CSV exports, ready to be judged and read.
+    """A set of CSV exports, ready to be checked and read.
 
     ``lines`` has a row per line: its physical file (``part``), the ``split`` of that file it was read from, and
     its ``place`` there. ``splits`` has a row per split, with the export it belongs to (``path``, ``file_name``),
@@ -86,11 +92,12 @@ class Exports:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Exports:
+        """The exports at ``location``: a file, a folder or a pattern."""
         return cls.from_scan(scan_text(spark.read, location))
 
     @classmethod
     def from_scan(cls, scanned: DataFrame) -> Exports:
-        """The exports in a :func:`scan_text`. They are read once, so what is loaded is what was judged."""
+        """The exports in a :func:`scan_text`. They are read once, so what is loaded is what was checked."""
         raw = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
         earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
         folder = F.nullif(F.regexp_extract("part", "/file_name=([^/]+)/", 1), F.lit(""))
@@ -197,14 +204,26 @@ def _fields(lines: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split, its number of lines and its first line that isn't empty."""
-    filled_place = F.expr("if(line_text != '', place, NULL)")
-    return lines.groupBy("part", "split").agg(
+    """Per split, its number of lines and its first line that isn't empty, with its text if it could be a header."""
+    # Picking a text in the first aggregate would make Spark sort all lines, so the few candidates are keys there.
+    line = F.col("line_text")
+    candidate = F.when(line.contains(HEADER_NAMES["order_date"]), line).alias("candidate")
+    counted = lines.groupBy("part", "split", candidate).agg(
         F.count("*").alias("line_count"),
         F.min("place").alias("first_place"),
-        F.min(filled_place).alias("filled_place"),
-        F.min_by("line_text", filled_place).alias("filled_text"),
-        F.bool_or(ends_in_quote(F.col("line_text"))).alias("has_open_quote"),
+        F.min(F.when(line != "", F.col("place"))).alias("filled_place"),
+        F.bool_or(ends_in_quote(line)).alias("has_open_quote"),
+    )
+    return (
+        counted.repartition("part")
+        .groupBy("part", "split")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.min("first_place").alias("first_place"),
+            F.min("filled_place").alias("filled_place"),
+            F.min_by("candidate", "filled_place").alias("filled_text"),
+            F.bool_or("has_open_quote").alias("has_open_quote"),
+        )
     )
 
 

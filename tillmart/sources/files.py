@@ -53,6 +53,7 @@ class OwnFolder(Location):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
 
     def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
         self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

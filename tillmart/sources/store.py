@@ -181,6 +181,7 @@ class Store:
         return store
 
     def versions(self) -> list[int]:
+        """The numbers of the published versions, oldest first."""
         names = Location(self.spark, f"{self.root}/{VERSIONS}").names()
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 

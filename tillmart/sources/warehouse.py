@@ -58,10 +58,12 @@ class Operational(NamedTuple):
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> Operational:
+        """The tables of one version of a store."""
         return cls(*(snapshot.read(table) for table in OPERATIONAL))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Operational:
+        """The current tables in a folder, store or warehouse."""
         return cls.of(open_tables(spark, location))
 
     def joined(self, how: str = "inner") -> DataFrame:

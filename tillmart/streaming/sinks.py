@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.schema import Table
-from tillmart.session import shuffle_tasks
+from tillmart.session import set_defaults, shuffle_tasks
 from tillmart.sources.store import Change, Draft, Snapshot, Store
 
 # For state that outgrows memory: keep it on disk, save only its changes, and don't read before each write to count it.
@@ -71,21 +70,13 @@ def start_writing(
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _unless_set(stream.sparkSession, _LARGE_STATE if large_state else {}):
-        return writer.start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the block only. A query copies them when it starts."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
+    # A query copies the session's settings when it starts, so they can be taken back at once.
+    added = set_defaults(stream.sparkSession, _LARGE_STATE if large_state else {})
     try:
-        for key in added:
-            spark.conf.set(key, settings[key])
-        yield
+        return writer.start()
     finally:
         for key in added:
-            spark.conf.unset(key)
+            stream.sparkSession.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -101,6 +92,7 @@ class RunningTable:
     combine: Change = lambda rows: rows
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
+        """Take in one batch."""
         draft.append(self.table, self.combine(rows))
         mark = f"appends.{self.table.name}"
         appends = draft.marks[mark] = draft.marks.get(mark, 0) + 1
