@@ -253,7 +253,8 @@ def _join_quoted_breaks(raw: DataFrame, splits: DataFrame) -> DataFrame:
     """
     shifts = splits.select("part", "split", "shift")
     lines = _without_line_ends(raw).join(shifts, ["part", "split"]).withColumn("line_no", F.expr("place + shift"))
-    odd = lines.join(splits.where("has_open_quote"), "part", "left_semi").where(has_odd_quotes(F.col("line_text")))
+    affected = splits.where("has_open_quote").select("part").distinct()
+    odd = lookup(lines.where(has_odd_quotes(F.col("line_text"))), affected, "part", "left_semi", like=raw)
     turns = running_totals(
         odd.select("part", "line_no", ends_in_quote(F.col("line_text")).alias("opens")),
         group_by=["part"],
