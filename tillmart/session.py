@@ -34,6 +34,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, _DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
