@@ -64,7 +64,8 @@ def test_lookup_returns_what_a_join_does(spark, many_tasks, how):
     assert rows_of(lookup(rows, parents, "key", how)) == rows_of(rows.join(parents, "key", how))
 
 
-def test_lookup_spreads_copies_of_one_row_over_all_tasks(spark, settings):
+@pytest.mark.parametrize(("partitions", "other"), [(48, "0"), (1, "id")], ids=["copies of one row", "one input task"])
+def test_lookup_spreads_a_hot_key_over_all_tasks(spark, settings, partitions, other):
     settings(
         {
             "spark.sql.shuffle.partitions": "12",
@@ -72,7 +73,7 @@ def test_lookup_spreads_copies_of_one_row_over_all_tasks(spark, settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=48).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    rows = spark.range(0, 60_000, numPartitions=partitions).selectExpr("IF(id % 3 = 0, 7, id) AS key", f"{other} AS n")
     parents = spark.range(60_000).toDF("key")
     assert largest_share(rows.join(parents, "key")) > 1 / 3
     assert largest_share(lookup(rows, parents, "key")) < 1 / 7

@@ -37,7 +37,9 @@ def lookup(
 
     Parents within the session's broadcast threshold are left to Spark to broadcast, so select only the columns that
     are needed of them. Otherwise ``rows`` are sampled or, if they are costly to compute, the table they are ``like``.
-    Filter ``rows`` beforehand: Spark doesn't move a filter past the salt.
+
+    Filter ``rows`` beforehand, as Spark doesn't move a filter past the salt. The salt reads their first column that
+    isn't a key, so that should be one that varies and is needed anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a parent")
@@ -46,13 +48,21 @@ def lookup(
     if not hot:
         return rows.join(parents, list(keys), how)
 
-    # A task that is run again has the same number, so unlike a random salt this sends its rows the same way.
     tasks, is_hot = shuffle_tasks(rows.sparkSession), _fingerprint(keys).isin(hot)
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    dealt = rows.withColumn("_salt", F.when(is_hot, _salt(rows, keys, tasks)).otherwise(0))
     copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salt(rows: DataFrame, keys: tuple[str, ...], tasks: int) -> Column:
+    """A row's first other column spreads the rows that one task holds, and the task's number spreads exact copies.
+
+    Unlike a random salt, both are the same when a task is run again, so it sends its rows the same way.
+    """
+    other = [column for column in rows.columns if column not in keys][:1]
+    return F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(tasks))
+
+
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
     """The fingerprints of the keys that would each fill half a task or more. A small table has none that matter."""
     known = _sampled.setdefault(rows, {})

@@ -27,6 +27,7 @@ from tillmart.schema import (
     DIM_SHIP_MODE,
     FACT_SALES,
     OPERATIONAL,
+    PEDIDO_ITEM,
     PRODUTO,
     Table,
 )
@@ -56,7 +57,7 @@ class OperationalSales:
 
     def __init__(self, tables: Operational):
         self.tables = tables
-        self._lines = tables.lines.withColumnRenamed("valor_total", "sales")
+        self._lines = tables.lines.selectExpr(*PEDIDO_ITEM.parents, "id_item", "quantidade", "valor_total AS sales")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> OperationalSales:
