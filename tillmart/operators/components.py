@@ -23,7 +23,12 @@ def linked_groups(holders: DataFrame, member: str, trait: str) -> DataFrame:
     """
     shared = holders.groupBy(trait).agg(F.min(member).alias("low"), F.count("*").alias("holders")).where("holders > 1")
     links = lookup(holders, shared, trait).select(F.col(member).alias("high"), "low").where("high > low")
-    links = materialize(links.distinct())
+    return connected_groups(links, member)
+
+
+def connected_groups(links: DataFrame, member: str) -> DataFrame:
+    """``member`` and ``group`` for both ends of all links, each of which leads from ``high`` to a lesser ``low``."""
+    links = materialize(links.select("high", "low").distinct())
     steps = cycle((_large_star, _small_star))
     while not _are_stars(links):
         links = materialize(next(steps)(links).distinct())

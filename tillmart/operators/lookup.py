@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.names import named, unused_name
 from tillmart.session import fits_broadcast, shuffle_tasks
 
 _SAMPLE_FRACTION = 0.01
@@ -48,10 +49,10 @@ def lookup(
     if not hot:
         return rows.join(parents, list(keys), how)
 
-    tasks, is_hot = shuffle_tasks(rows.sparkSession), _fingerprint(keys).isin(hot)
-    dealt = rows.withColumn("_salt", F.when(is_hot, _salt(rows, keys, tasks)).otherwise(0))
-    copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    tasks, is_hot, salt = shuffle_tasks(rows.sparkSession), _fingerprint(keys).isin(hot), unused_name(rows, "_salt")
+    dealt = rows.withColumn(salt, F.when(is_hot, _salt(rows, keys, tasks)).otherwise(0))
+    copied = parents.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _salt(rows: DataFrame, keys: tuple[str, ...], tasks: int) -> Column:
@@ -59,7 +60,7 @@ def _salt(rows: DataFrame, keys: tuple[str, ...], tasks: int) -> Column:
 
     Unlike a random salt, both are the same when a task is run again, so it sends its rows the same way.
     """
-    other = [column for column in rows.columns if column not in keys][:1]
+    other = [named(column) for column, kind in rows.dtypes if column not in keys and "map<" not in kind][:1]
     return F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(tasks))
 
 

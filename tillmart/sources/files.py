@@ -33,12 +33,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_whole(self, text: str) -> None:
-        """Make this file appear with all its text at once. Raises ``FileExistsError`` rather than replace one."""
+    def create_whole(self, content: str | bytes) -> None:
+        """Make this file appear with all its content at once. Raises ``FileExistsError`` rather than replace one."""
         hidden = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")
         stream = self._system.create(hidden._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(hidden._path, self._path):

@@ -61,7 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a Parquet scan.
 
     This cuts the lineage, fixes whatever was not deterministic, and tells the optimizer the true size.
@@ -69,5 +69,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scope.get() or _application_folder(spark)}/rows-{uuid4().hex}"
     # Building dictionaries costs more than it saves on rows that are read only once or twice.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
