@@ -17,7 +17,6 @@ from tillmart.llm.workers import whole_text
 from tillmart.operators.lookup import lookup
 from tillmart.sources.scratch import materialize
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 8
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -59,41 +58,39 @@ def with_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = L
     without a host form one host. Equal texts of a host count as one document, so that a much-copied text is left to
     deduplication, which keeps one copy, and isn't erased here with all of them.
     """
-    judged, verdict = _judge(docs, host, limits)
-    names = (*_MEASURES, "base_failed", "depleted", "kept", "n_removed_lines", "clean_text")
-    return judged.withColumns({name: F.col(verdict)[name] for name in names}).drop(verdict)
+    joined, findings, helpers = _judge(docs, host, limits)
+    return joined.withColumns(findings).drop(*helpers)
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """The rows that `with_quality_rules` keeps, with boilerplate lines taken out of ``text`` and no column added."""
-    judged, verdict = _judge(docs, host, limits)
-    return judged.where(F.col(verdict)["kept"]).withColumn("text", F.col(verdict)["clean_text"]).drop(verdict)
+    joined, findings, helpers = _judge(docs, host, limits)
+    return joined.where(findings["kept"]).withColumn("text", findings["clean_text"]).drop(*helpers)
 
 
-def _judge(docs: DataFrame, host: str, limits: Limits) -> tuple[DataFrame, str]:
-    """The rows with one more column, a struct of all findings, and its name."""
-    key, base, removal, verdict = (unused_name(docs, name) for name in ("_key", "_base", "_removal", "_verdict"))
+def _judge(docs: DataFrame, host: str, limits: Limits) -> tuple[DataFrame, dict[str, Column], list[str]]:
+    """The rows with helper columns, the findings as expressions over those, and the helpers' names."""
+    key, base, removal = helpers = [unused_name(docs, name) for name in ("_key", "_base", "_removal")]
     text = whole_text("text")
-    identity = F.struct(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+    size = F.octet_length(text).alias("size")
+    identity = F.struct(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("hash"), size)
     hashed = materialize(docs.select(identity.alias(key), _hashed_lines(text).alias("lines")))
     removals = materialize(_removals(hashed.toDF("document", "lines"), limits).toDF(key, removal))
 
     # Behind a generator the measures are computed once, and not again in each filter that the optimizer pushes down.
     measured = docs.withColumn(base, F.explode(F.array(_base_measures(text)))).withColumn(key, identity)
-    measures, removed = F.col(base), F.col(removal)
+    measures, removed = {name: F.col(base)[name] for name in _MEASURES}, F.col(removal)
     too_repetitive = 100 * measures["n_repeat_words"] > limits.repeat_percent * measures["n_words"]
     base_failed = (measures["n_words"] < limits.min_words) | too_repetitive
     depleted = F.coalesce(removed["share"] > limits.removed_share, F.lit(False))
-    findings = F.struct(
-        *(measures[name].alias(name) for name in _MEASURES),
-        base_failed.alias("base_failed"),
-        depleted.alias("depleted"),
-        (~base_failed & ~depleted).alias("kept"),
-        F.coalesce(F.array_size(removed["places"]), F.lit(0)).cast("bigint").alias("n_removed_lines"),
-        F.when(removed.isNull(), text).otherwise(_without_lines(text, removed["places"])).alias("clean_text"),
-    )
-    joined = lookup(measured, removals, key, "left", like=hashed)
-    return joined.withColumn(verdict, findings).drop(key, base, removal), verdict
+    findings = measures | {
+        "base_failed": base_failed,
+        "depleted": depleted,
+        "kept": ~base_failed & ~depleted,
+        "n_removed_lines": F.coalesce(F.array_size(removed["places"]), F.lit(0)).cast("bigint"),
+        "clean_text": F.when(removed.isNull(), text).otherwise(_without_lines(text, removed["places"])),
+    }
+    return lookup(measured, removals, key, "left", like=hashed), findings, helpers
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -139,7 +136,7 @@ def _without_lines(text: Column, places: Column) -> Column:
 
 def _base_measures(whole: Column) -> Column:
     def measures(text: Column, words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         values = (
             F.size(words),
             F.length(F.concat_ws("", words)),
@@ -149,27 +146,39 @@ def _base_measures(whole: Column) -> Column:
         )
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(_MEASURES, values)))
 
-    word = F.lit(f"[^{_WHITE_SPACE}]+")
+    # In Spark's patterns, white space is that of ASCII.
+    word = F.lit(r"\S+")
     return _let(whole, lambda text: _let(F.regexp_extract_all(text, word, 0), lambda words: measures(text, words)))
 
 
 def _repeated_words(words: Column) -> Column:
     """The number of words that repeated windows cover.
 
-    Sorting the windows' hashes brings equal ones together, and most texts have none. Only windows whose hash repeats
-    are compared word for word.
+    In most texts no two windows have the same hash. In the others, those that do are compared word for word.
     """
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, _WINDOW_WORDS)
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)).alias("words"), start.alias("at"))
+
+    def covered(hashes: Column) -> Column:
+        # A hash in the high half of a bigint and its window's start in the low half sort as one number.
+        keyed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("bigint"), 32) + start)
+        suspects = _with_twin(keyed, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelled(entry.bitwiseAND(0xFFFFFFFF).cast("int")))
+        repeats = F.sort_array(_with_twin(windows, lambda window: window["words"])["at"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(repeats, _covered)).otherwise(0)
+
+    return _let(F.slice(_window_hashes(words, _WINDOW_WORDS), 1, F.size(words) - (_WINDOW_WORDS - 1)), covered)
 
-    # A hash in the high half of a bigint and its window's start in the low half sort as one number.
-    all_starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    keyed = F.transform(all_starts, lambda start: F.shiftleft(F.hash(window(start)).cast("bigint"), 32) + start)
-    suspects = _with_twin(keyed, lambda entry: F.shiftright(entry, 32))
-    starts = F.transform(suspects, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
-    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("words"), at.alias("at")))
-    return _let(F.sort_array(_with_twin(spelled, lambda entry: entry["words"])["at"]), _covered)
+
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of the ``size`` words from each word on, made of those of both halves. The size is a power of two."""
+    if size == 1:
+        return words
+    return _let(
+        _window_hashes(words, size // 2),
+        lambda halves: F.transform(halves, lambda half, at: F.hash(half, F.get(halves, at + size // 2))),
+    )
 
 
 def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
