@@ -12,7 +12,6 @@ from tests.llm.corpus import ODD_ROWS, documents, library_ids, packed, texts_in
 from tests.support import in_order, rows_of
 from tillmart.llm.bpe import Merger, compile_lexicon, count_words, with_decoded, with_ids
 from tillmart.llm.queries import bpe_round_trip
-from tillmart.llm.tokens import document_ids
 from tillmart.llm.transducer import Transducer, compile_transducer
 from tillmart.llm.vocabulary import Vocabulary, spelled
 
@@ -41,13 +40,13 @@ def merger(vocabulary):
 @thoroughly
 @given(texts=texts_of("<|endoftext|>", "<|endof", "text|>", "aaa", "ing", "...."))
 def test_merging_gives_the_ids_of_the_library(vocabulary, tokenizer, merger, texts):
-    found = vocabulary.encode(pa.array(texts), merger.merge_all).to_pylist()
+    found = vocabulary.encode(pa.array(texts), merger.encode_words).to_pylist()
     assert found == [packed(library_ids(tokenizer, text)) for text in texts]
 
 
 def test_a_very_long_word_is_merged_whole(tokenizer, merger):
     word = "abracadabra" * 10_000 + "a" * 50_001
-    assert merger.merge(word.encode()) == library_ids(tokenizer, word)
+    assert merger.ids_of(word.encode()) == library_ids(tokenizer, word)
 
 
 def test_other_kinds_of_tokenizer_are_refused(vocabulary):
@@ -98,8 +97,8 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
 def test_bytes_that_are_no_text_are_replaced(spark, vocabulary, tokenizer):
     # The byte FF corrupts this made-up text on purpose.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    (ids,) = docs.select(document_ids(spark, vocabulary, 2)).first()
-    assert ids == packed([*library_ids(tokenizer, "a\ufffdb"), 2])
+    ids = with_ids(docs, compile_lexicon(docs, vocabulary)).first().ids
+    assert ids == packed(library_ids(tokenizer, "a\ufffdb"))
 
 
 def test_sample_digests_are_those_of_the_library(spark, sample_dir, tokenizer):

@@ -8,7 +8,6 @@ whichever way a word takes, so the size of the lexicon only affects speed.
 from __future__ import annotations
 
 import json
-import struct
 from collections.abc import Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -23,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.tokens import ID_TYPE
+from tillmart.llm.tokens import ID_TYPE, WordEncoder
 from tillmart.llm.transducer import Transducer, compile_transducer
 from tillmart.llm.vocabulary import Vocabulary
 from tillmart.llm.workers import column_function, cut_bytes, flat_bytes, map_batches, shared_file, slices, whole_text
@@ -39,12 +38,9 @@ class Lexicon(NamedTuple):
     file_name: str
 
 
-class Merger:
+class Merger(WordEncoder):
     """Encodes a word by joining, again and again, the leftmost of the pairs that come first in the list of merges."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-
     @cached_property
     def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
         """For each pair of ids that merges, its rank and the id it becomes."""
@@ -57,10 +53,8 @@ class Merger:
     def _byte_ids(self) -> dict[int, int]:
         return {token[0]: number for number, token in enumerate(self.vocabulary.tokens) if len(token) == 1}
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word. A heap of its pairs keeps the time nearly linear in its length."""
-        if word in self.vocabulary.specials:
-            return [self.vocabulary.specials[word]]
+    def ids_of(self, word: bytes) -> list[int]:
+        """A heap of the word's pairs keeps the time nearly linear in its length."""
         merge_of = self._merges.get
         # A merged-away token is None. So is the last entry, which is the neighbour of both ends.
         ids = [*map(self._byte_ids.__getitem__, word), None]
@@ -81,11 +75,6 @@ class Merger:
                 heappush(waiting, (joined, place))
         return [number for number in ids if number is not None]
 
-    def merge_all(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word."""
-        merged = map(self.merge, words.to_numpy(zero_copy_only=False))
-        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in merged], pa.binary())
-
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every ``word`` that the vocabulary cuts the texts into, as bytes, and its ``count`` in all of them."""
@@ -107,7 +96,7 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 1
     repeated = count_words(docs, vocabulary).where((F.col("count") > 1) & (F.length("word") <= _LONGEST_ENTRY))
     commonest = repeated.orderBy(F.desc("count"), "word").limit(max_words)
     merger = spark.sparkContext.broadcast(Merger(vocabulary))
-    merge = column_function(spark, lambda words: merger.value.merge_all(words), "binary")
+    merge = column_function(spark, lambda words: merger.value.encode_words(words), "binary")
     merged = commonest.repartition(spark.sparkContext.defaultParallelism).select("word", merge("word")).toArrow()
 
     entries = zip(*(column.to_pylist() for column in merged.columns))
@@ -126,7 +115,7 @@ def with_ids(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def encode_words(words: pa.Array) -> pa.Array:
         ids, known = Transducer(SparkFiles.get(file_name)).translate(words)
-        return pc.replace_with_mask(ids, pa.array(~known), merger.value.merge_all(words.filter(~known)))
+        return pc.replace_with_mask(ids, pa.array(~known), merger.value.encode_words(words.filter(~known)))
 
     def encode(texts: pa.Array) -> pa.Array:
         return merger.value.vocabulary.encode(texts, encode_words)

@@ -10,7 +10,7 @@ had seen all pieces, whatever the partitioning.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.llm.tokens import END_ID, ID_TYPE, document_ids
+from tillmart.llm.tokens import END_ID, ID_TYPE, document_encoder
 from tillmart.llm.vocabulary import Vocabulary
-from tillmart.llm.workers import cut_bytes, flat_bytes, map_batches, slices
+from tillmart.llm.workers import cut_bytes, flat_bytes, map_batches, slices, whole_text
 from tillmart.sources.scratch import materialize
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
@@ -69,8 +69,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024
     packed, also if its ``doc_id`` is null or repeats. Pieces of equal length take their places in the order read.
     """
     spark = docs.sparkSession
-    encoded = docs.select(F.col("doc_id").cast("bigint"), document_ids(spark, vocabulary, end_id).alias("ids"))
-    pieces = map_batches(encoded, partial(_cut, capacity=capacity), _PIECE)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text("text").alias("text"))
+    cut = partial(_cut, encode=document_encoder(spark, vocabulary, end_id), capacity=capacity)
+    pieces = map_batches(texts, cut, _PIECE)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), compression="zstd")
     per_task = materialize(pieces.groupBy("task", "length").count())
     counts = np.zeros(capacity + 1, np.int64)
@@ -133,11 +134,11 @@ def _slots(patterns: Iterator[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Cut documents into pieces, and number the task's pieces of each length."""
+def _cut(batches: Iterator[pa.RecordBatch], encode: Callable, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Encode documents, cut them into pieces, and number the task's pieces of each length."""
     seen = np.zeros(capacity + 1, np.int64)
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["ids"])):
-        data, offsets = flat_bytes(docs["ids"])
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        data, offsets = flat_bytes(encode(docs["text"]))
         sizes = np.diff(offsets) // ID_TYPE.itemsize
         piece_counts = -(-sizes // capacity)
         owner = np.repeat(np.arange(len(docs)), piece_counts)

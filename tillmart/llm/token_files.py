@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm.huffman import HuffmanCode, code_lengths
-from tillmart.llm.tokens import END_ID, ID_TYPE, document_ids
+from tillmart.llm.tokens import END_ID, ID_TYPE, document_encoder
 from tillmart.llm.vocabulary import Vocabulary
-from tillmart.llm.workers import cut_bytes, flat_bytes, map_batches, slices
+from tillmart.llm.workers import column_function, cut_bytes, flat_bytes, map_batches, slices, whole_text
 from tillmart.session import shuffle_tasks
 from tillmart.sources.files import Location
 from tillmart.sources.scratch import materialize, scratch_scope
@@ -55,7 +55,8 @@ def write_token_files(
     spark = docs.sparkSession
     id_limit = max(vocabulary.size, end_id + 1)
     id_type = np.dtype("<u2") if id_limit <= 1 << 16 else ID_TYPE
-    ids = document_ids(spark, vocabulary, end_id, id_type).alias("ids")
+    encode = column_function(spark, document_encoder(spark, vocabulary, end_id, id_type), "binary")
+    ids = encode(whole_text("text")).alias("ids")
     with scratch_scope(spark):
         # The serial number lets even a row that is repeated without end spread over shards.
         serial = F.monotonically_increasing_id().alias("serial")

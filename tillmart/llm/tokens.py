@@ -7,17 +7,19 @@ Throughout this package a text's ids are one binary value of little-endian unsig
 from __future__ import annotations
 
 import struct
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from tillmart.llm.vocabulary import Vocabulary, spelled
-from tillmart.llm.workers import column_function, whole_text
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 2
@@ -27,14 +29,21 @@ _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
 
 
-def document_ids(spark: SparkSession, vocabulary: Vocabulary, end_id: int, id_type: np.dtype = ID_TYPE) -> Column:
-    """The ids of the whole ``text`` without added special tokens, then ``end_id``. Null and empty texts have only that.
+def document_encoder(
+    spark: SparkSession, vocabulary: Vocabulary, end_id: int, id_type: np.dtype = ID_TYPE
+) -> Callable[[pa.Array], pa.Array]:
+    """A function for executors from texts to their packed ids, without added special tokens, and then ``end_id``.
 
-    A special token that the text itself spells out gets its id, as in the library.
+    A special token that a text itself spells out gets its id, as in the library.
     """
-    shared = spark.sparkContext.broadcast(_WordEncoder(vocabulary, id_type))
-    encode = column_function(spark, lambda texts: shared.value.encode(texts), "binary")
-    return F.concat(encode(whole_text("text")), F.lit(np.array([end_id], id_type).tobytes()))
+    shared = spark.sparkContext.broadcast(_LibraryEncoder(vocabulary, id_type))
+    end = np.array(end_id, id_type).tobytes()
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.vocabulary.encode(texts, shared.value.encode_words)
+        return pc.binary_join_element_wise(ids, end, b"")
+
+    return encode
 
 
 def id_count(ids: str | Column) -> Column:
@@ -42,28 +51,37 @@ def id_count(ids: str | Column) -> Column:
     return (F.length(ids) / ID_TYPE.itemsize).cast("bigint")
 
 
-class _WordEncoder(dict):
-    """The packed ids of the words that a worker has met. Others are looked up in the library's model."""
+class WordEncoder(ABC):
+    """Turns words into packed ids, and remembers a bounded number of those that a worker has met."""
 
-    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype):
-        self.vocabulary, self.id_type = vocabulary, id_type
+    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE):
+        self.vocabulary, self._id_format = vocabulary, id_type.char
+        self._known: dict[bytes, bytes] = {}
 
-    @cached_property
-    def model(self) -> Model:
-        return Tokenizer.from_str(self.vocabulary.definition).model
+    @abstractmethod
+    def ids_of(self, word: bytes) -> list[int]:
+        """The ids of a word that is no special token."""
 
-    def __missing__(self, word: bytes) -> bytes:
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        known, wanted = self._known.get, words.to_numpy(zero_copy_only=False)
+        return pa.array([known(word) or self._learn(word) for word in wanted], pa.binary())
+
+    def _learn(self, word: bytes) -> bytes:
         special = self.vocabulary.specials.get(word)
-        ids = [token.id for token in self.model.tokenize(spelled(word))] if special is None else [special]
-        packed = struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
+        ids = self.ids_of(word) if special is None else [special]
+        packed = struct.pack(f"<{len(ids)}{self._id_format}", *ids)
         if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = packed
+            self._known[word] = packed
         return packed
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-        return self.vocabulary.encode(texts, self._encode_words)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        return pa.array([self[word] for word in words.to_numpy(zero_copy_only=False)], pa.binary())
+class _LibraryEncoder(WordEncoder):
+    @cached_property
+    def _model(self) -> Model:
+        return Tokenizer.from_str(self.vocabulary.definition).model
+
+    def ids_of(self, word: bytes) -> list[int]:
+        return [token.id for token in self._model.tokenize(spelled(word))]
