@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, lines, product, rows_of, run_sql
+from tests.support import assert_same_rows, customer, frame, lines, order, product, rows_of, run_sql
 from tillmart.expected import expected_sql
 from tillmart.models import queries
 from tillmart.models.cross_selling import frequent_sets
@@ -17,7 +17,7 @@ from tillmart.models.customers import repurchase_chances
 from tillmart.models.forecasts import category_forecast
 from tillmart.models.shipping import predicted_delays
 from tillmart.reports.sales import OperationalSales
-from tillmart.schema import PEDIDO_ITEM, PRODUTO
+from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO
 from tillmart.sources.warehouse import Operational
 
 FACTS = f"({expected_sql('facts')})"
@@ -89,6 +89,19 @@ def test_predicted_delays_ignore_when_the_orders_were_shipped(spark, sample_dir)
     assert_same_rows(*(rows_of(result, "order_id", "predicted_days") for result in delays), tolerance=1e-6)
 
 
+def test_the_main_ship_mode_keeps_its_month_effects_among_many_modes(spark):
+    months, regions = range(1, 13), range(1, 6)
+    placed = [("Main", 1, year, month, 1 + 2 * month) for year in (*[2022] * 50, 2023) for month in months]
+    placed += [(f"Rare {mode}", region, 2022, month, 2) for mode in range(70) for region in regions for month in months]
+    orders = [
+        order(number, by, f"{year}-{month:02}-01", ship_date=f"{year}-{month:02}-{day:02}", ship_mode=mode)
+        for number, (mode, by, year, month, day) in enumerate(placed)
+    ]
+    customers = frame(spark, CLIENTE, [customer(region, region=str(region)) for region in regions])
+    found = rows_of(predicted_delays(frame(spark, PEDIDO, orders), customers), "actual_days", "predicted_days")
+    assert found == [(2 * month, pytest.approx(2 * month, abs=0.5)) for month in months]
+
+
 def test_the_forecast_beats_repeating_last_years_mean(spark, larger_dir):
     rival = run_sql(
         larger_dir,

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.operators.lookup import lookup
 from tillmart.operators.running import running_totals
 from tillmart.operators.series import span
 from tillmart.reports.sales import OperationalSales
@@ -50,7 +51,8 @@ def next_offers(sales: OperationalSales, offers: int = 10, holdout_days: int = 1
     )
     offer_no = F.row_number().over(Window.partitionBy("id_cliente").orderBy(F.desc("score"), "id_produto"))
     best = unowned.withColumn("offer_no", offer_no).where(F.col("offer_no") <= offers)
-    named = best.join(sales.tables.customers, "id_cliente").join(sales.tables.products, "id_produto")
+    best = materialize(best.join(sales.tables.customers.select("id_cliente", "customer_id"), "id_cliente"))
+    named = lookup(best, sales.tables.products.select("id_produto", "product_id"), "id_produto")
     return named.selectExpr("customer_id", "offer_no", "product_id", "score", "bought_later IS TRUE AS bought_later")
 
 
@@ -68,24 +70,22 @@ def _candidates(history: DataFrame, offers: int, prior: float) -> DataFrame:
     )
     sizes = shelves.groupBy("shelf").agg(F.sum("buyers").alias("all_buyers"), F.max("buyers").alias("most_buyers"))
     general_taste = prior / max(history.count(), 1)
-    visits = (
-        shelved.groupBy("id_cliente", "shelf")
-        .agg(F.count("*").alias("owns"))
-        .join(sizes, "shelf")
-        .selectExpr(
-            *("id_cliente", "shelf", "most_buyers", f"owns + {offers} AS depth"),
-            f"IF(shelf = 0, 0, owns / all_buyers) + {general_taste!r}D AS taste",
-        )
+    owning = materialize(shelved.groupBy("id_cliente", "shelf").agg(F.count("*").alias("owns")))
+    visits = lookup(owning, materialize(sizes), "shelf").selectExpr(
+        *("id_cliente", "shelf", "most_buyers", f"owns + {offers} AS depth"),
+        f"IF(shelf = 0, 0, owns / all_buyers) + {general_taste!r}D AS taste",
     )
+    # Nearly all customers meet at the front of the same few shelves, and none gets beyond the greatest depth.
+    fronts = materialize(shelves.where(F.col("place") <= span(owning, "owns")[1] + offers).drop("rarity"))
 
     # Down to its depth a shelf has enough unowned products, so nothing that scores less than that place can win.
-    at_depth = visits.join(shelves.selectExpr("shelf", "place AS depth", "buyers"), ["shelf", "depth"], "left")
+    at_depth = lookup(visits, fronts.selectExpr("shelf", "place AS depth", "buyers"), ["shelf", "depth"], "left")
     floor = F.max(F.expr("coalesce(taste * buyers, 0)")).over(Window.partitionBy("id_cliente"))
-    promising = at_depth.withColumn("floor", floor).where("taste * most_buyers >= floor").drop("buyers")
+    promising = materialize(at_depth.withColumn("floor", floor).where("taste * most_buyers >= floor").drop("buyers"))
     places = (
         promising.selectExpr("*", f"explode(sequence(1L, depth, {_BLOCK})) AS start")
         .repartition("id_cliente", "start")
         .selectExpr("*", f"explode(sequence(start, least(depth, start + {_BLOCK - 1}))) AS place")
     )
-    scored = places.join(shelves, ["shelf", "place"]).withColumn("score", F.expr("taste * buyers"))
+    scored = lookup(places, fronts, ["shelf", "place"]).withColumn("score", F.expr("taste * buyers"))
     return scored.where("score >= floor").select("id_cliente", "id_produto", "score")

@@ -15,9 +15,6 @@ from tillmart.sources.scratch import materialize
 
 _CIRCUMSTANCES = ("region", "is_weekend", "month")
 
-# The regression has one coefficient per effect, and at most this many. Rarer effects count as unseen.
-_EFFECTS = 1000
-
 
 def predicted_delays(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``predicted_days`` for the orders of the latest year, learned from earlier years, beside ``actual_days``.
@@ -42,8 +39,10 @@ def predicted_delays(orders: DataFrame, customers: DataFrame) -> DataFrame:
     if examples.isEmpty():
         current = current.withColumn("prediction", F.lit(0.0))
     else:
-        encoder = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_EFFECTS)
-        regression = LinearRegression(weightCol="orders", regParam=0.01, solver="normal")
+        # Every effect has its coefficient. Spark solves for few of them directly, and for many by iteration.
+        effect_count = examples.select(F.explode("effects")).distinct().count()
+        encoder = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=effect_count)
+        regression = LinearRegression(weightCol="orders", regParam=0.01, solver="auto", maxIter=500)
         current = Pipeline(stages=[encoder, regression]).fit(examples).transform(_with_effects(current))
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
     return current.select("order_id", "order_date", "actual_days", predicted)

@@ -33,7 +33,18 @@ class Baskets:
         self._tile_size = tile_size
 
     def pair_counts(self, at_least: int) -> DataFrame:
-        """``item_a`` < ``item_b`` and the number of ``baskets`` with both, for the pairs that share ``at_least``."""
+        """``item_a`` < ``item_b`` and the number of ``baskets`` with both, for the pairs that share ``at_least``.
+
+        An item that has company in fewer baskets can be in no such pair, and is left out before any is listed.
+        """
+        shared = self.members.where("size > 1")
+        common = materialize(shared.groupBy("item").count().where(F.col("count") >= at_least).select("item"))
+        return self._of(lookup(shared, common, "item", "left_semi"))._count_pairs(at_least)
+
+    def _of(self, members: DataFrame) -> Baskets:
+        return Baskets(members, "basket", "item", self._giant_size, self._tile_size)
+
+    def _count_pairs(self, at_least: int) -> DataFrame:
         giants = self._giants()
         if not giants:
             counts = self._pairs(self.members).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
