@@ -11,6 +11,7 @@ from tests.odd_tables import EXPORTS
 from tests.support import in_order, rows_of, write_exports
 from tillmart.plans.staging import FILE_LOG, stage_csv, staging_table
 from tillmart.schema import SALES_RAW
+from tillmart.sources import csv_exports
 from tillmart.sources.csv_exports import EXPORT_LINES, Exports
 from tillmart.sources.warehouse import open_tables
 
@@ -92,3 +93,29 @@ def test_staging_appends_and_reports_rejected_files(store, tmp_path, caplog):
     assert staged == in_order([("good.csv", day) for day in days] * 2)
     assert rows_of(published.read(FILE_LOG), "status") == [("accepted",)] * 2 + [("bad_row_id",)] * 2
     assert "rejected bad.csv: bad_row_id, first at line 3" in caplog.text
+
+
+def test_a_field_of_any_length_loads_and_clean_files_are_not_mended(spark, tmp_path, monkeypatch):
+    mend, mended = csv_exports._join_quoted_breaks, set()
+
+    def watched(raw, splits):
+        mended.update(part.rpartition("/")[2] for (part,) in rows_of(raw.select("part").distinct()))
+        return mend(raw, splits)
+
+    monkeypatch.setattr(csv_exports, "_join_quoted_breaks", watched)
+    long_field = "line\n" * 12_000
+    files = {"long.csv": [HEADER, '1,,,19" Monitor', f'2,,,"{long_field}"'], "clean.csv": [HEADER, '3,,,"Lee"']}
+    exports = Exports.at(spark, write_exports(tmp_path, files))
+    assert records(exports, "row_id", "city") == [(1, '19" Monitor'), (2, long_field), (3, "Lee")]
+    assert mended == {"long.csv"}
+
+
+def test_hidden_and_empty_files_are_reported(store, tmp_path, caplog):
+    files = {"_jan.csv": [HEADER, "1"], "empty.csv": [], "good.csv": [HEADER, "2"], "_SUCCESS": []}
+    assert stage_csv(store, write_exports(tmp_path / "csv", files)) == 1
+    assert rows_of(store.current().read(FILE_LOG), "file_name", "status") == [
+        ("_jan.csv", "hidden_name"),
+        ("empty.csv", "bad_header"),
+        ("good.csv", "accepted"),
+    ]
+    assert "rejected _jan.csv: hidden_name" in caplog.text

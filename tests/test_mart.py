@@ -3,14 +3,17 @@
 import pytest
 
 from tests.odd_tables import STAGED_ROWS
-from tests.support import STAGED, Crash, crash, frame, rows_of, staged
+from tests.support import STAGED, Crash, crash, customer, frame, lines, order, product, rows_of, staged, write_tables
 from tillmart.operators.constraints import ConstraintViolation, require_valid
+from tillmart.operators.series import in_ranges_of
 from tillmart.plans import mart
 from tillmart.plans.corrections import ORDER_DELETIONS, delete_orders
 from tillmart.plans.flows import load_mart
 from tillmart.plans.normalize import normalize
+from tillmart.plans.queries import fact_sales_load
 from tillmart.quality.queries import mart_constraint_audit
 from tillmart.quality.stored import reconcile
+from tillmart.reports.extracts import FLAT_SALES, SUMMARY_CUBE, refresh_dashboards, summary_cube
 from tillmart.reports.sales import MartSales, OperationalSales, open_sales
 from tillmart.schema import DIMENSIONS, FACT_SALES, STAR
 from tillmart.sources.store import Draft, Store
@@ -113,3 +116,24 @@ def test_reconciliation_shows_a_stale_mart(first_load, source):
 
 def test_the_star_of_the_odd_tables_keeps_all_33_constraints(spark, odd_dir):
     assert rows_of(mart_constraint_audit(spark, odd_dir), "violations") == [(0,)] * 33
+
+
+def test_a_repeated_business_key_is_named_and_doubles_no_fact(spark, tmp_path):
+    twins, bought = [customer(1), customer(2, customer_id="C1")], [order(1, 1, "2024-01-01")]
+    folder = write_tables(tmp_path, cliente=twins, produto=[product(1)], pedido=bought, pedido_item=lines((1, 1, "10")))
+    broken = mart_constraint_audit(spark, folder).where("violations > 0")
+    assert rows_of(broken) == [("dim_customer", "unique", "customer_id", 1)]
+    with pytest.raises(ConstraintViolation, match="dim_customer.customer_id"):
+        fact_sales_load(spark, folder)
+
+
+def test_dashboard_data_agrees_with_the_reports_of_its_mart(first_load, source, store):
+    saved = refresh_dashboards(first_load, store)
+    overall = rows_of(saved.read("rollup").where("ano IS NULL"), "total_vendas")
+    assert rows_of(saved.read(FLAT_SALES).groupBy().sum("sales")) == overall
+    assert rows_of(saved.read(SUMMARY_CUBE)) == rows_of(summary_cube(OperationalSales(source)))
+
+
+def test_one_stray_id_does_not_bring_in_all_between(spark):
+    wanted = spark.range(9990, 10_000).union(spark.range(7, 8))
+    assert rows_of(spark.range(20_000).where(in_ranges_of(wanted, "id"))) == rows_of(wanted)

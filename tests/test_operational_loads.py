@@ -3,12 +3,14 @@
 import pytest
 
 from tests.odd_tables import STAGED_ROWS
-from tests.support import STAGED, Crash, crash, frame, rows_of, staged, write_exports
-from tillmart.operators.constraints import require_valid
+from tests.support import STAGED, Crash, crash, customer, frame, order, rows_of, staged, write_exports
+from tillmart.operators.constraints import ConstraintViolation, require_valid
 from tillmart.plans import corrections, flows, normalize
+from tillmart.plans.inserts import insert, insert_or_quarantine
 from tillmart.reports.listings import detailed_lines
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO
-from tillmart.sources.store import Store
+from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
+from tillmart.sources.store import IDS_PER_SLICE, Store
 from tillmart.sources.warehouse import Operational
 
 
@@ -134,3 +136,77 @@ def test_placeholders_bring_back_every_line_that_has_an_order(odd_store):
     require_valid(repaired.read, [CLIENTE, PRODUTO, PEDIDO])
     corrections.add_placeholders(odd_store)
     assert odd_store.current().version == repaired.version
+
+
+def test_a_second_append_on_one_day_is_applied_once(spark, warehouse):
+    for appends in (1, 2):
+        with warehouse.staging.transaction() as draft:
+            draft.append(STAGED, frame(spark, STAGED, [staged()]))
+        for _ in range(2):
+            counts = normalize.normalize_loads(warehouse.operational, warehouse.staging.current().read(STAGED))
+            assert counts["pedido_item"] == appends
+
+
+def test_a_finished_load_that_has_grown_is_not_passed_over(spark, store):
+    normalize.normalize_loads(store, frame(spark, STAGED, [staged()]))
+    with pytest.raises(ValueError, match="2024-02-01 have changed"):
+        normalize.normalize_loads(store, frame(spark, STAGED, [staged(), staged()]))
+
+
+def test_a_whole_run_that_died_in_the_mart_step_doubles_nothing(warehouse, tmp_path, monkeypatch):
+    texts = ["Order ID,Order Date,Ship Date,Customer ID,Product ID,Sales", "O1,1/2/2025,,C,P,10"]
+    folder = write_exports(tmp_path / "csv", {"first day.csv": texts})
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(flows, "write_star", crash)
+        flows.exports_to_report(warehouse, folder)
+    write_exports(tmp_path / "csv", {"second day.csv": texts})
+    assert rows_of(flows.exports_to_report(warehouse, folder), "line_count", "total_vendas") == [(2, 20)]
+
+
+def test_a_repeated_stored_customer_never_doubles_an_order(spark, store):
+    with store.transaction() as draft:
+        draft.replace(CLIENTE, frame(spark, CLIENTE, [customer(1), customer(2, customer_id="C1")]))
+    with pytest.raises(ConstraintViolation, match="cliente.customer_id: repeated_key"):
+        normalize.normalize(store, frame(spark, STAGED, [staged()]))
+    assert store.versions() == [1]
+
+
+def test_offending_rows_are_named_and_quarantined_and_old_orphans_block_nothing(spark, odd_store):
+    day = "2024-01-01"
+    rows = [order(1, 1, day, order_id="x"), order(20, 99, day, order_id="O2"), order(21, 1, None), order(22, 1, day)]
+    with pytest.raises(ConstraintViolation) as refusal, odd_store.transaction() as draft:
+        insert(draft, PEDIDO, frame(spark, PEDIDO, rows))
+    assert str(refusal.value) == (
+        "pedido.id_cliente: missing_parent; pedido.id_pedido: repeated_id; "
+        "pedido.order_date: missing_value; pedido.order_id: repeated_key"
+    )
+    assert insert_or_quarantine(odd_store, PEDIDO, frame(spark, PEDIDO, rows)) == (4, 1, 1, 1, 3, True, 11)
+    assert rows_of(odd_store.current().read("pedido_quarantine"), "id_pedido", "faults") == [
+        (1, ["repeated_id"]),
+        (20, ["repeated_key", "missing_parent"]),
+        (21, ["missing_value"]),
+    ]
+
+
+def test_deleting_one_order_leaves_the_other_slices_alone(spark, store, settings):
+    spark.conf.set(IDS_PER_SLICE, "10000000")
+    settings({IDS_PER_SLICE: "4"})
+    normalize.normalize(store, frame(spark, STAGED, [staged(order_id=f"N{number}") for number in range(11)]))
+    before, after = store.current(), corrections.delete_orders(store, requests(spark, "N5"))
+    for table in (PEDIDO, PEDIDO_ITEM):
+        (replaced,) = set(before.folders[table.name]) - set(after.folders[table.name])
+        assert replaced in store.unused_folders()
+        assert (len(after.folders[table.name]), after.read(table).count()) == (3, 10)
+        assert not any(kept.startswith(tuple(store.unused_folders())) for kept in after.folders[table.name])
+
+
+def test_declaring_follows_loads_and_leaves_other_tables_alone(spark, warehouse, caplog):
+    prefix = unused_prefix()
+    spark.sql(f"CREATE NAMESPACE {prefix}oltp")
+    spark.range(5).write.saveAsTable(f"{prefix}oltp.produto")
+    for order_id in ("N1", "N2"):
+        normalize.normalize(warehouse.operational, frame(spark, STAGED, [staged(order_id=order_id)]))
+        declare_tables(warehouse, prefix)
+    listed = [tuple(row) for row in list_tables(spark, prefix).collect()]
+    assert listed == sorted(listed) and {("oltp", "produto", 5), ("oltp", "pedido", 2)} < set(listed)
+    assert f"{prefix}oltp.produto belongs to someone else" in caplog.text

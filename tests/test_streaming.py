@@ -10,7 +10,6 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import STAGED, arrow_table, assert_matches_sql, crash, rows_of, staged, write_exports
@@ -32,7 +31,9 @@ JOBS = {
     "stream_distinct_lines": Job(
         lambda rows, given, store: intake.pass_on_first_copies(rows, store), intake.DISTINCT_LINES.read
     ),
-    "stream_customer_upsert": Job(entities.upsert_customers, entities.CURRENT_CUSTOMERS.read),
+    "stream_customer_upsert": Job(
+        entities.upsert_customers, lambda published: published.read(entities.CURRENT_CUSTOMERS)
+    ),
     "stream_order_totals": Job(
         lambda rows, given, store: entities.assemble_orders(rows, store), entities.assembled_orders
     ),
@@ -124,11 +125,30 @@ def test_each_arriving_file_is_staged_once(store, tmp_path, monkeypatch):
     assert rows_of(store.current().read(FILE_LOG), "status") == [("accepted",)] * 3 + [("bad_row_id",)] * 3
 
 
-def test_a_running_table_keeps_its_folders_few(spark, store):
-    table = Table("counts", {"id": "bigint", "n": "bigint"})
-    counts = RunningTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+@pytest.mark.parametrize(("file_size", "folders"), [(2**20, 2), (1, 9)], ids=["small", "large"])
+def test_a_running_table_merges_only_small_files(spark, store, monkeypatch, file_size, folders):
+    monkeypatch.setattr("tillmart.streaming.sinks._BYTES_PER_TASK", file_size)
+    numbers = RunningTable(Table("numbers", {"id": "bigint"}))
     with store.transaction() as draft:
         for _ in range(9):
-            counts.add(draft, spark.range(2).withColumn("n", F.lit(1)))
-    assert len(store.current().folders[table.name]) == 2
-    assert rows_of(counts.read(store.current())) == [(0, 9), (1, 9)]
+            numbers.add(draft, spark.range(2))
+    assert len(store.current().folders["numbers"]) == folders
+    assert rows_of(numbers.read(store.current())) == [(0,)] * 9 + [(1,)] * 9
+
+
+def test_customers_keep_one_row_and_their_id_and_other_slices_stay(spark, store, tmp_path, odd_dir):
+    inbox, given, table = Inbox(spark, tmp_path, STAGED), open_tables(spark, odd_dir), entities.CURRENT_CUSTOMERS
+    expected, folders = [*rows_of(given.read(CLIENTE), *CLIENTE.unique), (11, "new")], []
+    for names in (["C1", "new"], ["new"]):
+        inbox.deliver([staged(customer_id=name) for name in names])
+        entities.upsert_customers(inbox.stream, given, store).awaitTermination()
+        assert rows_of(store.current().read(table), *CLIENTE.unique) == expected
+        folders.append(set(store.current().folders[table.name]))
+    assert len(folders[0] - folders[1]) == 1 < len(folders[0])
+
+
+def test_a_hidden_file_is_reported_once(store, tmp_path):
+    folder = write_exports(tmp_path / "csv", {"_jan.csv": ["Order Date,Ship Date"]})
+    for _ in range(2):
+        intake.stage_arriving_exports(store, folder).awaitTermination()
+    assert rows_of(store.current().read(FILE_LOG), "file_name", "status") == [("_jan.csv", "hidden_name")]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.plans import flows
 from tillmart.plans.corrections import ORDER_DELETIONS, add_placeholders, delete_orders, replace_resent_lines
 from tillmart.plans.staging import stage_csv
+from tillmart.plans.versions import mart_differences
 from tillmart.reports import extracts
-from tillmart.reports.sales import OperationalSales
 from tillmart.reports.standard import save_standard_reports
 from tillmart.schema import OPERATIONAL, SALES_RAW
 from tillmart.session import build_session
@@ -66,10 +66,24 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """import CSV exports, reload the mart and report its monthly sales"""
+    """import the new CSV exports, reload the mart and report its monthly sales"""
     return flows.exports_to_report(Warehouse(spark, args.warehouse), args.csv, args.dates)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> dict[str, int]:
+    """take new CSV exports and deletion requests through to the mart and its reports, each file once"""
+    requests = spark.read.schema(ORDER_DELETIONS.ddl).parquet(args.deletions) if args.deletions else None
+    return flows.update_warehouse(Warehouse(spark, args.warehouse), args.csv, requests, args.dates)
+
+
+def _diff_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list what the last load changed in the mart, by business key"""
+    mart = Warehouse(spark, args.warehouse).mart
+    if len(versions := mart.versions()) < 2:
+        raise LookupError("the mart has no earlier version to compare with")
+    return mart_differences(*map(mart.at, versions[-2:]))
+
+
 def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """stage each CSV export in a folder once, as it arrives"""
     staging = Warehouse(spark, args.warehouse).staging
@@ -125,11 +139,9 @@ def _save_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _save_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """save the flat sales table and the summary cube for reporting tools, and print their folders"""
+    """save the published mart's flat sales, summary cube and reports together, and print the extracts' folders"""
     warehouse = Warehouse(spark, args.warehouse)
-    sales = OperationalSales.at(spark, warehouse.operational.root)
-    extracts.save_flat_sales(sales, warehouse.reports)
-    extracts.save_summary_cube(sales, warehouse.reports)
+    extracts.refresh_dashboards(warehouse.mart.current(), warehouse.reports)
     for name in (extracts.FLAT_SALES, extracts.SUMMARY_CUBE):
         print(*warehouse.reports.current().folders[name])
 
@@ -174,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "csv": {"help": "a CSV file, a folder of them, or a pattern"},
         "jdbc_url": {"help": "user and password are read from DATABASE_USER and DATABASE_PASSWORD"},
         "--audit": {"action": "store_true", "help": "keep dropped rows and overwritten values"},
+        "--deletions": {"help": "a Parquet table of orders to delete"},
         "--staging-table": {"default": SALES_RAW.name},
         "--load-date": {"type": date.fromisoformat, "help": "the day to stamp on the rows; today by default"},
         "--dates": {"choices": DATE_ORDERS, "default": DATE_ORDERS[0], "help": "how to read a date like 3/4/2025"},
@@ -190,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
         (_check_csv, "csv", *result),
         (_import_csv, "warehouse", "csv", "--staging-table", "--load-date", "--dates", "--audit"),
         (_run_all, "warehouse", "csv", "--dates", *result),
+        (_update, "warehouse", "csv", "--deletions", "--dates"),
+        (_diff_mart, "warehouse", *result),
         (_watch_csv, "warehouse", "csv", "--staging-table", "--every", "--dates"),
         (_apply_staging, "warehouse", "--staging-table", "--audit"),
         (_delete_orders, "warehouse", "requests"),

@@ -1,4 +1,4 @@
-"""Time series without gaps."""
+"""Ranges of values, and time series without gaps."""
 
 from __future__ import annotations
 
@@ -17,6 +17,19 @@ def span(rows: DataFrame, step: str) -> tuple[Column, Column]:
     return F.lit(first).cast(sql_type), F.lit(last).cast(sql_type)
 
 
+def in_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
+    """A filter that passes every whole number ``key`` of ``rows``, and that lets Parquet skip most others.
+
+    It is made of at most ``ranges`` ranges, so that one stray id doesn't bring in all that lie between.
+    """
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return F.lit(False)
+    stretch = F.expr(f"{key} DIV {(last - first) // (ranges - 1) + 1}")
+    found = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for _, low, high in found))
+
+
 def fill_gaps(totals: DataFrame, series: Sequence[str], step: str) -> DataFrame:
     """Give every series a row for each step from the first to the last step of any series.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillmart.functions.text import cleansed
 from tillmart.operators.lookup import lookup
 from tillmart.operators.merge import absent
+from tillmart.operators.series import in_ranges_of
+from tillmart.plans.inserts import insert
 from tillmart.plans.normalize import merged_records, new_lines, note_last_ids, with_new_ids
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO, SOURCE_LINE, Table
 from tillmart.session import side_by_side
@@ -57,14 +59,14 @@ def replace_resent_lines(operational: Store, staged: DataFrame) -> DataFrame:
 
         def add_products() -> None:
             unknown = absent(merged_records(resent, PRODUTO), draft.read(PRODUTO), "product_id")
-            draft.append(PRODUTO, with_new_ids(draft, PRODUTO, unknown))
+            insert(draft, PRODUTO, with_new_ids(draft, PRODUTO, unknown))
 
         # Before the old lines go, so that the ids they use aren't handed out again.
         note_last_ids(draft, PRODUTO, PEDIDO_ITEM)
         side_by_side(draft.spark, add_products, lambda: _take_away(draft, PEDIDO_ITEM, orders.select("id_pedido")))
         draft.marks[LAST_CORRECTION] = draft.version
         linked = lookup(resent, draft.read(PRODUTO).select(*PRODUTO.unique), "product_id")
-        return draft.append(PEDIDO_ITEM, new_lines(draft, linked))
+        return insert(draft, PEDIDO_ITEM, new_lines(draft, linked))
 
 
 def add_placeholders(operational: Store) -> dict[Table, DataFrame]:
@@ -80,7 +82,7 @@ def add_placeholders(operational: Store) -> dict[Table, DataFrame]:
             return table.empty(draft.spark)
         draft.marks[LAST_CORRECTION] = draft.version
         named = missing.withColumn(table.business_key, F.concat(F.lit(PLACEHOLDER), table.key))
-        return draft.append(table, named.withColumns(dict.fromkeys(table.attributes, F.lit(None))))
+        return insert(draft, table, named.withColumns(dict.fromkeys(table.attributes, F.lit(None))))
 
     referrers = {CLIENTE: PEDIDO, PRODUTO: PEDIDO_ITEM}
     with operational.transaction() as draft:
@@ -88,6 +90,7 @@ def add_placeholders(operational: Store) -> dict[Table, DataFrame]:
 
 
 def _take_away(draft: Draft, table: Table, orders: DataFrame) -> None:
-    """Remove the rows of ``orders`` from a table. Only the loads that brought any of them are written again."""
-    touched = draft.folders_holding(table, lambda rows: lookup(rows, orders, "id_pedido", "left_semi"))
+    """Remove the rows of ``orders`` from a table. Only the slices that hold any of them are written again."""
+    is_near = in_ranges_of(orders, "id_pedido")
+    touched = draft.folders_holding(table, lambda rows: lookup(rows.where(is_near), orders, "id_pedido", "left_semi"))
     draft.rewrite(table, touched, lambda rows: lookup(rows, orders, "id_pedido", "left_anti"))

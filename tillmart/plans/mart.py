@@ -15,6 +15,7 @@ from tillmart.operators.constraints import Reader, require_valid
 from tillmart.operators.keys import assign_keys
 from tillmart.operators.lookup import lookup
 from tillmart.operators.merge import resolve_keys, upsert
+from tillmart.operators.series import in_ranges_of
 from tillmart.plans.star import calendar, dimension_members, fact_rows
 from tillmart.schema import DIM_DATE, FACT_SALES, STAR, TOTAL, Table
 from tillmart.session import side_by_side
@@ -46,6 +47,7 @@ def refresh_mart(source: Operational, mart: Store) -> Snapshot:
 def write_star(draft: Draft, source: Operational) -> dict[str, int]:
     """Write all five tables anew, with surrogate keys from 1, check them as written, and return their row counts."""
     write_dimensions(draft, source)
+    draft.marks[LAST_CREATED_AT] = draft.marks[LAST_LINE] = None
     side_by_side(draft.spark, lambda: write_facts(draft, source), lambda: _record_progress(draft, source))
     return _checked(draft, STAR, draft.read)
 
@@ -88,12 +90,12 @@ def extend_star(draft: Draft, source: Operational) -> dict[str, int]:
     changed = side_by_side(draft.spark, *(partial(_merge_members, draft, *member) for member in members.items()))
 
     before = draft.marks[_key_mark(FACT_SALES)]
-    facts, last_fact = assign_keys(fact_rows(gained, draft), FACT_SALES.key, before)
+    facts, last_fact = assign_keys(fact_rows(_with_used_members(gained), draft), FACT_SALES.key, before)
     log.info("%d facts to add", last_fact - before)
     if last_fact > before:
         facts, draft.marks[_key_mark(FACT_SALES)] = draft.append(FACT_SALES, facts), last_fact
 
-    _record_progress(draft, source)
+    _record_progress(draft, gained)
     touched = [*compress(members, changed), FACT_SALES]
     return _checked(draft, touched, lambda table: facts if table is FACT_SALES else draft.read(table))
 
@@ -114,13 +116,14 @@ def mart_totals(read: Reader) -> DataFrame:
 def _gained(source: Operational, is_new_order: Column, is_new_line: Column) -> Operational:
     """The source cut down to its new orders with all their lines, and its new lines with their orders.
 
-    Old rows are only scanned, and take no part in the joins that follow.
+    Old rows are read only within the ranges of ids that the new ones name.
     """
     new_orders, new_lines = source.orders.where(is_new_order), source.lines.where(is_new_line)
 
     def with_related(new: DataFrame, old: DataFrame, related: DataFrame) -> DataFrame:
         ids = materialize(related.select("id_pedido").distinct())
-        return materialize(new.unionByName(lookup(old, ids, "id_pedido", "left_semi")))
+        near = old.where(in_ranges_of(ids, "id_pedido"))
+        return materialize(new.unionByName(lookup(near, ids, "id_pedido", "left_semi")))
 
     orders, lines = side_by_side(
         source.orders.sparkSession,
@@ -130,6 +133,14 @@ def _gained(source: Operational, is_new_order: Column, is_new_line: Column) -> O
     return source._replace(orders=orders, lines=lines)
 
 
+def _with_used_members(source: Operational) -> Operational:
+    """The source with only the customers and products that its orders and lines name."""
+    return source._replace(
+        customers=source.customers.join(source.orders.select("id_cliente").distinct(), "id_cliente", "left_semi"),
+        products=source.products.join(source.lines.select("id_produto").distinct(), "id_produto", "left_semi"),
+    )
+
+
 def _checked(draft: Draft, tables: Sequence[Table], read: Reader) -> dict[str, int]:
     """Raise unless ``tables`` keep their constraints and each is numbered from 1 to its number of rows."""
     counts = draft.row_counts(STAR)
@@ -153,7 +164,8 @@ def _merge_members(draft: Draft, table: Table, members: DataFrame) -> bool:
 def _record_progress(draft: Draft, source: Operational) -> None:
     latest = source.orders.select("created_at").unionByName(source.lines.select("id_item"), allowMissingColumns=True)
     progress = latest.agg(F.max("created_at").cast("string"), F.max("id_item")).first()
-    draft.marks[LAST_CREATED_AT], draft.marks[LAST_LINE] = progress
+    for mark, reached in zip((LAST_CREATED_AT, LAST_LINE), progress):
+        draft.marks[mark] = max({draft.marks[mark], reached} - {None}, default=None)
 
 
 def _key_mark(table: Table) -> str:

@@ -4,8 +4,8 @@
 * Orders are inserted if absent and never changed. Of conflicting headers, the smallest wins.
 * Every staged row with a product and a stored order is appended as a line of quantity 1.
 
-Each step hands the next a lookup of just the batch's keys, so the stored lines are never read or rewritten, and the
-stored orders are scanned for two columns only.
+Each step hands the next a lookup of just the batch's keys, so the stored lines are never rewritten, and the stored
+orders are scanned for two columns only. All written rows are checked against the declared keys and references.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from tillmart.functions.text import cleansed
 from tillmart.operators.keys import assign_keys
 from tillmart.operators.lookup import lookup
 from tillmart.operators.merge import absent, greatest_per_key, latest_per_key, resolve_keys
+from tillmart.plans.inserts import insert
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO, Table
 from tillmart.session import side_by_side
 from tillmart.sources.scratch import materialize
-from tillmart.sources.store import Draft, Store
+from tillmart.sources.store import Draft, Store, append_name
 
 # The loads that have been applied. It is published with their rows, so it cannot disagree with them.
-FINISHED_LOADS = Table("finished_loads", {"load_date": "date", "staged_rows": "bigint"})
+FINISHED_LOADS = Table("finished_loads", {"load_date": "date", "append": "string", "staged_rows": "bigint"})
 
 HEADER = ("customer_id", "order_date", "ship_date", "ship_mode")
 HAS_HEADER = "customer_id IS NOT NULL AND order_date IS NOT NULL"
@@ -51,14 +52,24 @@ def normalize_loads(operational: Store, staged: DataFrame) -> dict[str, int]:
     """Apply the loads (rows of one ``load_date``) that aren't finished yet, as if one by one in date order.
 
     Safe to run again after a stop at any point. However many loads are waiting, the stored tables are merged once.
+    Rows that are appended to a staging store later on a finished day are applied too. In any other source such rows
+    can't be told from the applied ones, so a finished load whose size has changed raises ``ValueError``.
     """
     with operational.transaction() as draft:
         draft.create(*OPERATIONAL, FINISHED_LOADS)
-        loads = staged.groupBy("load_date").agg(F.count("*").alias("staged_rows"))
-        loads = materialize(absent(loads, draft.read(FINISHED_LOADS), "load_date"))
-        # At most one a day. As constants, they let every later scan skip the files of finished loads.
-        if days := [load.load_date for load in loads.collect()]:
-            apply_staged(draft, staged.where(F.col("load_date").isin(days)), load="load_date")
+        staged, load = staged.withColumn("append", append_name(staged)), ["load_date", "append"]
+        finished = draft.read(FINISHED_LOADS).withColumnRenamed("staged_rows", "applied_rows")
+        # An entry that names no append stands for its whole day.
+        whole_days = finished.where("append IS NULL")
+        loads = absent(staged.groupBy(*load).agg(F.count("*").alias("staged_rows")), whole_days, "load_date")
+        loads = materialize(loads.join(finished, load, "left").where("staged_rows IS DISTINCT FROM applied_rows"))
+        # One per append and day. As constants, they let every later scan skip the files of finished loads.
+        if waiting := loads.collect():
+            if changed := [str(each.load_date) for each in waiting if each.applied_rows is not None]:
+                raise ValueError(f"the loads of {', '.join(sorted(changed))} have changed since they were applied")
+            of_days = staged.where(F.col("load_date").isin([each.load_date for each in waiting]))
+            is_waiting = F.concat_ws(" ", *load).isin([f"{each.load_date} {each['append']}" for each in waiting])
+            apply_staged(draft, of_days.where(is_waiting), load="load_date")
             draft.append(FINISHED_LOADS, loads)
     return draft.row_counts(OPERATIONAL)
 
@@ -129,7 +140,7 @@ def upsert_records(draft: Draft, table: Table, staged: DataFrame, load: str | No
     stored, incoming = draft.read(table), merged_records(staged, table, load)
     records, draft.marks[_id_mark(table)] = resolve_keys(incoming, stored, table, last_id(draft, table))
     draft.rewrite(table, draft.folders[table.name], lambda rows: absent(rows, records, table.key))
-    return Upserted(kept=draft.read(table), named=draft.append(table, records))
+    return Upserted(kept=draft.read(table), named=insert(draft, table, records))
 
 
 def header_choice(batch: str) -> Column:
@@ -145,13 +156,15 @@ def header_choice(batch: str) -> Column:
 
 def known_orders(draft: Draft, staged: DataFrame, load: str | None = None) -> DataFrame:
     """``order_id`` and ``id_pedido`` of each staged order that is stored or can be. Only new ones have a ``header``."""
-    headers = (
+    headers = materialize(
         staged.where("order_id IS NOT NULL")
         .select(*cleansed("order_id", *HEADER), _batch(load))
         .groupBy("order_id")
         .agg(F.min(header_choice("batch")).alias("header"))
     )
-    matched = headers.join(draft.read(PEDIDO).select(*PEDIDO.unique), "order_id", "left")
+    # With the batch on the right, a small one is broadcast, and the stored orders are only scanned.
+    stored = draft.read(PEDIDO).join(headers.select("order_id"), "order_id", "left_semi")
+    matched = headers.join(stored.groupBy("order_id").agg(F.min("id_pedido").alias("id_pedido")), "order_id", "left")
     known = matched.where("id_pedido IS NOT NULL OR header IS NOT NULL")
     return with_new_ids(draft, PEDIDO, known.withColumn("header", F.expr("IF(id_pedido IS NULL, header, NULL)")))
 
@@ -160,7 +173,7 @@ def insert_orders(draft: Draft, orders: DataFrame, customers: DataFrame) -> None
     """Append the new ones of :func:`known_orders`, linked to ``customers`` and stamped with ``created_at``."""
     new = orders.where("header IS NOT NULL").select(*PEDIDO.unique, "header.*")
     linked = lookup(new, customers.select(*CLIENTE.unique), "customer_id")
-    draft.append(PEDIDO, linked.withColumn("created_at", F.localtimestamp()))
+    insert(draft, PEDIDO, linked.withColumn("created_at", F.localtimestamp()))
 
 
 def append_lines(
@@ -170,7 +183,8 @@ def append_lines(
     rows = staged.where("order_id IS NOT NULL AND product_id IS NOT NULL")
     rows = rows.select(*cleansed("order_id", "product_id", "sales"), _batch(load))
     linked = lookup(lookup(rows, products.select(*PRODUTO.unique), "product_id"), orders, "order_id", like=rows)
-    return draft.append(PEDIDO_ITEM, new_lines(draft, linked.where("header.batch IS NULL OR header.batch <= batch")))
+    in_time = linked.where("header.batch IS NULL OR header.batch <= batch")
+    return insert(draft, PEDIDO_ITEM, new_lines(draft, in_time))
 
 
 def new_lines(draft: Draft, linked: DataFrame) -> DataFrame:

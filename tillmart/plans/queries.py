@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total, total_or_zero
+from tillmart.operators.constraints import require_valid
 from tillmart.operators.lookup import lookup
 from tillmart.plans.corrections import ORDER_DELETIONS, add_placeholders, delete_orders, replace_resent_lines
 from tillmart.plans.flows import load_mart
 from tillmart.plans.history import change_log, customer_versions, restated_sales, sales_then_and_now
+from tillmart.plans.inserts import insert_or_quarantine
 from tillmart.plans.mart import mart_totals, refresh_mart, reload_mart, write_dimensions, write_facts, write_numbered
 from tillmart.plans.normalize import (
     apply_staged,
@@ -29,6 +32,8 @@ from tillmart.plans.normalize import (
 )
 from tillmart.plans.staging import append_exports, compacted, file_totals
 from tillmart.plans.star import calendar, ship_modes
+from tillmart.plans.versions import mart_differences
+from tillmart.reports.extracts import FLAT_SALES, mart_flat_sales, refresh_dashboards, sales_by_date_role
 from tillmart.reports.listings import detailed_lines, orders_and_lines, with_customer, with_line_totals
 from tillmart.reports.sales import MartSales
 from tillmart.schema import (
@@ -205,6 +210,7 @@ def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     source, mart = Operational.at(spark, data_dir), Store.scratch(spark)
     with mart.transaction() as draft:
         write_dimensions(draft, source)
+        require_valid(draft.read, (DIM_CUSTOMER, DIM_PRODUCT))
         write_facts(draft, source)
     return MartSales(mart.current()).lines(*FACT_SALES.columns, "customer_id", "product_id", "ship_mode")
 
@@ -233,6 +239,44 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def operational_load_enforcing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored, refused and quarantined when the four tables are offered to an empty store, and then again."""
+    given, store = open_tables(spark, data_dir), Store.scratch(spark)
+    outcomes = [
+        {"phase": phase, "table_name": table.name, **insert_or_quarantine(store, table, given.read(table))._asdict()}
+        for phase in ("first", "again")
+        for table in OPERATIONAL
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(outcomes))
+
+
+def dashboard_refresh_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's monthly sales once the staged batch is merged: before the mart is reloaded, and after."""
+    store, staged = _store_and_batch(spark, data_dir)
+    mart, dashboards = Store.scratch(spark), Store.scratch(spark)
+
+    def refreshed(phase: str) -> DataFrame:
+        published = mart.current()
+        flat = refresh_dashboards(published, dashboards).read(Table.like(FLAT_SALES, mart_flat_sales(published)))
+        return sales_by_date_role(flat).select(F.lit(phase).alias("phase"), "*")
+
+    start = Operational.of(store.current())
+    side_by_side(spark, lambda: reload_mart(start, mart), lambda: normalize(store, staged))
+    before = refreshed("before_reload")
+    reload_mart(Operational.of(store.current()), mart)
+    return before.union(refreshed("after_reload"))
+
+
+def mart_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written list of what the staged batch and the requested deletions change in the mart, by business key."""
+    (store, staged), mart = _store_and_batch(spark, data_dir), Store.scratch(spark)
+    start = Operational.of(store.current())
+    old, _ = side_by_side(spark, lambda: reload_mart(start, mart), lambda: normalize(store, staged))
+    remaining = delete_orders(store, open_tables(spark, data_dir).read(ORDER_DELETIONS))
+    new = reload_mart(Operational.of(remaining), mart)
+    return Store.scratch(spark).save("mart_differences", mart_differences(old, new))
+
+
 def _store_and_batch(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
     """A scratch store with the operational tables that the folder has, and the folder's staged rows."""
     given = open_tables(spark, data_dir)

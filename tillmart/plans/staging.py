@@ -58,15 +58,22 @@ def stage_csv(
 
 def append_exports(
     draft: Draft, exports: Exports, table: Table, load_date: date | None = None, dates: str = "month_first"
-) -> None:
-    """Append the accepted exports' records. Every export is entered in :data:`FILE_LOG`; rejections are logged."""
-    loaded = F.lit(load_date or date.today())
-    verdicts = exports.verdicts().withColumns({"staging_table": F.lit(table.name), "load_date": loaded})
-    verdicts = draft.append(FILE_LOG, verdicts)
-    for export in verdicts.where(F.col("status") != ACCEPTED).toLocalIterator():
+) -> DataFrame:
+    """Append the accepted exports' records, and return the verdicts on all, as entered in :data:`FILE_LOG`."""
+    load_date = load_date or date.today()
+    verdicts = log_verdicts(draft, exports.verdicts(), table, load_date)
+    draft.append(table, exports.accepted_records(verdicts, dates).withColumn("load_date", F.lit(load_date)))
+    return verdicts
+
+
+def log_verdicts(draft: Draft, verdicts: DataFrame, table: Table, load_date: date) -> DataFrame:
+    """Enter exports in :data:`FILE_LOG`, warn of each rejection, and return the entries."""
+    stamped = verdicts.withColumns({"staging_table": F.lit(table.name), "load_date": F.lit(load_date)})
+    entries = draft.append(FILE_LOG, stamped.unionByName(FILE_LOG.empty(draft.spark), allowMissingColumns=True))
+    for export in entries.where(F.col("status") != ACCEPTED).toLocalIterator():
         where = f", first at line {export.first_bad_line}" if export.first_bad_line else ""
         log.warning("rejected %s: %s%s", export.file_name, export.status, where)
-    draft.append(table, exports.accepted_records(verdicts, dates).withColumn("load_date", loaded))
+    return entries
 
 
 def file_totals(staged: DataFrame) -> DataFrame:

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.dates import is_weekend
 from tillmart.functions.money import total
-from tillmart.reports.sales import OperationalSales
-from tillmart.schema import CLIENTE, PRODUTO
-from tillmart.sources.store import Store
+from tillmart.reports.sales import MartSales, OperationalSales
+from tillmart.reports.standard import write_standard_reports
+from tillmart.schema import CLIENTE, DIM_DATE, PRODUTO, Table
+from tillmart.session import side_by_side
+from tillmart.sources.store import Snapshot, Store
 
 # The names under which the extracts are saved.
 FLAT_SALES = "flat_sales"
 SUMMARY_CUBE = "summary_cube"
 
+# The dimensions of the summary that are the same for all lines of an order.
+_OF_ORDER = ("year", "region", "segment", "ship_mode")
+
 
 def flat_sales(sales: OperationalSales) -> DataFrame:
     """One wide row per fact with its order, customer and product, and the calendar parts of both dates."""
@@ -48,30 +53,66 @@ def summary_cube(sales: OperationalSales) -> DataFrame:
     A distinct count would copy every fact 32 times. But only the category can differ within an order, so once each
     order has a row per category and one for all categories, order counts simply add up along the other dimensions.
     """
-    of_order = ("year", "region", "segment", "ship_mode")
-    sums = (F.sum("line_count").alias("line_count"), total("total_sales").alias("total_sales"))
-    order_parts = (
-        sales.product_lines("category")
-        .groupingSets([["id_pedido", "category"], ["id_pedido"]], "id_pedido", "category")
-        .agg(
-            F.grouping("category").alias("no_category"),
-            F.count("*").alias("line_count"),
-            total("sales").alias("total_sales"),
-        )
+    order_parts = _order_parts(sales.product_lines("category"), "id_pedido")
+    return _all_levels(order_parts.join(sales.customer_orders(*_OF_ORDER), "id_pedido"))
+
+
+def mart_flat_sales(mart: Snapshot) -> DataFrame:
+    """One wide row per fact of a published star, with the date dimension's values for both of its dates."""
+    as_ordered = {part: f"order_{part}" for part in DIM_DATE.attributes}
+    dates = ("order_date", *as_ordered, "ship_date", *(f"ship_{part}" for part in as_ordered))
+    members = ("ship_mode", "customer_id", *CLIENTE.attributes, "product_id", *PRODUTO.attributes)
+    facts = MartSales(mart).lines("fact_id", "dd_order_id", *dates, *members, "sales")
+    return facts.withColumnsRenamed({"dd_order_id": "order_id", **as_ordered})
+
+
+def refresh_dashboards(mart: Snapshot, output: Store) -> Snapshot:
+    """Replace the wide extract, the summary and the five reports at once, all from one version of the mart."""
+
+    def write_extracts() -> None:
+        flat = mart_flat_sales(mart)
+        table = Table.like(FLAT_SALES, flat, partitioned_by=("order_year",))
+        draft.replace(table, flat)
+        facts = draft.read(table).withColumnRenamed("order_year", "year")
+        summary = _all_levels(_order_parts(facts, "order_id", *_OF_ORDER))
+        draft.replace(Table.like(SUMMARY_CUBE, summary), summary)
+
+    with output.transaction() as draft:
+        side_by_side(mart.spark, write_extracts, lambda: write_standard_reports(draft, mart))
+    return output.current()
+
+
+def sales_by_date_role(flat: DataFrame) -> DataFrame:
+    """Monthly lines, orders and sales of :func:`mart_flat_sales` by region and category, once by each of its dates."""
+    roles = "stack(2, 'order', order_year, order_month, 'ship', ship_year, ship_month) AS (date_role, year, month)"
+    dated = flat.selectExpr(roles, "region", "category", "order_id", "sales")
+    return dated.groupBy("date_role", "year", "month", "region", "category").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        total("sales").alias("total_sales"),
     )
-    finest = (
-        order_parts.join(sales.customer_orders(*of_order), "id_pedido")
-        .groupBy(*of_order, "category", "no_category")
-        .agg(*sums, F.count("*").alias("order_count"))
+
+
+def _order_parts(lines: DataFrame, *order: str) -> DataFrame:
+    """For each order, a row per category and one for all categories."""
+    return lines.groupingSets([[*order, "category"], list(order)], *order, "category").agg(
+        F.grouping("category").alias("no_category"),
+        F.count("*").alias("line_count"),
+        total("sales").alias("total_sales"),
     )
 
+
+def _all_levels(order_parts: DataFrame) -> DataFrame:
+    sums = (F.sum("line_count").alias("line_count"), total("total_sales").alias("total_sales"))
+    finest = order_parts.groupBy(*_OF_ORDER, "category", "no_category").agg(*sums, F.count("*").alias("order_count"))
+
     # This row adds nothing, but makes the overall row exist without facts.
     nothing = finest.sparkSession.sql("SELECT 1 AS no_category, 0 AS line_count, 0 AS order_count")
-    subsets = [[name for bit, name in enumerate(of_order) if mask >> bit & 1] for mask in range(2 ** len(of_order))]
+    subsets = [[name for bit, name in enumerate(_OF_ORDER) if mask >> bit & 1] for mask in range(2 ** len(_OF_ORDER))]
     level_code = "grouping(year) * 16 + grouping(region) * 8 + grouping(segment) * 4 + grouping(ship_mode)"
     return (
         finest.unionByName(nothing, allowMissingColumns=True)
-        .groupingSets([[*kept, "category", "no_category"] for kept in subsets], *of_order, "category", "no_category")
+        .groupingSets([[*kept, "category", "no_category"] for kept in subsets], *_OF_ORDER, "category", "no_category")
         .agg(F.expr(f"{level_code} + no_category * 2 AS level_code"), *sums, F.sum("order_count").alias("order_count"))
         .where("line_count > 0 OR level_code = 31")
         .select(

@@ -120,12 +120,17 @@ class MartSales:
         self._facts = mart.read(FACT_SALES)
 
     def lines(self, *columns: str) -> DataFrame:
-        """One row per fact."""
+        """One row per fact. Calendar parts are those of the order date, or of the ship date after ``ship_``."""
         facts = self._facts
+        as_shipped = {"date_sk": "ship_date_sk", "full_date": "ship_date"}
+        as_shipped |= {part: f"ship_{part}" for part in DIM_DATE.attributes}
+        if of_shipping := [column for column in columns if column in as_shipped.values() and column != "ship_date_sk"]:
+            days = self.mart.read(DIM_DATE).withColumnsRenamed(as_shipped).select("ship_date_sk", *of_shipping)
+            facts = lookup(facts, days, "ship_date_sk", "left")
         if of_day := [column for column in columns if column in ("order_date", *_DATE_COLUMNS)]:
             days = self.mart.read(DIM_DATE).withColumnsRenamed({"date_sk": "order_date_sk", "full_date": "order_date"})
             days = days.withColumn("month_number", month_number("order_date")).select("order_date_sk", *of_day)
-            facts = lookup(facts, days, "order_date_sk")
+            facts = lookup(facts, days, "order_date_sk", like=self._facts)
         for dimension, how in ((DIM_SHIP_MODE, "left"), (DIM_PRODUCT, "inner"), (DIM_CUSTOMER, "inner")):
             if held := _held_by(dimension, columns):
                 members = self.mart.read(dimension).select(dimension.key, *held)

@@ -147,12 +147,17 @@ STANDARD_REPORTS: dict[str, Callable[[Sales], DataFrame]] = {
 def save_standard_reports(mart: Snapshot, output: Store) -> Snapshot:
     """Publish the five standard reports as one table each, all from one pass over one version of the mart."""
     with output.transaction() as draft:
-        sales = SummedSales(MartSales(mart), "year", "month", "region", "segment", "category")
-        side_by_side(mart.spark, *(partial(_write_report, draft, name, sales) for name in STANDARD_REPORTS))
-        draft.marks["mart_version"] = mart.version
+        write_standard_reports(draft, mart)
     return output.current()
 
 
+def write_standard_reports(draft: Draft, mart: Snapshot) -> None:
+    """Replace the five standard reports, and mark which version of the mart they show."""
+    sales = SummedSales(MartSales(mart), "year", "month", "region", "segment", "category")
+    side_by_side(mart.spark, *(partial(_write_report, draft, name, sales) for name in STANDARD_REPORTS))
+    draft.marks["mart_version"] = mart.version
+
+
 def _write_report(draft: Draft, name: str, sales: Sales) -> None:
     rows = STANDARD_REPORTS[name](sales)
     draft.replace(Table.like(name, rows), rows)

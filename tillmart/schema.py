@@ -22,7 +22,8 @@ class Table:
 
     ``key`` and ``business_key`` are unique and never null; ``required`` names the other columns that are never
     null. ``parents`` maps each foreign key to the table whose ``key`` it holds, and ``computed`` maps each derived
-    column to the SQL expression it must equal.
+    column to the SQL expression it must equal. A table that is ``sliced_by`` a column is kept in one folder per range
+    of those ids, or per hash of that text, so that a change rewrites only the slices it touches.
     """
 
     name: str
@@ -33,12 +34,18 @@ class Table:
     parents: Mapping[str, Table] = field(default_factory=dict)
     computed: Mapping[str, str] = field(default_factory=dict)
     partitioned_by: tuple[str, ...] = ()
+    sliced_by: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partitioned_by: tuple[str, ...] = ()) -> Table:
         """Declare a table without constraints that has the columns of ``rows``."""
         return cls(name, dict(rows.dtypes), partitioned_by=partitioned_by)
 
+    @property
+    def unconstrained(self) -> Table:
+        """The same table, for writing rows that are checked afterwards."""
+        return Table(self.name, self.types, partitioned_by=self.partitioned_by, sliced_by=self.sliced_by)
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -112,6 +119,7 @@ PEDIDO = Table(
     business_key="order_id",
     required=("id_cliente", "order_date"),
     parents={"id_cliente": CLIENTE},
+    sliced_by="id_pedido",
 )
 
 PEDIDO_ITEM = Table(
@@ -128,6 +136,7 @@ PEDIDO_ITEM = Table(
     required=("id_pedido", "id_produto", "quantidade", "preco_unitario"),
     parents={"id_pedido": PEDIDO, "id_produto": PRODUTO},
     computed={"valor_total": "quantidade * preco_unitario"},
+    sliced_by="id_pedido",
 )
 
 DIM_CUSTOMER = Table(

@@ -1,20 +1,28 @@
 """The warehouse in the Spark catalog, so that people and reporting tools can write ``SELECT ... FROM dw.fact_sales``.
 
-Catalog tables are for reading. They show the versions that were current when they were last declared.
+A table of a store is a list of folders, so the catalog has it as a view over those that were current when it was last
+declared. Nothing can be written or lost through a view.
 """
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from functools import reduce
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.schema import Table
 from tillmart.sources.store import checked_name
 from tillmart.sources.warehouse import LAYERS, Warehouse
 
+log = logging.getLogger(__name__)
+
+# The property that says which store a view belongs to.
+_OWNER = "tillmart.store"
+
 
 def unused_prefix() -> str:
     """A namespace prefix that keeps a trial run apart from everything else in the catalog."""
@@ -24,8 +32,9 @@ def unused_prefix() -> str:
 def declare_tables(warehouse: Warehouse, prefix: str = "") -> None:
     """Create the three namespaces and ten tables where absent, and point each at its published files.
 
-    No row is copied, changed or lost, so this can follow every load. ``prefix`` goes before the namespaces' names
-    to keep several warehouses apart in one catalog.
+    No row is copied, changed or lost, so this can follow every load. A table of the same name that this warehouse
+    didn't declare is left as it is, with a warning. ``prefix`` goes before the namespaces' names to keep several
+    warehouses apart in one catalog.
     """
     spark = warehouse.spark
     for layer, store in warehouse.layers.items():
@@ -33,11 +42,11 @@ def declare_tables(warehouse: Warehouse, prefix: str = "") -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{store.root}/_catalog')}")
         for table in LAYERS[layer]:
             name = f"{namespace}.{table.name}"
-            # With a location the table is external, so dropping it leaves the files alone.
-            nowhere = _quoted(f"{store.root}/_catalog/{table.name}")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION {nowhere}")
-            if folders := published.folders.get(table.name):
-                spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(_one_pattern(folders))}")
+            if spark.catalog.tableExists(name) and _owner(spark, name) != _identity(store.root):
+                log.warning("%s belongs to someone else and is left as it is; it doesn't show %s", name, store.root)
+                continue
+            rows = _select(table, published.folders.get(table.name, []))
+            spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_OWNER}' = '{_identity(store.root)}') AS {rows}")
 
 
 def list_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
@@ -55,8 +64,23 @@ def list_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
     return reduce(DataFrame.union, counted).orderBy("table_schema", "table_name")
 
 
+def _owner(spark: SparkSession, name: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER)
+
+
+def _identity(root: str) -> str:
+    """Not the path itself, which Spark would hide in a listing if it looked like a secret."""
+    return uuid5(NAMESPACE_URL, root).hex
+
+
+def _select(table: Table, folders: list[str]) -> str:
+    columns = (f"CAST({column if folders else 'NULL'} AS {kind}) AS {column}" for column, kind in table.types.items())
+    source = f"FROM parquet.`{_one_pattern(folders).replace('`', '``')}`" if folders else "LIMIT 0"
+    return f"SELECT {', '.join(columns)} {source}"
+
+
 def _one_pattern(folders: list[str]) -> str:
-    """A catalog table has one location, so several folders are named as ``parent/{a,b}``."""
+    """Several folders as ``parent/{a,b}``, which is one scan however many they are."""
     if len(folders) == 1:
         return folders[0]
     parent = posixpath.commonprefix(folders).rpartition("/")[0]

@@ -3,7 +3,7 @@
 Every file names its columns in its own header, in any order, and is accepted or rejected whole. Spark's CSV source
 applies one column order to all files, cannot tell an empty surplus field from an absent one, and reads a file in one
 task if its fields may hold line breaks. So the files are scanned as text, which splits large ones over many tasks,
-and each record is cut into fields and matched to its file's header by a join.
+and each record is matched to its file's header by one join and parsed once, for both the verdicts and the rows.
 
 An export too large for one file may come as a folder ``file_name=<name>/`` of parts that each begin with a header.
 The folder counts as one export.
@@ -11,6 +11,10 @@ The folder counts as one export.
 
 from __future__ import annotations
 
+import re
+from functools import cached_property
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -29,6 +33,7 @@ from tillmart.functions.money import or_zero
 from tillmart.operators.lookup import lookup
 from tillmart.operators.running import running_totals
 from tillmart.schema import SOURCE_LINE, Table
+from tillmart.sources.files import Location
 from tillmart.sources.scratch import materialize
 
 # The header name of each staging column.
@@ -59,11 +64,21 @@ EXPORT_LINES = Table("export_lines", {"file_name": "string", "line_no": "bigint"
 
 ACCEPTED = "accepted"
 
+# What tells one physical file from another, or from itself after it was rewritten.
+FILE_COLUMNS = {"part": "string", "size": "bigint", "modified": "bigint"}
+
 # How to read dates such as 3/4/2025. ``detect`` decides for each export on its own, and takes the month first in doubt.
 DATE_ORDERS = ("month_first", "day_first", "detect")
 
-# A quote that stays open for more lines than this is taken for a fault, and its file is rejected.
-MAX_RECORD_LINES = 10_000
+# The faults of a record, in the order in which they name a rejection.
+_FAULTS = ("bad_encoding", "open_quote", "surplus_fields", "bad_row_id", "bad_sales")
+
+# Paths that Spark's readers pass over, and those among them that writers leave as their own bookkeeping.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS$|_temporary/|_spark_metadata/|\.[^/]*\.crc$)")
+
+# Files with an open quote are told from the others by a hash of this many values, so that their list is bounded.
+_FILE_GROUPS = 1 << 16
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -72,10 +87,26 @@ def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> Data
     return lines.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value")
 
 
-def listing_fingerprint(spark: SparkSession, location: str) -> int | None:
-    """A number that changes when a file at ``location`` is added, removed or rewritten. No file is opened."""
+def listed_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``part``, ``size`` and time ``modified`` of each file at ``location`` that Spark reads. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+    return files.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*FILE_COLUMNS)
+
+
+def unread_files(spark: SparkSession, location: str) -> DataFrame | None:
+    """``path``, ``file_name`` and ``status`` of the files that a scan gives no line of; None if there is none.
+
+    An empty file has a ``bad_header``. One whose name or folder begins with ``_`` or ``.`` has a ``hidden_name``.
+    """
+    found = [
+        {"part": uri, "status": "hidden_name" if _HIDDEN.search(within) else "bad_header"}
+        for uri, within, size in Location(spark, location).files()
+        if (size == 0 or _HIDDEN.search(within)) and not _BOOKKEEPING.search(within)
+    ]
+    if not found:
+        return None
+    files = spark.createDataFrame(pa.Table.from_pylist(found))
+    return files.select(F.col("part").alias("path"), _file_name().alias("file_name"), "status")
 
 
 class Exports:
@@ -86,32 +117,35 @@ class Exports:
     the ``shift`` that turns places into line numbers, and the layout of its header.
     """
 
-    def __init__(self, lines: DataFrame, splits: DataFrame):
+    def __init__(self, lines: DataFrame, splits: DataFrame, unread: DataFrame | None = None):
         self.lines = lines
         self.splits = splits
+        self.unread = unread
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Exports:
-        """The exports at ``location``: a file, a folder or a pattern."""
-        return cls.from_scan(scan_text(spark.read, location))
+    def at(cls, spark: SparkSession, location: str, parts: list[str] | None = None) -> Exports:
+        """The exports at ``location``: a file, a folder or a pattern. Given ``parts``, no other file is opened."""
+        scanned = scan_text(spark.read, location)
+        chosen = scanned if parts is None else scanned.where(F.col("part").isin(parts))
+        return cls.from_scan(chosen, unread_files(spark, location))
 
     @classmethod
-    def from_scan(cls, scanned: DataFrame) -> Exports:
+    def from_scan(cls, scanned: DataFrame, unread: DataFrame | None = None) -> Exports:
         """The exports in a :func:`scan_text`. They are read once, so what is loaded is what was checked."""
         raw = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
         earlier = Window.partitionBy("part").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-        folder = F.nullif(F.regexp_extract("part", "/file_name=([^/]+)/", 1), F.lit(""))
         splits = _splits(_without_line_ends(raw)).withColumns(
             {
                 "shift": or_zero(F.sum("line_count").over(earlier)) + 1 - F.col("first_place"),
                 "path": F.regexp_replace("part", "(/file_name=[^/]+)/.*", "$1"),
-                "file_name": _unescape(F.coalesce(_unescape(folder), F.substring_index("part", "/", -1))),
+                "file_name": _file_name(),
             }
         )
-        splits = materialize(_with_layout(splits))
-        if not splits.where("has_open_quote").isEmpty():
-            raw = materialize(_join_quoted_breaks(raw, splits))
-        return cls(_without_line_ends(raw), splits)
+        splits, group = materialize(_with_layout(splits)), F.pmod(F.xxhash64("part"), F.lit(_FILE_GROUPS))
+        if groups := [row[0] for row in splits.where("has_open_quote").select(group).distinct().collect()]:
+            mended = materialize(_join_quoted_breaks(raw.where(group.isin(groups)), splits))
+            raw = raw.where(~group.isin(groups)).union(mended)
+        return cls(_without_line_ends(raw), splits, unread)
 
     @classmethod
     def from_archive(cls, export_lines: DataFrame) -> Exports:
@@ -120,33 +154,43 @@ class Exports:
         splits = _splits(lines).selectExpr("*", "0L AS shift", "part AS path", "part AS file_name")
         return cls(lines, materialize(_with_layout(splits)))
 
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """Every line with its columns and its faults. Dates stay text, as their order may depend on the whole file."""
+        typed = {"row_id": read_integer(F.col("row_id")), "sales": read_amount(F.col("sales"))}
+        faults = {
+            "bad_encoding": ~F.is_valid_utf8("line_text"),
+            "open_quote": ends_in_quote(F.col("line_text")),
+            "surplus_fields": F.col("has_surplus"),
+            **{f"bad_{column}": F.col(column).isNotNull() & value.isNull() for column, value in typed.items()},
+        }
+        return materialize(
+            _fields(self.lines, self.splits).select(
+                *("path", "file_name", "header_ok", "has_dates", "is_record", "line_no"),
+                *((F.col("is_record") & faults[name]).alias(name) for name in _FAULTS),
+                *(typed.get(column, F.col(column)).alias(column) for column in HEADER_NAMES),
+            )
+        )
+
     def verdicts(self) -> DataFrame:
         """One row per export, with the ``status`` that says whether it can be loaded or why not.
 
         The status is the first that applies of ``bad_header`` (no header, an unknown or repeated name, or a date
         column lacking), ``bad_encoding`` (not UTF-8), ``open_quote``, ``surplus_fields``, ``bad_row_id``,
         ``bad_sales`` and ``accepted``. ``bad_records`` and ``first_bad_line`` locate the faults. Unreadable dates
-        are no fault: they load as null.
+        are no fault: they load as null. The :func:`unread_files` are listed too.
         """
-        faults = {
-            "bad_encoding": ~F.is_valid_utf8("line_text"),
-            "open_quote": ends_in_quote(F.col("line_text")),
-            "surplus_fields": F.col("has_surplus"),
-            "bad_row_id": F.col("row_id").isNotNull() & read_integer(F.col("row_id")).isNull(),
-            "bad_sales": F.col("sales").isNotNull() & read_amount(F.col("sales")).isNull(),
-        }
-        fields = _fields(self.lines, self.splits, "row_id", "sales")
-        flagged = fields.withColumns({name: F.col("is_record") & fault for name, fault in faults.items()})
-        is_bad, header_ok = F.greatest(*faults), F.bool_and("header_ok")
+        is_bad, header_ok = F.greatest(*_FAULTS), F.bool_and("header_ok")
         status = F.coalesce(
-            F.when(~header_ok, "bad_header"), *(F.when(F.bool_or(name), name) for name in faults), F.lit(ACCEPTED)
+            F.when(~header_ok, "bad_header"), *(F.when(F.bool_or(name), name) for name in _FAULTS), F.lit(ACCEPTED)
         )
-        return flagged.groupBy("path", "file_name").agg(
+        judged = self._parsed.groupBy("path", "file_name").agg(
             status.alias("status"),
             F.count_if("is_record").alias("record_count"),
             F.when(header_ok, F.count_if(is_bad)).alias("bad_records"),
             F.when(header_ok, F.min(F.when(is_bad, F.col("line_no")))).alias("first_bad_line"),
         )
+        return judged if self.unread is None else judged.unionByName(self.unread, allowMissingColumns=True)
 
     def date_orders(self) -> DataFrame:
         """Per export with both date columns, whether its dates are written month first or day first.
@@ -154,7 +198,7 @@ class Exports:
         A load that reads the month first swaps some dates of a day-first file and loses the others, without any
         error. The ``verdict`` goes by the dates that are real one way only.
         """
-        fields = _fields(self.lines, self.splits.where("has_dates"), *DATE_COLUMNS)
+        fields = self._parsed.where("has_dates")
         dates = fields.withColumn("text", F.explode_outer(F.when(F.col("is_record"), F.array(*DATE_COLUMNS))))
         text = F.col("text")
         readings = dates.withColumns(
@@ -177,21 +221,28 @@ class Exports:
         """
         if dates not in DATE_ORDERS:
             raise ValueError(f"dates must be one of {DATE_ORDERS}, not {dates!r}")
-        splits = self.splits.join(verdicts.where(F.col("status") == ACCEPTED), "path", "left_semi")
+        rejected = verdicts.where(F.col("status") != ACCEPTED).select("path")
+        records = self._parsed.where("is_record").select("line_no", "path", "file_name", *SOURCE_LINE.columns)
+        accepted = records if rejected.isEmpty() else lookup(records, rejected, "path", "left_anti")
         day_first = F.lit(dates == "day_first")
         if dates == "detect":
-            splits = materialize(splits.join(self.date_orders().select("path", "verdict"), "path"))
+            accepted = lookup(accepted, materialize(self.date_orders().select("path", "verdict")), "path", like=records)
             day_first = F.col("verdict") == "day_first"
-        typed = {column: read_date(F.col(column), day_first) for column in DATE_COLUMNS}
-        typed |= {"row_id": read_integer(F.col("row_id")), "sales": read_amount(F.col("sales"))}
-        records = _fields(self.lines, splits, *HEADER_NAMES).where("is_record")
-        return records.withColumns(typed).select("file_name", *SOURCE_LINE.columns)
+        dated = accepted.withColumns({column: read_date(F.col(column), day_first) for column in DATE_COLUMNS})
+        return dated.select("file_name", *SOURCE_LINE.columns)
+
 
+def _file_name() -> Column:
+    """The name of the export that a ``part`` belongs to. Spark has a word of its own for a folder's empty value."""
+    folder = F.nullif(F.regexp_extract("part", "/file_name=([^/]+)/", 1), F.lit(""))
+    named = F.replace(_unescape(folder), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return _unescape(F.coalesce(named, F.substring_index("part", "/", -1)))
 
-def _fields(lines: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
-    """The lines of ``splits`` with the text of ``columns``, null where missing. ``is_record`` marks the records."""
+
+def _fields(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines with the text of every column, null where missing. ``is_record`` marks the records."""
     cut = lookup(lines, splits, ["part", "split"]).withColumn("fields", split_record(F.col("line_text")))
-    chosen = ", ".join(f"get(fields, positions[{list(HEADER_NAMES).index(column)}])" for column in columns)
+    chosen = ", ".join(f"get(fields, positions[{index}])" for index in range(len(HEADER_NAMES)))
     texts = F.transform(F.transform(F.expr(f"array({chosen})"), unquoted), unless_missing)
     return cut.withColumn("texts", texts).selectExpr(
         *splits.columns,
@@ -199,7 +250,7 @@ def _fields(lines: DataFrame, splits: DataFrame, *columns: str) -> DataFrame:
         "place + shift AS line_no",
         "line_text != '' AND place + shift > header_line AS is_record",
         "size(fields) > width AS has_surplus",
-        *(f"texts[{index}] AS {column}" for index, column in enumerate(columns)),
+        *(f"texts[{index}] AS {column}" for index, column in enumerate(HEADER_NAMES)),
     )
 
 
@@ -248,23 +299,22 @@ def _with_layout(splits: DataFrame) -> DataFrame:
 def _join_quoted_breaks(raw: DataFrame, splits: DataFrame) -> DataFrame:
     """Put together the records that a line break inside quotes has spread over several lines.
 
-    In a well-formed file, the lines with an odd number of quotes open and close such records in turn. Where they
-    don't, the lines are left as they are, and the quote left open gets the file rejected.
+    The lines with an odd number of quotes open and close such records in turn, however far apart. After one that can't
+    open a field, such as one with an inch mark, none is open, and the turns start over. A quote that never closes is
+    left as it is, and gets the file rejected.
     """
     shifts = splits.select("part", "split", "shift")
     lines = _without_line_ends(raw).join(shifts, ["part", "split"]).withColumn("line_no", F.expr("place + shift"))
     affected = splits.where("has_open_quote").select("part").distinct()
     odd = lookup(lines.where(has_odd_quotes(F.col("line_text"))), affected, "part", "left_semi", like=raw)
-    turns = running_totals(
-        odd.select("part", "line_no", ends_in_quote(F.col("line_text")).alias("opens")),
-        group_by=["part"],
-        order_by=["line_no"],
-        sums={"turn": F.lit(1)},
-    )
+    odd = odd.select("part", "line_no", ends_in_quote(F.col("line_text")).alias("opens"))
+    resets = running_totals(odd, group_by=["part"], order_by=["line_no"], sums={"resets": F.expr("int(NOT opens)")})
+    runs = materialize(resets.selectExpr(*odd.columns, "resets - int(NOT opens) AS run"))
+    turns = running_totals(runs, group_by=["part", "run"], order_by=["line_no"], sums={"turn": F.lit(1)})
     covered = (
-        turns.groupBy("part", F.expr("(turn - 1) DIV 2"))
+        turns.groupBy("part", "run", F.expr("(turn - 1) DIV 2"))
         .agg(F.expr("min(line_no) AS start"), F.expr("max(line_no) AS stop"), F.expr("min_by(opens, line_no) AS opens"))
-        .where(f"opens AND stop - start < {MAX_RECORD_LINES}")
+        .where("opens")
         .selectExpr("part", "start", "explode(sequence(start, stop)) AS line_no")
     )
     records = lines.join(covered, ["part", "line_no"]).groupBy("part", "start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,18 @@ class Location:
         """The names in this folder; none if it doesn't exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
+    def files(self) -> Iterator[tuple[str, str, int]]:
+        """Every file at or below this path or pattern: its URI, its path within the folder named, and its size."""
+        matches = [self._system.getFileStatus(self._path)] if self.exists() else self._system.globStatus(self._path)
+        waiting = [(entry, entry.getPath().getName() if entry.isFile() else "") for entry in matches or []]
+        while waiting:
+            entry, within = waiting.pop()
+            if entry.isFile():
+                yield entry.getPath().toUri().toString(), within, entry.getLen()
+            else:
+                children = self._system.listStatus(entry.getPath())
+                waiting += [(child, f"{within}/{child.getPath().getName()}") for child in children]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

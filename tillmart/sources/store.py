@@ -3,7 +3,8 @@
 Writers only ever add folders. A small JSON manifest says which folders make up each table, and a change becomes
 visible when the next manifest appears::
 
-    <root>/pedido/part-<random>/*.parquet
+    <root>/cliente/part-<random>/*.parquet
+    <root>/pedido/part-<random>/slice=<n>/*.parquet
     <root>/_versions/0000000007.json
 
 So readers never see half a load, a job that dies leaves nothing to clean up before it is run again, and appending
@@ -23,7 +24,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.schema import Table
@@ -34,7 +35,11 @@ log = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
-_FOLDER_NAME = "part-[0-9a-f]{32}"
+_FOLDER_NAME = "part-[0-9a-f]{32}(?:/slice=-?[0-9]+)?"
+
+# Session settings, with their defaults, for the size of slices. They may change from one write to the next.
+IDS_PER_SLICE, _DEFAULT_IDS = "spark.tillmart.idsPerSlice", "10000000"
+HASH_SLICES, _DEFAULT_HASH_SLICES = "spark.tillmart.hashSlices", "16"
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -46,6 +51,13 @@ def checked_name(name: str) -> str:
     return name
 
 
+def append_name(rows: DataFrame) -> Column:
+    """Which write to a store each of the scanned ``rows`` came from; empty for rows from elsewhere."""
+    if not any(re.search(_FOLDER_NAME, path) for path in rows.inputFiles()):
+        return F.lit("")
+    return F.regexp_extract("_metadata.file_path", f"/({_FOLDER_NAME})/", 1)
+
+
 class Snapshot:
     """The tables as they were at one version. Later writes don't affect it."""
 
@@ -83,7 +95,7 @@ class Snapshot:
         folders = self.folders[table.name]
         if len(folders) < 2:
             return folders
-        name = F.regexp_extract("_metadata.file_path", f"/({_FOLDER_NAME})/", 1)
+        name = append_name(self.read(table))
         found = {row[0] for row in choose(self.read(table).withColumn("_in", name)).select("_in").distinct().collect()}
         return [folder for folder in folders if _own_name(folder) in found]
 
@@ -117,39 +129,50 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole of a table, creating it if absent."""
-        self.folders[table.name] = [self._write(table, rows)]
+        self.folders[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if absent, and return them as written."""
         if table.partitioned_by:
             raise ValueError(f"{table.name} is partitioned and can only be replaced")
-        folder = self._write(table, rows)
-        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
-        return self.read_folders(table, [folder])
+        written = self._write(table, rows)
+        self.folders[table.name] = [*self.folders.get(table.name, []), *written]
+        return self.read_folders(table, written)
 
     def rewrite(self, table: Table, folders: list[str], change: Change) -> None:
-        """Replace some of a table's folders by one that holds their rows after ``change``."""
+        """Replace some of a table's folders by new ones that hold their rows after ``change``."""
         if folders:
-            written = self._write(table, change(self.read_folders(table, folders)))
-            self.folders[table.name] = [*(kept for kept in self.folders[table.name] if kept not in folders), written]
+            written, gone = self._write(table, change(self.read_folders(table, folders))), set(folders)
+            self.folders[table.name] = [*(kept for kept in self.folders[table.name] if kept not in gone), *written]
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote."""
         for folder in self._written:
             folder.remove()
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = OwnFolder(self.spark, f"{self._root}/{checked_name(table.name)}", "part")
         self._written.append(folder)
         declared = rows.selectExpr(*(_declared(table, column) for column in table.columns))
-        declared.write.partitionBy(*table.partitioned_by).parquet(str(folder))
-        return str(folder)
+        if not table.sliced_by:
+            declared.write.partitionBy(*table.partitioned_by).parquet(str(folder))
+            return [str(folder)]
+        # Rebalancing gives a slice few files, and still spreads a large one over tasks.
+        sliced = declared.withColumn("slice", self._slice(table)).hint("rebalance", "slice")
+        sliced.sortWithinPartitions("slice", table.sliced_by).write.partitionBy("slice").parquet(str(folder))
+        return [f"{folder}/{name}" for name in sorted(folder.names()) if name.startswith("slice=")]
+
+    def _slice(self, table: Table) -> Column:
+        if table.types[table.sliced_by] == "string":
+            slices = int(self.spark.conf.get(HASH_SLICES, _DEFAULT_HASH_SLICES))
+            return F.pmod(F.xxhash64(table.sliced_by), F.lit(slices))
+        return F.expr(f"{table.sliced_by} DIV {int(self.spark.conf.get(IDS_PER_SLICE, _DEFAULT_IDS))}")
 
 
 def _own_name(folder: str) -> str:
-    """The name of a folder that a store wrote; empty for one that was adopted."""
-    name = folder.rpartition("/")[2]
-    return name if re.fullmatch(_FOLDER_NAME, name) else ""
+    """The name of a folder or slice that a store wrote; empty for one that was adopted."""
+    found = re.search(f"/({_FOLDER_NAME})$", folder)
+    return found[1] if found else ""
 
 
 def _declared(table: Table, column: str) -> str:
@@ -234,7 +257,9 @@ class Store:
         used = {folder for snapshot in kept for folders in snapshot.folders.values() for folder in folders}
         tables = [f"{self.root}/{name}" for name in Location(self.spark, self.root).names() if name[0] not in "_."]
         present = {f"{table}/{name}" for table in tables for name in Location(self.spark, table).names()}
-        return sorted(filter(_own_name, present - used))
+        partly_used = {folder.rpartition("/")[0] for folder in used} & present
+        slices = {f"{folder}/{name}" for folder in partly_used for name in Location(self.spark, folder).names()}
+        return sorted(filter(_own_name, (present - partly_used | slices) - used))
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/{VERSIONS}/{version:010d}.json")

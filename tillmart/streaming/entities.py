@@ -1,4 +1,4 @@
-"""Keeping customers and orders current from a stream of staged rows."""
+"""Keeping customers and orders current from a stream of staged rows. Both tables have one row per key."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.money import total_or_zero
 from tillmart.functions.text import cleansed
-from tillmart.operators.merge import latest_per_key
-from tillmart.plans.normalize import HAS_HEADER, HEADER, header_choice, staged_values
+from tillmart.operators.merge import latest_per_key, resolve_keys
+from tillmart.plans.normalize import HAS_HEADER, HEADER, header_choice, last_id, staged_values
 from tillmart.schema import CLIENTE, SALES_RAW, TOTAL, Table
-from tillmart.sources.store import Snapshot, Store
-from tillmart.streaming.sinks import RunningTable, start_writing
+from tillmart.sources.scratch import materialize
+from tillmart.sources.store import Draft, Snapshot, Store
+from tillmart.streaming.sinks import merge_into, start_writing
+
+_LAST_ID = "last_id.current_customers"
 
 
 def _combine_customers(rows: DataFrame) -> DataFrame:
@@ -33,30 +36,39 @@ def _staged_types(*columns: str) -> dict[str, str]:
     return {column: SALES_RAW.types[column] for column in columns}
 
 
-CURRENT_CUSTOMERS = RunningTable(
-    Table("current_customers", {**_staged_types("customer_id", *CLIENTE.attributes), "last_load": "date"}),
-    _combine_customers,
+CURRENT_CUSTOMERS = Table(
+    "current_customers", {**CLIENTE.types, "last_load": "date"}, *CLIENTE.unique, sliced_by="customer_id"
 )
 
-_ORDER_PARTS = RunningTable(
-    Table(
-        "order_totals",
-        {**_staged_types("order_id", *HEADER, "load_date"), "line_count": "bigint", "total_sales": TOTAL},
-    ),
-    _combine_orders,
+ORDER_TOTALS = Table(
+    "order_totals",
+    {**_staged_types("order_id", *HEADER, "load_date"), "line_count": "bigint", "total_sales": TOTAL},
+    sliced_by="order_id",
 )
 
 
 def upsert_customers(staged: DataFrame, stored: Snapshot, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep :data:`CURRENT_CUSTOMERS`, which starts as the customers of ``stored``.
 
-    A customer takes the values of their latest load, so an older load that arrives late overwrites nothing.
+    A customer takes the values of their latest load, so an older load that arrives late overwrites nothing. Stored ids
+    stay, and new customers get ids above all that ``stored`` has or refers to.
     """
-    name = CURRENT_CUSTOMERS.table.name
-    with store.transaction() as draft:
-        draft.folders.setdefault(name, stored.folders[CLIENTE.name])
+
+    def upsert(draft: Draft, rows: DataFrame) -> None:
+        def merge(known: DataFrame) -> DataFrame:
+            latest = _combine_customers(known.drop(CLIENTE.key).unionByName(batch))
+            keyed, draft.marks[_LAST_ID] = resolve_keys(latest, known, CURRENT_CUSTOMERS, draft.marks[_LAST_ID])
+            return keyed
+
+        batch = materialize(_combine_customers(rows))
+        merge_into(draft, CURRENT_CUSTOMERS, batch, merge)
+
+    with store.transaction() as first:
+        if CURRENT_CUSTOMERS not in first:
+            first.folders[CURRENT_CUSTOMERS.name] = stored.folders[CLIENTE.name]
+            first.marks[_LAST_ID] = last_id(Draft(store.root, stored), CLIENTE)
     records = staged_values(staged, CLIENTE, "load_date").withColumnRenamed("load_date", "last_load")
-    return start_writing(records, store, name, CURRENT_CUSTOMERS.add, every)
+    return start_writing(records, store, CURRENT_CUSTOMERS.name, upsert, every)
 
 
 def assemble_orders(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -66,9 +78,15 @@ def assemble_orders(staged: DataFrame, store: Store, every: str | None = None) -
         F.expr("IF(product_id IS NULL, 0L, 1L) AS line_count"),
         F.expr("IF(product_id IS NULL, NULL, sales) AS total_sales"),
     )
-    return start_writing(parts, store, _ORDER_PARTS.table.name, _ORDER_PARTS.add, every)
+
+    def update(draft: Draft, rows: DataFrame) -> None:
+        batch = materialize(_combine_orders(rows))
+        merge_into(draft, ORDER_TOTALS, batch, lambda known: _combine_orders(known.unionByName(batch)))
+
+    store.create(ORDER_TOTALS)
+    return start_writing(parts, store, ORDER_TOTALS.name, update, every)
 
 
 def assembled_orders(snapshot: Snapshot) -> DataFrame:
     """The orders whose header has arrived. Lines that came before it are kept until then, and count."""
-    return _ORDER_PARTS.read(snapshot).where(HAS_HEADER).drop("load_date")
+    return snapshot.read(ORDER_TOTALS).where(HAS_HEADER).drop("load_date")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.functions.dates import date_key
 from tillmart.functions.text import clean_text
 from tillmart.operators.lookup import lookup
-from tillmart.operators.series import span
+from tillmart.operators.series import in_ranges_of
 from tillmart.reports.listings import with_customer
 from tillmart.schema import AMOUNT, PRODUTO, Table
 from tillmart.session import side_by_side
@@ -33,7 +33,9 @@ LIVE_FACTS = RunningTable(
     )
 )
 WAITING_LINES = Table(
-    "waiting_lines", {"id_item": "bigint", "id_pedido": "bigint", "product_id": "string", "sales": AMOUNT}
+    "waiting_lines",
+    {"id_item": "bigint", "id_pedido": "bigint", "product_id": "string", "sales": AMOUNT},
+    sliced_by="id_pedido",
 )
 _SEEN_ORDERS = RunningTable(
     Table("seen_orders", {"id_pedido": "bigint", "dd_order_id": "string", "customer_id": "string"} | _OF_ORDER)
@@ -56,16 +58,20 @@ def feed_facts(
             lambda: materialize(_described_orders(batch.where("id_item IS NULL"), customers)),
             lambda: materialize(_described_lines(batch.where("id_item IS NOT NULL"), products)),
         )
-        # Lines mostly follow their order closely, so their range of ids lets Parquet skip most earlier orders.
-        earlier_orders = _SEEN_ORDERS.read(draft).where(F.col("id_pedido").between(*span(new_lines, "id_pedido")))
-        at_hand = earlier_orders.unionByName(new_orders)
-        open_lines = draft.read(WAITING_LINES).unionByName(new_lines)
-        matched = lookup(open_lines, at_hand.where("customer_id IS NOT NULL"), "id_pedido")
-        unmatched = lookup(open_lines, at_hand.select("id_pedido"), "id_pedido", "left_anti")
+        # Earlier orders are read only near the new lines' ids, and waiting lines only where their order has come.
+        earlier_orders = _SEEN_ORDERS.read(draft).where(in_ranges_of(new_lines, "id_pedido"))
+        is_near, arrived = in_ranges_of(new_orders, "id_pedido"), new_orders.select("id_pedido")
+        woken = draft.folders_holding(
+            WAITING_LINES, lambda rows: lookup(rows.where(is_near), arrived, "id_pedido", "left_semi")
+        )
+        open_lines = draft.read_folders(WAITING_LINES, woken).unionByName(new_lines)
+        at_hand = earlier_orders.unionByName(new_orders).withColumn("has_order", F.lit(True))
+        joined = materialize(lookup(open_lines, at_hand, "id_pedido", "left"))
+        draft.folders[WAITING_LINES.name] = sorted(set(draft.folders[WAITING_LINES.name]) - set(woken))
         side_by_side(
             batch.sparkSession,
-            lambda: LIVE_FACTS.add(draft, matched),
-            lambda: draft.replace(WAITING_LINES, unmatched),
+            lambda: LIVE_FACTS.add(draft, joined.where("customer_id IS NOT NULL")),
+            lambda: draft.append(WAITING_LINES, joined.where("has_order IS NULL")),
             lambda: _SEEN_ORDERS.add(draft, new_orders),
         )
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.plans.staging import append_exports, staging_table
+from tillmart.plans.staging import FILE_LOG, append_exports, log_verdicts, staging_table
 from tillmart.schema import SALES_RAW, SOURCE_LINE, Table
-from tillmart.sources.csv_exports import Exports, scan_text
+from tillmart.sources.csv_exports import Exports, scan_text, unread_files
 from tillmart.sources.store import Draft, Store
 from tillmart.streaming.sinks import RunningTable, start_writing
 
@@ -22,13 +24,25 @@ def stage_arriving_exports(
     every: str | None = None,
     dates: str = "month_first",
 ) -> StreamingQuery:
-    """Load each CSV export that is moved into ``csv_folder`` into staging once. Rejected files don't stop the query."""
+    """Load each CSV export that is moved into ``csv_folder`` into staging once. Rejected files don't stop the query.
+
+    Empty files and those with a hidden name are entered in the file log once, at the start or with the next batch.
+    """
     table = staging_table(table_name)
-    staging.create(table)
+
+    def report_unread(draft: Draft) -> None:
+        if (unread := unread_files(staging.spark, csv_folder)) is not None:
+            unreported = unread.join(draft.read(FILE_LOG), ["path", "status"], "left_anti")
+            if not unreported.isEmpty():
+                log_verdicts(draft, unreported, table, date.today())
 
     def stage(draft: Draft, lines: DataFrame) -> None:
         append_exports(draft, Exports.from_scan(lines), table, dates=dates)
+        report_unread(draft)
 
+    with staging.transaction() as first:
+        first.create(table, FILE_LOG)
+        report_unread(first)
     return start_writing(scan_text(staging.spark.readStream, csv_folder), staging, table.name, stage, every)
 
 

@@ -25,7 +25,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers, brought up to date by the staged rows."""
     store, stored = Store.scratch(spark), open_tables(spark, data_dir)
     entities.upsert_customers(_stream(spark, data_dir, SALES_RAW), stored, store).awaitTermination()
-    return entities.CURRENT_CUSTOMERS.read(store.current())
+    return store.current().read(entities.CURRENT_CUSTOMERS).drop(CLIENTE.key)
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.operators.merge import absent
 from tillmart.schema import Table
-from tillmart.session import set_defaults, shuffle_tasks
+from tillmart.session import estimated_bytes, set_defaults, shuffle_tasks
 from tillmart.sources.store import Change, Draft, Snapshot, Store
 
 # For state that outgrows memory: keep it on disk, save only its changes, and don't read before each write to count it.
@@ -79,29 +80,44 @@ def start_writing(
             stream.sparkSession.conf.unset(key)
 
 
+def merge_into(draft: Draft, table: Table, batch: DataFrame, merge: Change) -> None:
+    """Update a table that has one row for each value of the column it is sliced by, from a batch that has too.
+
+    ``merge`` gets the stored rows of the batch's keys, and returns the new rows of all those keys. Only the slices that
+    hold one of them are written again.
+    """
+    key = table.sliced_by
+    keys = batch.select(key)
+    touched = draft.folders_holding(table, lambda rows: rows.join(keys, key, "left_semi"))
+    merged = merge(draft.read_folders(table, touched).join(keys, key, "left_semi"))
+    if touched:
+        draft.rewrite(table, touched, lambda rows: absent(rows, keys, key).unionByName(merged))
+    else:
+        draft.append(table, merged)
+
+
 @dataclass(frozen=True)
 class RunningTable:
-    """A large table that micro-batches update at a cost that follows the batch, not the table.
+    """A large table that micro-batches append to.
 
-    Each batch is appended, and ``combine`` reduces the rows of a key to one when the table is read. It must give
-    the same result however its input was combined before. Every eight appends are merged into one, every eight of
-    those again, and so on, which keeps the folders few and rewrites a row only a logarithmic number of times.
+    Every eight appends are merged into one, every eight of those again, and so on until the files are large. That keeps
+    small files few, and the work of any one batch bounded.
     """
 
     table: Table
-    combine: Change = lambda rows: rows
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
         """Take in one batch."""
-        draft.append(self.table, self.combine(rows))
+        draft.append(self.table, rows)
         mark = f"appends.{self.table.name}"
         appends = draft.marks[mark] = draft.marks.get(mark, 0) + 1
         while appends % _FAN_IN == 0:
-            draft.rewrite(self.table, draft.folders[self.table.name][-_FAN_IN:], self.combine)
+            latest = draft.folders[self.table.name][-_FAN_IN:]
+            if estimated_bytes(draft.read_folders(self.table, latest)) > _FAN_IN * _BYTES_PER_TASK:
+                break
+            draft.rewrite(self.table, latest, lambda small: small.hint("rebalance"))
             appends //= _FAN_IN
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The table's current rows; none before the first batch."""
-        folders = snapshot.folders.get(self.table.name, [])
-        rows = snapshot.read_folders(self.table, folders)
-        return self.combine(rows) if len(folders) > 1 else rows
+        return snapshot.read_folders(self.table, snapshot.folders.get(self.table.name, []))
