@@ -91,11 +91,13 @@ def test_predicted_delays_ignore_when_the_orders_were_shipped(spark, sample_dir)
 
 def test_the_main_ship_mode_keeps_its_month_effects_among_many_modes(spark):
     months, regions = range(1, 13), range(1, 6)
-    placed = [("Main", 1, year, month, 1 + 2 * month) for year in (*[2022] * 50, 2023) for month in months]
-    placed += [(f"Rare {mode}", region, 2022, month, 2) for mode in range(70) for region in regions for month in months]
+    # A whole week of every month, so that weekends can't stand in for months.
+    days = [date(2022, month, day) for month in months for day in range(1, 8)] * 7
+    placed = [("Main", 1, day, 2 * day.month) for day in days + [date(2023, month, 1) for month in months]]
+    placed += [(f"R{mode}", by, date(2022, month, 1), 1) for mode in range(70) for by in regions for month in months]
     orders = [
-        order(number, by, f"{year}-{month:02}-01", ship_date=f"{year}-{month:02}-{day:02}", ship_mode=mode)
-        for number, (mode, by, year, month, day) in enumerate(placed)
+        order(number, by, str(day), ship_date=str(day + timedelta(delay)), ship_mode=mode)
+        for number, (mode, by, day, delay) in enumerate(placed)
     ]
     customers = frame(spark, CLIENTE, [customer(region, region=str(region)) for region in regions])
     found = rows_of(predicted_delays(frame(spark, PEDIDO, orders), customers), "actual_days", "predicted_days")
