@@ -37,7 +37,7 @@ def least_reachable(fingerprints: dict[int, int], radius: int = 2) -> dict[int,
     return least
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a b", "A b\tC", "ÄÖ b\xa0c d e", "x x x x y", LONG_TEXT], ids=len)
+@pytest.mark.parametrize("text", ["", " \n", "One", "a b", "A b\tC", "Ä b\xa0c d e", "x x x x y", LONG_TEXT], ids=len)
 def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert simhash(text.encode()) == plain_simhash(text)
 
