@@ -8,7 +8,7 @@ whichever way a word takes, so the size of the lexicon only affects speed.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm.tokens import ID_TYPE, WordEncoder
@@ -111,16 +111,8 @@ def with_ids(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A special token that the text itself spells out gets its id.
     """
-    merger, file_name = docs.sparkSession.sparkContext.broadcast(Merger(lexicon.vocabulary)), lexicon.file_name
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        ids, known = Transducer(SparkFiles.get(file_name)).translate(words)
-        return pc.replace_with_mask(ids, pa.array(~known), merger.value.encode_words(words.filter(~known)))
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return merger.value.vocabulary.encode(texts, encode_words)
-
-    return docs.withColumn("ids", column_function(docs.sparkSession, encode, "binary")(whole_text("text")))
+    spark = docs.sparkSession
+    return docs.withColumn("ids", column_function(spark, _encoder(spark, lexicon), "binary")(whole_text("text")))
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -128,7 +120,35 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     As in the ``tokenizers`` library, unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    tokens = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.binary()))
+    decode = column_function(rows.sparkSession, _decoder(rows.sparkSession, vocabulary), "string")
+    return rows.withColumn("decoded", decode(F.coalesce("ids", F.lit(b""))))
+
+
+def with_round_trip(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """`with_ids` and then `with_decoded`, but with one Python worker for each task instead of two."""
+    spark = docs.sparkSession
+    encode, decode = _encoder(spark, lexicon), _decoder(spark, lexicon.vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    both = column_function(spark, there_and_back, "ids binary, decoded string")(whole_text("text"))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
+def _encoder(spark: SparkSession, lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
+    merger, file_name = spark.sparkContext.broadcast(Merger(lexicon.vocabulary)), lexicon.file_name
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        ids, known = Transducer(SparkFiles.get(file_name)).translate(words)
+        return pc.replace_with_mask(ids, pa.array(~known), merger.value.encode_words(words.filter(~known)))
+
+    return lambda texts: merger.value.vocabulary.encode(texts, encode_words)
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    tokens = spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.binary()))
 
     def decode(packed: pa.Array) -> pa.Array:
         ids, firsts = flat_bytes(packed)
@@ -136,5 +156,4 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = cut_bytes(data, offsets[firsts // ID_TYPE.itemsize]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    ids = F.coalesce("ids", F.lit(b""))
-    return rows.withColumn("decoded", column_function(rows.sparkSession, decode, "string")(ids))
+    return decode

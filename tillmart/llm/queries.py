@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.llm.bpe import compile_lexicon, with_decoded, with_ids
+from tillmart.llm.bpe import compile_lexicon, with_round_trip
 from tillmart.llm.language import learn_languages, with_language
 from tillmart.llm.line_rules import with_quality_rules
 from tillmart.llm.main_text import with_main_text
@@ -93,7 +93,7 @@ def quality_rule_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Encode each document with a lexicon compiled from all of them, decode it again, and digest both results."""
     docs, vocabulary = read_table(spark, location, "documents"), Vocabulary.from_file()
-    return with_decoded(with_ids(docs, compile_lexicon(docs, vocabulary)), vocabulary).select(
+    return with_round_trip(docs, compile_lexicon(docs, vocabulary)).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
