@@ -88,7 +88,9 @@ def test_odd_rows_are_all_packed_and_can_be_assembled(odd_docs, vocabulary, toke
     assert not members
 
 
-def test_equal_lengths_from_many_tasks_share_sequences(spark, vocabulary, many_tasks):
+@pytest.mark.parametrize("limit", [0, 100], ids=["joined", "broadcast"])
+def test_equal_lengths_from_many_tasks_share_sequences(spark, vocabulary, many_tasks, monkeypatch, limit):
+    monkeypatch.setattr("tillmart.llm.packing._BROADCAST_RANKS", limit)
     docs = documents(spark, [(number, "a b") for number in range(100)]).repartition(7)
     assert sequence_sizes(pack_documents(docs, vocabulary, capacity=31)) == [30] * 10
 

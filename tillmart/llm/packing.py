@@ -28,6 +28,9 @@ from tillmart.sources.scratch import materialize
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, nth bigint"
 
+# Pairs of a task and a length whose first ranks may be broadcast: 64 MB, or about 4,000 tasks. Beyond, they are joined.
+_BROADCAST_RANKS = 1 << 22
+
 
 class Pattern(NamedTuple):
     """The lengths of the pieces in a sequence, and how many sequences are filled that way."""
@@ -80,10 +83,12 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024
 
     # This window sees a row per task, however many pieces have the same length.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    ranked = pieces.join(per_task.select("task", "length", before.alias("before")), ["task", "length"])
+    first_ranks = per_task.select("task", F.struct("length", before).alias("entry")).groupBy("task")
+    first_ranks = first_ranks.agg(F.map_from_entries(F.collect_list("entry")).alias("before"))
+    ranked = pieces.join(F.broadcast(first_ranks) if per_task.count() <= _BROADCAST_RANKS else first_ranks, "task")
     # The plan depends on the capacity alone for its size: some thousand rows for 1024.
     slots = F.broadcast(spark.createDataFrame(_slots(best_two_fit(counts))))
-    place = F.col("before") + F.col("nth") - F.col("first_rank")
+    place = F.col("before")[F.col("length")] + F.col("nth") - F.col("first_rank")
     placed = ranked.join(slots, "length").where((place >= 0) & (place < F.col("copies") * F.col("repeats")))
     return placed.select(
         *("doc_id", "piece", "start", "length", "ids", "ids_crc32"),
