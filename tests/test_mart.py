@@ -65,6 +65,21 @@ def test_the_mart_sums_like_the_operational_tables(spark, loaded, source, many_t
     assert rows_of(sales.totals(*columns)) == rows_of(OperationalSales(source).totals(*columns))
 
 
+def test_one_year_is_read_from_its_own_files(first_load, source):
+    year = MartSales(first_load, years=[2021]).lines("year", *DESCRIBED)
+    assert rows_of(year) == rows_of(OperationalSales(source).lines("year", *DESCRIBED).where("year = 2021")) != []
+    assert len(first_load.folders[FACT_SALES.name]) > 1
+    assert {path.split("/")[-2] for path in year.inputFiles() if FACT_SALES.name in path} == {"slice=2021"}
+    assert rows_of(MartSales(first_load, years=[1800]).lines("sales")) == []
+
+
+def test_one_year_is_also_found_in_facts_that_were_stored_unsliced(loaded, first_load):
+    facts = first_load.read(FACT_SALES)
+    loaded.save(FACT_SALES.name, facts)
+    expected = rows_of(facts.where("order_date_sk BETWEEN 20210101 AND 20211231"))
+    assert rows_of(loaded.current().read_slices(FACT_SALES, [2021])) == expected
+
+
 def test_a_killed_reload_is_invisible_and_needs_no_cleanup(loaded, source, monkeypatch):
     before, fewer = loaded.current(), source._replace(orders=source.orders.where("id_pedido > 3"))
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -92,7 +107,9 @@ def test_a_refresh_keeps_facts_and_keys_and_equals_a_reload(spark, loaded, odd_s
     after = loaded.current()
     assert_mirrors(after, Operational.of(odd_store.current()))
     assert counts == load_mart(spark, odd_store.root, Store.scratch(spark).root)
-    assert after.folders[FACT_SALES.name][:-1] == before.folders[FACT_SALES.name]
+    old, new = before.folders[FACT_SALES.name], after.folders[FACT_SALES.name]
+    assert new[: len(old)] == old
+    assert len({folder.rpartition("/")[0] for folder in new[len(old) :]}) == 1
     for table in DIMENSIONS:
         assert set(rows_of(before.read(table), *table.unique)) < set(rows_of(after.read(table), *table.unique))
 

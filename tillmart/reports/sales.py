@@ -113,11 +113,11 @@ class OperationalSales:
 
 
 class MartSales:
-    """Facts read from one published version of the star."""
+    """Facts read from one published version of the star: all, or only the files of some order ``years``."""
 
-    def __init__(self, mart: Snapshot):
+    def __init__(self, mart: Snapshot, years: Sequence[int] | None = None):
         self.mart = mart
-        self._facts = mart.read(FACT_SALES)
+        self._facts = mart.read(FACT_SALES) if years is None else mart.read_slices(FACT_SALES, years)
 
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact. Calendar parts are those of the order date, or of the ship date after ``ship_``."""

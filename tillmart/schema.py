@@ -8,7 +8,7 @@ normalised into customers (``cliente``), products (``produto``), orders (``pedid
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,8 @@ class Table:
     ``key`` and ``business_key`` are unique and never null; ``required`` names the other columns that are never
     null. ``parents`` maps each foreign key to the table whose ``key`` it holds, and ``computed`` maps each derived
     column to the SQL expression it must equal. A table that is ``sliced_by`` a column is kept in one folder per range
-    of those ids, or per hash of that text, so that a change rewrites only the slices it touches.
+    of those ids, or per hash of that text, so that a change rewrites only the slices it touches. A fixed
+    ``slice_width`` is for ranges that are few and mean something to readers, such as the years of a date key.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     computed: Mapping[str, str] = field(default_factory=dict)
     partitioned_by: tuple[str, ...] = ()
     sliced_by: str | None = None
+    slice_width: int | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, partitioned_by: tuple[str, ...] = ()) -> Table:
@@ -44,7 +46,7 @@ class Table:
     @property
     def unconstrained(self) -> Table:
         """The same table, for writing rows that are checked afterwards."""
-        return Table(self.name, self.types, partitioned_by=self.partitioned_by, sliced_by=self.sliced_by)
+        return replace(self, key=None, business_key=None, required=(), parents={}, computed={})
 
     @property
     def columns(self) -> list[str]:
@@ -187,6 +189,9 @@ FACT_SALES = Table(
         "ship_date_sk": DIM_DATE,
         "ship_mode_sk": DIM_SHIP_MODE,
     },
+    # Date keys are yyyymmdd, so a slice is a year.
+    sliced_by="order_date_sk",
+    slice_width=10_000,
 )
 
 # Each layer's tables, parents before children.

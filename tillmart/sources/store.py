@@ -90,6 +90,12 @@ class Snapshot:
             self._scans[scan] = rows.select(*table.columns) if table.partitioned_by else rows
         return self._scans[scan]
 
+    def read_slices(self, table: Table, numbers: Sequence[int]) -> DataFrame:
+        """The rows in some slices of a table with a fixed ``slice_width``. Other slices aren't even listed."""
+        wanted = tuple(f"/slice={number}" for number in numbers)
+        folders = [each for each in self.folders[table.name] if each.endswith(wanted) or "=" not in _own_name(each)]
+        return self.read_folders(table, folders).where(_range_of(table, table.slice_width).isin(*numbers))
+
     def folders_holding(self, table: Table, choose: Change) -> list[str]:
         """The folders of a table that may hold the rows that ``choose`` picks from it."""
         folders = self.folders[table.name]
@@ -157,8 +163,10 @@ class Draft(Snapshot):
         if not table.sliced_by:
             declared.write.partitionBy(*table.partitioned_by).parquet(str(folder))
             return [str(folder)]
-        # Rebalancing gives a slice few files, and still spreads a large one over tasks.
-        sliced = declared.withColumn("slice", self._slice(table)).hint("rebalance", "slice")
+        sliced = declared.withColumn("slice", self._slice(table))
+        if not table.slice_width:
+            # Where slices are many, rebalancing gives each few files, and still spreads a large one over tasks.
+            sliced = sliced.hint("rebalance", "slice")
         sliced.sortWithinPartitions("slice", table.sliced_by).write.partitionBy("slice").parquet(str(folder))
         return [f"{folder}/{name}" for name in sorted(folder.names()) if name.startswith("slice=")]
 
@@ -166,7 +174,11 @@ class Draft(Snapshot):
         if table.types[table.sliced_by] == "string":
             slices = int(self.spark.conf.get(HASH_SLICES, _DEFAULT_HASH_SLICES))
             return F.pmod(F.xxhash64(table.sliced_by), F.lit(slices))
-        return F.expr(f"{table.sliced_by} DIV {int(self.spark.conf.get(IDS_PER_SLICE, _DEFAULT_IDS))}")
+        return _range_of(table, table.slice_width or int(self.spark.conf.get(IDS_PER_SLICE, _DEFAULT_IDS)))
+
+
+def _range_of(table: Table, width: int) -> Column:
+    return F.expr(f"{table.sliced_by} DIV {width}")
 
 
 def _own_name(folder: str) -> str:
