@@ -65,10 +65,10 @@ class Baskets:
         giants = self._giants()
         if giants:
             ordinary, in_giants, masks = self._split(giants)
-            pairs = self._with_shared_giants(self._pairs(ordinary).drop("basket").distinct(), masks)
+            pairs = self._with_shared_giants(self._distinct_pairs(ordinary), masks)
             partners = pairs.where("giants = 0").selectExpr(both_ends).union(self._giant_partners(in_giants, masks))
         else:
-            partners = self._pairs(self.members).drop("basket").distinct().selectExpr(both_ends)
+            partners = self._distinct_pairs(self.members).selectExpr(both_ends)
         return partners.groupBy("item").agg(F.sum("partners").alias("partners"))
 
     def with_both_sides(self, pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -108,6 +108,15 @@ class Baskets:
         masks = materialize(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")))
         return self.members.where(~is_giant), in_giants, masks
 
+    def _distinct_pairs(self, members: DataFrame) -> DataFrame:
+        """``item_a`` < ``item_b``. Baskets within one tile fit in a row, so equal ones are listed once, with no join."""
+        is_small = F.col("size") <= self._tile_size
+        small = members.where(is_small & (F.col("size") > 1)).groupBy("basket")
+        sets = small.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items").distinct()
+        firsts = sets.selectExpr("items", "posexplode(items) AS (place, item_a)")
+        pairs = firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+        return pairs.union(self._pairs(members.where(~is_small)).drop("basket")).distinct()
+
     def _pairs(self, members: DataFrame) -> DataFrame:
         """``basket`` and ``item_a`` < ``item_b``, produced one pair of tiles at a time."""
         tiles = f"ceil(size / {self._tile_size})"
