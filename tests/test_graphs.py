@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 from itertools import chain, combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import LINES, PRODUCTS
 from tests.support import assert_same_rows, rows_of
@@ -13,6 +16,8 @@ from tillmart.models.queries import product_copurchase_rank
 from tillmart.operators.baskets import Baskets
 from tillmart.operators.centrality import page_rank
 from tillmart.operators.components import linked_groups
+from tillmart.operators.lookup import repeated_lookup
+from tillmart.sources.scratch import Steps
 
 _CHANCE = random.Random(3)
 
@@ -59,6 +64,26 @@ def test_page_rank_solves_its_equations(spark):
     assert_same_rows(rows_of(page_rank(baskets_of(spark))), sorted(solved_scores(SETS).items()), tolerance=1e-8)
 
 
+@pytest.mark.parametrize("item", ["id", "IF(id % 2 = 0, 0, id)"], ids=["even", "one hot item"])
+def test_a_repeated_lookup_shuffles_only_the_parents(spark, many_tasks, item):
+    rows = spark.range(400).selectExpr("id AS basket", f"{item} AS item")
+    parents = spark.range(400).selectExpr("id AS item", "-id AS sent")
+    with repeated_lookup(rows, "item") as look_up:
+        joined = look_up(parents)
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+        assert rows_of(joined) == rows_of(rows.join(parents, "item"))
+        assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 150
+
+
+def test_a_loop_keeps_the_files_of_its_latest_step_only(spark):
+    steps = Steps()
+    first = steps.materialize(spark.range(3))
+    files = [Path(urlparse(uri).path) for uri in first.inputFiles()]
+    assert files and all(file.exists() for file in files)
+    assert rows_of(steps.materialize(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert not any(file.exists() for file in files)
+
+
 def test_anchor_products_of_the_odd_tables(spark, odd_dir, many_tasks):
     names, orders = {row["id_produto"]: row["product_id"] for row in PRODUCTS}, {}
     for line in LINES:

@@ -10,7 +10,8 @@ Neither the sample nor the size estimates affect results, only how the work is s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ _MIN_SIGHTINGS = 10
 # No key outside the commonest 1000 can have more than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
+# Salts are hashed to tasks. Of only a few, some would meet in one task and leave another without any.
+_MIN_SALTS = 256
+
 # A DataFrame that is joined again and again, as in an iteration, is sampled once.
 _sampled: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -49,19 +53,47 @@ def lookup(
     if not hot:
         return rows.join(parents, list(keys), how)
 
-    tasks, is_hot, salt = shuffle_tasks(rows.sparkSession), _fingerprint(keys).isin(hot), unused_name(rows, "_salt")
-    dealt = rows.withColumn(salt, F.when(is_hot, _salt(rows, keys, tasks)).otherwise(0))
-    copied = parents.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, salt], how).drop(salt)
+    dealt, copied = _salt_columns(rows, keys, hot)
+    return rows.withColumns(dealt).join(parents.withColumns(copied), [*keys, *dealt], how).drop(*dealt)
+
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` as a function of the parents, for loops. The rows are salted, shuffled and sorted only once.
 
-def _salt(rows: DataFrame, keys: tuple[str, ...], tasks: int) -> Column:
+    They are cached until the block ends. What a lost executor held is made again, so ``rows`` should be a table scan.
+    """
+    if fits_broadcast(rows):
+        yield lambda parents: rows.join(parents, on)
+        return
+    hot = _hot_keys(rows, (on,))
+    dealt, copied = _salt_columns(rows, (on,), hot) if hot else ({}, {})
+    keys = [on, *dealt]
+    placed = rows.withColumns(dealt).repartition(shuffle_tasks(rows.sparkSession), *keys).sortWithinPartitions(keys)
+    try:
+        # Spark knows how cached rows are partitioned only once they are computed.
+        placed.persist().count()
+        yield lambda parents: placed.join(parents.withColumns(copied), keys).drop(*dealt)
+    finally:
+        placed.unpersist()
+
+
+def _salt_columns(rows: DataFrame, keys: tuple[str, ...], hot: list[int]) -> tuple[dict, dict]:
+    """The column that deals out the rows of hot keys, and the one that copies their parents, under one name."""
+    salts = max(shuffle_tasks(rows.sparkSession), _MIN_SALTS)
+    is_hot, salt = _fingerprint(keys).isin(hot), unused_name(rows, "_salt")
+    dealt = F.when(is_hot, _salt(rows, keys, salts)).otherwise(0)
+    copied = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return {salt: dealt}, {salt: copied}
+
+
+def _salt(rows: DataFrame, keys: tuple[str, ...], salts: int) -> Column:
     """A row's first other column spreads the rows that one task holds, and the task's number spreads exact copies.
 
     Unlike a random salt, both are the same when a task is run again, so it sends its rows the same way.
     """
     other = [named(column) for column, kind in rows.dtypes if column not in keys and "map<" not in kind][:1]
-    return F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(tasks))
+    return F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(salts))
 
 
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:

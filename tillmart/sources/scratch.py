@@ -5,6 +5,7 @@ Unlike a cache, a result written there outlives any executor, so row numbers and
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +23,9 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tillmart-")
+    folder = tempfile.TemporaryDirectory(prefix="tillmart-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,8 +69,30 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
     This cuts the lineage, fixes whatever was not deterministic, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{_scope.get() or _application_folder(spark)}/rows-{uuid4().hex}"
+    return _written(rows, f"{_current_folder(rows.sparkSession)}/rows-{uuid4().hex}", compression)
+
+
+class Steps:
+    """The states of a loop, of which only the latest is kept on disk."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the result of the call before can no longer be read afterwards."""
+        folder = OwnFolder(rows.sparkSession, _current_folder(rows.sparkSession), "step")
+        state = _written(rows, str(folder))
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return state
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark)
+
+
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     # Building dictionaries costs more than it saves on rows that are read only once or twice.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
