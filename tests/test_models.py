@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, customer, frame, lines, order, product, rows_of, run_sql
 from tillmart.expected import expected_sql
-from tillmart.models import queries
+from tillmart.models import queries, recommendations
 from tillmart.models.cross_selling import frequent_sets
 from tillmart.models.customers import repurchase_chances
 from tillmart.models.forecasts import category_forecast
 from tillmart.models.shipping import predicted_delays
+from tillmart.operators.lookup import lookup
 from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO
 from tillmart.sources.warehouse import Operational
@@ -167,6 +168,24 @@ def test_offers_from_odd_rows_are_all_the_few_candidates(spark, odd_dir, many_ta
     Purchases(odd_dir).check(rows_of(queries.product_recommendations(spark, odd_dir)))
 
 
+def test_shelves_that_every_customer_visits_are_spread_over_tasks(spark, many_tasks, monkeypatch):
+    joins = []
+
+    def recorded(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(recommendations, "lookup", recorded)
+    history = spark.range(400).selectExpr("id AS id_cliente", "id % 3 AS id_produto", "'Paper' AS sub_category")
+    # With one product owned and two offers, everyone visits all three places of a shelf, and no others.
+    recommendations._candidates(history, offers=2, prior=2.0)
+    assert len(joins) == 3
+    for joined in joins:
+        placed = joined.selectExpr("shelf", "spark_partition_id() AS task").collect()
+        visits = Counter(row.shelf for row in placed)
+        assert max(count / visits[shelf] for (shelf, _), count in Counter(placed).items()) < 0.4
+
+
 def test_offers_hit_more_often_than_best_sellers(spark, larger_dir):
     purchases, offers = Purchases(larger_dir), rows_of(queries.product_recommendations(spark, larger_dir))
     purchases.check(offers)

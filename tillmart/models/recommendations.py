@@ -86,6 +86,7 @@ def _candidates(history: DataFrame, offers: int, prior: float) -> DataFrame:
         promising.selectExpr("*", f"explode(sequence(1L, depth, {_BLOCK})) AS start")
         .repartition("id_cliente", "start")
         .selectExpr("*", f"explode(sequence(start, least(depth, start + {_BLOCK - 1}))) AS place")
+        .select("id_cliente", "shelf", "place", "taste", "floor")
     )
     scored = lookup(places, fronts, ["shelf", "place"]).withColumn("score", F.expr("taste * buyers"))
     return scored.where("score >= floor").select("id_cliente", "id_produto", "score")

@@ -109,7 +109,7 @@ class Baskets:
         return self.members.where(~is_giant), in_giants, masks
 
     def _distinct_pairs(self, members: DataFrame) -> DataFrame:
-        """``item_a`` < ``item_b``. Baskets within one tile fit in a row, so equal ones are listed once, with no join."""
+        """``item_a`` < ``item_b``. Baskets within one tile fit in a row, so equal ones are listed only once."""
         is_small = F.col("size") <= self._tile_size
         small = members.where(is_small & (F.col("size") > 1)).groupBy("basket")
         sets = small.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items").distinct()
