@@ -1,13 +1,13 @@
 """Inserts into the operational tables under their declared keys, required columns and references.
 
 Only the offered rows are judged, so faults in rows that were stored earlier never block a valid insert. Stored tables
-are read for one column each, and ids only within the range that the offered rows span.
+are read for one column each, large ones only as far as the offered values reach, and all checks share one shuffle.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillmart.operators.constraints import ConstraintViolation
 from tillmart.operators.lookup import lookup
 from tillmart.schema import Table
+from tillmart.session import fits_broadcast
 from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Draft, Snapshot, Store
 
@@ -38,10 +39,11 @@ def insert(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows and return them as written, or raise `ConstraintViolation`, naming each constraint they break."""
     before = Snapshot(draft.spark, draft.version, dict(draft.folders), {})
     written = draft.append(table.unconstrained, rows)
-    labels = [values.select(F.lit(f"{column}: {fault}")) for fault, column, values in _faults(written, before, table)]
+    faults = (F.when(F.isnotnull(column), f"{column}: {fault}") for column, fault in _fault_names(table).items())
     nulls = (F.when(F.isnull(column), f"{column}: missing_value") for column in table.not_null)
-    labels.append(written.select(F.explode(F.array_compact(F.array(*nulls)))))
-    if broken := reduce(DataFrame.union, labels).distinct().collect():
+    incomplete = written.where(" OR ".join(f"{column} IS NULL" for column in table.not_null))
+    labels = _faulty_values(written, before, table).select(F.coalesce(*faults))
+    if broken := labels.union(incomplete.select(F.explode(F.array(*nulls)))).dropna().distinct().collect():
         raise ConstraintViolation("; ".join(sorted(f"{table.name}.{label}" for (label,) in broken)))
     return written
 
@@ -68,32 +70,43 @@ def insert_or_quarantine(operational: Store, table: Table, offered: DataFrame) -
     return Outcome(*counts, was_refused=counts[-1] > 0, stored_rows=draft.read(table).count())
 
 
-def _faults(offered: DataFrame, stored: Snapshot, table: Table) -> list[tuple[str, str, DataFrame]]:
-    """For each key and reference, its kind of fault, its column, and the offered values that have that fault."""
-    ids = (table.key, *table.parents)
-    spans = dict(zip(ids, offered.agg(*(F.array(F.min(column), F.max(column)) for column in ids)).first()))
+def _fault_names(table: Table) -> dict[str, str]:
+    """The fault that each key and reference can have."""
+    return dict(zip(table.unique, ("repeated_id", "repeated_key"))) | dict.fromkeys(table.parents, "missing_parent")
 
-    def stored_among(holder: Table, column: str, values: DataFrame) -> DataFrame:
-        held = stored.read(holder).select(column)
-        held = held.where(F.col(column).between(*spans[column])) if column in spans else held
-        return held.join(values, column, "left_semi")
 
-    faults = []
-    for fault, column in zip(("repeated_id", "repeated_key"), table.unique):
-        counted = offered.groupBy(column).count()
-        taken = stored_among(table, column, counted.select(column))
-        faults.append((fault, column, counted.where("count > 1").select(column).dropna().union(taken)))
-    for column, parent in table.parents.items():
-        wanted = offered.select(column).dropna().distinct()
-        faults.append(("missing_parent", column, wanted.subtract(stored_among(parent, column, wanted))))
-    return faults
+def _faulty_values(offered: DataFrame, stored: Snapshot, table: Table) -> DataFrame:
+    """A row for each offered value that breaks a key or a reference. It stands in its column; the others are null.
+
+    Equal values are merged before the shuffle, so a parent with a third of the rows costs no more than any other.
+    """
+    holders, sides = {**dict.fromkeys(table.unique, table), **table.parents}, []
+    for column, holder in holders.items():
+        values = offered.select(column).where(F.isnotnull(column))
+        held = _within_reach(stored.read(holder).select(column), values)
+        sides += [values.withColumn("is_stored", F.lit(False)), held.withColumn("is_stored", F.lit(True))]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides).groupBy(*holders)
+    counted = together.agg(F.expr("count_if(NOT is_stored) AS offers"), F.expr("bool_or(is_stored) AS is_stored"))
+    is_key = " OR ".join(f"{column} IS NOT NULL" for column in table.unique)
+    return counted.where(f"offers > 0 AND IF({is_key}, is_stored OR offers > 1, NOT is_stored)").select(*holders)
+
+
+def _within_reach(held: DataFrame, values: DataFrame) -> DataFrame:
+    """A stored column, less what is cheaply seen to be none of ``values``. A small one isn't worth the extra jobs."""
+    if fits_broadcast(held):
+        return held
+    ((column, sql_type),) = held.dtypes
+    if sql_type != "string":
+        held = held.where(F.col(column).between(*values.agg(F.min(column), F.max(column)).first()))
+    return held.join(values, column, "left_semi") if fits_broadcast(values) else held
 
 
 def _with_faults(offered: DataFrame, stored: Snapshot, table: Table) -> DataFrame:
     flagged = offered = offered.select(*table.columns)
+    faulty = materialize(_faulty_values(offered, stored, table))
     found = [F.when(F.greatest(*map(F.isnull, table.not_null)), "missing_value")]
-    for fault, column, values in _faults(offered, stored, table):
-        named = materialize(values.distinct().withColumn(f"fault_of_{column}", F.lit(fault)))
+    for column, fault in _fault_names(table).items():
+        named = faulty.where(F.isnotnull(column)).select(column, F.lit(fault).alias(f"fault_of_{column}"))
         flagged = lookup(flagged, named, column, "left", like=offered)
         found.append(F.col(f"fault_of_{column}"))
     return flagged.select(*table.columns, F.array_distinct(F.array_compact(F.array(*found))).alias("faults"))
