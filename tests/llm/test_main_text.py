@@ -1,5 +1,6 @@
 """All pages here are made up for the tests."""
 
+import random
 import re
 from html import unescape
 
@@ -12,11 +13,24 @@ from tillmart.llm.main_text import main_text, with_main_text
 from tillmart.llm.queries import page_main_text
 
 FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 40), prose(3, 25)
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 TEXT = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + "<li><a href='/x'>Entry</a>" * 5 + "</ul>"
+THREAD = "".join(f"<div class=k9><b>reader {seed}</b><div><p>{prose(seed, 200)}</div></div>" for seed in range(10, 18))
+ARTICLES = "".join(f"<article><p>{prose(seed, 300)}</p></article>" for seed in range(20, 23))
 
 LAYOUTS = {
+    "header of a post": f"<body class=post><header><h1>Site</h1></header><div class=post><header><h1>Title</h1>"
+    f"</header>{PARAGRAPHS}</div><div>{ASIDE}</div>",
+    "header of a section": f"<section><header><h1>Title</h1></header>{PARAGRAPHS}</section>",
+    "long unnamed thread": f"<main><div class=a1>{BODY}</div><div class=b2><h3>8 thoughts</h3>{THREAD}</div></main>",
+    "articles within": f"<article>{BODY}<section>{ARTICLES}</section></article>",
+    "articles beside": f"<article>{BODY}</article><section>{ARTICLES}</section>",
+    "articles below": f"<div>{BODY}</div><section>{ARTICLES}</section>",
+    "notices": f"<div><div class=alert>{ASIDE}</div>{BODY}<ins class=adsbygoogle>Buy</ins><p class=disclaimer>{ASIDE}",
+    "inset links": f"<div><h1>Title</h1><p>{FIRST}</p>{MENU}<p>Short.<p>{SECOND}<p>End.</p>{MENU}<p>Top</p></div>",
+    "flat": f"{MENU}{BODY}{MENU}<p>{ASIDE}</p>",
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
     f"<section><article>{ASIDE}</article></section></main><aside>{ASIDE}</aside><footer>{ASIDE}</footer>",
     "named": f"<div id=header>{ASIDE}</div><div class='cookie-bar'>{ASIDE}</div><div class=post>{BODY}</div>"
@@ -65,6 +79,21 @@ def test_a_second_stretch_stays_only_if_it_surges():
     assert main_text(page, surge=len(SECOND) + 1) == FIRST
 
 
+def test_parts_of_a_text_apart_from_its_headline_are_no_thread():
+    parts = f"<div class=part><h2>One</h2><p>{FIRST}</div><div class=part><h2>Two</h2><p>{SECOND}</div>"
+    page = f"<div><h1>Title</h1><p>{ASIDE}</p></div>{MENU}<div>{parts}</div>"
+    assert main_text(page) == f"Title\n{ASIDE}\nOne\n{FIRST}\nTwo\n{SECOND}"
+
+
+def test_any_jumble_of_tags_gives_tidy_lines():
+    chance = random.Random(0)
+    names = "a article b br div h1 h2 header li main nav p section td ul".split()
+    pieces = [*(f"<{end}{name}>" for name in names for end in ("", "/")), "<a href=x>", "word", ASIDE, " \n", MENU]
+    for _ in range(1000):
+        text = main_text("".join(chance.choices(pieces, k=chance.randint(0, 40))))
+        assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_long_and_deeply_nested_pages_are_read_whole():
     paragraphs = [f"Paragraph {number}." for number in range(20_000)]
     assert main_text("<div><b>" * 20_000 + "</i>" * 20_000 + "<p>".join(["", *paragraphs])) == "\n".join(paragraphs)

@@ -7,6 +7,7 @@ that sum surges, and ends where it dives to zero. Pages are handled one by one,
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,6 +25,13 @@ _MENU_LINK_SHARE = 0.7
 # How much more a stretch weighs if it has the page's headline.
 _HEADLINE_WEIGHT = 4
 
+# The author and date of a reader's comment take at most this many characters, and its lines lie at most this deep.
+_BYLINE_CHARS = 60
+_COMMENT_DEPTH = 4
+
+# Blocks whose lines are short in any text.
+_SHORT_BLOCKS = HEADINGS | {"caption", "dd", "dt", "figcaption", "td", "th"}
+
 
 class _Stretch(NamedTuple):
     """The lines from a rise of the window sum to its next dive, their length and the greatest sum."""
@@ -41,12 +49,18 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The blocks of the page's article in order, one to a line, decoded and with white space reduced to single spaces.
 
     The weightiest stretch is kept whole, however short. Another is kept too if its sum over ``window`` lines reaches
-    ``surge`` characters and it weighs over half as much. If the page marks an article, only that is looked at.
+    ``surge`` characters, and it either weighs over half as much or goes on in the element where a kept one broke off.
+    If the page marks an article, only that is looked at. Threads of comments never outweigh a text with a headline.
     """
-    stretches = list(_stretches(_column(_marked_part(visible_lines(html)), window), window))
-    best = max((stretch.weight for stretch in stretches), default=0)
-    kept = (each for each in stretches if each.weight == best or (each.peak >= surge and 2 * each.weight > best))
-    return "\n".join(line.text for stretch in kept for line in stretch.lines)
+    stretches = list(_stretches(_marked_part(visible_lines(html), window, surge), window))
+    if any(_has_headline(each.lines[:-1]) for each in stretches):
+        stretches = _without_threads(stretches)
+    best, kept = max((each.weight for each in stretches), default=0), []
+    for each in stretches:
+        belongs = 2 * each.weight > best or (kept and _resumes(kept[-1], each.lines[0]))
+        if each.weight == best or (each.peak >= surge and belongs):
+            kept += each.lines
+    return "\n".join(line.text for line in kept)
 
 
 def with_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -60,8 +74,17 @@ def with_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFr
     return pages.withColumn("text", column_function(pages.sparkSession, extract, "string")(whole_text("html")))
 
 
-def _marked_part(lines: list[Line]) -> list[Line]:
-    """The lines in articles, else those in the main part, else all. Teasers don't count as the page's article."""
+def _marked_part(lines: list[Line], window: int, surge: int) -> list[Line]:
+    """The lines in articles, else those in the main part, else all.
+
+    Teasers and comments are marked as articles too. They are told from the page's own by where the headline stands.
+    """
+    if headed := {line.element.landmark for line in lines if _in_article(line) and _has_headline([line])}:
+        return [line for line in lines if line.element.landmark in headed]
+    if len({line.element.landmark for line in lines if _in_article(line)}) > 1:
+        outside = [line for line in lines if not _in_article(line)]
+        if any(each.peak >= surge and _has_headline(each.lines[:-1]) for each in _stretches(outside, window)):
+            lines = outside
     for part in (list(filter(_in_article, lines)), [line for line in lines if line.element.landmark]):
         is_minor = 3 * sum(map(_length, part)) < sum(map(_length, lines))
         if part and not (is_minor and _has_headline(lines) and not _has_headline(part)):
@@ -82,7 +105,8 @@ def _column(lines: list[Line], window: int) -> list[Line | None]:
     return column
 
 
-def _stretches(column: list[Line | None], window: int) -> Iterator[_Stretch]:
+def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
+    column = _column(lines, window)
     lengths = np.array([*(_length(line) if line else 0 for line in column), 0])
     sums = np.convolve(lengths, np.ones(window, int))
     turns = np.flatnonzero(np.diff(sums > 0, prepend=False))
@@ -90,6 +114,38 @@ def _stretches(column: list[Line | None], window: int) -> Iterator[_Stretch]:
         yield _Stretch([line for line in column[rise:dive] if line], lengths[rise:dive].sum(), sums[rise:dive].max())
 
 
+def _resumes(before: Line, line: Line) -> bool:
+    """Whether two lines are blocks of one element within an area, as those around an inset list of links are."""
+    parent = line.element.block.parent
+    return parent is not None and parent is before.element.block.parent and 0 < parent.depth == line.element.depth
+
+
+def _without_threads(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The stretches that have the headline, or of which no more than half is comments."""
+    comments = _comments([line for each in stretches if not _has_headline(each.lines) for line in each.lines])
+    return [each for each in stretches if 2 * sum(map(_length, comments.intersection(each.lines))) <= each.chars]
+
+
+def _comments(lines: list[Line]) -> set[Line]:
+    """The lines in runs of like elements that each begin or end with a byline."""
+    held, runs = defaultdict(list), defaultdict(list)
+    for line in lines:
+        element = line.element.block
+        for _ in range(_COMMENT_DEPTH):
+            if element.parent:
+                held[element].append(line)
+                element = element.parent
+    for element, own in held.items():
+        if element.name in ("div", "li") and _is_byline(own[0]) != _is_byline(own[-1]):
+            runs[element.parent, element.name, element.classes].append(own)
+    return {line for run in runs.values() if len(run) > 1 for own in run for line in own}
+
+
+def _is_byline(line: Line) -> bool:
+    is_short = len(line.text) <= _BYLINE_CHARS and not line.text.endswith((".", "?", "!"))
+    return is_short and line.element.block.name not in _SHORT_BLOCKS
+
+
 def _length(line: Line) -> int:
     return max(1, round(len(line.text) * (1 - line.link_share)))
 

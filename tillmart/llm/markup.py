@@ -49,12 +49,15 @@ _FURNITURE = frozenset(
 )
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disclaimer discussion footer gdpr login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Words in a class or id that mark a text, where a page has no element for that.
+_TEXT_WORDS = frozenset("article entry post story".split())
+
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -84,6 +87,8 @@ class Element:
     in_link: bool = False
     # The outermost article around it, or else the element that is marked as the page's main part.
     landmark: Element | None = None
+    # In a landmark, a section or an element that is named as a text. A header there is not that of the page.
+    in_text: bool = False
     # Marked as furniture beyond doubt, or only by a name that wrappers of the main text have too.
     hidden: bool = False
     suspect: bool = False
@@ -196,10 +201,14 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
 
     names = _DESCRIPTIVE.sub("", element.classes if name in HEADINGS else f"{element.classes} {given.get('id', '')}")
     words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+    if name in ("html", "body"):
+        words.clear()
+    element.in_text = parent.in_text or bool(element.landmark or name == "section" or words & _TEXT_WORDS)
     # The header of an article holds its headline; that of the page doesn't.
-    is_page_header = parent.landmark is None and (name == "header" or words - {"site", "page", "main"} == {"header"})
-    is_named = name not in ("html", "body") and not is_main and not _FURNITURE_WORDS.isdisjoint(words)
-    element.suspect = is_named or name == "form"
+    is_page_header = not element.in_text and (name == "header" or words - {"site", "page", "main"} == {"header"})
+    is_named = not is_main and not _FURNITURE_WORDS.isdisjoint(words)
+    # An article within another is a comment on it.
+    element.suspect = is_named or name == "form" or (name == "article" and in_article)
     element.hidden = (
         parent.hidden
         or is_page_header
