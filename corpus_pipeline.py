@@ -2,10 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept. All but the last
 return the columns they were given, whatever else is among them. An empty table gives an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS OUTPUT``, and in the same way again to resume after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,13 @@ from tillmart.llm.packing import pack_documents
 from tillmart.llm.queries import read_table
 from tillmart.llm.simhash import drop_near_duplicates
 from tillmart.llm.vocabulary import Vocabulary
-from tillmart.sources.scratch import materialize
+from tillmart.schema import Table
+from tillmart.session import build_session
+from tillmart.sources.csv_exports import listed_files
+from tillmart.sources.store import Store
+
+# The mark that ties a store to the files its stages were made from.
+_INPUT_FILES = "input_files"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +71,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents`` in a folder. Each result is written as Parquet, and the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return run_into(Store.scratch(spark), sf_dir)
+
+
+def run_into(store: Store, sf_dir: str) -> DataFrame:
+    """Like `run`, with each result published in ``store`` under its stage's name, and its working files then removed.
+
+    A run that stopped goes on after its last finished stage. If the input files are no longer the same, by path, size
+    and time, it raises ``ValueError`` instead.
+    """
+    spark = store.spark
+    docs, files = read_table(spark, sf_dir, "documents"), listed_files(spark, f"{sf_dir}/documents.parquet")
+    checksum = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    for name, stage in STAGES:
+        with store.transaction() as draft:
+            if draft.marks.setdefault(_INPUT_FILES, checksum) != checksum:
+                raise ValueError(f"{store.root} was made from other files than those now in {sf_dir}")
+            if name not in draft.folders:
+                result = stage(spark, docs, sf_dir)
+                draft.replace(Table.like(name, result), result)
+        docs = draft.read(name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the number of rows and the folder of each stage's result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    given = parser.parse_args(arguments)
+    store = Store(build_session("corpus-pipeline"), given.output)
+    run_into(store, given.corpus)
+    results = store.current()
+    for name, _ in STAGES:
+        print(name, results.read(name).count(), *results.folders[name], sep="\t")
+
+
+if __name__ == "__main__":
+    main()
