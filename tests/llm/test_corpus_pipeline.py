@@ -3,9 +3,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, main, run, run_into
 from tests.llm.corpus import document_table, library_ids, packed, prose
-from tests.support import rows_of
+from tests.support import Crash, crash, rows_of
 
 
 def test_each_stage_takes_effect(spark, tmp_path, tokenizer):
@@ -25,6 +26,25 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer):
     assert found == {doc_id: packed([*library_ids(tokenizer, text), 2]) for doc_id, text in clean.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(store, tmp_path, monkeypatch, capsys):
+    def without(doc_id: int):
+        return lambda spark, docs, sf_dir: docs.where(docs.doc_id != doc_id)
+
+    pq.write_table(document_table([(1, "a"), (2, "b"), (3, "c")]), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(1)), ("second", crash)])
+    with pytest.raises(Crash):
+        run_into(store, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", without(2))])
+    main([str(tmp_path), store.root])
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "2"], ["second", "1"]]
+    assert rows_of(store.current().read("second"), "doc_id", "text") == [(3, "c")]
+
+    pq.write_table(document_table([(4, "d")]), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="other files"):
+        run_into(store, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
