@@ -1,11 +1,13 @@
 """What SQL cannot state about the operational loads: ids, stamps, reruns and stops."""
 
+from itertools import cycle
+
 import pytest
 
 from tests.odd_tables import STAGED_ROWS
 from tests.support import STAGED, Crash, crash, customer, frame, order, rows_of, staged, write_exports
 from tillmart.operators.constraints import ConstraintViolation, require_valid
-from tillmart.plans import corrections, flows, normalize
+from tillmart.plans import corrections, flows, inserts, normalize
 from tillmart.plans.inserts import insert, insert_or_quarantine
 from tillmart.reports.listings import detailed_lines
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO
@@ -66,7 +68,7 @@ def test_loads_survive_a_stop_and_equal_one_batch_per_day(spark, odd_store, monk
     normalize.normalize_loads(odd_store, loads.where("load_date = '2024-02-01'"))
     version = odd_store.current().version
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(normalize, "append_lines", crash)
+        patch.setattr(normalize, "staged_lines", crash)
         normalize.normalize_loads(odd_store, loads)
     assert odd_store.current().version == version
 
@@ -188,6 +190,21 @@ def test_offending_rows_are_named_and_quarantined_and_old_orphans_block_nothing(
     ]
 
 
+@pytest.mark.parametrize("few_values", [True, False])
+def test_large_stored_tables_are_narrowed_without_missing_a_fault(spark, odd_store, monkeypatch, few_values):
+    stored_is_small_then_values_are = cycle([False, few_values])
+    monkeypatch.setattr(inserts, "fits_broadcast", lambda rows: next(stored_is_small_then_values_are))
+    day = "2024-01-01"
+    with odd_store.transaction() as draft:
+        insert(draft, PEDIDO, frame(spark, PEDIDO, [order(22, 1, day)]))
+    rows = [order(22, 1, day, order_id="x"), order(20, 99, day, order_id="O2")]
+    with pytest.raises(ConstraintViolation) as refusal, odd_store.transaction() as draft:
+        insert(draft, PEDIDO, frame(spark, PEDIDO, rows))
+    assert str(refusal.value) == (
+        "pedido.id_cliente: missing_parent; pedido.id_pedido: repeated_id; pedido.order_id: repeated_key"
+    )
+
+
 def test_deleting_one_order_leaves_the_other_slices_alone(spark, store, settings):
     spark.conf.set(IDS_PER_SLICE, "10000000")
     settings({IDS_PER_SLICE: "4"})

@@ -87,8 +87,12 @@ def apply_staged(draft: Draft, staged: DataFrame, load: str | None = None) -> Da
         lambda: upsert_records(draft, PRODUTO, staged, load).named,
         lambda: known_orders(draft, staged, load),
     )
-    insert_orders(draft, orders, customers)
-    return append_lines(draft, staged, orders, products, load)
+    _, lines = side_by_side(
+        draft.spark,
+        lambda: insert_orders(draft, orders, customers),
+        lambda: staged_lines(draft, staged, orders, products, load),
+    )
+    return insert(draft, PEDIDO_ITEM, lines)
 
 
 def note_last_ids(draft: Draft, *tables: Table) -> None:
@@ -176,15 +180,14 @@ def insert_orders(draft: Draft, orders: DataFrame, customers: DataFrame) -> None
     insert(draft, PEDIDO, linked.withColumn("created_at", F.localtimestamp()))
 
 
-def append_lines(
+def staged_lines(
     draft: Draft, staged: DataFrame, orders: DataFrame, products: DataFrame, load: str | None = None
 ) -> DataFrame:
-    """Append a line for each staged row that has a product, and an order by the end of its own batch."""
+    """A new line for each staged row that has a product, and an order by the end of its own batch."""
     rows = staged.where("order_id IS NOT NULL AND product_id IS NOT NULL")
     rows = rows.select(*cleansed("order_id", "product_id", "sales"), _batch(load))
     linked = lookup(lookup(rows, products.select(*PRODUTO.unique), "product_id"), orders, "order_id", like=rows)
-    in_time = linked.where("header.batch IS NULL OR header.batch <= batch")
-    return insert(draft, PEDIDO_ITEM, new_lines(draft, in_time))
+    return new_lines(draft, linked.where("header.batch IS NULL OR header.batch <= batch"))
 
 
 def new_lines(draft: Draft, linked: DataFrame) -> DataFrame:
