@@ -12,6 +12,7 @@ from tests.support import in_order, rows_of
 from tillmart.operators.constraints import ConstraintViolation, audit, require_valid
 from tillmart.operators.keys import assign_keys
 from tillmart.operators.lookup import lookup
+from tillmart.operators.merge import differing
 from tillmart.operators.quantiles import quantile_bounds
 from tillmart.operators.running import running_totals
 from tillmart.operators.series import fill_gaps
@@ -25,6 +26,14 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_differing_rows_are_found_by_blocks_even_if_only_a_null_has_moved(spark, many_tasks):
+    stored = spark.range(5000).selectExpr("id", "IF(id % 2 = 0, 'x', NULL) AS a", "string(NULL) AS b", "-id AS key")
+    changes = [(4, None, "x"), (7, "y", None), (5000, None, None)]
+    kept = stored.drop("key").where("id NOT IN (4, 7, 9)")
+    assert rows_of(differing(kept.union(spark.createDataFrame(changes, kept.schema)), stored)) == changes
+    assert differing(stored.drop("key"), stored).collect() == []
+
+
 def test_keys_are_gapless_over_uneven_and_empty_tasks(spark):
     numbered, last = assign_keys(spark.range(0, 900, numPartitions=9).where("id % 7 = 0 AND id > 250"), "key")
     assert last == 93

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.keys import Numbered, assign_keys
 from tillmart.schema import Table
+from tillmart.session import estimated_bytes, fits_broadcast
+
+# Rows are compared in blocks of this much stored data, or of more where the blocks would be too many to fetch.
+_BLOCK_BYTES = 1 << 12
+_MAX_BLOCKS = 1 << 16
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -36,6 +41,26 @@ def absent(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(stored.select(key), key, "left_anti")
 
 
+def differing(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that no stored row equals in all their columns. Null equals null.
+
+    Large tables are first summed to a checksum per block of rows, and only the blocks that differ are shuffled. So
+    where little has changed, the tables are little more than scanned.
+    """
+    columns = incoming.columns
+    if not fits_broadcast(stored):
+        # Spark's hashes pass over nulls, so the places of those are hashed too.
+        digest = "xxhash64(" + ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns) + ")"
+        block = f"pmod({digest}, {min(estimated_bytes(stored) // _BLOCK_BYTES + 1, _MAX_BLOCKS)})"
+        added = incoming.selectExpr(f"{block} AS block", f"CAST({digest} AS decimal(20)) AS checksum")
+        balance = added.union(stored.selectExpr(block, f"-CAST({digest} AS decimal(20))")).groupBy("block")
+        unequal = balance.agg(F.sum("checksum").alias("rest")).where("rest != 0").collect()
+        in_unequal = f"{block} IN ({', '.join(f'{row.block}L' for row in unequal)})" if unequal else "false"
+        incoming, stored = incoming.where(in_unequal), stored.where(in_unequal)
+    same = [F.col(f"new.`{column}`").eqNullSafe(F.col(f"old.`{column}`")) for column in columns]
+    return incoming.alias("new").join(stored.alias("old"), same, "left_anti")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """All incoming rows, nulls and all, and the stored rows of the keys they don't name."""
     return absent(stored, incoming, key).unionByName(incoming.select(*stored.columns))

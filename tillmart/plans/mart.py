@@ -14,7 +14,7 @@ from tillmart.functions.money import total_or_zero
 from tillmart.operators.constraints import Reader, require_valid
 from tillmart.operators.keys import assign_keys
 from tillmart.operators.lookup import lookup
-from tillmart.operators.merge import resolve_keys, upsert
+from tillmart.operators.merge import differing, resolve_keys, upsert
 from tillmart.operators.series import in_ranges_of
 from tillmart.plans.star import calendar, dimension_members, fact_rows
 from tillmart.schema import DIM_DATE, FACT_SALES, STAR, TOTAL, Table
@@ -151,8 +151,7 @@ def _checked(draft: Draft, tables: Sequence[Table], read: Reader) -> dict[str, i
 def _merge_members(draft: Draft, table: Table, members: DataFrame) -> bool:
     """Upsert the new and changed members of a dimension, and say whether there were any."""
     stored = draft.read(table)
-    same = [F.col(f"new.{column}").eqNullSafe(F.col(f"old.{column}")) for column in members.columns]
-    changes = materialize(members.alias("new").join(stored.alias("old"), same, "left_anti"))
+    changes = materialize(differing(members, stored))
     if changes.isEmpty():
         return False
     if table.key not in changes.columns:
