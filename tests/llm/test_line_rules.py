@@ -1,6 +1,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, document_table, documents, prose, sql_rows, texts_in
 from tests.support import in_order, rows_of
@@ -49,6 +50,32 @@ def test_a_line_must_also_be_in_a_share_of_the_hosts_documents(spark):
     assert rows_of(kept, "doc_id", "text") == [(number, text.removesuffix("\nCommon")) for number, text in rows]
 
 
+@pytest.mark.parametrize("size", [100, 100_000])
+def test_a_passage_goes_and_one_near_copy_stays_on_a_host_of_any_size(spark, size):
+    article, unspaced = "\n".join(prose(seed) for seed in range(200, 204)), "版权所有" * 10
+    texts = [
+        *(f"{prose(number)}\n{FOOTER}\n{unspaced}" for number in range(10)),
+        *(f"{prose(number, 5)}\n{FOOTER}" for number in range(10, 20)),
+        *(f"{article}\n{prose(number, 5)}\n{FOOTER}" for number in range(20, 40)),
+        *(prose(number, 6) for number in range(40, size)),
+    ]
+    judged = with_quality_rules(documents(spark, list(enumerate(texts)))).where("doc_id < 40 AND kept")
+    *cleaned, (survivor, text) = rows_of(judged, "doc_id", "clean_text")
+    assert cleaned == [(number, prose(number)) for number in range(10)]
+    assert text == f"{article}\n{prose(survivor, 5)}"
+
+
+def test_one_near_copy_stays_whole_when_the_edits_lie_in_long_lines(spark, many_tasks):
+    def edited(number: int) -> str:
+        lines = [prose(seed).split() for seed in range(3)]
+        lines[number % 3][number] = "edited"
+        return "\n".join(map(" ".join, lines))
+
+    rows = [*((number, edited(number)) for number in range(30)), (30, f"{edited(30)}\n{edited(30)}")]
+    kept = rows_of(apply_quality_rules(documents(spark, rows)), "doc_id", "text")
+    assert len(set(kept) & set(rows)) == 1
+
+
 def test_odd_rows_keep_their_other_columns(odd_docs, many_tasks):
     kept = apply_quality_rules(odd_docs)
     assert kept.dtypes == odd_docs.dtypes

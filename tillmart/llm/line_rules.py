@@ -21,14 +21,21 @@ _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 8
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# An everyday phrase has at most this many words and characters. The latter tell in scripts that use no spaces.
+_PHRASE_WORDS = 3
+_PHRASE_CHARS = 30
+
+# An edited line is known by this many characters at its beginning or at its end.
+_END_CHARS = 32
+
 
 class Limits(NamedTuple):
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``line_documents`` of its host's documents have it, and more than ``line_share`` of them;
-    the share keeps everyday phrases safe on very large hosts. A document fails the base rules with fewer than
-    ``min_words`` words or with more than ``repeat_percent`` of them in repeated windows. It is depleted if more than
-    ``removed_share`` of the characters of its normalised lines go.
+    A line goes if more than ``line_documents`` of its host's documents have it, however large the host is. Only a
+    phrase of up to three words and 30 characters must also be in more than ``line_share`` of them, as those recur by
+    chance. A document fails the base rules with fewer than ``min_words`` words or with more than ``repeat_percent`` of
+    them in repeated windows. It is depleted if over ``removed_share`` of the characters of its normalised lines go.
     """
 
     line_documents: int = 5
@@ -56,7 +63,9 @@ def with_quality_rules(docs: DataFrame, host: str = "source", limits: Limits = L
 
     Lines compare in lower case, with white space tidied and all numbers alike; blank ones are never removed. Rows
     without a host form one host. Equal texts of a host count as one document, so that a much-copied text is left to
-    deduplication, which keeps one copy, and isn't erased here with all of them.
+    deduplication, which keeps one copy, and isn't erased here with all of them. Likewise, lines that pass the limit
+    only through near copies stay in one of those. A near copy is a document that would be depleted if it lost the
+    frequent lines and all lines that begin or end like them.
     """
     joined, findings, helpers = _judge(docs, host, limits)
     return joined.withColumns(findings).drop(*helpers)
@@ -99,31 +108,86 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _hashed_lines(text: Column) -> Column:
-    """For every line, the ``hash`` and the ``chars`` of its normal form."""
+    """For the normal form of every line, its ``hash``, ``chars``, hashes of both ends and whether it ``is_phrase``."""
+
+    def described(line: Column) -> Column:
+        is_phrase = (F.length(line) <= _PHRASE_CHARS) & (F.substring_index(line, " ", _PHRASE_WORDS) == line)
+        return F.struct(
+            F.xxhash64(line).alias("hash"),
+            F.length(line).alias("chars"),
+            F.xxhash64(F.substring(line, 1, _END_CHARS)).alias("head"),
+            F.xxhash64(F.substring(line, -_END_CHARS, _END_CHARS)).alias("tail"),
+            is_phrase.alias("is_phrase"),
+        )
+
     tidy = F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
     lines = F.split(F.regexp_replace(F.lower(tidy), "[0-9]+", "0"), "\n")
-    return F.transform(
-        lines, lambda line: F.struct(F.xxhash64(F.trim(line)).alias("hash"), F.length(F.trim(line)).alias("chars"))
-    )
+    return F.transform(F.transform(lines, lambda line: F.trim(line)), described)
 
 
 def _removals(hashed: DataFrame, limits: Limits) -> DataFrame:
-    """For each document with boilerplate, the ``places`` of those lines and their ``share`` of its characters."""
-    distinct = materialize(hashed.dropDuplicates(["document"]))
-    host = F.col("document.host").alias("host")
-    written = F.array_distinct(F.filter("lines", lambda line: line["chars"] > 0)["hash"])
-    counted = distinct.select(host, F.explode(written).alias("hash")).groupBy("host", "hash").count()
-    frequent = materialize(counted.where(F.col("count") > limits.line_documents))
-    host_sizes = materialize(distinct.groupBy(host).agg(F.count("*").alias("documents")))
-    widespread = lookup(frequent, host_sizes, "host").where(F.col("count") > limits.line_share * F.col("documents"))
-
-    total = F.aggregate("lines.chars", F.lit(0), lambda so_far, chars: so_far + chars).alias("total")
-    lines = distinct.select("document", host, total, "lines")
+    """For each document with frequent lines, the ``places`` of those that go and their ``share`` of its characters."""
+    distinct = materialize(hashed.dropDuplicates(["document"])).withColumn("host", F.col("document.host"))
+    found = materialize(_occurrences(distinct, materialize(_frequent_lines(distinct, limits)), limits))
+
+    # A line is the near copies' own text if it is within the limit once they count as one. The first of them claims it.
+    others = F.count_distinct(F.when(F.col("copy_rank").isNull(), F.col("document")))
+    claims = found.groupBy("host", "hash").agg(others.alias("others"), F.min("copy_rank").alias("claimant"))
+    claims = claims.where(F.col("others") + 1 <= limits.line_documents).drop("others")
+
+    def chars(of_lines: Column) -> Column:
+        return F.sum(F.when(of_lines, F.col("chars")).otherwise(0))
+
+    def removal(goes: Column) -> Column:
+        places = F.collect_list(F.when(goes, F.col("place")))
+        return F.struct(places.alias("places"), (chars(goes) / F.max("total")).alias("share"))
+
+    is_claimed = F.col("claimant").isNotNull()
+    is_spared = 2 * chars(F.col("claimant") == F.col("copy_rank")) > chars(is_claimed)
+    by_document = lookup(found, claims, ["host", "hash"], "left").groupBy("document")
+    return by_document.agg(F.when(is_spared, removal(~is_claimed)).otherwise(removal(F.lit(True))))
+
+
+def _frequent_lines(distinct: DataFrame, limits: Limits) -> DataFrame:
+    """The ``host``, ``hash``, ``head`` and ``tail`` of the lines that too many of a host's documents have."""
+
+    def once_each(ordered: Column) -> Column:
+        """Unlike ``array_distinct``, this doesn't compare every struct with every other."""
+        return F.filter(ordered, lambda line, at: (line["chars"] > 0) & ~line.eqNullSafe(F.get(ordered, at - 1)))
+
+    written = distinct.select("host", F.inline(_let(F.sort_array("lines"), once_each)))
+    counted = written.groupBy("host", "hash", "head", "tail", "is_phrase").count()
+    repeated = materialize(counted.where(F.col("count") > limits.line_documents))
+    host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("documents")))
+    is_everyday = F.col("is_phrase") & (F.col("count") <= limits.line_share * F.col("documents"))
+    return lookup(repeated, host_sizes, "host").where(~is_everyday).select("host", "hash", "head", "tail")
+
+
+def _occurrences(distinct: DataFrame, frequent: DataFrame, limits: Limits) -> DataFrame:
+    """A row for each place of a frequent line, with the ``total`` characters of its document and its ``copy_rank``.
+
+    Only near copies have a rank. Those that repeat the least come first, and of them the longest, as these are the
+    likeliest to pass the base rules.
+    """
+
+    def summed(sizes: str) -> Column:
+        return F.aggregate(sizes, F.lit(0), lambda so_far, chars: so_far + chars)
+
+    end = F.explode(F.array_distinct(F.array("head", "tail"))).alias("end")
+    lines = distinct.withColumn("total", summed("lines.chars"))
     lines = lines.select("document", "host", "total", F.posexplode("lines").alias("place", "line"))
-    lines = lines.select("document", "host", "total", "place", "line.*")
-    found = lookup(lines, materialize(widespread.select("host", "hash")), ["host", "hash"], "left_semi")
-    removal = F.struct(F.collect_list("place").alias("places"), (F.sum("chars") / F.max("total")).alias("share"))
-    return found.groupBy("document").agg(removal)
+    lines = lines.select("document", "host", "total", "place", "line.*").where(F.col("chars") > 0)
+    ends = lines.select("document", "host", "total", "place", "hash", "chars", end)
+    alike = lookup(ends, frequent.select("host", end).distinct(), ["host", "end"], "left_semi")
+    alike = alike.groupBy("document", "host", "total").agg(
+        F.collect_set(F.struct("place", "hash", "chars")).alias("lines")
+    )
+
+    repeats = F.size("lines") - F.size(F.array_distinct("lines.hash"))
+    rank = F.struct(repeats.alias("repeats"), (-F.col("total")).alias("brevity"), "document")
+    ranked = alike.withColumn("copy_rank", F.when(summed("lines.chars") / F.col("total") > limits.removed_share, rank))
+    candidates = ranked.select("document", "host", "total", "copy_rank", F.inline("lines"))
+    return lookup(candidates, frequent.select("host", "hash"), ["host", "hash"], "left_semi", like=lines)
 
 
 def _without_lines(text: Column, places: Column) -> Column:
