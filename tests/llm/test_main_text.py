@@ -85,6 +85,22 @@ def test_parts_of_a_text_apart_from_its_headline_are_no_thread():
     assert main_text(page) == f"Title\n{ASIDE}\nOne\n{FIRST}\nTwo\n{SECOND}"
 
 
+@pytest.mark.parametrize(("lead_words", "body_words"), [(100, 170), (300, 30), (30, 2000)])
+@pytest.mark.parametrize("title", ["Title", ""])
+def test_all_parts_of_an_article_stay_whatever_their_lengths(title, lead_words, body_words):
+    lead, body = prose(5, lead_words), prose(6, body_words)
+    page = (
+        f"<div class=intro><h1>{title}</h1><p>{lead}</p></div><div class=body><p>{body}</p></div>"
+        f"<div class=end><p>{SECOND}</p></div><div>{ASIDE}</div>"
+    )
+    assert main_text(page) == f"{title}\n{lead}\n{body}\n{SECOND}".lstrip()
+
+
+def test_a_long_body_without_paragraphs_stays_and_the_thread_below_goes():
+    page = f"<div class=intro><h1>Title</h1><p>{SECOND}</p></div><div class=body>{FIRST}</div><div>{THREAD}</div>"
+    assert main_text(page) == f"Title\n{SECOND}\n{FIRST}"
+
+
 def test_any_jumble_of_tags_gives_tidy_lines():
     chance = random.Random(0)
     names = "a article b br div h1 h2 header li main nav p section td ul".split()

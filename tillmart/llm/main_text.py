@@ -48,17 +48,23 @@ class _Stretch(NamedTuple):
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The blocks of the page's article in order, one to a line, decoded and with white space reduced to single spaces.
 
-    The weightiest stretch is kept whole, however short. Another is kept too if its sum over ``window`` lines reaches
-    ``surge`` characters, and it either weighs over half as much or goes on in the element where a kept one broke off.
+    The weightiest stretch is kept whole, however short, and the article starts at the last headline up to it. From
+    there on, every stretch whose sum over ``window`` lines reaches ``surge`` characters is kept unless it is furniture
+    or comments. So is any that surges and weighs over half as much, or goes on in the element where a kept one ended.
     If the page marks an article, only that is looked at. Threads of comments never outweigh a text with a headline.
     """
     stretches = list(_stretches(_marked_part(visible_lines(html), window, surge), window))
     if any(_has_headline(each.lines[:-1]) for each in stretches):
         stretches = _without_threads(stretches)
-    best, kept = max((each.weight for each in stretches), default=0), []
-    for each in stretches:
-        belongs = 2 * each.weight > best or (kept and _resumes(kept[-1], each.lines[0]))
-        if each.weight == best or (each.peak >= surge and belongs):
+    if not stretches:
+        return ""
+    place, best = max(enumerate(stretches), key=lambda entry: entry[1].weight)
+    start = max((at for at in range(place + 1) if _has_headline(stretches[at].lines)), default=0)
+    above, kept = {line.text for each in stretches[:start] for line in each.lines}, []
+    for at, each in enumerate(stretches):
+        belongs = 2 * each.weight > best.weight or (kept and _resumes(kept[-1], each.lines[0]))
+        belongs = belongs or (at >= start and not _is_furniture(each, best, above))
+        if each.weight == best.weight or (each.peak >= surge and belongs):
             kept += each.lines
     return "\n".join(line.text for line in kept)
 
@@ -120,6 +126,25 @@ def _resumes(before: Line, line: Line) -> bool:
     return parent is not None and parent is before.element.block.parent and 0 < parent.depth == line.element.depth
 
 
+def _is_furniture(stretch: _Stretch, best: _Stretch, above: set[str]) -> bool:
+    """Whether a stretch is no part of the article, though no name or tag says so.
+
+    It isn't if it is mostly comments, or only repeats what stood ``above`` the article. Otherwise it is if it has
+    paragraphs in an area of the same landmark, whatever their length. Loose text must be over half as long as ``best``.
+    """
+    is_thread = 2 * sum(map(_length, _comments(stretch.lines))) > stretch.chars
+    if is_thread or all(line.text in above for line in stretch.lines):
+        return True
+    in_landmark = stretch.lines[0].element.landmark is best.lines[0].element.landmark
+    return not (in_landmark and any(map(_is_paragraph, stretch.lines))) and 2 * stretch.chars <= best.chars
+
+
+def _is_paragraph(line: Line) -> bool:
+    """Whether a line is a block of its own within an area, other than the page itself or a cell of its layout."""
+    element = line.element
+    return element.depth > 0 and element.block is not element.area and element.area.name != "td"
+
+
 def _without_threads(stretches: list[_Stretch]) -> list[_Stretch]:
     """The stretches that have the headline, or of which no more than half is comments."""
     comments = _comments([line for each in stretches if not _has_headline(each.lines) for line in each.lines])
