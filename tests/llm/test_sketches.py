@@ -3,7 +3,15 @@ import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
-from tillmart.llm.sketches import containment, containment_in, merge_sketches, sketch, sketch_hex, with_sketch
+from tillmart.llm.sketches import (
+    containment,
+    containment_in,
+    merge_sketches,
+    sketch,
+    sketch_hex,
+    with_containment,
+    with_sketch,
+)
 
 
 def test_sketch_holds_every_distinct_shingle_below_the_fraction():
@@ -35,6 +43,24 @@ def test_containment_between_very_unequal_texts(spark):
     assert rows_of(sketched.select("n", containment("a", "b"))) == list(enumerate(pair[2] for pair in pairs))
 
 
+def test_texts_without_a_sampled_hash_are_unknown_by_sketch_and_compared_exactly(spark):
+    def unsampled(words: int) -> str:
+        return next(text for seed in range(99) if sketch((text := prose(seed, words)).encode())[0] >= 2**60)
+
+    quote, phrase = unsampled(10), unsampled(3)
+    pairs = [
+        (quote, f"{LONG_TEXT} {quote.upper()}", 1),
+        (quote, f"{' '.join(quote.split()[:7])} {LONG_TEXT}", 0.5),
+        (quote, LONG_TEXT, 0),
+        (quote, None, 0),
+        (phrase, f"{LONG_TEXT} {phrase} more", 1),
+    ]
+    rows = spark.createDataFrame([(place, *pair[:2]) for place, pair in enumerate(pairs)], "n int, a string, b string")
+    sketched = with_sketch(with_sketch(rows, "a", into="x"), "b", into="y")
+    found = with_containment(sketched, ("a", "b"), ("x", "y")).select("n", containment("x", "y"), "containment")
+    assert rows_of(found) == [(place, None, pair[2]) for place, pair in enumerate(pairs)]
+
+
 def test_merged_sketches_stand_for_a_collection(spark, many_tasks):
     texts = [prose(seed, 400) for seed in range(4)]
     collection = with_sketch(documents(spark, list(enumerate(texts[:3] * 2))))

@@ -27,6 +27,9 @@ _HASH_RANGE = 1 << 63
 # 2 ** 64 divided by the golden ratio: an odd multiplier that spreads low bits over the high ones.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# A byte that UTF-8 never uses, so it can part two texts in one value.
+_SEPARATOR = b"\xff"
+
 
 def sketch(text: bytes, fraction: float = FRACTION, shingle_words: int = 5) -> np.ndarray:
     """The distinct shingle hashes below ``fraction`` of the hash range, ascending.
@@ -55,13 +58,38 @@ def with_sketch(
     return docs.withColumn(into, column_function(docs.sparkSession, sketches, "array<bigint>")(whole_text(text)))
 
 
-def containment(part: str | Column, whole: str | Column) -> Column:
+def containment(part: str | Column, whole: str | Column, fraction: float = FRACTION) -> Column:
     """The estimated share of the shingles of one sketch's text that the other's has too.
 
-    A text without words is contained in another such text, and in no other.
+    It is null if ``part`` has only a hash above ``fraction``, as the other sketch need not hold that even if its text
+    does; `with_containment` settles those cases. A text without words is contained in another such text, and no other.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.when(~_is_unsampled(part, fraction), F.coalesce(share, (F.size(whole) == 0).cast("double")))
+
+
+def with_containment(
+    pairs: DataFrame,
+    texts: tuple[str, str],
+    sketches: tuple[str, str],
+    into: str = "containment",
+    fraction: float = FRACTION,
+    shingle_words: int = 5,
+) -> DataFrame:
+    """Add the `containment` of the first of two ``texts`` in the second, given their ``sketches``. It is never null.
+
+    Where the first has no hash below the fraction, all shingles of both texts are compared instead. A text with fewer
+    words than a shingle is contained in any that has these words in a row.
+    """
+
+    def shares(joined: pa.Array) -> pa.Array:
+        both = (value.partition(_SEPARATOR) for value in joined.to_pylist())
+        return pa.array([_exact_share(part, whole, shingle_words) if part else None for part, _, whole in both], "f8")
+
+    part, whole = (whole_text(text).cast("binary") for text in texts)
+    open_cases = F.when(_is_unsampled(sketches[0], fraction), F.concat(part, F.lit(_SEPARATOR), whole))
+    exact = column_function(pairs.sparkSession, shares, "double")(open_cases.otherwise(F.lit(b"")))
+    return pairs.withColumn(into, F.coalesce(containment(*sketches, fraction), exact))
 
 
 def sketch_hex(hashes: str | Column) -> Column:
@@ -96,6 +124,20 @@ def _limit(fraction: float) -> int:
     return int(fraction * _HASH_RANGE) - 1
 
 
+def _is_unsampled(hashes: str | Column, fraction: float) -> Column:
+    """Whether a sketch is that of a text with words, but with no hash below the fraction."""
+    return F.coalesce(F.get(hashes, 0) > _limit(fraction), F.lit(False))
+
+
+def _exact_share(part: bytes, whole: bytes, shingle_words: int) -> float:
+    size = min(shingle_words, len(next(word_stretches(part, shingle_words))))
+    missing = wanted = sketch(part, 1, size)
+    for words in word_stretches(whole, size):
+        if len(words) >= size:
+            missing = missing[~np.isin(missing, _shingle_hashes(words, size))]
+    return (len(wanted) - len(missing)) / len(wanted)
+
+
 def _shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     of_words = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     hashes = np.zeros(len(words) - size + 1, np.uint64)
