@@ -5,14 +5,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import rows_of
 from tillmart.llm.queries import quality_scores
 from tillmart.llm.ranking import PASS_MARK, fit_preferences, learn_quality, score_quality, strength_quantile
+from tillmart.llm.text_features import text_features
 
 LABELS = "doc_id bigint, quality int"
 
 
+@pytest.mark.parametrize("text", ["", "a", "a b B a a b", LONG_TEXT, f"{LONG_TEXT} " * 10], ids=range(5))
+def test_repeated_words_and_pairs_are_counted_over_the_whole_text(text):
+    words = text.lower().split()
+    expected = [(len(each) - len(set(each))) / max(len(words), 1) for each in (words, list(zip(words, words[1:])))]
+    assert text_features(pa.array([text]))[0, -5:-3].tolist() == np.float32(expected).tolist()
+
+
 def test_weights_are_recovered_from_noisy_preferences():
     random, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     features = random.normal(size=(500, 3))

@@ -7,6 +7,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 from zstandard import ZstdCompressor
 
 from tillmart.llm.words import word_stretches
@@ -30,13 +31,17 @@ _LONG_WORD = 16
 # Texts with fewer words than each of these are marked, the more the fewer they have.
 _SHORT_TEXTS = (5, 20, 50)
 
+# An odd multiplier for the hash of a pair's first word, so that the order of the two counts.
+_FIRST_OF_PAIR = np.uint64(0x9E3779B97F4A7C15)
+
 FEATURE_COUNT = len(_BYTE_GROUPS) + _LONG_WORD + len(_SHORT_TEXTS) + 6
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row per text: its shares of byte groups and word lengths, its size, and how much it repeats itself.
 
-    Shares enter by their square root, so that a few signs already count.
+    Shares enter by their square root, so that a few signs already count. Repeated words and pairs of words are counted
+    over the whole text, by their 64-bit hashes.
     """
     compressor = ZstdCompressor(level=1)
     features = np.empty((len(texts), FEATURE_COUNT), np.float32)
@@ -46,12 +51,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _features(text: bytes, compressor: ZstdCompressor) -> np.ndarray:
-    lengths, repeated_words, repeated_pairs = np.zeros(_LONG_WORD + 1), 0, 0
+    lengths, hashed = np.zeros(_LONG_WORD + 1), [np.empty(0, np.uint64)]
     for words in word_stretches(text):
         sizes = np.fromiter(map(len, words), np.intp, len(words))
         lengths += np.bincount(np.minimum(sizes, _LONG_WORD), minlength=len(lengths))
-        repeated_words += len(words) - len(set(words))
-        repeated_pairs += len(words) - 1 - len(set(zip(words, words[1:])))
+        hashed.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
+    hashes = np.concatenate(hashed)
+    repeated_words, repeated_pairs = _repeats(hashes), _repeats(hashes[:-1] * _FIRST_OF_PAIR + hashes[1:])
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
     word_count, byte_count, line_count = max(lengths.sum(), 1), max(len(text), 1), max(len(lines), 1)
     return np.concatenate(
@@ -69,3 +75,9 @@ def _features(text: bytes, compressor: ZstdCompressor) -> np.ndarray:
             ],
         ]
     )
+
+
+def _repeats(hashes: np.ndarray) -> int:
+    """How many of the hashes equal an earlier one."""
+    ordered = np.sort(hashes)
+    return np.count_nonzero(ordered[1:] == ordered[:-1])
