@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -113,6 +116,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that go through each shuffle in the plan of ``result``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def in_order(rows) -> list[tuple]:
     """Sorted with nulls last. Floats don't take part, since their last digits may differ."""
     return sorted(rows, key=lambda row: [(value is None, None if isinstance(value, float) else value) for value in row])

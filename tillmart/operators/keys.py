@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.sources.scratch import materialize
+from tillmart.sources.scratch import COMPACT, materialize
 
 # monotonically_increasing_id() holds the row's position in its task in the lower bits, and the task above them.
 _POSITION_BITS = 33
@@ -32,7 +32,7 @@ def assign_keys(rows: DataFrame, key: str, after: int = 0) -> Numbered:
         rows = rows.sortWithinPartitions(F.col(key).isNotNull())
     else:
         rows = rows.select(F.lit(None).cast("bigint").alias(key), "*")
-    fixed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    fixed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), **COMPACT)
     task = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(fixed.where(F.col(key).isNull()).groupBy(task).count().collect())
 

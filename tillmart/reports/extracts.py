@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.dates import is_weekend
 from tillmart.functions.money import total
-from tillmart.reports.sales import MartSales, OperationalSales
+from tillmart.reports.sales import FlatSales, MartSales, OperationalSales
 from tillmart.reports.standard import write_standard_reports
 from tillmart.schema import CLIENTE, DIM_DATE, PRODUTO, Table
 from tillmart.session import side_by_side
@@ -20,6 +22,9 @@ SUMMARY_CUBE = "summary_cube"
 # The dimensions of the summary that are the same for all lines of an order.
 _OF_ORDER = ("year", "region", "segment", "ship_mode")
 
+# So many categories have a bit each in one number.
+_CATEGORY_BITS = 63
+
 
 def flat_sales(sales: OperationalSales) -> DataFrame:
     """One wide row per fact with its order, customer and product, and the calendar parts of both dates."""
@@ -54,7 +59,8 @@ def summary_cube(sales: OperationalSales) -> DataFrame:
     order has a row per category and one for all categories, order counts simply add up along the other dimensions.
     """
     order_parts = _order_parts(sales.product_lines("category"), "id_pedido")
-    return _all_levels(order_parts.join(sales.customer_orders(*_OF_ORDER), "id_pedido"))
+    described = order_parts.join(sales.customer_orders(*_OF_ORDER), "id_pedido")
+    return _all_levels(described.withColumn("order_count", F.lit(1)))
 
 
 def mart_flat_sales(mart: Snapshot) -> DataFrame:
@@ -68,31 +74,60 @@ def mart_flat_sales(mart: Snapshot) -> DataFrame:
 
 def refresh_dashboards(mart: Snapshot, output: Store) -> Snapshot:
     """Replace the wide extract, the summary and the five reports at once, all from one version of the mart."""
-
-    def write_extracts() -> None:
+    with output.transaction() as draft:
         flat = mart_flat_sales(mart)
-        table = Table.like(FLAT_SALES, flat, partitioned_by=("order_year",))
+        table = replace(Table.like(FLAT_SALES, flat, partitioned_by=("order_year",)), compact=True)
         draft.replace(table, flat)
-        facts = draft.read(table).withColumnRenamed("order_year", "year")
-        summary = _all_levels(_order_parts(facts, "order_id", *_OF_ORDER))
-        draft.replace(Table.like(SUMMARY_CUBE, summary), summary)
-
-    with output.transaction() as draft:
-        side_by_side(mart.spark, write_extracts, lambda: write_standard_reports(draft, mart))
+        facts = draft.read(table).withColumnsRenamed({"order_year": "year", "order_month": "month"})
+        summary = _all_levels(_counts_and_sales(facts, *_OF_ORDER))
+        side_by_side(
+            mart.spark,
+            lambda: draft.replace(Table.like(SUMMARY_CUBE, summary), summary),
+            lambda: write_standard_reports(draft, mart, FlatSales(facts)),
+        )
     return output.current()
 
 
 def sales_by_date_role(flat: DataFrame) -> DataFrame:
     """Monthly lines, orders and sales of :func:`mart_flat_sales` by region and category, once by each of its dates."""
     roles = "stack(2, 'order', order_year, order_month, 'ship', ship_year, ship_month) AS (date_role, year, month)"
-    dated = flat.selectExpr(roles, "region", "category", "order_id", "sales")
-    return dated.groupBy("date_role", "year", "month", "region", "category").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        total("sales").alias("total_sales"),
+    dated = flat.selectExpr(roles, "region", "category", "order_id", "order_id IS NOT NULL AS has_order", "sales")
+    group = ("date_role", "year", "month", "region")
+    parts = _counts_and_sales(dated, *group, "has_order").where("no_category = 0")
+    return parts.groupBy(*group, "category").agg(
+        F.sum("line_count").alias("line_count"),
+        F.expr("sum(IF(has_order, order_count, 0)) AS order_count"),
+        total("total_sales").alias("total_sales"),
     )
 
 
+def _counts_and_sales(lines: DataFrame, *group: str) -> DataFrame:
+    """Rows that add up to the lines, distinct orders and sales of each group: per category, and with ``no_category``.
+
+    Lines and sales are summed where they lie. Only counting the orders takes a shuffle, of one short row per order.
+    """
+    sums = lines.groupBy(*group, "category").agg(F.count("*").alias("line_count"), total("sales").alias("total_sales"))
+    sums = sums.selectExpr(*group, "array(category) AS categories", "line_count", "0L AS order_count", "total_sales")
+    orders = _orders_by_categories(lines, *group).withColumn("line_count", F.lit(0))
+    both = sums.unionByName(orders, allowMissingColumns=True)
+    spread = both.selectExpr("*", "posexplode(concat(array(string(NULL)), categories)) AS (place, category)")
+    return spread.withColumn("no_category", F.expr("int(place = 0)")).drop("place", "categories")
+
+
+def _orders_by_categories(lines: DataFrame, *group: str) -> DataFrame:
+    """For each group, sets of ``categories`` and the ``order_count`` of orders that have just those."""
+    orders = lines.groupBy("order_id", *group)
+    known = [row.category for row in lines.select("category").distinct().take(_CATEGORY_BITS + 1)]
+    if not 0 < len(known) <= _CATEGORY_BITS:
+        listed = orders.agg(F.expr("collect_set(struct(category)).category AS categories"))
+        return listed.selectExpr(*group, "categories", "1L AS order_count")
+    names = [F.lit(name).cast("string") for name in known]
+    bit = F.coalesce(*(F.when(name.eqNullSafe(F.col("category")), 1 << place) for place, name in enumerate(names)))
+    counted = orders.agg(F.bit_or(bit.cast("bigint")).alias("bits")).groupBy(*group, "bits").count()
+    categories = F.filter(F.array(*names), lambda _, place: F.getbit("bits", place) == 1)
+    return counted.select(*group, categories.alias("categories"), F.col("count").alias("order_count"))
+
+
 def _order_parts(lines: DataFrame, *order: str) -> DataFrame:
     """For each order, a row per category and one for all categories."""
     return lines.groupingSets([[*order, "category"], list(order)], *order, "category").agg(
@@ -102,9 +137,10 @@ def _order_parts(lines: DataFrame, *order: str) -> DataFrame:
     )
 
 
-def _all_levels(order_parts: DataFrame) -> DataFrame:
-    sums = (F.sum("line_count").alias("line_count"), total("total_sales").alias("total_sales"))
-    finest = order_parts.groupBy(*_OF_ORDER, "category", "no_category").agg(*sums, F.count("*").alias("order_count"))
+def _all_levels(parts: DataFrame) -> DataFrame:
+    counts = (F.sum(count).alias(count) for count in ("line_count", "order_count"))
+    sums = (*counts, total("total_sales").alias("total_sales"))
+    finest = parts.groupBy(*_OF_ORDER, "category", "no_category").agg(*sums)
 
     # This row adds nothing, but makes the overall row exist without facts.
     nothing = finest.sparkSession.sql("SELECT 1 AS no_category, 0 AS line_count, 0 AS order_count")
@@ -113,7 +149,7 @@ def _all_levels(order_parts: DataFrame) -> DataFrame:
     return (
         finest.unionByName(nothing, allowMissingColumns=True)
         .groupingSets([[*kept, "category", "no_category"] for kept in subsets], *_OF_ORDER, "category", "no_category")
-        .agg(F.expr(f"{level_code} + no_category * 2 AS level_code"), *sums, F.sum("order_count").alias("order_count"))
+        .agg(F.expr(f"{level_code} + no_category * 2 AS level_code"), *sums)
         .where("line_count > 0 OR level_code = 31")
         .select(
             *("level_code", "year", "region", "segment", "category", "ship_mode"),

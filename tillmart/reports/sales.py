@@ -120,21 +120,28 @@ class MartSales:
         self._facts = mart.read(FACT_SALES) if years is None else mart.read_slices(FACT_SALES, years)
 
     def lines(self, *columns: str) -> DataFrame:
-        """One row per fact. Calendar parts are those of the order date, or of the ship date after ``ship_``."""
+        """One row per fact. Calendar parts are those of the order date, or of the ship date after ``ship_``.
+
+        The dimensions that need a shuffle are joined first, so that the columns of the others are never shuffled.
+        """
         facts = self._facts
+        wanted = {
+            dimension: self.mart.read(dimension).select(dimension.key, *held)
+            for dimension in (DIM_PRODUCT, DIM_CUSTOMER, DIM_SHIP_MODE)
+            if (held := _held_by(dimension, columns))
+        }
+        for dimension in sorted(wanted, key=lambda each: fits_broadcast(wanted[each])):
+            how = "left" if dimension is DIM_SHIP_MODE else "inner"
+            facts = lookup(facts, wanted[dimension], dimension.key, how, like=self._facts)
         as_shipped = {"date_sk": "ship_date_sk", "full_date": "ship_date"}
         as_shipped |= {part: f"ship_{part}" for part in DIM_DATE.attributes}
         if of_shipping := [column for column in columns if column in as_shipped.values() and column != "ship_date_sk"]:
             days = self.mart.read(DIM_DATE).withColumnsRenamed(as_shipped).select("ship_date_sk", *of_shipping)
-            facts = lookup(facts, days, "ship_date_sk", "left")
+            facts = lookup(facts, days, "ship_date_sk", "left", like=self._facts)
         if of_day := [column for column in columns if column in ("order_date", *_DATE_COLUMNS)]:
             days = self.mart.read(DIM_DATE).withColumnsRenamed({"date_sk": "order_date_sk", "full_date": "order_date"})
             days = days.withColumn("month_number", month_number("order_date")).select("order_date_sk", *of_day)
             facts = lookup(facts, days, "order_date_sk", like=self._facts)
-        for dimension, how in ((DIM_SHIP_MODE, "left"), (DIM_PRODUCT, "inner"), (DIM_CUSTOMER, "inner")):
-            if held := _held_by(dimension, columns):
-                members = self.mart.read(dimension).select(dimension.key, *held)
-                facts = lookup(facts, members, dimension.key, how, like=self._facts)
         return facts.select(*columns)
 
     def totals(self, *columns: str) -> DataFrame:
@@ -147,6 +154,16 @@ class MartSales:
         return _summed(per_member.join(self.mart.read(large[0]), large[0].key), columns, "total_sales")
 
 
+class FlatSales:
+    """Facts that already hold the values of their dimensions, so that summing them takes no join."""
+
+    def __init__(self, facts: DataFrame):
+        self._facts = facts
+
+    def totals(self, *columns: str) -> DataFrame:
+        return _summed(self._facts, columns, "sales")
+
+
 class SummedSales:
     """Totals by a fixed set of columns, computed once, so that several reports share one pass over the facts."""
 

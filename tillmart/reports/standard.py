@@ -151,9 +151,12 @@ def save_standard_reports(mart: Snapshot, output: Store) -> Snapshot:
     return output.current()
 
 
-def write_standard_reports(draft: Draft, mart: Snapshot) -> None:
-    """Replace the five standard reports, and mark which version of the mart they show."""
-    sales = SummedSales(MartSales(mart), "year", "month", "region", "segment", "category")
+def write_standard_reports(draft: Draft, mart: Snapshot, extract: Sales | None = None) -> None:
+    """Replace the five standard reports, and mark which version of the mart they show.
+
+    An ``extract`` of that version spares joining its facts to their dimensions again.
+    """
+    sales = SummedSales(extract or MartSales(mart), "year", "month", "region", "segment", "category")
     side_by_side(mart.spark, *(partial(_write_report, draft, name, sales) for name in STANDARD_REPORTS))
     draft.marks["mart_version"] = mart.version
 
