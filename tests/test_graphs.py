@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import LINES, PRODUCTS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_columns
 from tillmart.models.queries import product_copurchase_rank
+from tillmart.operators import pooling
 from tillmart.operators.baskets import Baskets
 from tillmart.operators.centrality import page_rank
 from tillmart.operators.components import linked_groups
@@ -64,6 +65,29 @@ def test_page_rank_solves_its_equations(spark):
     assert_same_rows(rows_of(page_rank(baskets_of(spark))), sorted(solved_scores(SETS).items()), tolerance=1e-8)
 
 
+def test_a_step_of_page_rank_shuffles_no_basket(spark, monkeypatch):
+    shuffles, write = [], Steps.materialize
+
+    def recorded(steps, rows):
+        shuffles.extend(shuffled_columns(rows))
+        return write(steps, rows)
+
+    monkeypatch.setattr(Steps, "materialize", recorded)
+    page_rank(Baskets(spark.range(8).selectExpr("id DIV 2 AS trip", "id % 4 AS thing"), "trip", "thing"))
+    assert shuffles and not any("basket" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("largest_packed", [100, 30, 0], ids=["all packed", "two joined", "all joined"])
+def test_items_receive_the_sums_of_their_baskets_whatever_their_size(spark, monkeypatch, largest_packed):
+    monkeypatch.setattr(pooling, "_LARGEST_PACKED", largest_packed)
+    monkeypatch.setattr(pooling, "_BLOCK_MEMBERS", 100)
+    rows = [(basket, str(item), len(items)) for basket, items in enumerate(SETS) for item in items]
+    members = spark.createDataFrame(rows, "basket int, item string, size int")
+    expected = sorted((str(item), sum(sum(items) for items in SETS if item in items)) for item in set(chain(*SETS)))
+    with pooling.pooling(members) as pool:
+        assert rows_of(pool(members.selectExpr("item", "double(item) AS sent").distinct())) == expected
+
+
 @pytest.mark.parametrize("item", ["id", "IF(id % 2 = 0, 0, id)"], ids=["even", "one hot item"])
 def test_a_repeated_lookup_shuffles_only_the_parents(spark, many_tasks, item):
     rows = spark.range(400).selectExpr("id AS basket", f"{item} AS item")

@@ -9,20 +9,15 @@ and Gear (1989) that needs one reduction per step, solve it in far fewer steps t
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.baskets import Baskets
-from tillmart.operators.lookup import repeated_lookup
+from tillmart.operators.pooling import Pool, pooling
 from tillmart.sources.scratch import Steps, materialize
 
 _MAX_STEPS = 200
 
-# Joins the members of all baskets to a table of items, or to one of baskets.
-_Members = Callable[[DataFrame], DataFrame]
-
 
 def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``item`` and ``score`` for every item that shares a basket. The scores add up to 1.
@@ -31,12 +26,11 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-9)
     """
     members = baskets.members.where("size > 1")
     items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
-    members = members.select("basket", "item")
-    with repeated_lookup(members, "item") as by_item, repeated_lookup(members, "basket") as by_basket:
-        return _solve(materialize(items), by_item, by_basket, damping, tolerance)
+    with pooling(members) as pool:
+        return _solve(materialize(items), pool, damping, tolerance)
 
 
-def _solve(items: DataFrame, by_item: _Members, by_basket: _Members, damping: float, tolerance: float) -> DataFrame:
+def _solve(items: DataFrame, pool: Pool, damping: float, tolerance: float) -> DataFrame:
     item_count, mean_weight = items.agg(F.count("*"), F.coalesce(F.avg("weight"), F.lit(1.0))).first()
 
     # x is the score per unit of link weight, scaled so that the right-hand side is 1. r is the residual, p the
@@ -46,7 +40,7 @@ def _solve(items: DataFrame, by_item: _Members, by_basket: _Members, damping: fl
     state = items.selectExpr("*", *start, "0D AS p", "0D AS kp")
     states, step, norm = Steps(), None, None
     for _ in range(_MAX_STEPS):
-        state = states.materialize(_with_product(state, by_item, by_basket, damping))
+        state = states.materialize(_with_product(state, pool, damping))
         sums = ("sum(r * r / weight)", "sum(kr * r / weight)", f"count_if(abs(r) > {tolerance} * x * weight)")
         new_norm, curvature, unsettled = state.selectExpr(*sums).first()
         if not unsettled:
@@ -60,10 +54,8 @@ def _solve(items: DataFrame, by_item: _Members, by_basket: _Members, damping: fl
     raise ArithmeticError(f"the scores did not settle in {_MAX_STEPS} steps")
 
 
-def _with_product(state: DataFrame, by_item: _Members, by_basket: _Members, damping: float) -> DataFrame:
+def _with_product(state: DataFrame, pool: Pool, damping: float) -> DataFrame:
     """Add ``kr``: the item's own ``r`` less the damped sum of ``r / weight`` over its links."""
-    sent = by_item(state.selectExpr("item", "r / weight AS sent"))
-    pooled = sent.groupBy("basket").agg(F.expr("sum(sent) AS pooled"))
-    received = by_basket(pooled).groupBy("item").agg(F.expr("sum(pooled) AS received"))
+    received = pool(state.selectExpr("item", "r / weight AS sent"))
     from_others = "received - baskets * r / weight"
     return state.join(received, "item").selectExpr(*state.columns, f"r - {damping!r}D * ({from_others}) AS kr")
