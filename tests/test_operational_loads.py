@@ -12,7 +12,7 @@ from tillmart.plans.inserts import insert, insert_or_quarantine
 from tillmart.reports.listings import detailed_lines
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO
 from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
-from tillmart.sources.store import IDS_PER_SLICE, Store
+from tillmart.sources.store import IDS_PER_SLICE, Draft, Store
 from tillmart.sources.warehouse import Operational
 
 
@@ -190,6 +190,28 @@ def test_offending_rows_are_named_and_quarantined_and_old_orphans_block_nothing(
     ]
 
 
+def test_refused_rows_are_written_to_quarantine_only(spark, store, monkeypatch):
+    offered, written, append = frame(spark, CLIENTE, [customer(1), customer(2)]), [], Draft.append
+    insert_or_quarantine(store, CLIENTE, offered)
+
+    def recorded(draft, table, rows):
+        written.append(table.name)
+        return append(draft, table, rows)
+
+    monkeypatch.setattr(Draft, "append", recorded)
+    assert insert_or_quarantine(store, CLIENTE, offered) == (2, 2, 2, 0, 2, True, 2)
+    assert written == ["cliente_quarantine"]
+
+
+def test_a_faulty_id_does_not_take_its_neighbours_along(spark, store, many_tasks):
+    insert_or_quarantine(store, CLIENTE, frame(spark, CLIENTE, [customer(-64), customer(62), customer(2**63 - 1)]))
+    ids = [-65, -64, -1, -1, 0, 62, 63, 63, 63, 64, 2**63 - 2, 2**63 - 1]
+    offered = [customer(number, customer_id=f"N{place}") for place, number in enumerate(ids)]
+    assert insert_or_quarantine(store, CLIENTE, frame(spark, CLIENTE, offered)) == (12, 8, 0, 0, 8, True, 7)
+    added = store.current().read(CLIENTE).where("customer_id LIKE 'N%'")
+    assert rows_of(added, "id_cliente") == [(-65,), (0,), (64,), (2**63 - 2,)]
+
+
 @pytest.mark.parametrize("few_values", [True, False])
 def test_large_stored_tables_are_narrowed_without_missing_a_fault(spark, odd_store, monkeypatch, few_values):
     stored_is_small_then_values_are = cycle([False, few_values])

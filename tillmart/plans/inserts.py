@@ -1,7 +1,8 @@
 """Inserts into the operational tables under their declared keys, required columns and references.
 
 Only the offered rows are judged, so faults in rows that were stored earlier never block a valid insert. Stored tables
-are read for one column each, large ones only as far as the offered values reach, and all checks share one shuffle.
+are read for one column each, large ones only as far as the offered values reach. Ids are compared in blocks of 64,
+one bit each, so that there are up to 64 times fewer of them to shuffle and to look up.
 """
 
 from __future__ import annotations
@@ -10,18 +11,20 @@ import logging
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.constraints import ConstraintViolation
 from tillmart.operators.lookup import lookup
 from tillmart.schema import Table
-from tillmart.session import fits_broadcast
-from tillmart.sources.scratch import materialize
+from tillmart.session import fits_broadcast, side_by_side
+from tillmart.sources.scratch import COMPACT, materialize
 from tillmart.sources.store import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
+_FAULTS = ("missing_value", "repeated_id", "repeated_key", "missing_parent")
+
 
 class Outcome(NamedTuple):
     """What became of offered rows. Each fault is counted in rows, and a row may have several."""
@@ -39,12 +42,8 @@ def insert(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows and return them as written, or raise `ConstraintViolation`, naming each constraint they break."""
     before = Snapshot(draft.spark, draft.version, dict(draft.folders), {})
     written = draft.append(table.unconstrained, rows)
-    faults = (F.when(F.isnotnull(column), f"{column}: {fault}") for column, fault in _fault_names(table).items())
-    nulls = (F.when(F.isnull(column), f"{column}: missing_value") for column in table.not_null)
-    incomplete = written.where(" OR ".join(f"{column} IS NULL" for column in table.not_null))
-    labels = _faulty_values(written, before, table).select(F.coalesce(*faults))
-    if broken := labels.union(incomplete.select(F.explode(F.array(*nulls)))).dropna().distinct().collect():
-        raise ConstraintViolation("; ".join(sorted(f"{table.name}.{label}" for (label,) in broken)))
+    if broken := _broken_constraints(written, _faulty_values(written, before, table), table):
+        raise ConstraintViolation(broken)
     return written
 
 
@@ -52,43 +51,87 @@ def insert_or_quarantine(operational: Store, table: Table, offered: DataFrame) -
     """Insert rows as they are, ids included, all or nothing.
 
     If that is refused, the offending rows are kept whole in ``<table>_quarantine`` with their ``faults``, and the
-    others are inserted anew, both in one transaction.
+    others are inserted anew, both in one transaction. The rows are judged before any is written, so a refusal costs
+    no write. They are read more than once, so ``offered`` should be a table scan.
     """
     operational.create(table, *table.parents.values())
-    try:
-        with operational.transaction() as draft:
+    offered = offered.select(*(F.col(column).cast(sql_type) for column, sql_type in table.types.items()))
+    with operational.transaction() as draft:
+        found = _faulty_values(offered, draft, table)
+        faulty = dict(zip(found, side_by_side(draft.spark, *(partial(materialize, each) for each in found.values()))))
+        if broken := _broken_constraints(offered, faulty, table):
+            log.warning("insert refused: %s", broken)
+            counts = _quarantine(draft, table, _with_faults(offered, faulty, table))
+        else:
             counts = (insert(draft, table, offered).count(), 0, 0, 0, 0)
-    except ConstraintViolation as refusal:
-        log.warning("insert refused: %s", refusal)
-        with operational.transaction() as draft:
-            judged, offends = materialize(_with_faults(offered, draft, table)), F.size("faults") > 0
-            kinds = (F.array_contains("faults", kind) for kind in ("repeated_id", "repeated_key", "missing_parent"))
-            counts = judged.agg(F.count("*"), *map(F.count_if, kinds), F.count_if(offends)).first()
-            draft.append(Table.like(f"{table.name}_quarantine", judged), judged.where(offends))
-            if counts[-1] < counts[0]:
-                insert(draft, table, judged.where(~offends))
     return Outcome(*counts, was_refused=counts[-1] > 0, stored_rows=draft.read(table).count())
 
 
+def _quarantine(draft: Draft, table: Table, judged: DataFrame) -> tuple[int, ...]:
+    """Set the offending rows aside and insert the others. Returns the counts that an `Outcome` begins with."""
+    offends = F.greatest(*_FAULTS)
+    counts = judged.agg(F.count("*"), *map(F.count_if, _FAULTS[1:]), F.count_if(offends)).first()
+    # Unlike array_compact, array_remove is compiled with the rest of its stage.
+    faults = F.array_remove(F.array(*(F.when(F.col(fault), fault).otherwise("") for fault in _FAULTS)), "")
+    offending = judged.where(offends).select(*table.columns, faults.alias("faults"))
+    draft.append(Table.like(f"{table.name}_quarantine", offending), offending)
+    if counts[-1] < counts[0]:
+        insert(draft, table, judged.where(~offends))
+    return tuple(counts)
+
+
+def _broken_constraints(offered: DataFrame, faulty: dict[str, DataFrame], table: Table) -> str:
+    """The names of the constraints that the offered rows break; empty if there is none."""
+    labels = (faulty[column].select(F.lit(f"{column}: {fault}")) for column, fault in _fault_names(table).items())
+    nulls = (F.when(F.isnull(column), f"{column}: missing_value") for column in table.not_null)
+    incomplete = offered.where(" OR ".join(f"{column} IS NULL" for column in table.not_null))
+    broken = reduce(DataFrame.union, labels, incomplete.select(F.explode(F.array(*nulls)))).dropna().distinct()
+    return "; ".join(sorted(f"{table.name}.{label}" for (label,) in broken.collect()))
+
+
 def _fault_names(table: Table) -> dict[str, str]:
     """The fault that each key and reference can have."""
     return dict(zip(table.unique, ("repeated_id", "repeated_key"))) | dict.fromkeys(table.parents, "missing_parent")
 
 
-def _faulty_values(offered: DataFrame, stored: Snapshot, table: Table) -> DataFrame:
-    """A row for each offered value that breaks a key or a reference. It stands in its column; the others are null.
+def _faulty_values(offered: DataFrame, stored: Snapshot, table: Table) -> dict[str, DataFrame]:
+    """For each key and reference, the offered values that break it: their ``block``, and their ``bits`` in it.
 
     Equal values are merged before the shuffle, so a parent with a third of the rows costs no more than any other.
     """
-    holders, sides = {**dict.fromkeys(table.unique, table), **table.parents}, []
-    for column, holder in holders.items():
+    faulty = {}
+    for column, holder in {**dict.fromkeys(table.unique, table), **table.parents}.items():
         values = offered.select(column).where(F.isnotnull(column))
         held = _within_reach(stored.read(holder).select(column), values)
-        sides += [values.withColumn("is_stored", F.lit(False)), held.withColumn("is_stored", F.lit(True))]
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides).groupBy(*holders)
-    counted = together.agg(F.expr("count_if(NOT is_stored) AS offers"), F.expr("bool_or(is_stored) AS is_stored"))
-    is_key = " OR ".join(f"{column} IS NOT NULL" for column in table.unique)
-    return counted.where(f"offers > 0 AND IF({is_key}, is_stored OR offers > 1, NOT is_stored)").select(*holders)
+        (block, bit), none = _block_and_bit(table, column), F.lit(0).cast("bigint")
+        both = values.select(block, bit, none).union(held.select(block, none, bit)).toDF("block", "offered", "stored")
+        found = _repeats(both) if column in table.unique else _without_parent(both)
+        faulty[column] = found.where("bits != 0")
+    return faulty
+
+
+def _block_and_bit(table: Table, column: str) -> tuple[Column, Column]:
+    """Where a value stands. A text is a block of its own."""
+    if table.types[column] not in ("int", "bigint"):
+        return F.col(column), F.lit(1).cast("bigint")
+    return F.shiftright(column, 6), F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
+def _without_parent(both: DataFrame) -> DataFrame:
+    return both.groupBy("block").agg(F.expr("bit_or(offered) & ~bit_or(stored) AS bits"))
+
+
+def _repeats(both: DataFrame) -> DataFrame:
+    """Offers are counted one by one only in the blocks that have more of them than distinct values."""
+    doubts = "count_if(offered != 0) > bit_count(bit_or(offered)) AS has_repeats"
+    blocks = both.groupBy("block").agg(F.expr("bit_or(offered) & bit_or(stored) AS bits"), F.expr(doubts))
+    blocks = materialize(blocks.where("bits != 0 OR has_repeats"))
+    doubtful = blocks.where("has_repeats").select("block")
+    if doubtful.isEmpty():
+        return blocks.drop("has_repeats")
+    offers = lookup(both.where("offered != 0"), materialize(doubtful), "block", "left_semi")
+    repeated = offers.groupBy("block", "offered").count().where("count > 1").drop("count")
+    return blocks.drop("has_repeats").union(repeated).groupBy("block").agg(F.bit_or("bits").alias("bits"))
 
 
 def _within_reach(held: DataFrame, values: DataFrame) -> DataFrame:
@@ -101,12 +144,16 @@ def _within_reach(held: DataFrame, values: DataFrame) -> DataFrame:
     return held.join(values, column, "left_semi") if fits_broadcast(values) else held
 
 
-def _with_faults(offered: DataFrame, stored: Snapshot, table: Table) -> DataFrame:
-    flagged = offered = offered.select(*table.columns)
-    faulty = materialize(_faulty_values(offered, stored, table))
-    found = [F.when(F.greatest(*map(F.isnull, table.not_null)), "missing_value")]
+def _with_faults(offered: DataFrame, faulty: dict[str, DataFrame], table: Table) -> DataFrame:
+    """The offered rows with a flag for each kind of fault. If that takes a shuffle, they are written down."""
+    flagged, shuffles = offered, False
+    found = dict.fromkeys(_FAULTS, F.lit(False)) | {"missing_value": F.greatest(*map(F.isnull, table.not_null))}
     for column, fault in _fault_names(table).items():
-        named = faulty.where(F.isnotnull(column)).select(column, F.lit(fault).alias(f"fault_of_{column}"))
-        flagged = lookup(flagged, named, column, "left", like=offered)
-        found.append(F.col(f"fault_of_{column}"))
-    return flagged.select(*table.columns, F.array_distinct(F.array_compact(F.array(*found))).alias("faults"))
+        if not faulty[column].isEmpty():
+            (block, bit), bits = _block_and_bit(table, column), f"bits_of_{column}"
+            named, blocks = faulty[column].withColumnRenamed("bits", bits), offered.select(block.alias("block"))
+            flagged = lookup(flagged.withColumn("block", block), named, "block", "left", like=blocks)
+            found[fault] |= F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+            shuffles |= not fits_broadcast(named)
+    judged = flagged.select(*table.columns, *(flag.alias(fault) for fault, flag in found.items()))
+    return materialize(judged, **COMPACT) if shuffles else judged
