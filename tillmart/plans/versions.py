@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.money import total_or_zero
-from tillmart.reports.sales import MartSales
-from tillmart.schema import DIM_DATE, DIMENSIONS, FACT_SALES, TOTAL, Table
+from tillmart.operators.lookup import has_hot_key, lookup
+from tillmart.schema import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SHIP_MODE, DIMENSIONS, FACT_SALES, TOTAL, Table
+from tillmart.sources.scratch import materialize
 from tillmart.sources.store import Snapshot
 
-_FACT = ("dd_order_id", "customer_id", "product_id", "order_date_sk", "ship_date_sk", "ship_mode", "sales")
+# A huge order is compared in so many parts.
+_PARTS = 1024
 
 
 def mart_differences(old: Snapshot, new: Snapshot) -> DataFrame:
@@ -20,26 +22,51 @@ def mart_differences(old: Snapshot, new: Snapshot) -> DataFrame:
 
     Facts go by their order, which has changed if its lines differ in any way but their sequence. Null equals null.
     """
-    facts = (MartSales(mart).lines(*_FACT) for mart in (old, new))
-    found = [_differences(FACT_SALES, "dd_order_id", *facts)]
+    facts = (rows.select(*FACT_SALES.attributes) for rows in (_renumbered_facts(old, new), new.read(FACT_SALES)))
+    is_huge = has_hot_key(old.read(FACT_SALES).union(new.read(FACT_SALES)), "dd_order_id")
+    found = [_differences(FACT_SALES, "dd_order_id", *facts, is_huge)]
     for table in DIMENSIONS:
         key = table.key if table is DIM_DATE else table.business_key
         members = (mart.read(table).select(key, *table.attributes) for mart in (old, new))
-        found.append(_differences(table, key, *members))
+        found.append(_differences(table, key, *members, F.lit(False)))
     return reduce(DataFrame.union, found)
 
 
-def _differences(table: Table, key: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Equal rows are counted on both sides at once, so there is no join, and a huge order is summed in parts."""
+def _renumbered_facts(old: Snapshot, new: Snapshot) -> DataFrame:
+    """The old facts under the new mart's surrogate keys. A member that is gone keeps its own key, negated.
+
+    Business keys are unique in a published mart, so the new facts need no join, and no fact carries their text.
+    """
+    facts = stored = old.read(FACT_SALES).select(*FACT_SALES.attributes)
+    for table in (DIM_PRODUCT, DIM_CUSTOMER, DIM_SHIP_MODE):
+        now = new.read(table).select(table.business_key, F.col(table.key).alias("new_key"))
+        matched = old.read(table).join(now, table.business_key, "left")
+        keys = materialize(matched.selectExpr(table.key, f"coalesce(new_key, -{table.key}) AS new_key"))
+        facts = lookup(facts, keys, table.key, "left", like=stored)
+        facts = facts.withColumn(table.key, F.col("new_key")).select(*FACT_SALES.attributes)
+    return facts
+
+
+def _differences(table: Table, key: str, old: DataFrame, new: DataFrame, is_huge: Column) -> DataFrame:
+    """Equal rows are counted on both sides at once, so there is no join, and a huge order is summed in parts.
+
+    The rows are shuffled once, by key. Only the sums of keys that differ, or that are in parts, go any further.
+    """
     both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    counted = both.groupBy(*old.columns).agg(F.expr("count_if(NOT is_new) AS old"), F.count_if("is_new").alias("new"))
-    sales = {
-        side: total_or_zero(F.col("sales") * F.col(side)) if table is FACT_SALES else F.lit(None).cast(TOTAL)
-        for side in ("old", "new")
-    }
-    per_key = counted.groupBy(key).agg(
+    part = F.when(is_huge, F.pmod(F.xxhash64(*old.columns), F.lit(_PARTS)))
+    equal_rows = both.withColumn("part", part).repartition(key, "part").groupBy("part", *old.columns)
+    counted = equal_rows.agg(F.expr("count_if(NOT is_new) AS old"), F.count_if("is_new").alias("new"))
+    sides, has_sales = ("old", "new"), table is FACT_SALES
+    per_part = counted.groupBy(key, "part").agg(
         F.expr("bool_or(old != new) AS differs"),
-        *(F.sum(side).alias(f"{side}_rows") for side in sales),
+        *(F.sum(side).alias(side) for side in sides),
+        *(F.sum(F.col("sales") * F.col(side)).alias(f"{side}_sales") for side in sides if has_sales),
+    )
+    sales = {side: total_or_zero(f"{side}_sales") if has_sales else F.lit(None).cast(TOTAL) for side in sides}
+    parts = per_part.where("differs OR part IS NOT NULL")
+    per_key = parts.groupBy(key).agg(
+        F.bool_or("differs").alias("differs"),
+        *(F.sum(side).alias(f"{side}_rows") for side in sides),
         *(amount.alias(f"{side}_sales") for side, amount in sales.items()),
     )
     return per_key.where("differs").select(
