@@ -5,12 +5,13 @@ from itertools import cycle
 import pytest
 
 from tests.odd_tables import STAGED_ROWS
-from tests.support import STAGED, Crash, crash, customer, frame, order, rows_of, staged, write_exports
+from tests.support import STAGED, Crash, crash, customer, frame, order, rows_of, shuffled_columns, staged, write_exports
 from tillmart.operators.constraints import ConstraintViolation, require_valid
 from tillmart.plans import corrections, flows, inserts, normalize
 from tillmart.plans.inserts import insert, insert_or_quarantine
 from tillmart.reports.listings import detailed_lines
 from tillmart.schema import CLIENTE, OPERATIONAL, PEDIDO, PEDIDO_ITEM, PRODUTO
+from tillmart.session import estimated_bytes
 from tillmart.sources.catalog import declare_tables, list_tables, unused_prefix
 from tillmart.sources.store import IDS_PER_SLICE, Draft, Store
 from tillmart.sources.warehouse import Operational
@@ -52,6 +53,23 @@ def test_stored_ids_stay_and_new_ones_adopt_no_orphans(spark, odd_store):
     assert after.read(PEDIDO).where("id_pedido > 11 AND created_at IS NULL").isEmpty()
 
 
+def test_a_small_product_table_is_not_shuffled_with_the_lines_of_many_customers(spark, odd_store, settings):
+    tables = Operational.of(odd_store.current())
+    others = spark.range(1000, 100_000).toDF("id_cliente")
+    crowded = tables._replace(customers=tables.customers.unionByName(others, allowMissingColumns=True))
+    expected = content(odd_store)
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(tables.products))})
+    shuffles = shuffled_columns(detailed_lines(crowded))
+    assert shuffles and not any("product_name" in columns for columns in shuffles)
+    assert rows_of(detailed_lines(crowded)) == expected
+
+
+def test_ascending_ids_take_almost_no_space(spark, store):
+    rows = spark.range(100_000).selectExpr(*(f"id AS {column}" for column in PEDIDO_ITEM.columns))
+    with store.transaction() as draft:
+        assert estimated_bytes(draft.append(PEDIDO_ITEM, rows)) < 100_000
+
+
 def test_a_batch_applied_again_adds_only_lines(spark, odd_store):
     batch = frame(spark, STAGED, STAGED_ROWS)
     first_counts, first = normalize.normalize(odd_store, batch), odd_store.current()
