@@ -19,6 +19,7 @@ from tillmart.models.shipping import predicted_delays
 from tillmart.operators.lookup import lookup
 from tillmart.reports.sales import OperationalSales
 from tillmart.schema import CLIENTE, PEDIDO, PEDIDO_ITEM, PRODUTO
+from tillmart.sources.scratch import materialize
 from tillmart.sources.warehouse import Operational
 
 FACTS = f"({expected_sql('facts')})"
@@ -186,6 +187,21 @@ def test_shelves_that_every_customer_visits_are_spread_over_tasks(spark, many_ta
         assert max(count / visits[shelf] for (shelf, _), count in Counter(placed).items()) < 0.4
 
 
+def test_more_purchases_take_more_tasks_and_give_the_same_offers(spark, sample_dir, monkeypatch):
+    expected, sizes = rows_of(queries.product_recommendations(spark, sample_dir)), []
+
+    def recorded(rows):
+        written = materialize(rows)
+        if "first_bought" in rows.columns:
+            sizes.extend(count for _, count in written.groupBy("_metadata.file_path").count().collect())
+        return written
+
+    monkeypatch.setattr(recommendations, "materialize", recorded)
+    monkeypatch.setattr(recommendations, "_ROWS_PER_TASK", 300)
+    assert rows_of(queries.product_recommendations(spark, sample_dir)) == expected
+    assert max(sizes) <= 300 < sum(sizes)
+
+
 def test_offers_hit_more_often_than_best_sellers(spark, larger_dir):
     purchases, offers = Purchases(larger_dir), rows_of(queries.product_recommendations(spark, larger_dir))
     purchases.check(offers)

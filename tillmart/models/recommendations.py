@@ -11,13 +11,16 @@ order is also the order of its scores, so only as much of its front matters as i
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.operators.lookup import lookup
+from tillmart.operators.lookup import has_hot_key, lookup
 from tillmart.operators.running import running_totals
 from tillmart.operators.series import span
 from tillmart.reports.sales import OperationalSales
+from tillmart.session import shuffle_tasks
 from tillmart.sources.scratch import materialize
 
 _SHELVES = "explode(array(xxhash64(sub_category), 0L)) AS shelf"
@@ -25,6 +28,9 @@ _SHELVES = "explode(array(xxhash64(sub_category), 0L)) AS shelf"
 # A long stretch of shelf is visited in blocks of this many products, so that it can be spread over tasks.
 _BLOCK = 1000
 
+# Nearly every row is a group of its own, which a task keeps in memory. Spark would size the tasks by compressed bytes.
+_ROWS_PER_TASK = 250_000
+
 
 def next_offers(sales: OperationalSales, offers: int = 10, holdout_days: int = 180, prior: float = 2.0) -> DataFrame:
     """The best ``offers`` products for each customer, among those that others have bought and they haven't.
@@ -32,19 +38,16 @@ def next_offers(sales: OperationalSales, offers: int = 10, holdout_days: int = 1
     Only facts up to ``holdout_days`` before the latest are learned from; ``bought_later`` shows which offers would
     have hit. ``prior`` is the number of purchases that the general taste counts for.
     """
-    purchases = materialize(
-        sales.lines("id_cliente", "id_produto", "sub_category", "order_date")
-        .groupBy("id_cliente", "id_produto", "sub_category")
-        .agg(F.min("order_date").alias("first_bought"), F.max("order_date").alias("last_bought"))
-    )
+    purchases = _purchases(sales)
     cutoff = span(purchases, "last_bought")[1] - holdout_days
     purchases = purchases.withColumns(
         {"owned": F.col("first_bought") <= cutoff, "bought_later": F.col("last_bought") > cutoff}
     )
 
-    candidates = _candidates(purchases.where("owned"), offers, prior)
+    candidates = materialize(_candidates(purchases.where("owned"), offers, prior))
+    both = candidates.unionByName(purchases, allowMissingColumns=True)
     unowned = (
-        candidates.unionByName(purchases, allowMissingColumns=True)
+        both.repartition(_tasks_for(both), "id_cliente", "id_produto")
         .groupBy("id_cliente", "id_produto")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"), F.max("bought_later").alias("bought_later"))
         .where("score IS NOT NULL AND owned IS NOT TRUE")
@@ -56,6 +59,22 @@ def next_offers(sales: OperationalSales, offers: int = 10, holdout_days: int = 1
     return named.selectExpr("customer_id", "offer_no", "product_id", "score", "bought_later IS TRUE AS bought_later")
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return max(shuffle_tasks(rows.sparkSession), ceil(rows.count() / _ROWS_PER_TASK))
+
+
+def _purchases(sales: OperationalSales) -> DataFrame:
+    """When each customer first and last bought each product. Very frequent pairs are merged before the shuffle."""
+    bought = ("id_cliente", "id_produto", "sub_category")
+    facts = materialize(sales.lines(*bought, "order_date")).selectExpr(
+        *bought, "order_date AS first_bought", "order_date AS last_bought", "xxhash64(id_cliente, id_produto) AS pair"
+    )
+    ends = (F.min("first_bought").alias("first_bought"), F.max("last_bought").alias("last_bought"))
+    is_hot = has_hot_key(facts, "pair")
+    even = facts.where(~is_hot).drop("pair").union(facts.where(is_hot).groupBy(*bought).agg(*ends))
+    return materialize(even.repartition(_tasks_for(facts), "id_cliente", "id_produto").groupBy(*bought).agg(*ends))
+
+
 def _candidates(history: DataFrame, offers: int, prior: float) -> DataFrame:
     """``id_cliente``, ``id_produto`` and ``score`` of enough products to hold every customer's best offers."""
     shelved = history.selectExpr("id_cliente", "id_produto", _SHELVES)
@@ -70,7 +89,11 @@ def _candidates(history: DataFrame, offers: int, prior: float) -> DataFrame:
     )
     sizes = shelves.groupBy("shelf").agg(F.sum("buyers").alias("all_buyers"), F.max("buyers").alias("most_buyers"))
     general_taste = prior / max(history.count(), 1)
-    owning = materialize(shelved.groupBy("id_cliente", "shelf").agg(F.count("*").alias("owns")))
+    is_hot, owns = has_hot_key(history, "id_cliente"), F.sum("owns").alias("owns")
+    owned = shelved.selectExpr("id_cliente", "shelf", "1L AS owns")
+    even = owned.where(~is_hot).union(owned.where(is_hot).groupBy("id_cliente", "shelf").agg(owns))
+    tasks = _tasks_for(history)
+    owning = materialize(even.repartition(tasks, "id_cliente").groupBy("id_cliente", "shelf").agg(owns))
     visits = lookup(owning, materialize(sizes), "shelf").selectExpr(
         *("id_cliente", "shelf", "most_buyers", f"owns + {offers} AS depth"),
         f"IF(shelf = 0, 0, owns / all_buyers) + {general_taste!r}D AS taste",
@@ -84,7 +107,7 @@ def _candidates(history: DataFrame, offers: int, prior: float) -> DataFrame:
     promising = materialize(at_depth.withColumn("floor", floor).where("taste * most_buyers >= floor").drop("buyers"))
     places = (
         promising.selectExpr("*", f"explode(sequence(1L, depth, {_BLOCK})) AS start")
-        .repartition("id_cliente", "start")
+        .repartition(tasks, "id_cliente", "start")
         .selectExpr("*", f"explode(sequence(start, least(depth, start + {_BLOCK - 1}))) AS place")
         .select("id_cliente", "shelf", "place", "taste", "floor")
     )
