@@ -257,6 +257,16 @@ def test_deleting_one_order_leaves_the_other_slices_alone(spark, store, settings
         assert not any(kept.startswith(tuple(store.unused_folders())) for kept in after.folders[table.name])
 
 
+def test_rows_from_few_files_are_written_by_all_the_tasks_that_read_them(spark, store, tmp_path):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr(*(f"id AS {column}" for column in PEDIDO_ITEM.columns))
+    rows.write.parquet(str(tmp_path / "lines"))
+    given = spark.read.parquet(str(tmp_path / "lines"))
+    with store.transaction() as draft:
+        written = draft.append(PEDIDO_ITEM, given)
+    assert len(written.inputFiles()) == given.rdd.getNumPartitions() > 1
+    assert rows_of(written) == rows_of(given)
+
+
 def test_declaring_follows_loads_and_leaves_other_tables_alone(spark, warehouse, caplog):
     prefix = unused_prefix()
     spark.sql(f"CREATE NAMESPACE {prefix}oltp")
